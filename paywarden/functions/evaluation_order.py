@@ -1,0 +1,13 @@
+"""Keeping a costly expression from being evaluated several times per row."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def evaluated_once(value: Column) -> Column:
+    """The value itself, as the output of a one-row generator.
+
+    The optimizer pushes a filter below a projection by pasting in each column's expression, so a
+    filter on ten parsed fields would parse every row ten times. It does not push through a generator.
+    """
+    return F.explode(F.array(value))

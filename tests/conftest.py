@@ -34,3 +34,27 @@ def small_dir(data_root):
 @pytest.fixture(scope="session")
 def data_dir(data_root):
     return f"{data_root}/sf0.01"
+
+
+@pytest.fixture
+def set_conf(spark):
+    """Change session settings for one test."""
+    before = {}
+
+    def change(key, value):
+        before.setdefault(key, spark.conf.get(key, None))
+        spark.conf.set(key, value)
+
+    yield change
+    for key, value in before.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
+
+
+@pytest.fixture
+def as_if_large(set_conf):
+    """Plan small inputs as large ones are planned: with shuffle joins and without merging partitions."""
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")

@@ -13,24 +13,17 @@ _FIELD_AND_COMMA = r'("(?:[^"]++|"")*+"|[^,]*+),'
 
 
 def split_fields(line: Column) -> Column:
-    """The line's fields with their quotes still on. A comma inside quotes does not split."""
+    """The line's fields without their quotes. A comma inside quotes does not split."""
     quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
-
-
-def unquote(field: Column) -> Column:
-    """The field without its enclosing double quotes, and with each doubled quote made single."""
-    enclosed = field.startswith('"') & field.endswith('"') & (field != '"')
-    inside = field.substr(F.lit(2), F.length(field) - 2)
-    return F.when(enclosed, F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
+    return F.when(line.contains('"'), F.transform(quoted, _unquote)).otherwise(F.split(line, ","))
 
 
 def field_value(field: Column) -> Column:
-    """The field's text, or null if it spells a missing value, quoted or not."""
-    spellings = [*NULL_TOKENS, *(f'"{token}"' for token in NULL_TOKENS)]
-    return F.when(~field.isin(spellings), unquote(field))
+    """The field's text, or null if it spells a missing value."""
+    return F.when(~field.isin(*NULL_TOKENS), field)
 
 
-def header_names(header_line: Column) -> Column:
-    """The column names in a header line, in order."""
-    return F.transform(split_fields(header_line), unquote)
+def _unquote(field: Column) -> Column:
+    enclosed = field.startswith('"') & field.endswith('"') & (field != '"')
+    inside = field.substr(F.lit(2), F.length(field) - 2)
+    return F.when(enclosed, F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)

@@ -45,7 +45,8 @@ def to_money(text: Column) -> Column:
 def to_whole_number(text: Column) -> Column:
     """A 64-bit integer in any notation, such as "12.0" or "1e2", or null if there is a fraction."""
     value = _to_decimal(text, "decimal(38,19)")
-    return F.when(is_integer(text), text.try_cast("bigint")).when(value % 1 == 0, value.try_cast("bigint"))
+    is_whole = (value % 1 == 0) & (text.try_cast("double") % 1 == 0)
+    return F.when(is_integer(text), text.try_cast("bigint")).when(is_whole, value.try_cast("bigint"))
 
 
 def _to_decimal(text: Column, data_type: str) -> Column:
@@ -54,6 +55,11 @@ def _to_decimal(text: Column, data_type: str) -> Column:
     return F.when(is_number(text), F.when(vanishes, "0").otherwise(text).try_cast(data_type))
 
 
+def in_cents(money: Column) -> Column:
+    """Money, or a difference of two sums, as a 64-bit number of cents: exact, and cheap to group and sort."""
+    return (money * 100).cast("bigint")
+
+
 def exact_mean(total: Column, count: Column) -> Column:
     """``total / count`` to six places, halves away from zero.
 

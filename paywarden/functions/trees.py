@@ -7,7 +7,7 @@ tree (after Lucchese et al., "QuickScorer", SIGIR 2015).
 """
 
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -47,14 +47,16 @@ class _Block:
         self.values = np.pad(value.reshape(-1, _WORD), ((0, 0), (0, 1))).ravel()
         self.first_slots = np.arange(0, len(self.values), _WORD + 1)
 
-    def add_to(self, sums: np.ndarray, columns: list[np.ndarray]) -> None:
+    def sums(self, columns: list[np.ndarray]) -> np.ndarray:
+        sums = np.empty(len(columns[0]))
         bins = [np.searchsorted(edges, column, side="right") - 1 for edges, column in zip(self.edges, columns)]
         for start in range(0, len(sums), _BLOCK_ROWS):
             rows = slice(start, start + _BLOCK_ROWS)
             reached = self.admitted[0].take(bins[0][rows], axis=0)
             for admitted, feature_bins in zip(self.admitted[1:], bins[1:]):
                 reached &= admitted.take(feature_bins[rows], axis=0)
-            sums[rows] += self.values.take(np.bitwise_count(reached - 1) + self.first_slots).sum(axis=1)
+            sums[rows] = self.values.take(np.bitwise_count(reached - 1) + self.first_slots).sum(axis=1)
+        return sums
 
 
 def _blocks(trees: Sequence[Leaves]) -> list[_Block]:
@@ -69,20 +71,18 @@ def _blocks(trees: Sequence[Leaves]) -> list[_Block]:
 
 def leaf_sum(trees: Sequence[Leaves], inputs: Sequence[Column]) -> Column:
     """The sum, over the trees, of the value of the leaf that a row reaches. Null if an input is null."""
+    # Filled on a task's first batch. The tables are far larger than the trees, so they are not shipped.
+    blocks: list[_Block] = []
 
     @F.arrow_udf("double")
-    def sum_of_leaves(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        blocks = None
-        for batch in batches:
-            blocks = blocks or _blocks(trees)
-            columns = [field.to_numpy(zero_copy_only=False) for field in batch.flatten()]
-            incomplete = np.isnan(columns).any(axis=0)
-            columns = [column[~incomplete] for column in columns]
-            sums = np.zeros(len(columns[0]))
-            for block in blocks:
-                block.add_to(sums, columns)
-            result = np.zeros(len(batch))
-            result[~incomplete] = sums
-            yield pa.array(result, mask=incomplete)
+    def sum_of_leaves(batch: pa.Array) -> pa.Array:
+        if not blocks:
+            blocks.extend(_blocks(trees))
+        columns = [field.to_numpy(zero_copy_only=False) for field in batch.flatten()]
+        incomplete = np.isnan(columns).any(axis=0)
+        columns = [column[~incomplete] for column in columns]
+        sums = np.zeros(len(batch))
+        sums[~incomplete] = sum(block.sums(columns) for block in blocks)
+        return pa.array(sums, mask=incomplete)
 
     return sum_of_leaves(F.struct(*(column.alias(f"x{number}") for number, column in enumerate(inputs))))

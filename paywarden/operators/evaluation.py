@@ -189,7 +189,7 @@ def _area(counts: DataFrame, by: Sequence[str], *carried: str) -> DataFrame:
     sums = _sums("fraud_rows", "legit_rows", "wins", *carried)
     return (
         in_slices(counts, by, F.asc("score"))
-        .withColumn("wins", _wins(Window.partitionBy(*by, SLICE).orderBy("score")) + _pairs() / 2)
+        .withColumn("wins", _wins(Window.partitionBy(SLICE, *by).orderBy("score")) + _pairs() / 2)
         .groupBy(*by, SLICE)
         .agg(*sums)
         .withColumn("wins", F.col("wins") + _wins(Window.partitionBy(*by).orderBy(SLICE)))

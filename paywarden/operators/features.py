@@ -1,8 +1,8 @@
 """Per-transaction features for training and scoring."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paywarden.functions.features import (
@@ -115,9 +115,9 @@ def feature_vectors(rows: DataFrame, features: Sequence[str] = FULL_FEATURES) ->
     )
 
 
-def feature_values(rows: DataFrame, features: Sequence[str], data_type: str) -> DataFrame:
-    """One row per labelled row and feature: ``is_fraud``, ``feature`` and its ``value`` as ``data_type``."""
-    values = ((type_code() if name == "type" else F.col(name)).cast(data_type).alias(name) for name in features)
+def feature_values(rows: DataFrame, features: Sequence[str], convert: Callable[[Column], Column]) -> DataFrame:
+    """One row per labelled row and feature: ``is_fraud``, ``feature`` and its ``value``, converted to a common type."""
+    values = (convert(type_code() if name == "type" else F.col(name)).alias(name) for name in features)
     return labelled(rows).select("is_fraud", *values).unpivot("is_fraud", list(features), "feature", "value")
 
 

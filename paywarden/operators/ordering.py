@@ -13,15 +13,18 @@ from paywarden.session import materialize
 
 SLICE = "_slice"
 
+_SLICE_BITS = 15
 _HISTOGRAM_BITS = 12
 
 
 def in_slices(rows: DataFrame, by: Sequence[str], order: Column) -> DataFrame:
-    """Cut the rows into slices of similar size, numbered in ``order`` within each group.
+    """Cut the rows into slices of at most 32,768, numbered in ``order`` within each group.
 
     The cuts are sampled anew each time the plan runs, so a plan may read the result only once.
     """
-    return rows.repartitionByRange(*map(F.col, by), order).withColumn(SLICE, F.spark_partition_id())
+    keys = [*map(F.col, by), order]
+    ordered = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    return ordered.withColumn(SLICE, F.shiftright(F.monotonically_increasing_id(), _SLICE_BITS))
 
 
 def running_totals(rows: DataFrame, by: Sequence[str], order: Column, counts: Sequence[str]) -> DataFrame:
@@ -43,8 +46,8 @@ def running_totals(rows: DataFrame, by: Sequence[str], order: Column, counts: Se
             *(F.sum(name).over(whole).alias(f"total_{name}") for name in counts),
         )
     )
-    so_far = Window.partitionBy(*by, SLICE).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    return join_null_safe(sliced, offsets, [*by, SLICE]).withColumns(
+    so_far = Window.partitionBy(SLICE, *by).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    return join_null_safe(sliced, offsets, [SLICE, *by]).withColumns(
         {f"running_{name}": F.col(f"running_{name}") + F.sum(name).over(so_far) for name in counts}
     )
 

@@ -67,7 +67,7 @@ def _neighbourhoods(points: DataFrame, k: int) -> DataFrame:
 
 
 def _repeat(rows: DataFrame, times: Column, total: int) -> DataFrame:
-    """Repeat each row with a ``copy_no``, in batches that are spread out so that a tiny class still fills many tasks."""
+    """Repeat each row with a ``copy_no``, in batches spread out so that a tiny class still fills many tasks."""
     first = F.col("first_copy")
     batches = rows.withColumn("first_copy", F.explode(F.sequence(F.lit(0), times - 1, F.lit(_ROWS_PER_BATCH))))
     spread = batches.repartition(ceil(total / _ROWS_PER_TASK), "tx_id", first)

@@ -1,19 +1,22 @@
-"""Exploratory statistics. Each is a scan with partial aggregation, and none shuffles transactions."""
+"""Exploratory statistics. Each aggregates as it scans, and none shuffles transactions."""
 
 from collections.abc import Sequence
+from decimal import Decimal
 from fractions import Fraction
-from itertools import combinations_with_replacement
+from itertools import combinations, product
 from math import ceil, floor
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from paywarden.functions.features import is_drained, is_eligible, is_fraud, is_legitimate
+from paywarden.functions.numbers import in_cents
 from paywarden.operators.evaluation import roc_auc
 from paywarden.operators.features import feature_values, labelled
 from paywarden.operators.ordering import OrderStatistics
-from paywarden.schema import FULL_FEATURES, MONEY_COLUMNS, MONEY_TOTAL
-from paywarden.session import small_table
+from paywarden.schema import FULL_FEATURES, MONEY, MONEY_COLUMNS, MONEY_TOTAL
+from paywarden.session import materialize, small_table
 
 HISTOGRAM_BINS = 50
 CORRELATED_COLUMNS = (*MONEY_COLUMNS, "is_fraud")
@@ -125,7 +128,7 @@ def amount_quantile(transactions: DataFrame, percentile: int = 99) -> DataFrame:
 
     The built-in ``percentile`` would gather every distinct amount in one task.
     """
-    cents = OrderStatistics(transactions, (F.col("amount") * 100).cast("bigint"), F.lit(0), [0])
+    cents = OrderStatistics(transactions, in_cents(F.col("amount")), F.lit(0), [0])
     count, amount = cents.count(0), None
     if count:
         position = Fraction(percentile, 100) * (count - 1)
@@ -139,53 +142,76 @@ def amount_quantile(transactions: DataFrame, percentile: int = 99) -> DataFrame:
 
 
 def approximate_amount_quantiles(transactions: DataFrame, percentiles: Sequence[int] = (50, 90, 99)) -> DataFrame:
-    """Per label, an amount within 0.01% of each percentile's rank, from one scan with a mergeable sketch."""
-    sketch = F.percentile_approx("amount", [number / 100 for number in percentiles], _SKETCH_ACCURACY)
-    return (
+    """Per label, an amount within 0.01% of each percentile's rank, from one scan with a mergeable sketch.
+
+    The sketch holds doubles. An amount so large that a double loses its cents is looked up exactly instead.
+    """
+    cents = in_cents(F.col("amount"))
+    sketch = F.percentile_approx(cents, [number / 100 for number in percentiles], _SKETCH_ACCURACY)
+    estimates = materialize(
         transactions.groupBy("is_fraud")
-        .agg(F.count("*").alias("row_count"), F.map_from_arrays(F.lit(list(percentiles)), sketch).alias("amounts"))
-        .select("is_fraud", "row_count", F.explode("amounts").alias("percentile_no", "amount"))
-        .select("is_fraud", "percentile_no", "row_count", "amount")
+        .agg(F.count("*").alias("row_count"), F.map_from_arrays(F.lit(list(percentiles)), sketch).alias("found"))
+        .select("is_fraud", "row_count", F.explode("found").alias("percentile_no", "cents"))
     )
+    is_blurred = F.abs("cents") >= 2**53
+    if blurred := estimates.where(is_blurred).collect():
+        places = [(row.is_fraud, (row.row_count * row.percentile_no - 1) // 100) for row in blurred]
+        exact = OrderStatistics(transactions, cents, F.col("is_fraud"), list(dict(places))).values_at(places)
+        mended = [row.asDict() | {"cents": exact[place]} for row, place in zip(blurred, places)]
+        estimates = estimates.where(~is_blurred).union(
+            small_table(transactions.sparkSession, mended, estimates.schema.toDDL())
+        )
+    amount = (F.col("cents") * Decimal("0.01")).cast(MONEY)
+    return estimates.select("is_fraud", "percentile_no", "row_count", amount.alias("amount"))
 
 
 def correlation_matrix(rows: DataFrame, columns: Sequence[str] = CORRELATED_COLUMNS) -> DataFrame:
     """Pearson's coefficient for each ordered pair of columns, dropping nulls pair by pair.
 
-    It is null if either column is constant. That is told from its range, because a variance merged
-    from several partitions need not come out as exactly 0.
+    One scan takes the moments of the rows in each pattern of nulls, of which six columns have at
+    most 64. A pair then pools the patterns that have both its columns. It is null if either is constant.
     """
-    pairs = list(combinations_with_replacement(columns, 2))
-    x, y = F.col("x"), F.col("y")
-    values = (
+    statistics = {"min": F.min, "max": F.max, "sum": F.sum}
+    patterns = (
         rows.select(*(F.col(name).cast("double") for name in columns))
-        .select(F.stack(F.lit(len(pairs)), *(part for no, pair in enumerate(pairs) for part in (F.lit(no), *pair))))
-        .toDF("pair_no", "x", "y")
-        .where(x.isNotNull() & y.isNotNull())
-    )
-    varies = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
-    coefficient = F.try_divide(F.covar_pop(x, y), F.sqrt(F.var_pop(x) * F.var_pop(y)))
-    measured = values.groupBy("pair_no").agg(
-        F.count("*").alias("pair_rows"),
-        F.when(varies, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), coefficient))).alias("correlation"),
+        .groupBy(sum(F.col(name).isNull().cast("bigint") * 2**bit for bit, name in enumerate(columns)))
+        .agg(
+            F.count("*").alias("rows"),
+            *(of(name).alias(f"{statistic} {name}") for name in columns for statistic, of in statistics.items()),
+            *(F.var_pop(name).alias(f"{name} by {name}") for name in columns),
+            *(F.covar_pop(a, b).alias(f"{a} by {b}") for a, b in combinations(sorted(columns), 2)),
+        )
+        .collect()
     )
-    cells = [
-        {"column_a": a, "column_b": b, "pair_no": no} for no, pair in enumerate(pairs) for a, b in {pair, pair[::-1]}
-    ]
-    grid = small_table(rows.sparkSession, cells, "column_a string, column_b string, pair_no int")
-    on_diagonal = F.col("column_a") == F.col("column_b")
-    return grid.join(measured, "pair_no", "left").select(
-        "column_a",
-        "column_b",
-        F.coalesce("pair_rows", F.lit(0)).alias("pair_rows"),
-        F.when(on_diagonal, F.rint("correlation")).otherwise(F.col("correlation")).alias("correlation"),
+    cells = []
+    for a, b in product(columns, repeat=2):
+        complete = [pattern for pattern in patterns if None not in (pattern[f"min {a}"], pattern[f"min {b}"])]
+        count = sum(pattern.rows for pattern in complete)
+        cells.append({"column_a": a, "column_b": b, "pair_rows": count, "correlation": _pearson(complete, a, b)})
+    return small_table(
+        rows.sparkSession, cells, "column_a string, column_b string, pair_rows bigint, correlation double"
     )
 
 
+def _pearson(parts: list[Row], a: str, b: str) -> float | None:
+    """The coefficient over several parts together, from each part's moments."""
+    # A constant column is told from its range, because a merged variance need not come out as exactly 0.
+    if any(len({part[f"{end} {name}"] for part in parts for end in ("min", "max")}) < 2 for name in (a, b)):
+        return None
+    sizes = np.array([part.rows for part in parts])
+    sums = {name: np.array([part[f"sum {name}"] for part in parts]) for name in (a, b)}
+    shift = {name: totals / sizes - totals.sum() / sizes.sum() for name, totals in sums.items()}
+
+    def moment(x: str, y: str) -> float:
+        return sizes @ ([part[f"{x} by {y}"] for part in parts] + shift[x] * shift[y])
+
+    return 1.0 if a == b else float(np.clip(moment(*sorted((a, b))) / np.sqrt(moment(a, a) * moment(b, b)), -1, 1))
+
+
 def feature_profile(rows: DataFrame, features: Sequence[str] = FULL_FEATURES) -> DataFrame:
     """Nulls, range, mean and population deviation of each feature within each class."""
     return (
-        feature_values(rows, features, "double")
+        feature_values(rows, features, lambda value: value.cast("double"))
         .groupBy("feature", "is_fraud")
         .agg(
             F.count("value").alias("value_count"),
@@ -200,7 +226,7 @@ def feature_profile(rows: DataFrame, features: Sequence[str] = FULL_FEATURES) ->
 
 def single_feature_auc(rows: DataFrame, features: Sequence[str] = FULL_FEATURES) -> DataFrame:
     """The ROC area of each feature taken as a score. Below 0.5, fraud tends to have the smaller value."""
-    values = feature_values(rows, features, "decimal(21,2)").where(F.col("value").isNotNull())
+    values = feature_values(rows, features, in_cents).where(F.col("value").isNotNull())
     areas = roc_auc(values.withColumnRenamed("value", "score"), ["feature"])
     names = small_table(rows.sparkSession, [{"feature": name} for name in features], "feature string")
     return names.join(areas, "feature", "left").fillna(0, ["fraud_rows", "legit_rows"])

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paywarden.functions import numbers
-from paywarden.functions.csv_fields import field_value, header_names, split_fields
+from paywarden.functions.csv_fields import field_value, split_fields
 from paywarden.functions.evaluation_order import evaluated_once
 from paywarden.schema import CSV_COLUMNS, MONEY, PAYMENT_COLUMNS, CsvColumn
 from paywarden.sources.deliveries import Deliveries
@@ -21,7 +21,7 @@ def required_columns(files: DataFrame) -> DataFrame:
         "file_id",
         "source_file",
         F.explode(F.lit(_REQUIRED_HEADERS)).alias("column_name"),
-        header_names(F.col("header_line")).alias("names"),
+        split_fields(F.col("header_line")).alias("names"),
     ).select("file_id", "source_file", "column_name", F.array_contains("names", F.col("column_name")).alias("present"))
 
 
@@ -31,7 +31,7 @@ def read_records(deliveries: Deliveries) -> DataFrame:
     Fields bind by their own file's header. Blank lines and lines of unknown files are not records.
     ``missing_column`` and ``surplus_fields`` report a header or a line of the wrong shape.
     """
-    names = header_names(F.col("header_line"))
+    names = split_fields(F.col("header_line"))
     layouts = deliveries.files.select("file_id", names.alias("names")).select(
         "file_id",
         F.size("names").alias("width"),
@@ -39,15 +39,15 @@ def read_records(deliveries: Deliveries) -> DataFrame:
     )
     lines = deliveries.lines.where(F.trim("line_text") != "").join(layouts, "file_id")
     split = lines.withColumn("fields", evaluated_once(split_fields(F.col("line_text"))))
-    bound = split.select(
+    bound = split.withColumn("required", F.transform("at", lambda position: field_value(F.get("fields", position))))
+    return bound.select(
         "line_id",
         "file_id",
-        *(F.get("fields", F.col("at")[number]).alias(name) for number, name in enumerate(PAYMENT_COLUMNS)),
+        *(F.get("required", number).alias(name) for number, name in enumerate(PAYMENT_COLUMNS)),
         (F.size("fields") > F.col("width")).alias("surplus_fields"),
         F.array_contains("at", -1).alias("missing_column"),
         "line_text",
     )
-    return bound.withColumns({name: field_value(F.col(name)) for name in PAYMENT_COLUMNS})
 
 
 def type_records(records: DataFrame) -> DataFrame:
@@ -101,7 +101,7 @@ def delivery_verdicts(deliveries: Deliveries) -> DataFrame:
     records = type_records(read_records(deliveries))
     counted = _count_per_delivery(deliveries.files, records, {"faulty_records": F.col("fault").isNotNull()})
     return counted.withColumn(
-        "missing_columns", F.array_except(F.lit(_REQUIRED_HEADERS), header_names(F.col("header_line")))
+        "missing_columns", F.array_except(F.lit(_REQUIRED_HEADERS), split_fields(F.col("header_line")))
     ).withColumn("passed", (F.size("missing_columns") == 0) & (F.col("faulty_records") == 0))
 
 

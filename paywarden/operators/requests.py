@@ -25,19 +25,20 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     if given, two whole counts. A string that holds a number counts as one. Invalid requests keep
     no field; those with an ``unsupported_type`` keep all.
     """
-    seal = F.xxhash64("body")
+    seal = F.xxhash64("body").cast("string")
     parsed = requests.withColumn("parsed", evaluated_once(_parse_sealed(F.col("body"), seal)))
-    texts = parsed.withColumns({name: _field(name).try_cast("string") for name in REQUEST_FIELDS})
+    sent = F.get("parsed", 0)
+    texts = parsed.withColumns({name: sent[name].try_cast("string") for name in REQUEST_FIELDS})
     typed = texts.withColumns(
         {name: numbers.to_double(F.col(name)) for name in MONEY_COLUMNS}
         | {
-            name: F.when(_field(name).isNull(), COLD_START[name]).otherwise(numbers.to_whole_number(F.col(name)))
+            name: F.when(sent[name].isNull(), COLD_START[name]).otherwise(numbers.to_whole_number(F.col(name)))
             for name in COUNT_FIELDS
         }
     )
     rules = [
-        F.col("parsed.seal") == seal,
-        F.to_json(_field("type")).startswith('"'),
+        F.get("parsed", 1)["seal"] == seal,
+        is_eligible() | (F.schema_of_variant(sent["type"]) == "STRING"),
         *(F.abs(name) < MONEY_LIMIT for name in MONEY_COLUMNS),
         *(F.col(name).isNotNull() for name in COUNT_FIELDS),
     ]
@@ -50,15 +51,12 @@ def parse_requests(requests: DataFrame) -> DataFrame:
 
 
 def _parse_sealed(body: Column, seal: Column) -> Column:
-    """The body's fields as variants, which tell a string from a number and null from absent.
+    """Parse a list of the body and a second object that holds ``seal``.
 
-    The parser ignores text after the first value and keeps what it read before an error. So the
-    body is parsed inside an envelope, whose ``seal`` is reached only after exactly one whole value.
+    The parser ignores text after the first value and keeps what it read before an error. The seal
+    comes out second only if the body is exactly one whole value. Variants tell a string from a
+    number, and null from absent.
     """
-    envelope = F.concat(F.lit('{"body":'), body, F.lit(',"seal":'), seal, F.lit("}"))
-    fields = ", ".join(f"{name}: variant" for name in REQUEST_FIELDS)
-    return F.from_json(envelope, f"body struct<{fields}>, seal bigint", _STRICT_JSON)
-
-
-def _field(name: str) -> Column:
-    return F.col(f"parsed.body.{name}")
+    fields = ", ".join(f"{name}: {'string' if name in MONEY_COLUMNS else 'variant'}" for name in REQUEST_FIELDS)
+    sealed = F.concat(F.lit("["), body, F.lit(',{"seal":"'), seal, F.lit('"}]'))
+    return F.from_json(sealed, f"array<struct<{fields}, seal: string>>", _STRICT_JSON)

@@ -1,6 +1,6 @@
 """Applying saved models to transactions and to scoring requests."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -59,8 +59,7 @@ def answer_requests_as_of(requests: DataFrame, champions: Mapping[int, Model]) -
     from before the first gets the status "no_model".
     """
     received = F.unix_micros("received_at")
-    latest_first = (F.when(received >= start, start) for start in sorted(champions, reverse=True))
-    reign = F.coalesce(*latest_first, F.lit(None).cast("bigint"))
+    reign = _first_of("bigint", (F.when(received >= start, start) for start in sorted(champions, reverse=True)))
     status = (
         F.when(F.col("reject_reason") == "invalid", "invalid")
         .when(F.col("reign").isNull(), "no_model")
@@ -77,12 +76,13 @@ def _with_features(parsed: DataFrame) -> DataFrame:
 def _answer(parsed: DataFrame, assignments: Sequence[tuple[Model, Column]]) -> DataFrame:
     """Score the requests of status "scored", each with the model whose condition it meets."""
     cases = [(model, condition & (F.col("status") == "scored")) for model, condition in assignments]
-    no_number, no_text = F.lit(None).cast("double"), F.lit(None).cast("string")
     answered = parsed.withColumns(
         {
-            "probability": F.coalesce(*(model.probability(applies) for model, applies in cases), no_number),
-            "threshold_used": F.coalesce(*(F.when(applies, model.decision_threshold) for model, applies in cases), no_number),
-            "model_version": F.coalesce(*(F.when(applies, model.model_version) for model, applies in cases), no_text),
+            "probability": _first_of("double", (model.probability(applies) for model, applies in cases)),
+            "threshold_used": _first_of(
+                "double", (F.when(applies, model.decision_threshold) for model, applies in cases)
+            ),
+            "model_version": _first_of("string", (F.when(applies, model.model_version) for model, applies in cases)),
         }
     )
     return answered.select(
@@ -97,3 +97,8 @@ def _answer(parsed: DataFrame, assignments: Sequence[tuple[Model, Column]]) -> D
         "threshold_used",
         "model_version",
     )
+
+
+def _first_of(data_type: str, values: Iterable[Column]) -> Column:
+    """The first value that is not null. There may be no values at all."""
+    return F.coalesce(*values, F.lit(None).cast(data_type))

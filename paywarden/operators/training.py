@@ -82,7 +82,9 @@ class TrainingSet:
 
     def fit_weighted_logistic(self, version: str) -> Model:
         """Fit logistic regression with balanced class weights in place of oversampling."""
-        return self._fit_logistic(self._weighted(sampling.balanced_weight(self.sizes)), sum(self.sizes.values()), version)
+        return self._fit_logistic(
+            self._weighted(sampling.balanced_weight(self.sizes)), sum(self.sizes.values()), version
+        )
 
     def _weighted(self, weight: Column) -> DataFrame:
         return _for_mllib(self.points, weight, sum(self.sizes.values()))
@@ -102,7 +104,9 @@ class TrainingSet:
             standardization=False,
             weightCol="weight",
         ).fit(data)
-        return self._model(version, LOGISTIC, intercept=fitted.intercept, weights=fitted.coefficients.toArray().tolist())
+        return self._model(
+            version, LOGISTIC, intercept=fitted.intercept, weights=fitted.coefficients.toArray().tolist()
+        )
 
     def _fit_forest(self, data: DataFrame, version: str) -> Model:
         fitted = RandomForestClassifier(

@@ -90,7 +90,9 @@ def sound_and_faulty(deliveries: Deliveries) -> Iterator[tuple[DataFrame, DataFr
     typed = type_records(read_records(deliveries))
     records = typed.withColumn("line_text", F.when(is_faulty, F.col("line_text"))).persist()
     try:
-        faulty = records.where(is_faulty).withColumns({"reason": F.col("fault"), "quarantined_at": F.current_timestamp()})
+        faulty = records.where(is_faulty).withColumns(
+            {"reason": F.col("fault"), "quarantined_at": F.current_timestamp()}
+        )
         yield _as_transactions(records.where(~is_faulty)), faulty
     finally:
         records.unpersist()

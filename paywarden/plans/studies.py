@@ -71,7 +71,9 @@ def study_features(experiment: Experiment, sizes: Sequence[int] = SWEEP_SIZES) -
     if choice is not None:
         log.info("Keep %s and drop %s", choice.kept_features, choice.dropped_features)
     selected = F.col("set_id").eqNullSafe(choice and choice.set_id)
-    return FeatureStudy(ranking, sweep.withColumn("selected", selected).drop("set_id", "run_id", "full_features"), chosen)
+    return FeatureStudy(
+        ranking, sweep.withColumn("selected", selected).drop("set_id", "run_id", "full_features"), chosen
+    )
 
 
 def study_thresholds(experiment: Experiment, recall_target: float = evaluation.RECALL_TARGET) -> ThresholdStudy:

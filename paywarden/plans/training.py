@@ -67,7 +67,10 @@ class TrainingRun:
     def __init__(self, transactions: DataFrame, store: ModelStore, run_id: str, settings: Settings = Settings()):
         self.store, self.run_id = store, run_id
         snapshot = store.sample(run_id)
-        self.sample = _describe(snapshot.read()) if snapshot.exists() else freeze_sample(transactions, snapshot, settings)
+        if snapshot.exists():
+            self.sample = _describe(snapshot.read())
+        else:
+            self.sample = freeze_sample(transactions, snapshot, settings)
         self.experiment = Experiment(self.sample.rows, SERVING_FEATURES, fit_type_classes(transactions), settings)
         self._recording = threading.Lock()
 

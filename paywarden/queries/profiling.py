@@ -140,7 +140,8 @@ def feature_profile_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _FEATURE_VALUES = f"""{FEATURE_ROWS}, feature_values AS (
-    SELECT is_fraud, unnest({list(FULL_FEATURES)}) AS feature, unnest({feature_list(data_type="DECIMAL(21,2)")}) AS score
+    SELECT is_fraud, unnest({list(FULL_FEATURES)}) AS feature,
+        unnest({feature_list(data_type="DECIMAL(21,2)")}) AS score
     FROM feature_rows WHERE is_fraud IN (0, 1)
 )"""
 

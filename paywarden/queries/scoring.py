@@ -22,7 +22,7 @@ from paywarden.queries.sql_fragments import (
 from paywarden.schema import SCORING_INPUT
 from paywarden.session import scratch_folder
 from paywarden.sources import datasets
-from paywarden.sources.datasets import read_bundles, read_transactions
+from paywarden.sources.datasets import read_bundles, read_requests, read_transactions
 from paywarden.sources.model_store import champion, last_boosted
 from paywarden.sources.predictions import PredictionTable
 
@@ -79,7 +79,7 @@ FROM informed JOIN cold USING (tx_id)
 
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request's typed fields, with defaults filled in, and the reason if it is rejected."""
-    return parse_requests(datasets.read(spark, data_dir, "api_requests"))
+    return parse_requests(read_requests(spark, data_dir))
 
 
 VALIDATE_REQUESTS_SQL = f"""
@@ -93,7 +93,7 @@ FROM requests LEFT JOIN (
 
 def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The champion's answer to every logged request. The scored ones are appended to the predictions table."""
-    requests = datasets.read(spark, data_dir, "api_requests")
+    requests = read_requests(spark, data_dir)
     answers = score_request_log(requests, read_bundles(spark, data_dir), _earlier_predictions(spark, data_dir))
     return answers.select(
         "request_id", "received_at", "status", "fraud_probability", "is_fraud", "threshold_used", "model_version"

@@ -61,6 +61,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def across_cores(scan: DataFrame) -> DataFrame:
+    """Spread a scan with too few splits, such as one compressed file, before costly per-row work.
+
+    A scan that already occupies half the cores is left alone, so a large table is never shuffled.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
+
+
 def small_table(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
     """A few computed rows as a DataFrame. Going through Arrow starts no Python tasks."""
     struct = StructType.fromDDL(schema)

@@ -52,10 +52,11 @@ class Database:
         )
 
     def write(self, rows: DataFrame, table: str, mode: Literal["replace", "append"] = "replace") -> None:
-        """Publish rows that have a unique key. A missing table is created; an existing one keeps its definition.
+        """Publish rows. A missing table is created, and an existing one keeps its definition.
 
-        Tasks write to a staging table, and one database transaction moves the distinct rows over.
-        Readers never see a partial load, and a task that ran twice doubles nothing.
+        Tasks write to a staging table, and one database transaction moves the rows over, so readers
+        never see a partial load. If a task ran twice, the copies are left behind; that needs rows
+        with a unique key, and without one the load fails and changes nothing.
         """
         if mode not in ("replace", "append"):
             raise ValueError(f"Unknown mode {mode!r}")
@@ -70,10 +71,17 @@ class Database:
         self._insert(rows.limit(0), staging)
         try:
             self._insert(rows.withColumns({name: _fitting_text(name) for name in text}), staging)
+            expected = rows.count()
+            staged = self.read(query=f"SELECT COUNT(*) AS staged FROM {staging}").first()[0]
+            select = "SELECT" if staged == expected else "SELECT DISTINCT"
             with self._transaction() as statement:
                 if mode == "replace":
                     statement.executeUpdate(f"TRUNCATE TABLE {table}")
-                statement.executeUpdate(f"INSERT INTO {table} ({columns}) SELECT DISTINCT {values} FROM {staging}")
+                moved = statement.executeLargeUpdate(
+                    f"INSERT INTO {table} ({columns}) {select} {values} FROM {staging}"
+                )
+                if moved != expected:
+                    raise RuntimeError(f"{table} would get {moved} rows in place of {expected}")
         finally:
             with self._transaction() as statement:
                 statement.executeUpdate(f"DROP TABLE {staging}")

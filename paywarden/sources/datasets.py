@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from paywarden import schema
+from paywarden.session import across_cores
 
 SCHEMAS = {
     "transactions_raw": schema.TRANSACTIONS,
@@ -27,6 +28,10 @@ def read_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read(spark, data_dir, "transactions_raw")
 
 
+def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return across_cores(read(spark, data_dir, "api_requests"))
+
+
 def read_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     return read(spark, data_dir, "model_bundles")
 

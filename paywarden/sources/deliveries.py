@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from paywarden.session import across_cores
 from paywarden.sources import datasets
 
 # Reader options under which a CSV line is one unaltered field.
@@ -21,7 +22,8 @@ class Deliveries(NamedTuple):
 
 def from_tables(spark: SparkSession, data_dir: str) -> Deliveries:
     """The deliveries waiting in a data folder's ``csv_files`` and ``csv_lines``."""
-    return Deliveries(datasets.read(spark, data_dir, "csv_files"), datasets.read(spark, data_dir, "csv_lines"))
+    lines = across_cores(datasets.read(spark, data_dir, "csv_lines"))
+    return Deliveries(datasets.read(spark, data_dir, "csv_files"), lines)
 
 
 def from_csv(spark: SparkSession, source: str, run_id: str) -> Deliveries:
@@ -43,4 +45,4 @@ def from_csv(spark: SparkSession, source: str, run_id: str) -> Deliveries:
         F.lit(header).alias("header_line"),
     )
     lines = text.toDF("line_text").select(F.monotonically_increasing_id().alias("line_id"), file_id, "line_text")
-    return Deliveries(files, lines)
+    return Deliveries(files, across_cores(lines))

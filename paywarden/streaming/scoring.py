@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from paywarden.model import Model
 from paywarden.operators.scoring import answer_requests, answer_requests_as_of
 from paywarden.schema import METRIC
+from paywarden.session import across_cores
 from paywarden.sources.model_store import all_models, champion
 from paywarden.sources.predictions import PredictionTable
 from paywarden.sources.tables import Table
@@ -29,7 +30,12 @@ def score_requests(
     requests: DataFrame, bundles: DataFrame, target: PredictionTable, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
     """Score requests with the model that is champion at the start, and append the predictions."""
-    return for_each_batch(answer_requests(requests, champion(bundles)), target.append_requests, checkpoint, interval)
+    model = champion(bundles)
+
+    def score(batch: DataFrame, tag: str) -> None:
+        target.append_requests(answer_requests(across_cores(batch), model), tag)
+
+    return for_each_batch(requests, score, checkpoint, interval)
 
 
 def score_with_reload(
@@ -45,7 +51,8 @@ def score_with_reload(
     def answer(batch: DataFrame, tag: str) -> None:
         received = F.unix_micros("received_at")
         earliest, latest = batch.agg(F.min(received), F.max(received)).first()
-        answers = answer_requests_as_of(batch, {} if earliest is None else champions.between(earliest, latest))
+        models = {} if earliest is None else champions.between(earliest, latest)
+        answers = answer_requests_as_of(across_cores(batch), models)
         target.append(answers.withColumn("scored_at", F.current_timestamp()), tag)
 
     return for_each_batch(requests, answer, checkpoint, interval)

@@ -41,7 +41,9 @@ def at(hours: float) -> datetime:
 
 def transactions(spark, changes: list[dict], first_id: int = 1) -> DataFrame:
     """One ordinary transfer per entry, with the entry's columns changed."""
-    rows = [_PAYMENT | {"tx_id": number, "ingested_at": at(0)} | change for number, change in enumerate(changes, first_id)]
+    rows = [
+        _PAYMENT | {"tx_id": number, "ingested_at": at(0)} | change for number, change in enumerate(changes, first_id)
+    ]
     for row in rows:
         row.update({name: Decimal(str(row[name])) for name in schema.MONEY_COLUMNS if row[name] is not None})
     return small_table(spark, rows, schema.TRANSACTIONS)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from paywarden.sources.database import TEXT_LENGTH, read_scoring_input, session_database
+from paywarden.sources.database import TEXT_LENGTH, Database, read_scoring_input, session_database
 from tests.building import at, transactions
 from tests.comparing import assert_same_rows
 
@@ -22,7 +22,9 @@ def database(spark):
 
 
 def table_names(database):
-    return {row[0] for row in database.read(query="SELECT tablename FROM sys.systables WHERE tabletype = 'T'").collect()}
+    return {
+        row[0] for row in database.read(query="SELECT tablename FROM sys.systables WHERE tabletype = 'T'").collect()
+    }
 
 
 def test_every_value_comes_back_and_publishing_twice_leaves_one_copy(spark, database):
@@ -34,11 +36,26 @@ def test_every_value_comes_back_and_publishing_twice_leaves_one_copy(spark, data
     assert_same_rows(stored, rows)
 
 
-def test_appending_keeps_earlier_rows_and_a_repeated_task_doubles_none(spark, database):
-    first, second = transactions(spark, [{}, {}]), transactions(spark, [{}], first_id=3)
-    database.write(first, "appended", "append")
-    database.write(second.unionByName(second), "appended", "append")
-    assert_same_rows(database.read("appended"), first.unionByName(second))
+def test_appending_keeps_earlier_and_repeated_rows(spark, database):
+    rows = transactions(spark, [{}, {}]).drop("tx_id")
+    database.write(rows, "appended", "append")
+    database.write(rows, "appended", "append")
+    assert_same_rows(database.read("appended"), rows.unionByName(rows))
+
+
+def test_tasks_that_run_twice_double_no_row(spark, database, monkeypatch):
+    insert = Database._insert
+
+    def insert_twice(*arguments, **options):
+        insert(*arguments, **options)
+        insert(*arguments, **options)
+
+    monkeypatch.setattr(Database, "_insert", insert_twice)
+    rows = transactions(spark, [{}, {}])
+    database.write(rows, "retried")
+    with pytest.raises(RuntimeError, match="1 rows in place of 2"):
+        database.write(rows.drop("tx_id"), "retried")
+    assert_same_rows(database.read("retried"), rows)
 
 
 def test_replacing_keeps_the_tables_definition(spark, database):

@@ -32,7 +32,9 @@ def as_scores(spark, sets):
 
 
 def test_a_score_at_the_threshold_is_flagged(spark):
-    assert_same_rows(evaluation.classification_metrics(one_set(spark, EIGHT)), [(4, 4, 3, 2, 1, 2, 0.6, 0.75, 2 / 3, 0.71875)])
+    assert_same_rows(
+        evaluation.classification_metrics(one_set(spark, EIGHT)), [(4, 4, 3, 2, 1, 2, 0.6, 0.75, 2 / 3, 0.71875)]
+    )
 
 
 def test_undefined_ratios_are_zero_and_an_undefined_area_is_null(spark):
@@ -89,11 +91,17 @@ def test_operating_points_and_their_ties(spark, as_if_large):
     expected = {1: (0.5, 0.6, 0.3), 2: (0.25, 0.75, 0.75), 3: (0.8, 0.8, 0.8)}
     assert_same_rows(
         points.select("set_id", "point_name", "threshold"),
-        [(key, *point) for key, values in expected.items() for point in zip(("default", "best_f1", "recall_target"), values)],
+        [
+            (key, *point)
+            for key, values in expected.items()
+            for point in zip(("default", "best_f1", "recall_target"), values)
+        ],
     )
 
 
 def test_folds_are_summarized_with_the_population_deviation(spark):
     folds = [{"roc_auc": area, "f1_score": 0.5, "recall_score": 1.0} for area in (0.90, 0.92, 0.94, 0.96, 0.98, None)]
-    summary = evaluation.summarize_folds(small_table(spark, folds, "roc_auc double, f1_score double, recall_score double"), [])
+    summary = evaluation.summarize_folds(
+        small_table(spark, folds, "roc_auc double, f1_score double, recall_score double"), []
+    )
     assert_same_rows(summary, [(5, Decimal("0.94"), Decimal("0.0283"), Decimal("0.5"), 0, 1, 0)])

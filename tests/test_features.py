@@ -27,7 +27,9 @@ def test_history_covers_all_types_and_null_names_have_none(spark):
             {"name_orig": "A ", "type": "transfer"},
         ],
     )
-    found = features.transaction_features(rows).select("tx_id", "is_high_amount", "account_tx_count", "account_cashout_count")
+    found = features.transaction_features(rows).select(
+        "tx_id", "is_high_amount", "account_tx_count", "account_cashout_count"
+    )
     assert_same_rows(found, [(3, 0, 4, 1), (4, 1, 4, 1), (8, 0, 4, 0), (9, 0, None, None)])
 
 
@@ -96,8 +98,17 @@ def test_type_codes_are_sorted_kept_and_refuse_unseen_types(spark):
 
 
 def test_means_are_rounded_once(spark):
-    cases = [("0.01", 32), ("-0.01", 32), ("5000000.00", 10**13 + 1), ("29999999999999999.97", 3), ("2.00", 3), ("0", 1)]
-    rows = small_table(spark, [{"total": Decimal(total), "n": n} for total, n in cases], "total decimal(28,2), n bigint")
+    cases = [
+        ("0.01", 32),
+        ("-0.01", 32),
+        ("5000000.00", 10**13 + 1),
+        ("29999999999999999.97", 3),
+        ("2.00", 3),
+        ("0", 1),
+    ]
+    rows = small_table(
+        spark, [{"total": Decimal(total), "n": n} for total, n in cases], "total decimal(28,2), n bigint"
+    )
     with localcontext(prec=60):
         expected = [(Decimal(total) / n).quantize(Decimal("1e-6"), ROUND_HALF_UP) for total, n in cases]
     assert [row[0] for row in rows.select(exact_mean(F.col("total"), F.col("n"))).collect()] == expected

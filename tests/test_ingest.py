@@ -95,7 +95,9 @@ def test_quarantine_keeps_the_raw_line_and_a_rerun_doubles_nothing(spark, wareho
     given = deliveries(spark, [HEADER, line(amount=1.005), line(amount=2), line(step="x")], ["step", "1"])
     load_with_quarantine(given, warehouse)
     outcomes = load_with_quarantine(given, warehouse)
-    assert_same_rows(outcomes, [(2, "loaded", 2, Decimal("3.01")), (2, "unfit_value", 1, None), (1, "missing_column", 1, None)])
+    assert_same_rows(
+        outcomes, [(2, "loaded", 2, Decimal("3.01")), (2, "unfit_value", 1, None), (1, "missing_column", 1, None)]
+    )
     assert warehouse.transactions.read().count() == 2
     assert_same_rows(
         warehouse.quarantine.read().select("file_id", "line_text", "reason"),

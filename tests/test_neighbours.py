@@ -27,7 +27,9 @@ CLOUDS = {
 
 def as_rows(spark, points, labels=None):
     labels = [1] * len(points) if labels is None else labels
-    rows = [{"tx_id": n, "is_fraud": label, "point": list(point)} for n, (point, label) in enumerate(zip(points, labels))]
+    rows = [
+        {"tx_id": n, "is_fraud": label, "point": list(point)} for n, (point, label) in enumerate(zip(points, labels))
+    ]
     return small_table(spark, rows, "tx_id bigint, is_fraud int, point array<double>")
 
 

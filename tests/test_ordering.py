@@ -25,12 +25,18 @@ def test_order_statistics_equal_a_sort(spark, pairs):
 
 def test_running_totals_carry_across_slices_and_null_groups(spark, as_if_large):
     chance = random.Random(3)
-    groups = {name: [chance.randint(0, 9) for _ in range(size)] for name, size in (("big", 900), (None, 200), ("one", 1))}
+    groups = {
+        name: [chance.randint(0, 9) for _ in range(size)] for name, size in (("big", 900), (None, 200), ("one", 1))
+    }
     given = [{"name": name, "x": -place, "n": n} for name, counts in groups.items() for place, n in enumerate(counts)]
     totals = running_totals(small_table(spark, given, "name string, x int, n bigint"), ["name"], F.desc("x"), ["n"])
     assert_same_rows(
         totals.select("name", "x", "running_n", "total_n"),
-        [(name, -place, n, sum(counts)) for name, counts in groups.items() for place, n in enumerate(accumulate(counts))],
+        [
+            (name, -place, n, sum(counts))
+            for name, counts in groups.items()
+            for place, n in enumerate(accumulate(counts))
+        ],
     )
 
 

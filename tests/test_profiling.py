@@ -15,12 +15,22 @@ from tests.comparing import assert_same_rows
 
 
 def test_histogram_edges_are_exact_and_a_single_amount_is_widened(spark):
-    given = [{"amount": amount} for amount in (0, 0.29, 0.3, 0.7, 4.9, 5)] + [{"amount": 7, "is_fraud": 1}, {"is_fraud": 2}]
+    given = [{"amount": amount} for amount in (0, 0.29, 0.3, 0.7, 4.9, 5)] + [
+        {"amount": 7, "is_fraud": 1},
+        {"is_fraud": 2},
+    ]
     histogram = profiling.amount_histogram(transactions(spark, given))
     assert histogram.count() == 100
     assert_same_rows(
         histogram.where("row_count > 0"),
-        [(0, 0, 0.0, 0.1, 1), (0, 2, 0.2, 0.3, 1), (0, 3, 0.3, 0.4, 1), (0, 7, 0.7, 0.8, 1), (0, 49, 4.9, 5.0, 2), (1, 25, 7.0, 7.02, 1)],
+        [
+            (0, 0, 0.0, 0.1, 1),
+            (0, 2, 0.2, 0.3, 1),
+            (0, 3, 0.3, 0.4, 1),
+            (0, 7, 0.7, 0.8, 1),
+            (0, 49, 4.9, 5.0, 2),
+            (1, 25, 7.0, 7.02, 1),
+        ],
     )
 
 
@@ -54,15 +64,25 @@ def test_estimated_quantiles_occur_and_are_close_in_rank(spark, data_dir):
 def test_estimated_quantiles_keep_the_cents_of_huge_amounts(spark):
     amounts = ["1234567890123456.78", "1234567890123456.79", "9999999999999999.99"]
     found = profiling.approximate_amount_quantiles(transactions(spark, [{"amount": amount} for amount in amounts]))
-    assert_same_rows(found.select("percentile_no", "amount"), zip((50, 90, 99), map(Decimal, amounts[1:] + amounts[2:])))
+    assert_same_rows(
+        found.select("percentile_no", "amount"), zip((50, 90, 99), map(Decimal, amounts[1:] + amounts[2:]))
+    )
 
 
 def test_correlations_drop_nulls_pair_by_pair_and_notice_constants(spark):
     given = [
-        {"amount": n, "old_balance_orig": n * n, "new_balance_orig": -n if n < 9 else None, "old_balance_dest": 0.1, "is_fraud": int(n > 20)}
+        {
+            "amount": n,
+            "old_balance_orig": n * n,
+            "new_balance_orig": -n if n < 9 else None,
+            "old_balance_dest": 0.1,
+            "is_fraud": int(n > 20),
+        }
         for n in range(37)
     ]
-    matrix = {row[:2]: row[2:] for row in profiling.correlation_matrix(transactions(spark, given).repartition(7)).collect()}
+    matrix = {
+        row[:2]: row[2:] for row in profiling.correlation_matrix(transactions(spark, given).repartition(7)).collect()
+    }
     assert matrix["amount", "old_balance_orig"] == pytest.approx((37, np.corrcoef(range(37), np.arange(37) ** 2)[0, 1]))
     assert matrix["amount", "new_balance_orig"] == pytest.approx((9, -1))
     assert matrix["amount", "amount"] == (37, 1.0)
@@ -77,7 +97,9 @@ def test_days_begin_at_step_one(spark):
 
 
 def test_a_profile_on_a_sample_is_close_to_the_whole(spark, data_root):
-    whole = {row.type: row for row in profiling.shares_by_type(read_transactions(spark, f"{data_root}/sf0.1")).collect()}
+    whole = {
+        row.type: row for row in profiling.shares_by_type(read_transactions(spark, f"{data_root}/sf0.1")).collect()
+    }
     sampled = queries.profile_on_sample(spark, f"{data_root}/sf0.1").collect()
     share = 100_000 / sum(row.row_count for row in whole.values())
     assert share < 1 and sum(row.sample_rows for row in sampled) == 100_000
@@ -88,6 +110,8 @@ def test_a_profile_on_a_sample_is_close_to_the_whole(spark, data_root):
 
 def test_the_report_has_its_three_tables(spark, tmp_path):
     figures = write_profile(transactions(spark, [{}, {"amount": 20, "is_fraud": 1}]), str(tmp_path))
-    stored = {name: Table(spark, f"{tmp_path}/{name}").read() for name in ("figures", "amount_histogram", "correlations")}
+    stored = {
+        name: Table(spark, f"{tmp_path}/{name}").read() for name in ("figures", "amount_histogram", "correlations")
+    }
     assert_same_rows(stored["figures"], figures)
     assert (stored["amount_histogram"].count(), stored["correlations"].count()) == (100, 36)

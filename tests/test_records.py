@@ -55,7 +55,16 @@ def test_lines_of_unlisted_files_are_not_records(spark):
 
 
 def test_only_exact_spellings_are_null(spark):
-    spellings = {"": None, '""': None, "NA": None, '"N/A"': None, "nan": None, "NULL": None, "Null": "Null", " NA": " NA"}
+    spellings = {
+        "": None,
+        '""': None,
+        "NA": None,
+        '"N/A"': None,
+        "nan": None,
+        "NULL": None,
+        "Null": "Null",
+        " NA": " NA",
+    }
     found = read(spark, [HEADER, *(line(name_orig=text) for text in spellings)])
     assert in_order(found, "name_orig") == [(value,) for value in spellings.values()]
 
@@ -122,4 +131,6 @@ def test_header_names_are_exact(spark):
 def test_quality_counts_include_files_without_records(spark):
     dirty = [HEADER, line(amount="", is_fraud="NA"), line(amount=-1), line(amount="abc"), line(old_balance_orig=-1)]
     given = deliveries(spark, dirty, [HEADER], [HEADER.replace("isFraud", "label"), line()])
-    assert_same_rows(records.data_quality(given), [(3, 4, 1, 1, 1, False), (2, 0, 0, 0, 0, True), (1, 1, 0, 1, 0, False)])
+    assert_same_rows(
+        records.data_quality(given), [(3, 4, 1, 1, 1, False), (2, 0, 0, 0, 0, True), (1, 1, 0, 1, 0, False)]
+    )

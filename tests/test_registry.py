@@ -60,7 +60,12 @@ def test_winners_come_from_the_latest_attempts_of_complete_runs(spark):
 
 
 def test_the_latest_run_wins_even_with_a_lower_area_and_can_be_rolled_back(spark, store):
-    attempts = [*run("old", "0.99", "0.9", "0.9"), *run("new", "0.6", "0.7", "0.5"), ("new", "gbt", "0.8"), *run("next", "1")]
+    attempts = [
+        *run("old", "0.99", "0.9", "0.9"),
+        *run("new", "0.6", "0.7", "0.5"),
+        ("new", "gbt", "0.8"),
+        *run("next", "1"),
+    ]
     store.runs.append(history(spark, *attempts))
     for version in ("logreg_old", "gbt_new"):
         store.save(stump(version, 0.1, 0.9))
@@ -87,7 +92,12 @@ def test_recording_adds_rows_and_leaves_the_champion(spark, store):
     before = store.runs.append(history(spark, *run("old", "0.9", "0.9", "0.9")))
     sets = [
         {"set_id": set_id, "run_id": "new", "algorithm": algorithm, "stage": stage}
-        for set_id, algorithm, stage in [(1, "gbt", "holdout"), (2, "gbt", "cv"), (3, "logreg", "holdout"), (4, "svm", "cv")]
+        for set_id, algorithm, stage in [
+            (1, "gbt", "holdout"),
+            (2, "gbt", "cv"),
+            (3, "logreg", "holdout"),
+            (4, "svm", "cv"),
+        ]
     ]
     given = scores(spark, [(1, 1, 0.9), (1, 0, 0.6), (1, 2, 0.6), (2, 0, None), (2, 0, 0.99), (4, 1, 0.5)])
     added = record_candidates(store, describe_candidates(small_table(spark, sets, SCORE_SETS), given))
@@ -104,7 +114,9 @@ def test_importance_is_mean_gain_for_boosting_and_share_per_tree_for_forests(spa
     def tree(number, feature, gain):
         return [Node(number, 1, feature, 1.0, gain), Node(number, 2, leaf_value=0.0), Node(number, 3, leaf_value=1.0)]
 
-    forest = replace(stump("forest", 0, 1), nodes=[*tree(0, "amount", 1.0), *tree(1, "amount", 3.0), *tree(2, "type", 6.0)])
+    forest = replace(
+        stump("forest", 0, 1), nodes=[*tree(0, "amount", 1.0), *tree(1, "amount", 3.0), *tree(2, "type", 6.0)]
+    )
     boosted = replace(forest, model_version="boosted", algorithm=BOOSTED)
     idle = replace(forest, model_version="idle", nodes=tree(0, "amount", 0.0))
     table = bundles(spark, (forest, None), (boosted, None), (idle, None))
@@ -112,14 +124,25 @@ def test_importance_is_mean_gain_for_boosting_and_share_per_tree_for_forests(spa
     assert importance.count() == 15
     assert_same_rows(
         importance.where("importance <> 0"),
-        [("forest", "amount", 2 / 3), ("forest", "type", 1 / 3), ("boosted", "amount", 0.25), ("boosted", "type", 0.75)],
+        [
+            ("forest", "amount", 2 / 3),
+            ("forest", "type", 1 / 3),
+            ("boosted", "amount", 0.25),
+            ("boosted", "type", 0.75),
+        ],
     )
     assert_same_rows(selection.gain_ranking(table).select("split_count", "gain_rank"), [(1, 1), (2, 2), *[(0, 3)] * 3])
 
 
 def test_the_smallest_set_within_the_tolerance_is_selected(spark):
     sweep = [
-        {"run_id": run_id, "set_id": size, "n_features": size, "features": list("dcba"[:size]), "roc_auc": Decimal(area)}
+        {
+            "run_id": run_id,
+            "set_id": size,
+            "n_features": size,
+            "features": list("dcba"[:size]),
+            "roc_auc": Decimal(area),
+        }
         | {"full_auc": 0.938, "full_features": list("abcd")}
         for run_id, size, area in [("a", 1, "0.9369"), ("a", 2, "0.9370"), ("a", 3, "0.95"), ("b", 1, "0.5")]
     ]

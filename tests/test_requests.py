@@ -12,14 +12,18 @@ def parse(spark, bodies):
 def test_invalid_bodies_keep_no_field(spark):
     bodies = [
         *(None, "", " ", "null", "7", "{}", '"text"', f"[{body()}]"),
-        *(body()[:-1], body()[:-1] + ",}", body() + "}", body() + " junk", body() + body(), body() + ',"seal":0}'),
-        *(body() + ',"more":1', "7," + '"body":' + body(), body().replace('"', "'"), body(note='{"a":')),
+        *(body()[:-1], body()[:-1] + ",}", body() + "}", body() + " junk", body() + body(), body() + "]"),
+        *(f"{body()},{body()}", body() + ',{"seal":"0"}]', "null," + body(), body() + ",", "," + body()),
+        *(body() + ',"more":1', body().replace('"', "'"), body(note='{"a":')),
         *(body(type=text) for text in (None, "null", "5", "true", '["TRANSFER"]')),
         *(body(amount=text) for text in (None, "null", "true", "[1]", '{"a":1}', '""', '"abc"', '"1d"', '"0x10"')),
         *(body(amount=text) for text in ("NaN", '"NaN"', '"Infinity"', "01", "+1", "1e16", "-1e16", "1e999")),
         body(amount=None, Amount="1"),
         body(amount=None, note='{"amount":1}'),
-        *(body(account_tx_count=text) for text in ("null", "2.5", '"2.5"', "true", "9223372036854775808", "1e-25", '""')),
+        *(
+            body(account_tx_count=text)
+            for text in ("null", "2.5", '"2.5"', "true", "9223372036854775808", "1e-25", '""')
+        ),
     ]
     for text, row in zip(bodies, parse(spark, bodies), strict=True):
         assert (row.reject_reason, *(row[name] for name in REQUEST_FIELDS)) == ("invalid", *[None] * 8), text
@@ -33,8 +37,14 @@ def test_valid_bodies_keep_their_unrounded_values(spark):
         (body(amount="9999999999999998"), {"amount": 9999999999999998.0}),
         (body(type='"CASH\\u005fOUT"'), {"type": "CASH_OUT"}),
         (body(note='{"amount":1,"k":[{"a":1,"a":"}"}]}', seal="1"), {"amount": 10.0}),
-        (body(account_tx_count='"12"', account_cashout_count="3.0"), {"account_tx_count": 12, "account_cashout_count": 3}),
-        (body(account_tx_count="1e2", account_cashout_count="-4"), {"account_tx_count": 100, "account_cashout_count": -4}),
+        (
+            body(account_tx_count='"12"', account_cashout_count="3.0"),
+            {"account_tx_count": 12, "account_cashout_count": 3},
+        ),
+        (
+            body(account_tx_count="1e2", account_cashout_count="-4"),
+            {"account_tx_count": 100, "account_cashout_count": -4},
+        ),
         (body(account_tx_count="9223372036854775807"), {"account_tx_count": 2**63 - 1}),
     ]
     for (text, expected), row in zip(cases, parse(spark, [text for text, _ in cases]), strict=True):
@@ -45,4 +55,6 @@ def test_valid_bodies_keep_their_unrounded_values(spark):
 def test_other_types_are_valid_but_unsupported(spark):
     types = ["PAYMENT", "transfer", "TRANSFER ", "", "5", "null", "[]"]
     rows = parse(spark, [body(type=f'"{name}"') for name in types])
-    assert [(row.reject_reason, row.type, row.amount) for row in rows] == [("unsupported_type", name, 10.0) for name in types]
+    assert [(row.reject_reason, row.type, row.amount) for row in rows] == [
+        ("unsupported_type", name, 10.0) for name in types
+    ]

@@ -22,18 +22,29 @@ def predictions(spark, tmp_path):
 
 
 def test_decisions_come_before_rounding_and_null_features_stay(spark):
-    rows = transactions(spark, [{}, {"amount": 100}, {"new_balance_dest": None}, {"old_balance_dest": None}, {"type": "DEBIT"}])
-    scored = score_transactions(rows, stump("v", 0.49996, 0.5, threshold=0.9)).select("tx_id", "fraud_probability", "is_fraud")
+    rows = transactions(
+        spark, [{}, {"amount": 100}, {"new_balance_dest": None}, {"old_balance_dest": None}, {"type": "DEBIT"}]
+    )
+    scored = score_transactions(rows, stump("v", 0.49996, 0.5, threshold=0.9)).select(
+        "tx_id", "fraud_probability", "is_fraud"
+    )
     half = Decimal("0.5000")
     assert_same_rows(scored, [(1, half, False), (2, half, True), (3, None, None), (4, half, False)])
 
 
 def test_requests_use_the_models_threshold(spark):
-    given = requests(spark, (1, 0, body(amount="-5")), (2, 0, body(amount="100")), (3, 0, "{"), (4, 0, body(type='"DEBIT"')))
+    given = requests(
+        spark, (1, 0, body(amount="-5")), (2, 0, body(amount="100")), (3, 0, "{"), (4, 0, body(type='"DEBIT"'))
+    )
     answers = answer_requests(given, stump("v", 0.6, 0.75, threshold=0.75))
     assert_same_rows(
         answers.select("request_id", "status", "is_fraud", "threshold_used", "model_version"),
-        [(1, "scored", False, 0.75, "v"), (2, "scored", True, 0.75, "v"), (3, "invalid", None, None, None), (4, "unsupported_type", None, None, None)],
+        [
+            (1, "scored", False, 0.75, "v"),
+            (2, "scored", True, 0.75, "v"),
+            (3, "invalid", None, None, None),
+            (4, "unsupported_type", None, None, None),
+        ],
     )
 
 
@@ -75,13 +86,23 @@ def test_without_a_champion_nothing_changes(spark, predictions):
 
 
 def test_only_the_latest_decision_on_a_transaction_is_judged(spark):
-    entries = [(1, 1, 5, True), (2, 1, 1, False), (3, 2, 1, True), (4, 2, 1, False), (5, 3, 1, True), (6, 9, 1, True), (7, 4, 1, None)]
+    entries = [
+        (1, 1, 5, True),
+        (2, 1, 1, False),
+        (3, 2, 1, True),
+        (4, 2, 1, False),
+        (5, 3, 1, True),
+        (6, 9, 1, True),
+        (7, 4, 1, None),
+    ]
     stored = [
         {"id": key, "source": "batch", "tx_id": tx_id, "scored_at": at(hour), "is_fraud": alert, "model_version": "v"}
         for key, tx_id, hour, alert in entries
     ]
     rows = transactions(spark, [{"is_fraud": 1, "amount": 7}, {"is_fraud": 1, "amount": 3}, {"is_fraud": 2}, {}])
-    assert_same_rows(monitoring.prediction_outcomes(small_table(spark, stored, PREDICTIONS), rows), [("v", 5, 3, 1, 0, 1, 0, 7, 3)])
+    assert_same_rows(
+        monitoring.prediction_outcomes(small_table(spark, stored, PREDICTIONS), rows), [("v", 5, 3, 1, 0, 1, 0, 7, 3)]
+    )
 
 
 def test_a_model_that_can_score_nothing_is_still_listed(spark):

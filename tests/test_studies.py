@@ -45,7 +45,9 @@ def test_the_threshold_study_marks_three_points_of_a_whole_curve(spark, data_dir
 
     reaching = [point for point in curve if point.recall_score >= 0.98]
     assert [point for point in curve if point.is_best_f1] == [max(curve, key=f1)]
-    assert [point for point in curve if point.is_recall_target] == [max(reaching, key=lambda point: point.precision_score)]
+    assert [point for point in curve if point.is_recall_target] == [
+        max(reaching, key=lambda point: point.precision_score),
+    ]
     assert [point for point in curve if point.is_default] == [min(curve, key=lambda point: abs(point.threshold - 0.5))]
     hits, alarms = np.array([(0, 0), *(point[1:3] for point in reversed(curve))]).T
     assert np.trapezoid(hits / hits[-1], alarms / alarms[-1]) > single_feature_area

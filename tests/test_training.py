@@ -50,7 +50,9 @@ def store(spark, tmp_path):
     [(BOOSTED, lambda: GBTClassifier(maxIter=5, maxDepth=4)), (FOREST, lambda: RandomForestClassifier(maxDepth=8))],
 )
 def test_a_portable_model_gives_mllibs_probabilities(spark, usable, algorithm, estimator):
-    data = usable.withColumns({"features": array_to_vector(F.array(*model_inputs(SERVING_FEATURES))), "label": F.col("is_fraud")})
+    data = usable.withColumns(
+        {"features": array_to_vector(F.array(*model_inputs(SERVING_FEATURES))), "label": F.col("is_fraud")}
+    )
     fitted = estimator().fit(data)
     model = Model("v", algorithm, SERVING_FEATURES, ELIGIBLE_TYPES, nodes=tree_nodes(spark, fitted, SERVING_FEATURES))
     both = np.array(fitted.transform(data).select(model.probability(), vector_to_array("probability")[1]).collect())
@@ -59,7 +61,9 @@ def test_a_portable_model_gives_mllibs_probabilities(spark, usable, algorithm, e
 
 
 @pytest.mark.parametrize(("algorithm", "trees", "depth"), [(LOGISTIC, 0, 0), (FOREST, 100, 10), (BOOSTED, 200, 6)])
-def test_full_size_candidates_beat_a_single_feature_on_held_out_rows(transactions, usable, store, algorithm, trees, depth):
+def test_full_size_candidates_beat_a_single_feature_on_held_out_rows(
+    transactions, usable, store, algorithm, trees, depth
+):
     model, scores, metrics = training.TrainingRun(transactions, store, "weekly").train(algorithm)
     held_out = scores.join(usable.drop("is_fraud"), "tx_id").collect()
     area = pairwise_auc([(row.is_fraud, row.score) for row in held_out])
@@ -120,7 +124,9 @@ def test_all_algorithms_are_cross_validated_on_the_same_real_rows(spark, data_di
 
 
 def test_a_run_records_three_candidates_and_marks_the_best(spark, data_dir, transactions, single_feature_area):
-    rows = sorted(queries.train_and_promote(spark, data_dir, SMALL_MODELS).collect(), key=lambda row: ALGORITHMS.index(row[0]))
+    rows = sorted(
+        queries.train_and_promote(spark, data_dir, SMALL_MODELS).collect(), key=lambda row: ALGORITHMS.index(row[0])
+    )
     labels = [row.is_fraud for row in eligible(transactions).where("is_fraud IN (0, 1)").collect()]
     assert [row.algorithm for row in rows] == list(ALGORITHMS)
     assert [row for row in rows if row.is_champion] == [max(rows, key=lambda row: row.roc_auc)]
@@ -152,7 +158,9 @@ def test_a_retried_run_keeps_its_sample_and_finished_candidates(spark, data_dir,
     assert fitted == {FOREST} and len(rows) == 3 and len({row.training_rows for row in rows}) == 1
     assert all(row[name] is not None for row in rows for name in CV_METRICS)
     assert store.runs.read().select("id").distinct().count() == earlier.count() + 3
-    assert_same_rows(store.runs.read().where("is_champion").select("model_version"), [(store.champion().model_version,)])
+    assert_same_rows(
+        store.runs.read().where("is_champion").select("model_version"), [(store.champion().model_version,)]
+    )
 
 
 def test_deliveries_become_predictions(spark, data_dir):

@@ -17,6 +17,9 @@ from paywarden.functions.trees import Leaves, leaf_sum
 from paywarden.schema import ALGORITHMS, DEFAULT_THRESHOLD, FOREST, FULL_FEATURES, LOGISTIC, MODEL_BUNDLES
 from paywarden.session import small_table
 
+# A model's size follows from its settings and not from the data: about 20 MB for the largest forest.
+MODELS_AT_ONCE = 8
+
 
 class MalformedModel(ValueError):
     """A saved model cannot be used for scoring."""

@@ -1,18 +1,19 @@
 """How saved models, stored predictions and the scoring service are doing."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable
 from decimal import Decimal
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paywarden.functions.features import is_fraud, is_legitimate
 from paywarden.functions.numbers import sum_money
-from paywarden.model import Model
+from paywarden.model import MODELS_AT_ONCE, Model
 from paywarden.operators.evaluation import classification_metrics
 from paywarden.operators.features import eligible, labelled, with_cold_start
 from paywarden.schema import DEFAULT_THRESHOLD, HELD_OUT_METRICS
-from paywarden.session import small_table
+from paywarden.session import materialize, small_table
 
 CURVE_STEP = 50
 
@@ -20,21 +21,16 @@ CURVE_STEP = 50
 _RANK_SCALE = 1e8
 
 
-def compare_models(rows: DataFrame, models: Sequence[Model]) -> DataFrame:
-    """Each model's unrounded metrics on the labelled feature rows that it can score, from one pass."""
-    scorers = [({"model_version": model.model_version}, model.probability()) for model in models]
-    return _evaluate(rows, scorers, "model_version string").select("model_version", "scored_rows", *HELD_OUT_METRICS)
+def compare_models(rows: DataFrame, models: Iterable[Model]) -> DataFrame:
+    """Each model's unrounded metrics on the labelled feature rows that it can score."""
+    metrics = _evaluate(rows, models, lambda model: {0: model.probability()})
+    return metrics.select("model_version", "scored_rows", *HELD_OUT_METRICS)
 
 
-def boosting_curve(rows: DataFrame, models: Sequence[Model], every: int = CURVE_STEP) -> DataFrame:
+def boosting_curve(rows: DataFrame, models: Iterable[Model], every: int = CURVE_STEP) -> DataFrame:
     """The ROC area of boosted models as their trees are added. Each tree is evaluated once per row."""
-    scorers = [
-        ({"model_version": model.model_version, "round_no": round_no}, probability)
-        for model in models
-        for round_no, probability in model.staged_probabilities(every).items()
-    ]
-    curve = _evaluate(rows, scorers, "model_version string, round_no int")
-    return curve.select("model_version", "round_no", "scored_rows", "roc_auc")
+    curve = _evaluate(rows, models, lambda model: model.staged_probabilities(every))
+    return curve.select("model_version", F.col("stage").alias("round_no"), "scored_rows", "roc_auc")
 
 
 def against_flag_rule(transactions: DataFrame, model: Model, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
@@ -114,10 +110,23 @@ def hourly_traffic(answers: DataFrame) -> DataFrame:
     )
 
 
-def _evaluate(rows: DataFrame, scorers: list[tuple[dict, Column]], name_schema: str) -> DataFrame:
-    """One row of metrics for each pair of naming columns and probability, even if it scores nothing."""
-    names = [name | {"scorer_no": number} for number, (name, _) in enumerate(scorers)]
-    probabilities = F.array(*(probability for _, probability in scorers)).cast("array<double>")
+def _evaluate(rows: DataFrame, models: Iterable[Model], stages: Callable[[Model], dict[int, Column]]) -> DataFrame:
+    """Metrics for each numbered probability of each model. One pass over the rows serves several models."""
+    metrics = None
+    for some in batched(models, MODELS_AT_ONCE):
+        scorers = {(model.model_version, stage): column for model in some for stage, column in stages(model).items()}
+        measured = _evaluate_together(rows, scorers)
+        metrics = measured if metrics is None else materialize(metrics).unionByName(measured)
+    return _evaluate_together(rows, {}) if metrics is None else metrics
+
+
+def _evaluate_together(rows: DataFrame, scorers: dict[tuple[str, int], Column]) -> DataFrame:
+    """One row of metrics per version and stage, even if it scores nothing."""
+    names = [
+        {"scorer_no": number, "model_version": version, "stage": stage}
+        for number, (version, stage) in enumerate(scorers)
+    ]
+    probabilities = F.array(*scorers.values()).cast("array<double>")
     scores = (
         labelled(rows)
         .select("is_fraud", F.posexplode(probabilities).alias("scorer_no", "score"))
@@ -125,7 +134,7 @@ def _evaluate(rows: DataFrame, scorers: list[tuple[dict, Column]], name_schema:
     )
     metrics = classification_metrics(scores, ["scorer_no"], rank_by=F.rint(F.col("score") * _RANK_SCALE))
     return (
-        small_table(rows.sparkSession, names, f"{name_schema}, scorer_no int")
+        small_table(rows.sparkSession, names, "scorer_no int, model_version string, stage int")
         .join(metrics.withColumn("scored_rows", F.col("fraud_rows") + F.col("legit_rows")), "scorer_no", "left")
         .fillna(0, ["scored_rows", "precision_score", "recall_score", "f1_score"])
     )

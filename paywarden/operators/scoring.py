@@ -12,13 +12,22 @@ from paywarden.operators.features import eligible, with_cold_start, with_history
 from paywarden.operators.requests import parse_requests
 from paywarden.schema import COLD_START, DEFAULT_THRESHOLD, MONEY_COLUMNS, SCORING_INPUT
 
+# The HTTP status code that goes with each outcome of a request.
+STATUS_CODES = {"scored": 200, "unsupported_type": 400, "invalid": 422, "no_model": 503}
 
-def score_transactions(transactions: DataFrame, model: Model, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
-    """Score each transfer and cash-out by itself, with cold-start values for history and without a shuffle.
+_UTC_TIMES = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
+
+def score_transactions(
+    transactions: DataFrame, model: Model, threshold: float = DEFAULT_THRESHOLD, use_history: bool = False
+) -> DataFrame:
+    """Score each transfer and cash-out. Unless history is asked for, it has cold-start values and nothing is shuffled.
 
     The decision ``is_fraud`` is made before the probability is rounded. Both are null if a feature is.
     """
-    scored = with_cold_start(eligible(transactions)).withColumn("probability", model.probability())
+    rows = eligible(transactions)
+    rows = with_history(rows, transactions) if use_history else with_cold_start(rows)
+    scored = rows.withColumn("probability", model.probability())
     return scored.select(
         *SCORING_INPUT,
         as_metric("probability").alias("fraud_probability"),
@@ -69,6 +78,17 @@ def answer_requests_as_of(requests: DataFrame, champions: Mapping[int, Model]) -
     return _answer(parsed, [(model, F.col("reign") == start) for start, model in champions.items()])
 
 
+def as_responses(answers: DataFrame, scored_at: Column) -> DataFrame:
+    """What goes back to each caller: an HTTP status code, and a JSON body with the answer or the reason for none."""
+    status = F.col("status")
+    answer = F.struct("fraud_probability", "is_fraud", "threshold_used", "model_version", scored_at.alias("scored_at"))
+    code = _first_of("int", (F.when(status == name, number) for name, number in STATUS_CODES.items()))
+    body = F.when(status == "scored", F.to_json(answer, _UTC_TIMES)).otherwise(
+        F.to_json(F.struct(status.alias("detail")))
+    )
+    return answers.select("request_id", "received_at", code.alias("status_code"), body.alias("response"))
+
+
 def _with_features(parsed: DataFrame) -> DataFrame:
     return parsed.withColumns(balance_features() | {"is_high_amount": F.lit(COLD_START["is_high_amount"])})
 

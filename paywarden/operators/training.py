@@ -22,19 +22,25 @@ from paywarden.model import Model, Node
 from paywarden.operators import sampling
 from paywarden.operators.neighbours import NEIGHBOURS
 from paywarden.operators.oversampling import oversample
-from paywarden.schema import BOOSTED, DEFAULT_SEED, ELIGIBLE_TYPES, FOREST, LOGISTIC
+from paywarden.schema import BOOSTED, DEFAULT_SEED, ELIGIBLE_TYPES, FOREST, LOGISTIC, SERVING_FEATURES
 from paywarden.session import materialize
 from paywarden.sources.files import temporary_folder
 
 # A fit runs up to 1,200 jobs over its input, so small inputs get few partitions and large ones stay cacheable.
-_MIN_PARTITION_ROWS = 16_000
+_MIN_PARTITION_ROWS = 32_000
 _MAX_PARTITION_ROWS = 1_000_000
 
 
 @dataclass(frozen=True)
 class Settings:
-    """How training data is drawn and how each kind of model is fitted."""
+    """How training data is drawn and how each kind of model is fitted.
 
+    ``features`` and ``decision_threshold`` take the findings of the two studies. The first is what the
+    training job's candidates use, and the second is saved with every model for answering requests.
+    """
+
+    features: Sequence[str] = SERVING_FEATURES
+    decision_threshold: float | None = None
     seed: int = DEFAULT_SEED
     max_legitimate_rows: int = sampling.MAX_LEGITIMATE_ROWS
     test_share: Fraction = sampling.TEST_SHARE
@@ -43,10 +49,13 @@ class Settings:
     logistic_iterations: int = 1_000
     forest_trees: int = 100
     forest_depth: int = 10
+    forest_bins: int = 32
     boosting_rounds: int = 200
     boosting_depth: int = 6
+    boosting_bins: int = 64
+    # MLlib does not shrink leaf values, so without a smallest leaf it learns single weighted fraud rows by heart.
+    boosting_leaf_rows: int = 20
     learning_rate: float = 0.1
-    split_candidates: int = 32
 
 
 class TrainingSet:
@@ -112,7 +121,7 @@ class TrainingSet:
         fitted = RandomForestClassifier(
             numTrees=self.settings.forest_trees,
             maxDepth=self.settings.forest_depth,
-            maxBins=self.settings.split_candidates,
+            maxBins=self.settings.forest_bins,
             featureSubsetStrategy=str(math.isqrt(len(self.features))),
             seed=self.settings.seed,
         ).fit(data)
@@ -122,7 +131,8 @@ class TrainingSet:
         fitted = GBTClassifier(
             maxIter=self.settings.boosting_rounds,
             maxDepth=self.settings.boosting_depth,
-            maxBins=self.settings.split_candidates,
+            maxBins=self.settings.boosting_bins,
+            minInstancesPerNode=self.settings.boosting_leaf_rows,
             stepSize=self.settings.learning_rate,
             weightCol="weight",
             seed=self.settings.seed,
@@ -130,7 +140,8 @@ class TrainingSet:
         return self._model(version, BOOSTED, nodes=tree_nodes(data.sparkSession, fitted, self.features))
 
     def _model(self, version: str, algorithm: str, **parameters) -> Model:
-        return Model(version, algorithm, self.features, self.type_classes, **parameters)
+        threshold = self.settings.decision_threshold
+        return Model(version, algorithm, self.features, self.type_classes, threshold, **parameters)
 
 
 def _for_mllib(points: DataFrame, weight: Column, count: int) -> DataFrame:

@@ -21,10 +21,11 @@ def score_batch(
     target: PredictionTable,
     pick_model: Callable[[DataFrame], Model] = champion,
     threshold: float = DEFAULT_THRESHOLD,
+    use_history: bool = False,
 ) -> int:
     """Score all transfers and cash-outs, replace the earlier batch predictions, and return their number."""
     model = pick_model(bundles)
-    count = target.replace_batch(score_transactions(transactions, model, threshold)).count()
+    count = target.replace_batch(score_transactions(transactions, model, threshold, use_history)).count()
     log.info("Scored %d transactions with %s", count, model.model_version)
     return count
 

@@ -17,8 +17,8 @@ from paywarden.operators.monitoring import boosting_curve
 from paywarden.operators.sampling import training_sample
 from paywarden.operators.training import Settings
 from paywarden.plans.registry import promote, record_candidates
-from paywarden.schema import ALGORITHMS, BOOSTED, HELD_OUT_METRICS, SERVING_FEATURES
-from paywarden.session import in_parallel, materialize
+from paywarden.schema import ALGORITHMS, BOOSTED, HELD_OUT_METRICS
+from paywarden.session import in_parallel
 from paywarden.sources.model_store import ModelStore, by_version
 from paywarden.sources.tables import Table
 
@@ -46,17 +46,20 @@ def freeze_sample(transactions: DataFrame, snapshot: Table, settings: Settings =
 
 
 def train_candidate(experiment: Experiment, algorithm: str, store: ModelStore, run_id: str) -> Candidate:
-    """Fit and save a model, unless the run has already saved it, and evaluate it as read back from the store."""
+    """Fit and save a model, unless the run has already saved it, and evaluate it as read back from the store.
+
+    The held-out metrics, and for boosting the ROC area every 50 trees, are stored with the run.
+    """
     version = version_name(algorithm, run_id)
     if store.bundles.has(version):
         model = by_version(store.bundles.read(), version)
     else:
         model = store.save(experiment.fit(algorithm, version))
     if algorithm == BOOSTED:
-        for point in sorted(boosting_curve(experiment.test, [model]).collect()):
-            log.info("%s: held-out ROC area %s as of tree %d", version, point.roc_auc, point.round_no)
+        store.run_table(run_id, "boosting_curve").replace(boosting_curve(experiment.test, [model]))
     scores = experiment.held_out_scores(model)
-    metrics = round_metrics(classification_metrics(scores)).select(*HELD_OUT_METRICS).first()
+    report = store.run_table(run_id, f"{algorithm}_metrics").replace(round_metrics(classification_metrics(scores)))
+    metrics = report.select(*HELD_OUT_METRICS).first()
     log.info("%s: held-out metrics %s", version, metrics)
     return Candidate(model, scores, metrics)
 
@@ -66,22 +69,23 @@ class TrainingRun:
 
     def __init__(self, transactions: DataFrame, store: ModelStore, run_id: str, settings: Settings = Settings()):
         self.store, self.run_id = store, run_id
-        snapshot = store.sample(run_id)
+        snapshot = store.run_table(run_id, "sample")
         if snapshot.exists():
             self.sample = _describe(snapshot.read())
         else:
             self.sample = freeze_sample(transactions, snapshot, settings)
-        self.experiment = Experiment(self.sample.rows, SERVING_FEATURES, fit_type_classes(transactions), settings)
+        self.experiment = Experiment(self.sample.rows, settings.features, fit_type_classes(transactions), settings)
         self._recording = threading.Lock()
 
     def train(self, algorithm: str) -> Candidate:
         return train_candidate(self.experiment, algorithm, self.store, self.run_id)
 
     def cross_validate(self) -> DataFrame:
-        """The metrics of every algorithm on every fold. Their means and deviations are logged."""
+        """The metrics of every algorithm on every fold, stored with the run beside their means and deviations."""
         per_algorithm = in_parallel(self.store.spark, self.experiment.cross_validate, ALGORITHMS)
-        folds = materialize(reduce(DataFrame.unionByName, per_algorithm))
-        for summary in summarize_folds(folds, ["algorithm"]).collect():
+        folds = self.store.run_table(self.run_id, "folds").replace(reduce(DataFrame.unionByName, per_algorithm))
+        summaries = self.store.run_table(self.run_id, "fold_summary").replace(summarize_folds(folds, ["algorithm"]))
+        for summary in summaries.collect():
             log.info("Cross-validation: %s", summary)
         return folds
 
@@ -97,11 +101,9 @@ class TrainingRun:
         steps = (self.train, self.experiment.cross_validate)
         candidate, folds = in_parallel(self.store.spark, lambda step: step(algorithm), steps)
         version = candidate.model.model_version
-        facts = {"run_id": self.run_id, "model_version": version}
+        facts = {"run_id": self.run_id, "algorithm": algorithm, "model_version": version}
         facts |= self.sample.summary.asDict() | candidate.metrics.asDict()
-        described = summarize_folds(folds, []).withColumns(
-            {name: F.lit(value) for name, value in (facts | {"algorithm": algorithm}).items()}
-        )
+        described = summarize_folds(folds, []).withColumns({name: F.lit(value) for name, value in facts.items()})
         with self._recording:
             record_candidates(self.store, described, tag=version)
 

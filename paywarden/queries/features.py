@@ -46,6 +46,15 @@ SELECT tx_id, {", ".join(SERVING_FEATURES)}, (dense_rank() OVER (ORDER BY type)
 """
 
 
+def cold_start_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 13 features as batch scoring derives them without a join, taking every account for a new one."""
+    rows = features.eligible(read_transactions(spark, data_dir))
+    return features.with_cold_start(rows).select("tx_id", *FULL_FEATURES)
+
+
+COLD_START_FEATURES_SQL = f"WITH {COLD_ROWS} SELECT tx_id, {', '.join(FULL_FEATURES)} FROM cold_rows"
+
+
 def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transfer's or cash-out's 13 features as an array, or the null ones that keep it from a model."""
     return features.feature_vectors(features.transaction_features(read_transactions(spark, data_dir)))

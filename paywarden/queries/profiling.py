@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paywarden.operators import profiling
 from paywarden.operators.features import transaction_features
-from paywarden.operators.sampling import random_sample
+from paywarden.operators.sampling import random_sample, ratio_sample
 from paywarden.plans.profile import write_profile
 from paywarden.queries.sql_fragments import FEATURE_ROWS, IS_ELIGIBLE, feature_list, set_metrics
 from paywarden.schema import FULL_FEATURES
@@ -70,6 +70,11 @@ GROUP BY ALL
 """
 
 
+def ratio_sample_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The amount histograms of all fraud and of five legitimate transactions for each, which fit on one chart."""
+    return profiling.amount_histogram(ratio_sample(read_transactions(spark, data_dir)))
+
+
 def amount_quantile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact 99th percentile of all amounts."""
     return profiling.amount_quantile(read_transactions(spark, data_dir))

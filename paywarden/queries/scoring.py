@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paywarden.operators import monitoring
 from paywarden.operators.requests import parse_requests
-from paywarden.operators.scoring import score_with_history
+from paywarden.operators.scoring import answer_requests, as_responses, score_with_history
 from paywarden.plans.scoring import score_batch, score_request_log
 from paywarden.queries.sql_fragments import (
     ANSWERS,
@@ -106,6 +106,24 @@ SELECT request_id, received_at, status, fraud_probability, is_fraud, threshold_u
 """
 
 
+def request_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A replay of the request log: the status code and JSON body that the champion would have sent each caller."""
+    answers = answer_requests(read_requests(spark, data_dir), champion(read_bundles(spark, data_dir)))
+    return as_responses(answers, scored_at=answers.received_at)
+
+
+REQUEST_RESPONSES_SQL = f"""
+WITH RECURSIVE {ANSWERS}
+SELECT request_id, received_at, CASE status WHEN 'scored' THEN 200 WHEN 'invalid' THEN 422 ELSE 400 END AS status_code,
+    CASE WHEN status = 'scored' THEN concat(
+        '{{"fraud_probability":', fraud_probability, ',"is_fraud":', is_fraud, ',"threshold_used":', threshold_used,
+        ',"model_version":', to_json(model_version),
+        ',"scored_at":"', strftime(received_at AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S.%fZ'), '"}}'
+    ) ELSE json_object('detail', status)::VARCHAR END AS response
+FROM answers
+"""
+
+
 def champion_against_flag_rule(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the champion catches that the source's own fraud flag misses, and the reverse."""
     return monitoring.against_flag_rule(read_transactions(spark, data_dir), champion(read_bundles(spark, data_dir)))

@@ -111,7 +111,8 @@ def _fields(line: str) -> str:
 
 
 _REQUIRED = ", ".join(
-    f"('{column.header}', '{column.name}', '{column.data_type}', {column.max_length or 'NULL'})" for column in CSV_COLUMNS
+    f"('{column.header}', '{column.name}', '{column.data_type}', {column.max_length or 'NULL'})"
+    for column in CSV_COLUMNS
 )
 _TEXTS = ", ".join(f"max(value) FILTER (column_name = '{column.name}') AS {column.name}" for column in CSV_COLUMNS)
 

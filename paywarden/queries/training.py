@@ -68,12 +68,16 @@ def csv_to_predictions(spark: SparkSession, data_dir: str, settings: Settings =
 
 def feature_selection_study(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Held-out quality with the top 4 to 13 features by gain, marking the fewest that match the full model."""
-    return studies.study_features(studies.full_experiment(read_transactions(spark, data_dir), settings)).sweep
+    study = studies.study_features(studies.full_experiment(read_transactions(spark, data_dir), settings))
+    studies.write_report(study, scratch_folder(spark, "study"))
+    return study.sweep
 
 
 def threshold_tuning_study(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """The full boosted model's held-out precision-recall curve, marking the default and the two tuned thresholds."""
-    return studies.study_thresholds(studies.full_experiment(read_transactions(spark, data_dir), settings)).curve
+    study = studies.study_thresholds(studies.full_experiment(read_transactions(spark, data_dir), settings))
+    studies.write_report(study, scratch_folder(spark, "study"))
+    return study.curve
 
 
 def _new_store(spark: SparkSession) -> ModelStore:

@@ -29,6 +29,11 @@ def build_session(app_name: str, settings: dict[str, str] | None = None) -> Spar
     return SparkSession.builder.appName(app_name).config(map=SESSION_DEFAULTS | (settings or {})).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this session's own JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder for checkpoints and intermediate tables, which every executor must be able to reach.
 
@@ -37,7 +42,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if not folder:
-        if context.master != "local" and not context.master.startswith("local["):
+        if not is_local(spark):
             raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="paywarden-")
     if not context.getCheckpointDir():

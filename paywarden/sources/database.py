@@ -1,17 +1,19 @@
 """Reading from and publishing to a SQL database over JDBC."""
 
+import os
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from typing import Literal
+from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paywarden.functions.features import is_eligible
 from paywarden.schema import ELIGIBLE_TYPES, SCORING_INPUT
-from paywarden.session import scratch_folder
+from paywarden.session import is_local, scratch_folder
 
 DATABASE_URL = "spark.paywarden.database.url"
 
@@ -131,6 +133,9 @@ def session_database(spark: SparkSession) -> Database:
     """
     if url := spark.conf.get(DATABASE_URL, None):
         return Database(spark, url)
-    folder = scratch_folder(spark, "database").removeprefix("file:")
-    spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", f"{folder}.log")
-    return Database(spark, f"jdbc:derby:{folder};create=true")
+    if not is_local(spark):
+        raise RuntimeError(f"Set {DATABASE_URL} to the JDBC URL of a database that all executors can reach")
+    folder = urlsplit(scratch_folder(spark, "database"))
+    storage = "directory" if folder.scheme in ("", "file") else "memory"
+    spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", os.devnull)
+    return Database(spark, f"jdbc:derby:{storage}:{folder.path};create=true")

@@ -18,6 +18,8 @@ SCHEMAS = {
     "predictions": schema.PREDICTIONS,
 }
 
+_STREAM_BYTES_PER_CORE = 512 * 2**20
+
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table with its declared schema."""
@@ -44,4 +46,10 @@ def read_score_sets(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Data
 def read_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table as a stream of the files that it has now or is given later."""
     # A file stream takes a plain path for a folder. As a pattern, the path may also be one file.
-    return spark.readStream.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}[.]parquet")
+    return parquet_stream(spark, f"{data_dir}/{name}[.]parquet", SCHEMAS[name])
+
+
+def parquet_stream(spark: SparkSession, path: str, row_schema: str) -> DataFrame:
+    """Parquet files as they arrive. A backlog is worked off in batches of a few splits per core."""
+    batch_bytes = spark.sparkContext.defaultParallelism * _STREAM_BYTES_PER_CORE
+    return spark.readStream.schema(row_schema).option("maxBytesPerTrigger", batch_bytes).parquet(path)

@@ -18,7 +18,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+    # A stream leaves thousands of markers, so the paths cross from the JVM as one text and not one by one.
+    apache = spark._jvm.org.apache
+    paths = apache.commons.lang3.ArrayUtils.toString(apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(location)))
+    return sorted(entry[:-1] for entry in paths.split(f"{system.makeQualified(location)}/")[1:])
 
 
 def create_marker(spark: SparkSession, path: str) -> None:

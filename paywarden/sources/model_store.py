@@ -1,11 +1,13 @@
 """The model store, and the ways to pick a model from a table of bundles."""
 
+from collections.abc import Collection, Iterator
+from itertools import batched
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paywarden.model import Model
+from paywarden.model import MODELS_AT_ONCE, Model
 from paywarden.schema import BOOSTED, MODEL_BUNDLES, MODEL_RUNS
 from paywarden.sources.tables import Table
 
@@ -15,7 +17,7 @@ class ModelNotFound(LookupError):
 
 
 class ModelStore:
-    """A folder with the saved models, the history of training runs and each run's frozen sample."""
+    """A folder with the saved models, the history of training runs and each run's sample and reports."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -23,8 +25,9 @@ class ModelStore:
         self.bundles = Table(spark, f"{self.path}/bundles", MODEL_BUNDLES)
         self.runs = Table(spark, f"{self.path}/runs", MODEL_RUNS)
 
-    def sample(self, run_id: str) -> Table:
-        return Table(self.spark, f"{self.path}/samples/run-{quote(run_id, safe='')}")
+    def run_table(self, run_id: str, name: str) -> Table:
+        """A table that belongs to one run, such as its sample."""
+        return Table(self.spark, f"{self.path}/by_run/run-{quote(run_id, safe='')}/{name}")
 
     def save(self, model: Model) -> Model:
         """Save a model and return it as read back. A saved version never changes: the first one stays."""
@@ -55,9 +58,16 @@ def by_version(bundles: DataFrame, model_version: str) -> Model:
     return _first_model(bundles.where(F.col("model_version") == model_version), f"There is no model {model_version}")
 
 
-def all_models(bundles: DataFrame) -> list[Model]:
-    """Every model of the table. Their size depends on their settings and not on the data."""
-    return [Model.from_bundle(bundle) for bundle in bundles.collect()]
+def by_versions(bundles: DataFrame, model_versions: Collection[str]) -> list[Model]:
+    wanted = bundles.where(F.col("model_version").isin(*model_versions))
+    return [Model.from_bundle(bundle) for bundle in wanted.collect()]
+
+
+def each_model(bundles: DataFrame) -> Iterator[Model]:
+    """Every model of the table, loaded a few at a time so that a long history need not fit in memory."""
+    versions = sorted(row.model_version for row in bundles.select("model_version").collect())
+    for some in batched(versions, MODELS_AT_ONCE):
+        yield from by_versions(bundles, some)
 
 
 def _first_model(bundles: DataFrame, complaint: str) -> Model:

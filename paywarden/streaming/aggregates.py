@@ -24,7 +24,9 @@ HOURLY_TRAFFIC = (
     "scored_count bigint, alert_count bigint, mean_probability double"
 )
 
-_STATE_ON_DISK = {
+# Days and hours are few, and each state partition costs a task and a file per batch.
+_SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
+_LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -45,7 +47,7 @@ def track_accounts(
     transactions: DataFrame, target: KeyedTable, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep every account's totals current. No account expires, so the state is held in RocksDB, off the heap."""
-    with _defaults(transactions.sparkSession, _STATE_ON_DISK):
+    with _starting_with(transactions.sparkSession, _LARGE_STATE):
         return keep_current(account_totals(transactions), target, checkpoint, interval)
 
 
@@ -53,24 +55,30 @@ def track_daily_activity(
     transactions: DataFrame, target: KeyedTable, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep volume, fraud and drained accounts per day and type current."""
-    return keep_current(daily_activity(transactions), target, checkpoint, interval)
+    with _starting_with(transactions.sparkSession, _SMALL_STATE):
+        return keep_current(daily_activity(transactions), target, checkpoint, interval)
 
 
 def track_request_traffic(
     requests: DataFrame, bundles: DataFrame, target: KeyedTable, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep the hourly counts of requests, rejections and the champion's alerts current."""
-    return keep_current(hourly_traffic(answer_requests(requests, champion(bundles))), target, checkpoint, interval)
+    hours = hourly_traffic(answer_requests(requests, champion(bundles)))
+    with _starting_with(requests.sparkSession, _SMALL_STATE):
+        return keep_current(hours, target, checkpoint, interval)
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves unset. A stream started inside the block keeps them."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+def _starting_with(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change session settings for a moment. A stream that is started meanwhile keeps them."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -10,7 +10,7 @@ from paywarden.model import Model
 from paywarden.operators.scoring import answer_requests, answer_requests_as_of
 from paywarden.schema import METRIC
 from paywarden.session import across_cores
-from paywarden.sources.model_store import all_models, champion
+from paywarden.sources.model_store import by_versions, champion
 from paywarden.sources.predictions import PredictionTable
 from paywarden.sources.tables import Table
 from paywarden.streaming.micro_batches import for_each_batch
@@ -73,7 +73,6 @@ class _Champions:
         first = max((start for start in promotions if start <= earliest), default=earliest)
         reigns = {start: version for start, version in promotions.items() if start >= first}
         if missing := set(reigns.values()) - self._loaded.keys():
-            fresh = all_models(bundles.where(F.col("model_version").isin(missing)))
-            self._loaded |= {model.model_version: model for model in fresh}
+            self._loaded |= {model.model_version: model for model in by_versions(bundles, missing)}
         self._loaded = {version: self._loaded[version] for version in reigns.values()}
         return {start: self._loaded[version] for start, version in reigns.items()}

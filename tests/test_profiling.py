@@ -34,6 +34,13 @@ def test_histogram_edges_are_exact_and_a_single_amount_is_widened(spark):
     )
 
 
+def test_the_sampled_histogram_has_all_fraud_and_five_times_as_many_others(spark, data_dir):
+    sampled = queries.ratio_sample_histogram(spark, data_dir)
+    assert_same_rows(sampled.where("is_fraud = 1"), queries.amount_histogram(spark, data_dir).where("is_fraud = 1"))
+    sizes = dict(sampled.groupBy("is_fraud").sum("row_count").collect())
+    assert sizes[0] == 5 * sizes[1]
+
+
 @pytest.mark.parametrize("amounts", [[5], [0.01, 0.02], [-3, *[7] * 300, 9e15], [n * n / 100 for n in range(777)]])
 def test_the_quantile_interpolates(spark, amounts):
     found = profiling.amount_quantile(transactions(spark, [{"amount": amount} for amount in amounts]))

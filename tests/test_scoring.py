@@ -1,16 +1,19 @@
+import json
+from dataclasses import replace
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
+from paywarden.model import MODELS_AT_ONCE, Node
 from paywarden.operators import monitoring
 from paywarden.operators.features import transaction_features
-from paywarden.operators.scoring import answer_requests, score_transactions
+from paywarden.operators.scoring import answer_requests, as_responses, score_transactions
 from paywarden.plans.scoring import score_batch, score_request_log
 from paywarden.schema import MONEY_COLUMNS, PREDICTIONS
 from paywarden.session import small_table
 from paywarden.sources.datasets import read_bundles, read_transactions
-from paywarden.sources.model_store import ModelNotFound, last_boosted
+from paywarden.sources.model_store import ModelNotFound, each_model, last_boosted
 from paywarden.sources.predictions import PredictionTable
 from tests.building import at, body, bundles, requests, stump, transactions
 from tests.comparing import assert_same_rows
@@ -61,6 +64,23 @@ def test_a_transaction_sent_as_a_request_gets_its_batch_probability(spark, small
     )
 
 
+def test_history_is_used_only_when_asked_for(spark):
+    nodes = [Node(0, 1, "account_tx_count", 1.5, 1.0), Node(0, 2, leaf_value=0.0), Node(0, 3, leaf_value=1.0)]
+    model = replace(stump("v", 0.0, 1.0), features=["account_tx_count"], nodes=nodes)
+    rows = transactions(spark, [{}, {"type": "DEBIT"}, {"name_orig": "B"}, {"name_orig": None}])
+    for use_history, decisions in ((False, [False, False, False]), (True, [True, False, None])):
+        scored = score_transactions(rows, model, use_history=use_history)
+        assert_same_rows(scored.select("tx_id", "is_fraud"), zip([1, 3, 4], decisions))
+
+
+def test_responses_are_json_with_a_utc_time(spark, set_conf):
+    set_conf("spark.sql.session.timeZone", "Asia/Kolkata")
+    answers = answer_requests(requests(spark, (1, 2, body()), (2, 2, "{")), stump("v", 0.25, 0.75))
+    scored, refused = sorted(as_responses(answers, answers.received_at).collect())
+    assert (scored.status_code, json.loads(scored.response)["scored_at"]) == (200, "2025-03-01T02:00:00.000000Z")
+    assert (refused.status_code, json.loads(refused.response)) == (422, {"detail": "invalid"})
+
+
 def test_batch_runs_replace_each_other_and_keep_requests(spark, predictions):
     first, second = bundles(spark, (stump("first", 0.1, 0.9), 0)), bundles(spark, (stump("second", 0.1, 0.9), 0))
     log = requests(spark, (1, 0, body(amount="1.005")), (1, 0, body(amount="1.005")), (2, 0, None))
@@ -109,3 +129,11 @@ def test_a_model_that_can_score_nothing_is_still_listed(spark):
     rows = transaction_features(transactions(spark, [{"new_balance_dest": None}]))
     assert_same_rows(monitoring.compare_models(rows, [stump("v", 0.1, 0.9)]), [("v", 0, None, 0.0, 0.0, 0.0)])
     assert monitoring.compare_models(rows, []).isEmpty()
+
+
+def test_more_models_than_fit_in_one_pass_are_all_compared(spark):
+    rows = transaction_features(transactions(spark, [{}, {"amount": 500, "is_fraud": 1}]))
+    areas = {f"v{number}": float(number % 2) for number in range(MODELS_AT_ONCE + 2)}
+    table = bundles(spark, *((stump(version, 0.5, area), None) for version, area in areas.items()))
+    compared = monitoring.compare_models(rows, each_model(table))
+    assert_same_rows(compared.select("model_version", "roc_auc"), areas.items())

@@ -73,6 +73,9 @@ def test_full_size_candidates_beat_a_single_feature_on_held_out_rows(
     assert len({node.tree_no for node in model.nodes}) == trees
     assert all(node.node_no < 2 ** (depth + 1) for node in model.nodes)
     assert (model.features, model.type_classes) == (list(SERVING_FEATURES), list(ELIGIBLE_TYPES))
+    if algorithm == BOOSTED:
+        curve = dict(store.run_table("weekly", "boosting_curve").read().select("round_no", "roc_auc").collect())
+        assert sorted(curve) == [0, 50, 100, 150, 199] and curve[199] == pytest.approx(area, abs=1e-4)
 
 
 def test_the_weighted_logistic_fit_reaches_the_minimum(spark, data_dir, usable):

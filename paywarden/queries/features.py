@@ -75,7 +75,7 @@ def account_history_at_transaction(spark: SparkSession, data_dir: str) -> DataFr
 
 ACCOUNT_HISTORY_AT_TRANSACTION_SQL = f"""
 SELECT tx_id, CASE WHEN placed THEN count(*) OVER earlier END AS prior_tx_count,
-    CASE WHEN placed THEN count(*) FILTER (type = 'CASH_OUT') OVER earlier END AS prior_cashout_count,
+    CASE WHEN placed THEN count(if(type = 'CASH_OUT', 1, NULL)) OVER earlier END AS prior_cashout_count,
     CASE WHEN placed AND amount * count(*) OVER earlier > 3 * sum(amount) OVER earlier THEN 1 ELSE 0 END
         AS is_high_amount
 FROM (SELECT *, name_orig IS NOT NULL AND step IS NOT NULL AS placed FROM transactions_raw)

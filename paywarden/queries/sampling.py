@@ -59,7 +59,7 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CLASS_WEIGHTS_SQL = f"""
 SELECT tx_id, is_fraud,
-    if(is_fraud = 1, count(*) FILTER (is_fraud = 0) OVER () / count(*) OVER same_class, 1) AS boost_weight,
+    if(is_fraud = 1, count(if(is_fraud = 0, 1, NULL)) OVER () / count(*) OVER same_class, 1) AS boost_weight,
     count(*) OVER () / (2 * count(*) OVER same_class) AS balanced_weight
 FROM transactions_raw WHERE {IS_ELIGIBLE} AND is_fraud IN (0, 1)
 WINDOW same_class AS (PARTITION BY is_fraud)

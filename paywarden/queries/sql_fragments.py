@@ -21,7 +21,7 @@ FEATURE_ROWS = f"""feature_rows AS (
         (name_orig IS NOT NULL AND amount * count(*) OVER account > 3 * sum(amount) OVER account)::INT
             AS is_high_amount,
         CASE WHEN name_orig IS NOT NULL THEN count(*) OVER account END AS account_tx_count,
-        CASE WHEN name_orig IS NOT NULL THEN count(*) FILTER (type = 'CASH_OUT') OVER account END
+        CASE WHEN name_orig IS NOT NULL THEN count(if(type = 'CASH_OUT', 1, NULL)) OVER account END
             AS account_cashout_count,
         is_fraud
     FROM transactions_raw

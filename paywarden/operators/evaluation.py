@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from paywarden.functions.features import is_fraud, is_labelled, is_legitimate
 from paywarden.functions.numbers import as_metric, ratio_or_zero
-from paywarden.operators.joins import join_null_safe
+from paywarden.operators.joins import join_dimension
 from paywarden.operators.ordering import SLICE, in_slices, running_totals
 from paywarden.schema import DEFAULT_THRESHOLD, HELD_OUT_METRICS
 from paywarden.session import materialize
@@ -62,7 +62,7 @@ def approximate_roc_auc(scores: DataFrame, by: Sequence[str], tolerance: float =
     crowded = estimates.where(~is_close).select(*by)
     if crowded.isEmpty():
         return close
-    return close.unionByName(roc_auc(join_null_safe(scores, crowded, by, "left_semi") if by else scores, by))
+    return close.unionByName(roc_auc(join_dimension(scores, crowded, by, "score") if by else scores, by))
 
 
 def classification_metrics(

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 HOT_KEY_ROWS = 10_000
-MAX_HOT_KEYS = 100_000
+MAX_BROADCAST_ROWS = 100_000
+SALTS = 256
 
 
 def look_up(
@@ -18,7 +19,7 @@ def look_up(
 
     ``table`` has one row per key, and its column ``row_count`` says how many transactions share the
     key. The first key is text. Adaptive execution cannot split a skewed join whose other side is an
-    aggregate, so the busiest keys, at most ``MAX_HOT_KEYS``, are served from a broadcast. Their rows,
+    aggregate, so the busiest keys, at most ``MAX_BROADCAST_ROWS``, are served from a broadcast. Their rows,
     and rows with a null key, then pass the ordinary shuffle join scattered by ``tx_id``.
     """
     values = [name for name in table.columns if name not in keys]
@@ -26,7 +27,7 @@ def look_up(
     hot = (
         table.where(F.col(row_count) >= hot_key_rows)
         .orderBy(F.desc(row_count), *keys)
-        .limit(MAX_HOT_KEYS)
+        .limit(MAX_BROADCAST_ROWS)
         .withColumnsRenamed({name: f"_hot_{name}" for name in values})
     )
     settled = reduce(or_, (F.col(key).isNull() for key in keys), F.col(f"_hot_{row_count}").isNotNull())
@@ -45,8 +46,21 @@ def look_up(
     )
 
 
+def join_dimension(rows: DataFrame, dimension: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
+    """Inner join rows to a narrow table that describes their groups, one of which may hold most of the rows.
+
+    The dimension is broadcast if a count shows it to be small. Otherwise it is repeated, and the
+    column ``spread_by`` deals each group's rows over the copies.
+    """
+    if dimension.count() <= MAX_BROADCAST_ROWS:
+        return join_null_safe(rows, F.broadcast(dimension), keys)
+    dealt = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
+    copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return join_null_safe(dealt, copies, [*keys, "_salt"]).drop("_salt")
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner, left or semi join on equal keys in which null matches null."""
+    """An inner, left, semi or anti join on equal keys in which null matches null."""
     renamed = {key: f"_key_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())

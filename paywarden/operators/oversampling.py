@@ -70,5 +70,6 @@ def _repeat(rows: DataFrame, times: Column, total: int) -> DataFrame:
     """Repeat each row with a ``copy_no``, in batches spread out so that a tiny class still fills many tasks."""
     first = F.col("first_copy")
     batches = rows.withColumn("first_copy", F.explode(F.sequence(F.lit(0), times - 1, F.lit(_ROWS_PER_BATCH))))
-    spread = batches.repartition(ceil(total / _ROWS_PER_TASK), "tx_id", first)
+    tasks = max(ceil(total / _ROWS_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism)
+    spread = batches.repartition(tasks, "tx_id", first)
     return spread.withColumn("copy_no", F.explode(F.sequence(first, F.least(first + _ROWS_PER_BATCH, times) - 1)))

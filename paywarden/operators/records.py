@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from paywarden.functions import numbers
 from paywarden.functions.csv_fields import field_value, split_fields
 from paywarden.functions.evaluation_order import evaluated_once
+from paywarden.operators.joins import join_dimension
 from paywarden.schema import CSV_COLUMNS, MONEY, PAYMENT_COLUMNS, CsvColumn
 from paywarden.sources.deliveries import Deliveries
 
@@ -37,7 +38,7 @@ def read_records(deliveries: Deliveries) -> DataFrame:
         F.size("names").alias("width"),
         F.transform(F.lit(_REQUIRED_HEADERS), lambda name: F.array_position("names", name).cast("int") - 1).alias("at"),
     )
-    lines = deliveries.lines.where(F.trim("line_text") != "").join(layouts, "file_id")
+    lines = join_dimension(deliveries.lines.where(F.trim("line_text") != ""), layouts, ["file_id"], "line_id")
     split = lines.withColumn("fields", evaluated_once(split_fields(F.col("line_text"))))
     bound = split.withColumn("required", F.transform("at", lambda position: field_value(F.get("fields", position))))
     return bound.select(
@@ -96,10 +97,9 @@ def data_quality(deliveries: Deliveries) -> DataFrame:
     return counted.withColumn("passed", sum(map(F.col, faults)) == 0)
 
 
-def delivery_verdicts(deliveries: Deliveries) -> DataFrame:
+def delivery_verdicts(files: DataFrame, typed_records: DataFrame) -> DataFrame:
     """Each delivery with its ``records``, ``faulty_records`` and ``missing_columns``, and whether it ``passed``."""
-    records = type_records(read_records(deliveries))
-    counted = _count_per_delivery(deliveries.files, records, {"faulty_records": F.col("fault").isNotNull()})
+    counted = _count_per_delivery(files, typed_records, {"faulty_records": F.col("fault").isNotNull()})
     return counted.withColumn(
         "missing_columns", F.array_except(F.lit(_REQUIRED_HEADERS), split_fields(F.col("header_line")))
     ).withColumn("passed", (F.size("missing_columns") == 0) & (F.col("faulty_records") == 0))

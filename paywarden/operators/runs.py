@@ -6,16 +6,22 @@ from pyspark.sql import functions as F
 from paywarden.functions.features import is_labelled
 from paywarden.functions.numbers import as_metric
 from paywarden.operators.evaluation import classification_metrics, countable, round_metrics, summarize_folds
+from paywarden.operators.joins import join_dimension
 from paywarden.schema import ALGORITHMS, HELD_OUT_METRICS
 
 CANDIDATE = ["run_id", "algorithm"]
 
 
+def with_set_metrics(score_sets: DataFrame, scores: DataFrame) -> DataFrame:
+    """Add each set's unrounded metrics, which are null if it has no scores. Scores of other sets are skipped."""
+    wanted = join_dimension(countable(scores), score_sets.select("set_id"), ["set_id"], "tx_id")
+    return score_sets.join(classification_metrics(wanted, ["set_id"]), "set_id", "left")
+
+
 def cross_validation_summary(score_sets: DataFrame, scores: DataFrame) -> DataFrame:
     """Per run and algorithm, the mean and spread of the metrics of its sets of stage "cv"."""
     folds = score_sets.where(F.col("stage") == "cv")
-    metrics = classification_metrics(countable(scores).join(folds, "set_id", "left_semi"), ["set_id"])
-    return summarize_folds(folds.join(metrics, "set_id"), CANDIDATE)
+    return summarize_folds(with_set_metrics(folds, scores), CANDIDATE)
 
 
 def describe_candidates(score_sets: DataFrame, scores: DataFrame) -> DataFrame:
@@ -26,7 +32,7 @@ def describe_candidates(score_sets: DataFrame, scores: DataFrame) -> DataFrame:
     """
     is_held_out = F.col("stage") == "holdout"
     sets = score_sets.where(F.col("stage").isin("holdout", "cv")).select("set_id", "stage", *CANDIDATE)
-    rows = scores.where(is_labelled()).join(sets, "set_id")
+    rows = join_dimension(scores.where(is_labelled()), sets, ["set_id"], "tx_id")
     samples = rows.groupBy(*CANDIDATE).agg(F.count("*").alias("training_rows"), F.avg("is_fraud").alias("fraud_rate"))
     metrics = classification_metrics(countable(rows.where(is_held_out)), CANDIDATE)
     described = (

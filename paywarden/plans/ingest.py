@@ -35,11 +35,11 @@ def reload_transactions(deliveries: Deliveries, warehouse: Warehouse, tag: str |
     has the ``tag`` of one that succeeded.
     """
     started_at = datetime.now(UTC)
-    verdicts = materialize(delivery_verdicts(deliveries))
+    records = type_records(read_records(deliveries))
+    verdicts = materialize(delivery_verdicts(deliveries.files, records))
     last = verdicts.where("passed").orderBy(F.desc("received_at"), F.desc("file_id")).first()
     if last is not None:
-        chosen = Deliveries(*(part.where(F.col("file_id") == last.file_id) for part in deliveries))
-        warehouse.transactions.replace(_as_transactions(type_records(read_records(chosen))), tag)
+        warehouse.transactions.replace(_as_transactions(records.where(F.col("file_id") == last.file_id)), tag)
         log.info("Loaded %d transactions from %s", last.records, last.source_file)
 
     entries = verdicts.withColumns(

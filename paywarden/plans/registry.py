@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from paywarden.operators.runs import CANDIDATE, run_winners
-from paywarden.sources.model_store import ModelStore, by_promotion
+from paywarden.sources.model_store import ModelStore, by_promotion, by_version
 from paywarden.sources.tables import with_next_ids
 
 log = logging.getLogger(__name__)
@@ -46,6 +46,9 @@ def promote(store: ModelStore, run_id: str | None = None) -> Row | None:
 def _promote_bundle(store: ModelStore, model_version: str) -> None:
     bundles = store.bundles.read()
     reigning = by_promotion(bundles).select("model_version").first()
-    if reigning is None or reigning.model_version != model_version:
-        promoted_at = F.when(F.col("model_version") == model_version, F.current_timestamp())
-        store.bundles.replace(bundles.withColumn("promoted_at", F.coalesce(promoted_at, "promoted_at")))
+    if reigning is not None and reigning.model_version == model_version:
+        return
+    # Loading fails on a missing or malformed model, which must never become the champion.
+    model = by_version(bundles, model_version)
+    promoted_at = F.when(F.col("model_version") == model.model_version, F.current_timestamp())
+    store.bundles.replace(bundles.withColumn("promoted_at", F.coalesce(promoted_at, "promoted_at")))

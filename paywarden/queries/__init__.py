@@ -5,3 +5,22 @@ The data folder is never changed. A query that runs a job gives it a new folder
 
 A constant named ``<QUERY>_SQL`` states the same result in DuckDB's SQL, and the tests compare the two.
 """
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+TOPICS = ("ingestion", "features", "profiling", "sampling", "training", "evaluation", "models", "scoring", "streams")
+
+
+def catalog() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query by its name."""
+    modules = [importlib.import_module(f"{__name__}.{topic}") for topic in TOPICS]
+    return {
+        name: query
+        for module in modules
+        for name, query in inspect.getmembers(module, inspect.isfunction)
+        if query.__module__ == module.__name__ and not name.startswith("_")
+    }

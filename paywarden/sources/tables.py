@@ -124,22 +124,23 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         folders = self._layers.live_folders()
-        layers = self._layers.scan(folders)
-        return (self._newest(layers) if len(folders) > 1 else layers).drop("layer_no")
+        if len(folders) <= 1:
+            return self._layers.scan(folders).drop("layer_no")
+        return self._overlay(self._layers.scan(folders[:1]), self._layers.scan(folders[1:]))
 
     def upsert(self, changed: DataFrame, tag: str | None = None) -> None:
         """Insert or overwrite the rows of ``changed``, which must not repeat a key."""
         layers = len(self._layers.live_folders())
-        changed = changed.withColumn("layer_no", F.lit(layers)).to(self._layers.schema)
-        if layers < self.max_layers:
-            self._layers.append(changed, tag)
-        else:
-            folded = self._newest(self._layers.read().unionByName(changed))
-            self._layers.replace(folded.withColumn("layer_no", F.lit(0)), tag)
-
-    def _newest(self, layers: DataFrame) -> DataFrame:
+        self._layers.append(changed.withColumn("layer_no", F.lit(layers)), tag)
+        if layers >= self.max_layers:
+            self._layers.replace(self.read())
+
+    def _overlay(self, base: DataFrame, changes: DataFrame) -> DataFrame:
+        """Only the changes are ranked, so while they are small the base is not shuffled at all."""
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("layer_no")))
-        return layers.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+        newest = changes.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+        untouched = base.join(changes, [base[key].eqNullSafe(changes[key]) for key in self.keys], "left_anti")
+        return untouched.unionByName(newest).drop("layer_no")
 
 
 def read_parquet_or_table(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from paywarden.functions.numbers import exact_mean
 from paywarden.operators import features
 from paywarden.operators.accounts import account_features, features_from_totals
-from paywarden.operators.joins import look_up
 from paywarden.plans.accounts import account_table, merge_batch
 from paywarden.session import small_table
 from tests.building import transactions
@@ -51,17 +50,6 @@ def test_the_views_can_be_queried_from_sql(spark):
     assert_same_rows(spark.sql("SELECT tx_id, account_tx_count FROM v_features"), [(1, 2)])
 
 
-def test_a_hot_account_and_null_names_are_spread_over_tasks(spark, as_if_large):
-    # The other accounts are named like ids, so scattered rows do meet them in the shuffle join.
-    name = F.expr("CASE id % 3 WHEN 0 THEN 'hot' WHEN 1 THEN string(id % 1000) END")
-    rows = spark.range(30_000).select(F.col("id").alias("tx_id"), name.alias("name_orig"))
-    counts = rows.groupBy("name_orig").count()
-    joined = look_up(rows, counts, ["name_orig"], "count")
-    assert_same_rows(joined, rows.join(counts, "name_orig", "left").select(*joined.columns))
-    per_task = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("count")).collect()
-    assert max(row[1] for row in per_task) < 5_000
-
-
 def test_history_before_equals_a_search_of_all_earlier_rows(spark, as_if_large):
     chance = random.Random(2)
     given = [

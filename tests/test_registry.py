@@ -9,7 +9,7 @@ from paywarden.operators.runs import describe_candidates, run_winners
 from paywarden.plans.registry import promote, record_candidates
 from paywarden.schema import ALGORITHMS, BOOSTED, MODEL_RUNS, SCORE_SETS
 from paywarden.session import small_table
-from paywarden.sources.model_store import ModelStore
+from paywarden.sources.model_store import ModelNotFound, ModelStore
 from tests.building import at, bundles, scores, stump
 from tests.comparing import assert_same_rows
 
@@ -82,6 +82,14 @@ def test_the_latest_run_wins_even_with_a_lower_area_and_can_be_rolled_back(spark
     assert champion_ids(store) == [1] and store.champion().model_version == "logreg_old"
 
 
+def test_a_winner_whose_model_is_gone_is_not_promoted(spark, store):
+    store.runs.append(history(spark, *run("old", "0.9", "0.9", "0.9"), *run("new", "0.9", "0.9", "0.9")))
+    store.save(stump("logreg_old", 0.1, 0.9))
+    with pytest.raises(ModelNotFound, match="logreg_new"):
+        promote(store)
+    assert champion_ids(store) == [1]
+
+
 def test_without_a_complete_run_nothing_changes(spark, store):
     before = store.runs.append(history(spark, *run("short", "0.9", "0.9")))
     assert promote(store) is None

@@ -111,7 +111,6 @@ class TrainingSet:
             maxIter=self.settings.logistic_iterations,
             regParam=1 / total_weight,
             standardization=False,
-            tol=1e-8,
             weightCol="weight",
         ).fit(data)
         return self._model(

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paywarden.operators.records import delivery_verdicts, read_records, type_records
-from paywarden.schema import MONEY_TOTAL
-from paywarden.session import materialize
+from paywarden.schema import CSV_FILES, MONEY_TOTAL
+from paywarden.session import materialize, small_table
+from paywarden.sources import files
 from paywarden.sources.deliveries import Deliveries, from_csv
 from paywarden.sources.tables import with_next_ids
 from paywarden.sources.warehouse import Warehouse
@@ -24,7 +25,12 @@ class DeliveryRejected(ValueError):
 
 def load_csv(spark: SparkSession, source: str, target: str, run_id: str) -> int:
     """Replace the transactions in the warehouse at ``target`` with a CSV delivery, and return their number."""
-    return require_loaded(reload_transactions(from_csv(spark, source, run_id), Warehouse(spark, target)))
+    warehouse = Warehouse(spark, target)
+    if not files.exists(spark, source):
+        expected = small_table(spark, [{"run_id": run_id, "source_file": source}], CSV_FILES)
+        _audit(warehouse, _as_failed(expected), datetime.now(UTC))
+        raise DeliveryRejected(f"{source} does not exist")
+    return require_loaded(reload_transactions(from_csv(spark, source, run_id), warehouse))
 
 
 def reload_transactions(deliveries: Deliveries, warehouse: Warehouse, tag: str | None = None) -> DataFrame:
@@ -36,22 +42,16 @@ def reload_transactions(deliveries: Deliveries, warehouse: Warehouse, tag: str |
     """
     started_at = datetime.now(UTC)
     records = type_records(read_records(deliveries))
-    verdicts = materialize(delivery_verdicts(deliveries.files, records))
-    last = verdicts.where("passed").orderBy(F.desc("received_at"), F.desc("file_id")).first()
-    if last is not None:
-        warehouse.transactions.replace(_as_transactions(records.where(F.col("file_id") == last.file_id)), tag)
-        log.info("Loaded %d transactions from %s", last.records, last.source_file)
-
-    entries = verdicts.withColumns(
-        {
-            "status": F.when(F.col("passed"), "success").otherwise("failed"),
-            "rows_loaded": F.when(F.col("passed"), F.col("records")).otherwise(0),
-            "started_at": F.lit(started_at),
-            "finished_at": F.current_timestamp(),
-        }
-    )
-    audit = warehouse.ingestion_log
-    audit.append(with_next_ids(entries, audit.read(), ["received_at", "file_id"]), tag if last else None)
+    try:
+        verdicts = materialize(delivery_verdicts(deliveries.files, records))
+        last = verdicts.where("passed").orderBy(F.desc("received_at"), F.desc("file_id")).first()
+        if last is not None:
+            warehouse.transactions.replace(_as_transactions(records.where(F.col("file_id") == last.file_id)), tag)
+            log.info("Loaded %d transactions from %s", last.records, last.source_file)
+    except Exception:
+        _audit(warehouse, _as_failed(deliveries.files), started_at)
+        raise
+    _audit(warehouse, verdicts, started_at, None if last is None else tag)
     return verdicts
 
 
@@ -100,3 +100,20 @@ def sound_and_faulty(deliveries: Deliveries) -> Iterator[tuple[DataFrame, DataFr
 
 def _as_transactions(records: DataFrame) -> DataFrame:
     return records.withColumns({"tx_id": F.col("line_id"), "ingested_at": F.current_timestamp()})
+
+
+def _as_failed(delivered: DataFrame) -> DataFrame:
+    return delivered.withColumns({"passed": F.lit(False), "records": F.lit(0)})
+
+
+def _audit(warehouse: Warehouse, verdicts: DataFrame, started_at: datetime, tag: str | None = None) -> None:
+    entries = verdicts.withColumns(
+        {
+            "status": F.when(F.col("passed"), "success").otherwise("failed"),
+            "rows_loaded": F.when(F.col("passed"), F.col("records")).otherwise(0),
+            "started_at": F.lit(started_at),
+            "finished_at": F.current_timestamp(),
+        }
+    )
+    table = warehouse.ingestion_log
+    table.append(with_next_ids(entries, table.read(), ["received_at", "file_id"]), tag)

@@ -13,6 +13,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything lies at a path, which may be a pattern."""
+    system, location = _locate(spark, path)
+    return bool(system.globStatus(location))
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, or none if it does not exist."""
     system, location = _locate(spark, folder)

@@ -84,11 +84,18 @@ def test_a_folder_of_split_and_compressed_parts_is_read_line_for_line(spark, tmp
     assert delivery.lines.select("line_id").distinct().count() == 2 * len(lines)
 
 
-def test_parts_with_different_headers_are_refused(spark, tmp_path):
+def test_a_load_that_breaks_off_is_audited(spark, tmp_path, target, warehouse):
     write_csv(tmp_path / "0.csv", HEADER, line())
     write_csv(tmp_path / "1.csv", ",".join(HEADER.split(",")[::-1]), line())
     with pytest.raises(Exception, match="header does not conform"):
-        from_csv(spark, str(tmp_path), "monday").lines.collect()
+        load_csv(spark, f"{tmp_path}/*.csv", target, "mixed headers")
+    with pytest.raises(DeliveryRejected, match="does not exist"):
+        load_csv(spark, f"{tmp_path}/late.csv", target, "no file")
+    assert not warehouse.transactions.exists()
+    assert_same_rows(
+        warehouse.ingestion_log.read().select("run_id", "status", "rows_loaded"),
+        [("mixed headers", "failed", 0), ("no file", "failed", 0)],
+    )
 
 
 def test_quarantine_keeps_the_raw_line_and_a_rerun_doubles_nothing(spark, warehouse):

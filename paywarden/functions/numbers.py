@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from paywarden.schema import METRIC, MONEY, MONEY_TOTAL
 
 _INTEGER = r"\A *+[+-]?[0-9]++ *+\z"
-_NUMBER = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
+_MANTISSA = r"(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
+_NUMBER = rf"\A *+[+-]?{_MANTISSA}(?:[eE][+-]?[0-9]++)? *+\z"
+_ORDINARY_NUMBER = rf"\A *+[+-]?(?![0.]++[eE]){_MANTISSA}(?:[eE][+-]?0*[0-9][0-9]?)? *+\z"
 _MINUS_THEN_NONZERO_DIGIT = r"\A *+-[0.]*+[1-9]"
 
 
@@ -50,9 +52,9 @@ def to_whole_number(text: Column) -> Column:
 
 
 def _to_decimal(text: Column, data_type: str) -> Column:
-    # The decimal cast raises on exponents as in "1e-999999999", and takes "0e50" for an overflow.
-    vanishes = (text.contains("e") | text.contains("E")) & (F.abs(text.try_cast("double")) < 1e-30)
-    return F.when(is_number(text), F.when(vanishes, "0").otherwise(text).try_cast(data_type))
+    # The decimal cast raises on "1e-999999999" and takes "0e50" for an overflow, so such numbers go through a double.
+    castable = F.when(text.rlike(_ORDINARY_NUMBER), text).otherwise(to_double(text).cast("string"))
+    return castable.try_cast(data_type)
 
 
 def in_cents(money: Column) -> Column:

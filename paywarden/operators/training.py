@@ -26,8 +26,9 @@ from paywarden.schema import BOOSTED, DEFAULT_SEED, ELIGIBLE_TYPES, FOREST, LOGI
 from paywarden.session import materialize
 from paywarden.sources.files import temporary_folder
 
-# A fit runs up to 1,200 jobs over its input, so small inputs get few partitions and large ones stay cacheable.
-_MIN_PARTITION_ROWS = 32_000
+# Boosting makes 1,200 light passes, where each task is overhead, and a forest ten heavy ones, which use every core.
+_MIN_WEIGHTED_PARTITION_ROWS = 32_000
+_MIN_OVERSAMPLED_PARTITION_ROWS = 8_000
 _MAX_PARTITION_ROWS = 1_000_000
 
 
@@ -96,13 +97,14 @@ class TrainingSet:
         )
 
     def _weighted(self, weight: Column) -> DataFrame:
-        return _for_mllib(self.points, weight, sum(self.sizes.values()))
+        return _for_mllib(self.points, weight, sum(self.sizes.values()), _MIN_WEIGHTED_PARTITION_ROWS)
 
     def _balanced(self) -> DataFrame:
         with self._oversampling:
             if self._oversampled is None:
                 rows = oversample(self.points, self.settings.neighbours, self.settings.seed)
-                self._oversampled = _for_mllib(rows, F.lit(1.0), 2 * max(self.sizes.values()))
+                count = 2 * max(self.sizes.values())
+                self._oversampled = _for_mllib(rows, F.lit(1.0), count, _MIN_OVERSAMPLED_PARTITION_ROWS)
         return self._oversampled
 
     def _fit_logistic(self, data: DataFrame, total_weight: float, version: str) -> Model:
@@ -123,6 +125,7 @@ class TrainingSet:
             maxDepth=self.settings.forest_depth,
             maxBins=self.settings.forest_bins,
             featureSubsetStrategy=str(math.isqrt(len(self.features))),
+            cacheNodeIds=True,
             seed=self.settings.seed,
         ).fit(data)
         return self._model(version, FOREST, nodes=tree_nodes(data.sparkSession, fitted, self.features))
@@ -144,10 +147,10 @@ class TrainingSet:
         return Model(version, algorithm, self.features, self.type_classes, threshold, **parameters)
 
 
-def _for_mllib(points: DataFrame, weight: Column, count: int) -> DataFrame:
+def _for_mllib(points: DataFrame, weight: Column, count: int, min_partition_rows: int) -> DataFrame:
     """Label, weight and vector in a layout that depends only on the rows, so that a seed repeats a fit."""
     cores = points.sparkSession.sparkContext.defaultParallelism
-    partitions = max(min(math.ceil(count / _MIN_PARTITION_ROWS), cores), math.ceil(count / _MAX_PARTITION_ROWS))
+    partitions = max(min(math.ceil(count / min_partition_rows), cores), math.ceil(count / _MAX_PARTITION_ROWS))
     rows = points.select(F.xxhash64("tx_id", "point").alias("place"), "is_fraud", weight.alias("weight"), "point")
     return materialize(
         rows.repartition(partitions, "place")

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from paywarden.operators.records import read_records, type_records
+from paywarden.operators.records import delivery_verdicts, read_records, type_records
 from paywarden.operators.scoring import score_transactions
 from paywarden.queries import evaluation, features, ingestion, sampling, scoring
 from paywarden.sources import deliveries
@@ -65,3 +65,12 @@ def test_a_filter_does_not_repeat_the_parse(spark, small_dir, plan):
     accepted = scoring.validate_requests(spark, small_dir).where("reject_reason IS NULL")
     assert plan(sound).count("regexp_extract_all(concat(line_text") == 1
     assert plan(accepted).count("from_json(") == 1
+
+
+def test_parsing_code_is_small_enough_to_be_compiled(spark, small_dir, set_conf, capsys):
+    # The JVM only interprets a method of more than 8,000 bytes, which halves the throughput.
+    set_conf("spark.sql.adaptive.enabled", "false")
+    given = deliveries.from_tables(spark, small_dir)
+    delivery_verdicts(given.files, type_records(read_records(given))).explain("codegen")
+    scoring.validate_requests(spark, small_dir).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) <= 8_000

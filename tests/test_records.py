@@ -83,6 +83,8 @@ def test_amounts_round_to_cents_and_faults_have_an_order(spark):
         "9999999999999999.994": ("9999999999999999.99", None),
         "9999999999999999.995": (None, "unfit_value"),
         "1e99999999999": (None, "unfit_value"),
+        "1e2147483647": (None, "unfit_value"),
+        "1.23456789012345678E+015": ("1234567890123456.78", None),
         "Infinity": (None, "unfit_value"),
         "1d": (None, "unfit_value"),
         "\t1": (None, "unfit_value"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from paywarden.functions import numbers
 from paywarden.functions.csv_fields import field_value, split_fields
-from paywarden.functions.evaluation_order import evaluated_once
+from paywarden.operators.columns import with_costly_column
 from paywarden.operators.joins import join_dimension
 from paywarden.schema import CSV_COLUMNS, MONEY, PAYMENT_COLUMNS, CsvColumn
 from paywarden.sources.deliveries import Deliveries
@@ -39,7 +39,7 @@ def read_records(deliveries: Deliveries) -> DataFrame:
         F.transform(F.lit(_REQUIRED_HEADERS), lambda name: F.array_position("names", name).cast("int") - 1).alias("at"),
     )
     lines = join_dimension(deliveries.lines.where(F.trim("line_text") != ""), layouts, ["file_id"], "line_id")
-    split = lines.withColumn("fields", evaluated_once(split_fields(F.col("line_text"))))
+    split = with_costly_column(lines, "fields", split_fields(F.col("line_text")))
     bound = split.withColumn("required", F.transform("at", lambda position: field_value(F.get("fields", position))))
     return bound.select(
         "line_id",

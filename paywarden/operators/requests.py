@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paywarden.functions import numbers
-from paywarden.functions.evaluation_order import evaluated_once
 from paywarden.functions.features import is_eligible
+from paywarden.operators.columns import with_costly_column
 from paywarden.schema import COLD_START, MONEY_COLUMNS
 
 MONEY_LIMIT = 1e16
@@ -26,7 +26,7 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     no field; those with an ``unsupported_type`` keep all.
     """
     seal = F.xxhash64("body").cast("string")
-    parsed = requests.withColumn("parsed", evaluated_once(_parse_sealed(F.col("body"), seal)))
+    parsed = with_costly_column(requests, "parsed", _parse_sealed(F.col("body"), seal))
     sent = F.get("parsed", 0)
     texts = parsed.withColumns({name: sent[name].try_cast("string") for name in REQUEST_FIELDS})
     typed = texts.withColumns(
@@ -43,7 +43,7 @@ def parse_requests(requests: DataFrame) -> DataFrame:
         *(F.col(name).isNotNull() for name in COUNT_FIELDS),
     ]
     valid = F.col("valid")
-    return typed.withColumn("valid", F.coalesce(reduce(and_, rules), F.lit(False))).select(
+    return with_costly_column(typed, "valid", F.coalesce(reduce(and_, rules), F.lit(False))).select(
         *(name for name in requests.columns if name != "body"),
         F.when(~valid, "invalid").when(~is_eligible(), "unsupported_type").alias("reject_reason"),
         *(F.when(valid, F.col(name)).alias(name) for name in REQUEST_FIELDS),

@@ -65,6 +65,7 @@ def test_a_filter_does_not_repeat_the_parse(spark, small_dir, plan):
     accepted = scoring.validate_requests(spark, small_dir).where("reject_reason IS NULL")
     assert plan(sound).count("regexp_extract_all(concat(line_text") == 1
     assert plan(accepted).count("from_json(") == 1
+    assert plan(accepted).count("RLIKE(") == plan(scoring.validate_requests(spark, small_dir)).count("RLIKE(") > 0
 
 
 def test_parsing_code_is_small_enough_to_be_compiled(spark, small_dir, set_conf, capsys):

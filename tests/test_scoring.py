@@ -12,7 +12,7 @@ from paywarden.operators.scoring import answer_requests, as_responses, score_tra
 from paywarden.plans.scoring import score_batch, score_request_log
 from paywarden.schema import MONEY_COLUMNS, PREDICTIONS
 from paywarden.session import small_table
-from paywarden.sources.datasets import read_bundles, read_transactions
+from paywarden.sources.datasets import read, read_bundles, read_transactions
 from paywarden.sources.model_store import ModelNotFound, each_model, last_boosted
 from paywarden.sources.predictions import PredictionTable
 from tests.building import at, body, bundles, requests, stump, transactions
@@ -51,6 +51,13 @@ def test_requests_use_the_models_threshold(spark):
     )
 
 
+def test_each_answer_column_can_be_read_alone_behind_a_filter(spark, small_dir):
+    answers = answer_requests(read(spark, small_dir, "api_requests"), stump("v", 0.25, 0.75))
+    scored = [row for row in answers.collect() if row.status == "scored"]
+    for name in answers.columns:
+        assert_same_rows(answers.where("status = 'scored'").select(name), [(row[name],) for row in scored])
+
+
 def test_a_transaction_sent_as_a_request_gets_its_batch_probability(spark, small_dir):
     rows, model = read_transactions(spark, small_dir), last_boosted(read_bundles(spark, small_dir))
     sent = rows.select(

@@ -39,9 +39,9 @@ def read_records(deliveries: Deliveries) -> DataFrame:
         F.transform(F.lit(_REQUIRED_HEADERS), lambda name: F.array_position("names", name).cast("int") - 1).alias("at"),
     )
     lines = join_dimension(deliveries.lines.where(F.trim("line_text") != ""), layouts, ["file_id"], "line_id")
-    split = with_costly_column(lines, "fields", split_fields(F.col("line_text")))
-    bound = split.withColumn("required", F.transform("at", lambda position: field_value(F.get("fields", position))))
-    return bound.select(
+    split = lines.withColumn("fields", split_fields(F.col("line_text")))
+    required = (field_value(F.get("fields", F.get("at", number))) for number in range(len(CSV_COLUMNS)))
+    return with_costly_column(split, "required", F.array(*required)).select(
         "line_id",
         "file_id",
         *(F.get("required", number).alias(name) for number, name in enumerate(PAYMENT_COLUMNS)),

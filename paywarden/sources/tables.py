@@ -3,7 +3,7 @@
 Spark's overwrite mode deletes the old files before it writes the new ones, and an append that is
 run again doubles its rows. Here every write goes to a new folder under ``data/`` and counts only
 once an empty marker for it exists under ``_commits/``. Nothing is deleted, so a query that started
-before a replacement still finishes. Any number of jobs may append, but only one may replace.
+before a replacement still finishes. Jobs may append at the same time, but a replacement must run alone.
 """
 
 import hashlib
@@ -54,7 +54,7 @@ class Table:
         return any(commit.tag == _digest(tag) for commit in self.commits())
 
     def live_folders(self) -> list[str]:
-        """The folders that hold the current rows. Any other folder under ``data/`` is obsolete."""
+        """The folders that hold the current rows. Any other folder under ``data/`` is obsolete or unfinished."""
         live = []
         for commit in self.commits():
             if commit.mode == "replace":

@@ -56,6 +56,7 @@ def nearest_neighbours(
         )
 
     visitors = searched.select("tx_id", "point", "radius", F.explode("other_cells").alias("visited"))
+    # Aliasing gives the columns new identities, which a cogroup of a table with itself needs.
     residents = searched.select(*(F.col(name).alias(name) for name in ("tx_id", "point", "lot", "cell")))
     abroad = (
         visitors.groupBy("visited")

@@ -42,13 +42,13 @@ def dataset_summary(transactions: DataFrame) -> DataFrame:
 
 
 def class_distribution(rows: DataFrame) -> DataFrame:
-    """Rows and their percentage per label."""
+    """Rows and their percentage per label. The window sees one row per label."""
     counts = rows.groupBy("is_fraud").agg(F.count("*").alias("row_count"))
     return counts.withColumn("percentage", 100 * F.col("row_count") / F.sum("row_count").over(Window.partitionBy()))
 
 
 def fraud_rate_by_type(transactions: DataFrame) -> DataFrame:
-    """Rows and mean label per type, ranked from the highest rate."""
+    """Rows and mean label per type, ranked from the highest rate. The window sees one row per type."""
     return (
         transactions.where(F.col("type").isNotNull())
         .groupBy("type")

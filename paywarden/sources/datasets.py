@@ -18,7 +18,7 @@ SCHEMAS = {
     "predictions": schema.PREDICTIONS,
 }
 
-_STREAM_BYTES_PER_CORE = 512 * 2**20
+STREAM_BYTES_PER_CORE = 512 * 2**20
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -51,5 +51,5 @@ def read_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def parquet_stream(spark: SparkSession, path: str, row_schema: str) -> DataFrame:
     """Parquet files as they arrive. A backlog is worked off in batches of a few splits per core."""
-    batch_bytes = spark.sparkContext.defaultParallelism * _STREAM_BYTES_PER_CORE
+    batch_bytes = spark.sparkContext.defaultParallelism * STREAM_BYTES_PER_CORE
     return spark.readStream.schema(row_schema).option("maxBytesPerTrigger", batch_bytes).parquet(path)

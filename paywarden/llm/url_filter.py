@@ -4,6 +4,7 @@ The *host* of a URL is what follows the first ``://`` up to ``/``, ``?``, ``#``
 Its *path* runs from there up to ``?``, ``#`` or the end. Both are empty if the URL is null or has no ``://``.
 """
 
+import math
 from collections.abc import Sequence
 from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
@@ -76,42 +77,48 @@ def mine_rules(
     max_tokens: int = 3,
     basket_tokens: int = 12,
 ) -> DataFrame:
-    """Mine rules from ``host``, ``path`` and ``verdict`` by FP-growth. Rows with another verdict are ignored.
+    """Mine the token combinations that predict a block from ``host``, ``path`` and ``verdict``, by FP-growth.
 
-    A rule has up to ``max_tokens`` ``tokens``, a ``verdict``, the ``urls`` that have both (at least ``min_urls`` and
-    a share of ``min_support``), its ``confidence``, and its rarest token as ``index_token``. A rule is pruned if
-    one with a token less says the same at least as confidently.
+    A rule has up to ``max_tokens`` ``tokens``, the blocked ``urls`` that have them (at least ``min_urls``, and
+    ``min_support`` of all), its ``confidence``, and its rarest token as ``index_token``. A rule is pruned if one
+    with a token less is at least as confident. Rows that are neither allowed nor blocked are ignored.
 
-    FP-growth lists every subset of a frequent basket, so a URL with more than ``basket_tokens`` tokens is learnt
-    from by its first ones, the host's before the path's. URLs are always matched by all their tokens.
+    FP-growth lists every subset of a frequent basket, so the tokens of a long URL are dealt, in order, into several
+    baskets of ``basket_tokens``. Every token is counted, but only together with the others of its basket.
     """
     known = labelled.where(F.col("verdict").isin(ALLOW, BLOCK))
-    baskets = materialize(known.select(F.array_append(F.slice(_tokens(), 1, basket_tokens), known["verdict"]).alias("items")))
-    support = min(max(min_support, (min_urls - 0.5) / max(baskets.count(), 1)), 1.0)
-    verdicts = F.lit([ALLOW, BLOCK])
+    firsts = F.sequence(F.lit(1), F.greatest(F.size("tokens"), F.lit(1)), F.lit(basket_tokens))
+    basket = F.array_append(F.slice("tokens", F.col("first"), basket_tokens), F.col("verdict"))
+    baskets = materialize(
+        known.withColumn("tokens", _tokens())
+        .withColumn("first", F.explode(firsts))
+        .select("first", F.array_remove(basket, ALLOW).alias("items"))
+    )
+    n_urls, n_baskets = baskets.agg(F.count_if(F.col("first") == 1), F.count("*")).first()
+    least = max(min_urls, math.ceil(min_support * n_urls))
     itemsets = materialize(
-        FPGrowth(minSupport=support)
+        FPGrowth(minSupport=min((least - 0.5) / max(n_baskets, 1), 1.0))
         .fit(baskets)
         .freqItemsets.select(
-            F.sort_array(F.array_except("items", verdicts)).alias("tokens"),
-            F.get(F.array_intersect("items", verdicts), 0).alias("verdict"),
+            F.sort_array(F.array_remove("items", BLOCK)).alias("tokens"),
+            F.array_contains("items", BLOCK).alias("blocked"),
             F.col("freq").alias("urls"),
         )
-        .where(F.size("tokens").between(1, max_tokens) & (F.col("urls") >= min_urls))
+        .where(F.size("tokens").between(1, max_tokens) & (F.col("urls") >= least))
     )
-    totals = itemsets.where(F.col("verdict").isNull()).select("tokens", F.col("urls").alias("total"))
+    totals = itemsets.where(~F.col("blocked")).select("tokens", F.col("urls").alias("total"))
     confident = (
-        itemsets.where(F.col("verdict").isNotNull())
+        itemsets.where("blocked")
         .join(totals, "tokens")
-        .select("tokens", "verdict", "urls", (F.col("urls") / F.col("total")).alias("confidence"))
+        .select("tokens", "urls", (F.col("urls") / F.col("total")).alias("confidence"))
         .where(F.col("confidence") >= min_confidence)
     )
-    simpler = confident.select(F.col("tokens").alias("rest"), "verdict", F.col("confidence").alias("simpler"))
+    simpler = confident.select(F.col("tokens").alias("rest"), F.col("confidence").alias("simpler"))
     singles = totals.where(F.size("tokens") == 1).select(F.get("tokens", 0).alias("token"), "total")
     return (
         confident.withColumn("token", F.explode("tokens"))
         .withColumn("rest", F.array_remove("tokens", F.col("token")))
-        .join(simpler, ["rest", "verdict"], "left")
+        .join(simpler, "rest", "left")
         .join(singles, "token")
         .groupBy(*confident.columns)
         .agg(F.min(F.struct("total", "token"))["token"].alias("index_token"), F.max("simpler").alias("simpler"))
@@ -121,34 +128,36 @@ def mine_rules(
 
 
 def judge_urls(pages: DataFrame, site_rules: Sequence[SiteRule], mined_rules: DataFrame) -> DataFrame:
-    """The ``verdict`` on each page's ``url``: that of a site rule, else that of a mined rule, else ``allow``.
+    """The ``verdict`` on each page's ``url``: that of a site rule, else a block if a mined rule fits, else ``allow``.
 
     Returns the columns of :func:`apply_site_rules`, and the ``mined_rule`` that decided with its ``confidence``.
-    Each distinct URL looks its tokens up in an inverted index that lists every rule under its rarest token. The most
-    confident rule wins, then the best supported, then a block, then the greatest tokens.
+    A URL looks its tokens up in an inverted index that lists every rule under its rarest token, and is then checked
+    against those rules alone. Of several that fit, the most confident is named, then the best supported.
 
     Every row is judged, whether repeated, very long or with a null id. A null or empty URL is allowed. Other columns
     are ignored, and an empty table gives an empty result.
     """
-    sites = apply_site_rules(pages, site_rules)
-    best = F.max(F.struct("confidence", "urls", "verdict", F.array_join("tokens", " ").alias("tokens")))
-    matches = materialize(
+    sites = apply_site_rules(pages, site_rules).withColumn("url_hash", F.xxhash64("host", "path"))
+    candidates = materialize(
         sites.where(F.col("rule").isNull())
-        .select("host", "path", _tokens().alias("url_tokens"))
-        .withColumn("index_token", F.explode_outer("url_tokens"))
+        .select("url_hash", F.explode(_tokens()).alias("index_token"))
         .join(lookup_table(mined_rules), "index_token")
-        .where(F.forall("tokens", lambda token: F.array_contains("url_tokens", token)))
-        .groupBy("host", "path")
-        .agg(best.alias("best"))
+        .groupBy("url_hash")
+        .agg(F.collect_set(F.struct("confidence", "urls", "tokens")).alias("candidates"))
     )
-    return sites.join(matches, ["host", "path"], "left").select(
-        "page_id",
-        "host",
-        "path",
-        "rule",
-        F.coalesce("verdict", "best.verdict", F.lit(ALLOW)).alias("verdict"),
-        F.col("best.tokens").alias("mined_rule"),
-        "best.confidence",
+    fitting = F.filter("candidates", lambda rule: F.size(F.array_except(rule["tokens"], _tokens())) == 0)
+    return (
+        sites.join(candidates, "url_hash", "left")
+        .withColumn("best", F.array_max(fitting))
+        .select(
+            "page_id",
+            "host",
+            "path",
+            "rule",
+            F.coalesce("verdict", F.when(F.col("best").isNull(), ALLOW).otherwise(BLOCK)).alias("verdict"),
+            F.array_join("best.tokens", " ").alias("mined_rule"),
+            "best.confidence",
+        )
     )
 
 

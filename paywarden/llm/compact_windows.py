@@ -8,6 +8,8 @@ from typing import NamedTuple
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
+from paywarden.llm.batches import bounds_of
+
 _LOW_HALF = np.uint64(2**32 - 1)
 _SCRAMBLE = 0x9E3779B1
 _UNSCRAMBLE = pow(_SCRAMBLE, -1, 2**32)
@@ -55,13 +57,6 @@ def overlapping(starts: np.ndarray, stops: np.ndarray, lows: np.ndarray, highs:
     return np.searchsorted(highs, starts, "right") < np.searchsorted(lows, stops)
 
 
-def window_sums(values: np.ndarray, width: int) -> np.ndarray:
-    """The sum of every ``width`` consecutive values, modulo 2**64."""
-    totals = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values, out=totals[1:])
-    return totals[width:] - totals[:-width]
-
-
 def compare_windows(
     passage: np.ndarray, source: np.ndarray, lead: int, width: int, drift: int
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -74,8 +69,13 @@ def compare_windows(
     padded[drift - lead : drift - lead + len(source)] = source
     equal = sliding_window_view(padded, len(passage)) == passage
     shared = equal.any(axis=0)
-    enough = window_sums(shared, width) >= width - drift
-    return enough & shared[: len(enough)] & shared[width - 1 :], window_sums(equal[drift], width) == width
+    enough = _count_in_windows(shared, width) >= width - drift
+    return enough & shared[: len(enough)] & shared[width - 1 :], _count_in_windows(equal[drift], width) == width
+
+
+def _count_in_windows(marks: np.ndarray, width: int) -> np.ndarray:
+    totals = bounds_of(marks)
+    return totals[width:] - totals[:-width]
 
 
 def _interleave(even: np.ndarray, odd: np.ndarray) -> np.ndarray:

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from paywarden.llm import lookups
 from paywarden.llm.batches import as_lists, as_structs, bounds_of, owners_of, raw_bytes, text_parts, text_udf, unnest
-from paywarden.llm.compact_windows import compact_windows, compare_windows, covered, overlapping, window_sums
+from paywarden.llm.compact_windows import compact_windows, compare_windows, covered, overlapping
 from paywarden.llm.words import rehash, shingles, split_words
 from paywarden.session import materialize
 
@@ -287,7 +287,8 @@ def _verify_document(tokens: np.ndarray, suspects: list[dict], candidates: list[
             starts = first + np.flatnonzero(near)
             passages += [(*words, source) for words in zip(*covered(starts, starts + search.min_words))]
     starts = np.flatnonzero(unsettled)
-    return passages, starts, window_sums(tokens, width)[starts].view(np.int64)
+    spanning = np.append(np.arange(0, width - 1, search.shingle_words), width - 1)
+    return passages, starts, rehash(tokens[np.add.outer(starts, spanning)], spanning).sum(axis=1).view(np.int64)
 
 
 def _cut_passages(texts: pa.Array, passages: pa.Array) -> pa.Array:

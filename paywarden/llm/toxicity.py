@@ -48,7 +48,7 @@ class Term(NamedTuple):
 class Context(NamedTuple):
     """Cues count within ``cue_words`` of a hit. The factors scale its weight; that for a quotation excludes the others."""
 
-    cue_words: int = 4
+    cue_words: int = 6
     stretch_words: int = 200
     quoted: float = 0.1
     reported: float = 0.4

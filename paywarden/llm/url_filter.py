@@ -72,7 +72,7 @@ def weak_labels(
 def mine_rules(
     labelled: DataFrame,
     min_support: float = 0.001,
-    min_confidence: float = 0.9,
+    min_confidence: float = 0.95,
     min_urls: int = 5,
     max_tokens: int = 3,
     basket_tokens: int = 12,

@@ -20,6 +20,19 @@ HEADER = ",".join(column.header for column in schema.CSV_COLUMNS)
 # Small ensembles, for tests of how the jobs behave. The default sizes have tests of their own.
 SMALL_MODELS = Settings(folds=2, forest_trees=6, forest_depth=4, boosting_rounds=4, boosting_depth=3)
 
+# Sums as a request may spell them, with the money that is stored for each. A double would get most of them wrong.
+EXACT_MONEY = {
+    "99999999999999.99": "99999999999999.99",
+    "1234567890123456.78": "1234567890123456.78",
+    '"1234567890123456.785"': "1234567890123456.79",
+    '"1.23456789012345678e15"': "1234567890123456.78",
+    "0.00499999999999999999": "0.00",
+    "1.005e0": "1.01",
+    "-1.005": "-1.01",
+    "9999999999999999.99": "9999999999999999.99",
+    "-9999999999999999.995": "-9999999999999999.99",
+}
+
 _PAYMENT = {
     "step": 1,
     "type": "TRANSFER",

@@ -16,7 +16,8 @@ from paywarden.sources.warehouse import Warehouse
 def load_train_and_score(deliveries: Deliveries, root: str, run_id: str, settings: Settings = Settings()) -> DataFrame:
     """Load, train, promote and score under ``root``, and return the predictions with ``label`` and ``algorithm``.
 
-    After a stop, the same ``run_id`` picks up where it ended and doubles no row.
+    After a stop, the same ``run_id`` picks up where it ended and doubles no row. If another run has
+    loaded its own rows meanwhile, the retry fails with ``SupersededWrite`` and trains and scores nothing.
     """
     spark = deliveries.files.sparkSession
     warehouse = Warehouse(spark, root)
@@ -25,7 +26,7 @@ def load_train_and_score(deliveries: Deliveries, root: str, run_id: str, setting
 
     if not (warehouse.transactions.has(run_id) and warehouse.ingestion_log.has(run_id)):
         require_loaded(reload_transactions(deliveries, warehouse, tag=run_id))
-    transactions = warehouse.transactions.read()
+    transactions = warehouse.transactions.written(run_id)
     winner = train_and_promote(transactions, store, run_id, settings).where("is_champion").first()
     score_batch(transactions, store.bundles.read(), predictions)
 

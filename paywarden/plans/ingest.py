@@ -1,8 +1,6 @@
 """Loading CSV deliveries: all or nothing, or record by record with a quarantine."""
 
 import logging
-from collections.abc import Iterator
-from contextlib import contextmanager
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +11,7 @@ from paywarden.schema import CSV_FILES, MONEY_TOTAL
 from paywarden.session import materialize, small_table
 from paywarden.sources import files
 from paywarden.sources.deliveries import Deliveries, from_csv
-from paywarden.sources.tables import with_next_ids
+from paywarden.sources.tables import with_next_ids, write_divided
 from paywarden.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -38,7 +36,7 @@ def reload_transactions(deliveries: Deliveries, warehouse: Warehouse, tag: str |
 
     All are validated in one pass before the table is touched. Each passing delivery would replace
     the one before it, so only the last is written. A rerun is loaded and audited again, unless it
-    has the ``tag`` of one that succeeded.
+    has the ``tag`` of one that succeeded. It then fails if another load has taken over since.
     """
     started_at = datetime.now(UTC)
     records = type_records(read_records(deliveries))
@@ -72,9 +70,8 @@ def load_with_quarantine(deliveries: Deliveries, warehouse: Warehouse) -> DataFr
 
     Returns the stored records per file and outcome, with the total amount of those loaded.
     """
-    with sound_and_faulty(deliveries) as (sound, faulty):
-        set_aside = warehouse.quarantine.replace(faulty)
-        loaded = warehouse.transactions.replace(sound)
+    write_records(deliveries, warehouse, "replace")
+    loaded, set_aside = warehouse.transactions.read(), warehouse.quarantine.read()
     return (
         loaded.select("file_id", F.lit("loaded").alias("outcome"), "amount")
         .unionByName(set_aside.select("file_id", F.col("reason").alias("outcome")), allowMissingColumns=True)
@@ -83,19 +80,18 @@ def load_with_quarantine(deliveries: Deliveries, warehouse: Warehouse) -> DataFr
     )
 
 
-@contextmanager
-def sound_and_faulty(deliveries: Deliveries) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """Rows for the transaction table and for the quarantine, which inside the block share one parse."""
+def write_records(deliveries: Deliveries, warehouse: Warehouse, mode: str, tag: str | None = None) -> None:
+    """Send sound records to the transactions and the others to the quarantine, in one parse and one write."""
     is_faulty = F.col("fault").isNotNull()
-    typed = type_records(read_records(deliveries))
-    records = typed.withColumn("line_text", F.when(is_faulty, F.col("line_text"))).persist()
-    try:
-        faulty = records.where(is_faulty).withColumns(
-            {"reason": F.col("fault"), "quarantined_at": F.current_timestamp()}
-        )
-        yield _as_transactions(records.where(~is_faulty)), faulty
-    finally:
-        records.unpersist()
+    records = _as_transactions(type_records(read_records(deliveries))).withColumns(
+        {
+            "line_text": F.when(is_faulty, F.col("line_text")),
+            "reason": F.col("fault"),
+            "quarantined_at": F.when(is_faulty, F.current_timestamp()),
+        }
+    )
+    tables = {"transactions": warehouse.transactions, "quarantine": warehouse.quarantine}
+    write_divided(records, F.when(is_faulty, "quarantine").otherwise("transactions"), tables, mode, tag)
 
 
 def _as_transactions(records: DataFrame) -> DataFrame:

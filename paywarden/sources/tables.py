@@ -4,19 +4,30 @@ Spark's overwrite mode deletes the old files before it writes the new ones, and
 run again doubles its rows. Here every write goes to a new folder under ``data/`` and counts only
 once an empty marker for it exists under ``_commits/``. Nothing is deleted, so a query that started
 before a replacement still finishes. Jobs may append at the same time, but a replacement must run alone.
+
+A stream commits without end, so markers beyond the first ``PAGE_COMMITS`` lie in numbered pages and are
+found by tag under ``_tags/``. A write lists the first and the last page only.
 """
 
 import hashlib
+import posixpath
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
+from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from paywarden.sources import files
 
+PAGE_COMMITS = 500
+
+
+class SupersededWrite(RuntimeError):
+    """A run is retried after another one has replaced the rows that it wrote."""
+
 
 class Commit(NamedTuple):
     """A finished write. Joined by dots, the fields are the name of its marker."""
@@ -31,6 +42,10 @@ def _digest(tag: str | None) -> str:
     return "untagged" if tag is None else hashlib.sha256(tag.encode()).hexdigest()[:32]
 
 
+def _commits(names: Sequence[str]) -> list[Commit]:
+    return [Commit(*name.split(".", 3)) for name in names if "." in name]
+
+
 class Table:
     """A table at ``path``. With a ``schema``, it reads as empty before its first write.
 
@@ -43,24 +58,23 @@ class Table:
         self.path = path.rstrip("/")
         self.schema = StructType.fromDDL(schema) if schema else None
 
-    def commits(self) -> list[Commit]:
-        return [Commit(*name.split(".")) for name in files.list_names(self.spark, f"{self.path}/_commits")]
-
     def exists(self) -> bool:
-        return bool(self.commits())
+        return any(self._newest_first())
 
     def has(self, tag: str) -> bool:
         """Whether a write with this tag has finished."""
-        return any(commit.tag == _digest(tag) for commit in self.commits())
+        return self._tagged(tag) is not None
+
+    def written(self, tag: str) -> DataFrame:
+        """The rows of the finished write with this tag. It fails if a later replacement has taken them away."""
+        commit = self._tagged(tag)
+        if commit not in self._live():
+            raise SupersededWrite(f"{self.path} no longer holds the rows of {tag}; start a new run")
+        return self.scan([self._folder(commit)])
 
     def live_folders(self) -> list[str]:
-        """The folders that hold the current rows. Any other folder under ``data/`` is obsolete or unfinished."""
-        live = []
-        for commit in self.commits():
-            if commit.mode == "replace":
-                live.clear()
-            live.append(f"{self.path}/data/{commit.folder}")
-        return live
+        """The folders that hold the current rows. A folder that no table lists is obsolete or unfinished."""
+        return [self._folder(commit) for commit in self._live()][::-1]
 
     def read(self) -> DataFrame:
         """The rows as of now. Later writes do not change the returned DataFrame."""
@@ -82,19 +96,52 @@ class Table:
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Swap all rows for new ones, which may be derived from the old, and return them as stored."""
-        return self._write(rows, "replace", tag)
+        return self.written(tag) if self._tagged(tag) else self._write(rows, "replace", tag)
 
     def _write(self, rows: DataFrame, mode: str, tag: str | None) -> DataFrame:
-        if tag is not None:
-            for commit in self.commits():
-                if commit.tag == _digest(tag):
-                    return self.scan([f"{self.path}/data/{commit.folder}"])
-        folder = uuid.uuid4().hex
-        self._conform(rows).write.parquet(f"{self.path}/data/{folder}")
-        sequence = max((int(commit.sequence) for commit in self.commits()), default=0) + 1
-        marker = ".".join(Commit(f"{sequence:012d}", mode, _digest(tag), folder))
-        files.create_marker(self.spark, f"{self.path}/_commits/{marker}")
-        return self.scan([f"{self.path}/data/{folder}"])
+        commit = self._tagged(tag)
+        if commit is None:
+            folder = uuid.uuid4().hex
+            self._conform(rows).write.parquet(f"{self.path}/data/{folder}")
+            commit = self._commit(folder, mode, tag)
+        return self.scan([self._folder(commit)])
+
+    def _commit(self, folder: str, mode: str, tag: str | None) -> Commit:
+        """Make the files in ``folder``, which is relative to ``data/``, count."""
+        sequence = next((int(commit.sequence) for commit in self._newest_first()), 0) + 1
+        commit = Commit(f"{sequence:012d}", mode, _digest(tag), quote(folder, safe=""))
+        if tag is not None and sequence >= PAGE_COMMITS:
+            files.create_marker(self.spark, f"{self.path}/_tags/{commit.tag}/{'.'.join(commit)}")
+        files.create_marker(self.spark, self._marker(commit))
+        return commit
+
+    def _marker(self, commit: Commit) -> str:
+        page = int(commit.sequence) // PAGE_COMMITS
+        return posixpath.join(self.path, "_commits", f"page-{page:09d}" if page else "", ".".join(commit))
+
+    def _folder(self, commit: Commit) -> str:
+        return f"{self.path}/data/{unquote(commit.folder)}"
+
+    def _newest_first(self) -> Iterator[Commit]:
+        names = files.list_names(self.spark, f"{self.path}/_commits")
+        for page in reversed([name for name in names if name.startswith("page-")]):
+            yield from reversed(_commits(files.list_names(self.spark, f"{self.path}/_commits/{page}")))
+        yield from reversed(_commits(names))
+
+    def _live(self) -> Iterator[Commit]:
+        for commit in self._newest_first():
+            yield commit
+            if commit.mode == "replace":
+                return
+
+    def _tagged(self, tag: str | None) -> Commit | None:
+        """An entry under ``_tags/`` is made before its marker, so it counts only if the marker followed."""
+        if tag is None:
+            return None
+        first_page = _commits(files.list_names(self.spark, f"{self.path}/_commits"))
+        announced = _commits(files.list_names(self.spark, f"{self.path}/_tags/{_digest(tag)}"))
+        finished = [commit for commit in announced if files.exists(self.spark, self._marker(commit))]
+        return next((commit for commit in first_page + finished if commit.tag == _digest(tag)), None)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         """Exactly the table's columns, with null in those that ``rows`` lacks."""
@@ -104,6 +151,28 @@ class Table:
         return rows.withColumns({name: F.lit(None) for name in missing}).to(self.schema)
 
 
+def write_divided(
+    rows: DataFrame, target: Column, tables: Mapping[str, Table], mode: str, tag: str | None = None
+) -> None:
+    """Append to or replace several tables in one pass over ``rows``, each going to the table that ``target`` names.
+
+    The files lie under the first table, divided by target, and each table commits its own part. The tables need
+    schemas that agree on the columns they share, and must be on one file system.
+    """
+    pending = {name: table for name, table in tables.items() if not table._tagged(tag)}
+    if not pending:
+        return
+    home = f"{next(iter(tables.values())).path}/data/{uuid.uuid4().hex}"
+    fields = {field.name: field.dataType for table in tables.values() for field in table.schema}
+    typed = (F.col(name).cast(data_type) for name, data_type in fields.items())
+    rows.select(*typed, target.alias("target")).write.partitionBy("target").parquet(home)
+    for name, table in reversed(pending.items()):
+        if files.exists(table.spark, part := f"{home}/target={name}"):
+            table._commit(posixpath.relpath(part, f"{table.path}/data"), mode, tag)
+        else:
+            table._write(table.scan([]), mode, tag)
+
+
 class KeyedTable:
     """A table with one row per key, kept current by upserts.
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from paywarden.plans.ingest import sound_and_faulty
+from paywarden.plans.ingest import write_records
 from paywarden.session import across_cores
 from paywarden.sources.deliveries import Deliveries
 from paywarden.sources.warehouse import Warehouse
@@ -16,8 +16,6 @@ def ingest_lines(
     """Append the sound records of a stream of lines to the transactions, and the others to the quarantine."""
 
     def load(batch: DataFrame, tag: str) -> None:
-        with sound_and_faulty(Deliveries(files, across_cores(batch))) as (sound, faulty):
-            warehouse.transactions.append(sound, tag)
-            warehouse.quarantine.append(faulty, tag)
+        write_records(Deliveries(files, across_cores(batch)), warehouse, "append", tag)
 
     return for_each_batch(lines, load, checkpoint, interval)

@@ -2,8 +2,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from paywarden.session import small_table
-from paywarden.sources import files
-from paywarden.sources.tables import KeyedTable, Table, read_parquet_or_table
+from paywarden.sources import files, tables
+from paywarden.sources.tables import KeyedTable, SupersededWrite, Table, read_parquet_or_table, write_divided
 from tests.comparing import assert_same_rows
 
 
@@ -73,3 +73,55 @@ def test_input_may_be_a_table_or_plain_parquet(spark, table, tmp_path):
     spark.range(3).write.parquet(str(tmp_path / "plain"))
     assert ids(read_parquet_or_table(spark, table.path, "id bigint")) == [0, 1]
     assert ids(read_parquet_or_table(spark, str(tmp_path / "plain"), "id bigint")) == [0, 1, 2]
+
+
+def test_a_retry_fails_once_another_run_has_replaced_its_rows(spark, table):
+    table.replace(spark.range(1), tag="a")
+    assert ids(table.replace(spark.range(9), tag="a")) == ids(table.written("a")) == [0]
+    table.replace(spark.range(2), tag="b")
+    with pytest.raises(SupersededWrite):
+        table.replace(spark.range(1), tag="a")
+    assert ids(table.read()) == [0, 1]
+
+
+def test_a_long_history_is_paged_and_a_write_lists_few_markers(spark, table, monkeypatch):
+    monkeypatch.setattr(tables, "PAGE_COMMITS", 2)
+    for number in range(9):
+        (table.replace if number == 3 else table.append)(spark.range(number, number + 1, numPartitions=1), str(number))
+    assert ids(table.append(spark.range(50), tag="6")) == [6] and table.has("0") and not table.has("9")
+
+    list_names, listed = files.list_names, set()
+    monkeypatch.setattr(files, "list_names", lambda *place: listed.update(names := list_names(*place)) or names)
+    table.append(spark.range(9, 10), tag="9")
+    assert sum("." in name for name in listed) <= 3
+    assert ids(table.read()) == list(range(3, 10))
+
+
+def test_a_tag_that_was_announced_but_not_committed_does_not_count(spark, table, monkeypatch):
+    def stop_at_the_commit(session, path):
+        if "_commits" in path:
+            raise InterruptedError
+        create_marker(session, path)
+
+    create_marker = files.create_marker
+    monkeypatch.setattr(tables, "PAGE_COMMITS", 1)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(files, "create_marker", stop_at_the_commit)
+        table.append(spark.range(5), tag="a")
+    assert not table.has("a")
+    assert ids(table.append(spark.range(2), tag="a")) == ids(table.read()) == [0, 1] and table.has("a")
+
+
+def test_one_write_feeds_two_tables_and_empties_the_one_without_rows(spark, table, tmp_path):
+    pair = {"small": table, "large": Table(spark, str(tmp_path / "other"), "id bigint")}
+    target = F.when(F.col("id") < 2, "small").otherwise("large")
+    for count, mode, tag, expected in [
+        (4, "append", "first", [[0, 1], [2, 3]]),
+        (9, "append", "first", [[0, 1], [2, 3]]),
+        (3, "append", "second", [[0, 0, 1, 1], [2, 2, 3]]),
+        (1, "append", None, [[0, 0, 0, 1, 1], [2, 2, 3]]),
+        (1, "replace", None, [[0], []]),
+    ]:
+        write_divided(spark.range(count).withColumn("note", F.lit("x")), target, pair, mode, tag)
+        assert [ids(each.read()) for each in pair.values()] == expected
+    assert pair["large"].read().columns == ["id"]

@@ -27,12 +27,14 @@ class Database:
 
     ``properties`` are JDBC connection properties such as the user. ``connections`` is the most that
     a job opens at once, which protects the database from a cluster with thousands of cores.
+    ``text_length`` is the most bytes that a written text may have; a longer one fails the write.
     """
 
     spark: SparkSession
     url: str
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
+    text_length: int = TEXT_LENGTH
 
     def read(self, table: str | None = None, *, query: str | None = None, split_by: str | None = None) -> DataFrame:
         """A table or view, or the result of a query.
@@ -63,18 +65,18 @@ class Database:
         if mode not in ("replace", "append"):
             raise ValueError(f"Unknown mode {mode!r}")
         text = [name for name, data_type in rows.dtypes if data_type == "string"]
-        varchar = f"VARCHAR({TEXT_LENGTH})"
+        varchar = f"VARCHAR({self.text_length})"
         column_types = {"createTableColumnTypes": ", ".join(f"{name} {varchar}" for name in text)} if text else {}
         self._insert(rows.limit(0), table, **column_types)
 
         staging = f"staging_{uuid.uuid4().hex[:20]}"
         columns = ", ".join(f'"{name}"' for name in rows.columns)
         values = ", ".join(f'CAST("{name}" AS {varchar})' if name in text else f'"{name}"' for name in rows.columns)
-        self._insert(rows.limit(0), staging)
+        numbered = rows.withColumns(_row_numbers())
+        self._insert(numbered.limit(0), staging)
         try:
-            self._insert(rows.withColumns({name: _fitting_text(name) for name in text}), staging)
-            expected = rows.count()
-            staged = self.read(query=f"SELECT COUNT(*) AS staged FROM {staging}").first()[0]
+            self._insert(numbered.withColumns({name: _fitting_text(name, self.text_length) for name in text}), staging)
+            staged, expected = self._staged_and_sent(staging)
             select = "SELECT" if staged == expected else "SELECT DISTINCT"
             with self._transaction() as statement:
                 if mode == "replace":
@@ -88,6 +90,11 @@ class Database:
             with self._transaction() as statement:
                 statement.executeUpdate(f"DROP TABLE {staging}")
 
+    def _staged_and_sent(self, staging: str) -> tuple[int, int]:
+        """A task that ran twice stages more rows than it has, but its highest row number still says how many it has."""
+        per_task = f'SELECT COUNT(*) AS staged, MAX("_row_no") + 1 AS sent FROM {staging} GROUP BY "_task_no"'
+        return self.read(query=per_task).agg(F.sum("staged"), F.sum("sent")).fillna(0).first()
+
     def _scan(self, relation: str, **options) -> DataFrame:
         reader = self.spark.read.options(fetchsize=ROWS_PER_ROUND_TRIP, **options)
         return reader.jdbc(self.url, relation, properties=dict(self.properties))
@@ -111,10 +118,15 @@ class Database:
             connection.close()
 
 
-def _fitting_text(name: str) -> Column:
+def _row_numbers() -> dict[str, Column]:
+    """A generated id counts a task's rows in its lower 33 bits."""
+    return {"_task_no": F.spark_partition_id(), "_row_no": F.monotonically_increasing_id() % 2**33}
+
+
+def _fitting_text(name: str, length: int) -> Column:
     """The text, or an error if it is too long, because a SQL cast would cut it silently."""
-    too_long = F.raise_error(f"A value of {name} has more than {TEXT_LENGTH} bytes")
-    return F.when(F.octet_length(name) > TEXT_LENGTH, too_long).otherwise(F.col(name))
+    too_long = F.raise_error(f"A value of {name} has more than {length} bytes")
+    return F.when(F.octet_length(name) > length, too_long).otherwise(F.col(name))
 
 
 def read_scoring_input(database: Database, table: str | None = None, *, query: str | None = None) -> DataFrame:
@@ -126,13 +138,21 @@ def read_scoring_input(database: Database, table: str | None = None, *, query: s
 
 
 def session_database(spark: SparkSession) -> Database:
-    """The database named in ``spark.paywarden.database.url``, or else a new embedded one.
+    """The configured database, or else a new embedded one."""
+    return configured_database(spark) or embedded_database(spark)
+
+
+def configured_database(spark: SparkSession) -> Database | None:
+    """The database named in ``spark.paywarden.database.url``, if that is set."""
+    url = spark.conf.get(DATABASE_URL, None)
+    return Database(spark, url) if url else None
+
+
+def embedded_database(spark: SparkSession) -> Database:
+    """A new, empty database in the Derby library that comes with Spark.
 
-    The embedded database is the Derby library that comes with Spark. It opens no port and only this
-    process sees it, so it serves local sessions only.
+    It opens no port and only this process sees it, so it serves local sessions only.
     """
-    if url := spark.conf.get(DATABASE_URL, None):
-        return Database(spark, url)
     if not is_local(spark):
         raise RuntimeError(f"Set {DATABASE_URL} to the JDBC URL of a database that all executors can reach")
     folder = urlsplit(scratch_folder(spark, "database"))

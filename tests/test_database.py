@@ -1,5 +1,7 @@
 """Round trips through the database that is embedded in the Spark process."""
 
+from dataclasses import replace
+
 import pytest
 
 from paywarden.sources.database import TEXT_LENGTH, Database, read_scoring_input, session_database
@@ -87,3 +89,15 @@ def test_a_divided_read_loses_no_null_and_repeats_no_row(spark, database):
 def test_scoring_input_is_exact_although_the_database_pads_text(spark, database):
     database.write(transactions(spark, AWKWARD[:5]), "padded")
     assert_same_rows(read_scoring_input(database, "padded").select("tx_id", "type"), [(1, "TRANSFER"), (4, "CASH_OUT")])
+
+
+def test_the_longest_text_is_a_setting(spark, database):
+    rows = transactions(spark, [{"name_orig": "x" * (TEXT_LENGTH + 1)}])
+    replace(database, text_length=TEXT_LENGTH + 1).write(rows, "roomy")
+    assert_same_rows(database.read("roomy"), rows)
+
+
+def test_publishing_no_rows_empties_the_table(spark, database):
+    database.write(transactions(spark, [{}]), "emptied")
+    database.write(transactions(spark, []), "emptied")
+    assert database.read("emptied").isEmpty()

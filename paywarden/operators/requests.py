@@ -1,5 +1,6 @@
 """Validating the JSON bodies of scoring requests."""
 
+from decimal import Decimal
 from functools import reduce
 from operator import and_
 
@@ -12,18 +13,24 @@ from paywarden.operators.columns import with_costly_column
 from paywarden.schema import COLD_START, MONEY_COLUMNS
 
 MONEY_LIMIT = 1e16
+LARGEST_MONEY = Decimal("9999999999999999.99")
 COUNT_FIELDS = ("account_tx_count", "account_cashout_count")
 REQUEST_FIELDS = ("type", *MONEY_COLUMNS, *COUNT_FIELDS)
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# The parser's own limits would make a body invalid for the size of a field that is ignored anyway.
+_ANY_SIZE = dict.fromkeys(("maxNestingDepth", "maxNumLen", "maxStringLen"), str(2**31 - 1))
 
 
-def parse_requests(requests: DataFrame) -> DataFrame:
+def parse_requests(requests: DataFrame, with_money: bool = False) -> DataFrame:
     """Replace each request's ``body`` by its ``reject_reason``, if any, and its typed fields.
 
     A body is ``invalid`` unless it is one JSON object with a string type, five sums of money and,
     if given, two whole counts. A string that holds a number counts as one. Invalid requests keep
     no field; those with an ``unsupported_type`` keep all.
+
+    The sums are unrounded doubles, as models take them. A double cannot hold every cent, so ``with_money``
+    adds the struct ``money``, in which they are rounded to cents straight from their text.
     """
     seal = F.xxhash64("body").cast("string")
     parsed = with_costly_column(requests, "parsed", _parse_sealed(F.col("body"), seal))
@@ -31,6 +38,7 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     texts = parsed.withColumns({name: sent[name].try_cast("string") for name in REQUEST_FIELDS})
     typed = texts.withColumns(
         {name: numbers.to_double(F.col(name)) for name in MONEY_COLUMNS}
+        | {f"{name}_text": F.col(name) for name in MONEY_COLUMNS}
         | {
             name: F.when(sent[name].isNull(), COLD_START[name]).otherwise(numbers.to_whole_number(F.col(name)))
             for name in COUNT_FIELDS
@@ -39,24 +47,37 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     rules = [
         F.get("parsed", 1)["seal"] == seal,
         is_eligible() | (F.schema_of_variant(sent["type"]) == "STRING"),
-        *(F.abs(name) < MONEY_LIMIT for name in MONEY_COLUMNS),
+        *map(_is_below_limit, MONEY_COLUMNS),
         *(F.col(name).isNotNull() for name in COUNT_FIELDS),
     ]
     valid = F.col("valid")
+    money = F.when(valid, F.struct(*(_in_money(name).alias(name) for name in MONEY_COLUMNS))).alias("money")
     return with_costly_column(typed, "valid", F.coalesce(reduce(and_, rules), F.lit(False))).select(
         *(name for name in requests.columns if name != "body"),
         F.when(~valid, "invalid").when(~is_eligible(), "unsupported_type").alias("reject_reason"),
         *(F.when(valid, F.col(name)).alias(name) for name in REQUEST_FIELDS),
+        *([money] if with_money else []),
     )
 
 
+def _is_below_limit(name: str) -> Column:
+    """A sum just below the limit becomes the limit itself as a double, and then its first digit tells."""
+    return (F.abs(name) < MONEY_LIMIT) | ((F.abs(name) == MONEY_LIMIT) & F.col(f"{name}_text").rlike(r"\A[^1-9]*+9"))
+
+
+def _in_money(name: str) -> Column:
+    """A sum that would round up to the limit, which money cannot hold, gets the cent below."""
+    nearest = F.when(F.col(name) < 0, -LARGEST_MONEY).otherwise(LARGEST_MONEY)
+    return F.coalesce(numbers.to_money(F.col(f"{name}_text")), nearest)
+
+
 def _parse_sealed(body: Column, seal: Column) -> Column:
     """Parse a list of the body and a second object that holds ``seal``.
 
     The parser ignores text after the first value and keeps what it read before an error. The seal
     comes out second only if the body is exactly one whole value. Variants tell a string from a
-    number, and null from absent.
+    number and null from absent, and keep the digits of a number exactly, unless it has an exponent or over 38.
     """
-    fields = ", ".join(f"{name}: {'string' if name in MONEY_COLUMNS else 'variant'}" for name in REQUEST_FIELDS)
+    fields = ", ".join(f"{name}: variant" for name in REQUEST_FIELDS)
     sealed = F.concat(F.lit("["), body, F.lit(',{"seal":"'), seal, F.lit('"}]'))
-    return F.from_json(sealed, f"array<struct<{fields}, seal: string>>", _STRICT_JSON)
+    return F.from_json(sealed, f"array<struct<{fields}, seal: string>>", _STRICT_JSON | _ANY_SIZE)

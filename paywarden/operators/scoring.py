@@ -10,7 +10,7 @@ from paywarden.functions.numbers import as_metric
 from paywarden.model import Model
 from paywarden.operators.features import eligible, with_cold_start, with_history
 from paywarden.operators.requests import parse_requests
-from paywarden.schema import COLD_START, DEFAULT_THRESHOLD, MONEY_COLUMNS, SCORING_INPUT
+from paywarden.schema import COLD_START, DEFAULT_THRESHOLD, SCORING_INPUT
 
 # The HTTP status code that goes with each outcome of a request.
 STATUS_CODES = {"scored": 200, "unsupported_type": 400, "invalid": 422, "no_model": 503}
@@ -57,7 +57,7 @@ def score_labelled(rows: DataFrame, model: Model) -> DataFrame:
 
 def answer_requests(requests: DataFrame, model: Model) -> DataFrame:
     """Give every request a ``status`` and, if that is "scored", the model's answer. Takes streams too."""
-    parsed = _with_features(parse_requests(requests))
+    parsed = _parse_with_features(requests)
     return _answer(parsed.withColumn("status", F.coalesce("reject_reason", F.lit("scored"))), [(model, F.lit(True))])
 
 
@@ -74,7 +74,7 @@ def answer_requests_as_of(requests: DataFrame, champions: Mapping[int, Model]) -
         .when(F.col("reign").isNull(), "no_model")
         .otherwise(F.coalesce("reject_reason", F.lit("scored")))
     )
-    parsed = _with_features(parse_requests(requests)).withColumn("reign", reign).withColumn("status", status)
+    parsed = _parse_with_features(requests).withColumn("reign", reign).withColumn("status", status)
     return _answer(parsed, [(model, F.col("reign") == start) for start, model in champions.items()])
 
 
@@ -89,7 +89,8 @@ def as_responses(answers: DataFrame, scored_at: Column) -> DataFrame:
     return answers.select("request_id", "received_at", code.alias("status_code"), body.alias("response"))
 
 
-def _with_features(parsed: DataFrame) -> DataFrame:
+def _parse_with_features(requests: DataFrame) -> DataFrame:
+    parsed = parse_requests(requests, with_money=True)
     return parsed.withColumns(balance_features() | {"is_high_amount": F.lit(COLD_START["is_high_amount"])})
 
 
@@ -110,7 +111,7 @@ def _answer(parsed: DataFrame, assignments: Sequence[tuple[Model, Column]]) -> D
         "received_at",
         "status",
         "type",
-        *MONEY_COLUMNS,
+        "money.*",
         "probability",
         as_metric("probability").alias("fraud_probability"),
         (F.col("probability") >= F.col("threshold_used")).alias("is_fraud"),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paywarden.schema import MONEY, MONEY_COLUMNS, PREDICTIONS
+from paywarden.schema import PREDICTIONS
 from paywarden.sources.tables import Table
 
 
@@ -37,8 +37,7 @@ class PredictionTable:
     def append_requests(self, answers: DataFrame, tag: str | None = None) -> DataFrame:
         """Add the answered requests that were scored, and return them as stored."""
         scored = answers.where(F.col("status") == "scored")
-        in_cents = scored.withColumns({name: F.col(name).cast(MONEY) for name in MONEY_COLUMNS})
-        return self._requests.append(_stamped(in_cents, "request"), tag)
+        return self._requests.append(_stamped(scored, "request"), tag)
 
 
 def _stamped(scored: DataFrame, source: str) -> DataFrame:

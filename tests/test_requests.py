@@ -58,3 +58,11 @@ def test_other_types_are_valid_but_unsupported(spark):
     assert [(row.reject_reason, row.type, row.amount) for row in rows] == [
         ("unsupported_type", name, 10.0) for name in types
     ]
+
+
+def test_the_limit_is_on_the_exact_sum_and_ignored_fields_may_have_any_size(spark):
+    sums = ("9999999999999999.99", '"-9999999999999999.999"', '"0.99999999999999999e16"')
+    valid = [body(amount=text) for text in sums]
+    valid += [body(note="[" * 20_000 + "]" * 20_000), body(note="7" * 1200), body(amount="1." + "0" * 1200)]
+    invalid = [body(amount=text) for text in ("10000000000000000", "-10000000000000000.9", "1.00000000000000009e16")]
+    assert [row.reject_reason for row in parse(spark, valid + invalid)] == [None] * 6 + ["invalid"] * 3

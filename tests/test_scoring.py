@@ -15,7 +15,7 @@ from paywarden.session import small_table
 from paywarden.sources.datasets import read, read_bundles, read_transactions
 from paywarden.sources.model_store import ModelNotFound, each_model, last_boosted
 from paywarden.sources.predictions import PredictionTable
-from tests.building import at, body, bundles, requests, stump, transactions
+from tests.building import EXACT_MONEY, at, body, bundles, requests, stump, transactions
 from tests.comparing import assert_same_rows
 
 
@@ -104,6 +104,12 @@ def test_batch_runs_replace_each_other_and_keep_requests(spark, predictions):
     )
 
 
+def test_logged_requests_are_stored_to_the_cent(spark, predictions):
+    log = requests(spark, *((number, 0, body(amount=text)) for number, text in enumerate(EXACT_MONEY)))
+    score_request_log(log, bundles(spark, (stump("v", 0.1, 0.9), 0)), predictions)
+    assert_same_rows(predictions.read().select("request_id", "amount"), enumerate(map(Decimal, EXACT_MONEY.values())))
+
+
 def test_without_a_champion_nothing_changes(spark, predictions):
     rows = transactions(spark, [{}])
     score_batch(rows, bundles(spark, (stump("old", 0.1, 0.9), 0)), predictions)

@@ -1,8 +1,6 @@
 """Stored tables that streams keep current: accounts, daily activity and hourly request traffic."""
 
-import threading
-from collections.abc import Iterator
-from contextlib import contextmanager
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -34,7 +32,6 @@ _LARGE_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-_starting = threading.Lock()
 
 
 def daily_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -49,16 +46,14 @@ def track_accounts(
     transactions: DataFrame, target: KeyedTable, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep every account's totals current. No account expires, so the state is held in RocksDB, off the heap."""
-    with _starting_with(transactions.sparkSession, _LARGE_STATE):
-        return keep_current(account_totals(transactions), target, checkpoint, interval)
+    return keep_current(_with_settings(account_totals(transactions), _LARGE_STATE), target, checkpoint, interval)
 
 
 def track_daily_activity(
     transactions: DataFrame, target: KeyedTable, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep volume, fraud and drained accounts per day and type current."""
-    with _starting_with(transactions.sparkSession, _SMALL_STATE):
-        return keep_current(daily_activity(transactions), target, checkpoint, interval)
+    return keep_current(_with_settings(daily_activity(transactions), _SMALL_STATE), target, checkpoint, interval)
 
 
 def track_request_traffic(
@@ -66,22 +61,18 @@ def track_request_traffic(
 ) -> StreamingQuery:
     """Keep the hourly counts of requests, rejections and the champion's alerts current."""
     hours = hourly_traffic(answer_requests(requests, champion(bundles)))
-    with _starting_with(requests.sparkSession, _SMALL_STATE):
-        return keep_current(hours, target, checkpoint, interval)
-
-
-@contextmanager
-def _starting_with(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Change session settings for a moment. A stream that is started meanwhile keeps them."""
-    with _starting:
-        before = {key: spark.conf.get(key, None) for key in settings}
-        try:
-            for key, value in settings.items():
-                spark.conf.set(key, value)
-            yield
-        finally:
-            for key, value in before.items():
-                if value is None:
-                    spark.conf.unset(key)
-                else:
-                    spark.conf.set(key, value)
+    return keep_current(_with_settings(hours, _SMALL_STATE), target, checkpoint, interval)
+
+
+def _with_settings(stream: DataFrame, settings: dict[str, str]) -> DataFrame:
+    """The stream in a session of its own, so that its settings reach no other job. A global view carries it over."""
+    shared, own = stream.sparkSession, stream.sparkSession.newSession()
+    for key, value in (shared.conf.getAll | settings).items():
+        if own.conf.isModifiable(key):
+            own.conf.set(key, value)
+    view = f"stream_{uuid.uuid4().hex}"
+    stream.createGlobalTempView(view)
+    try:
+        return own.table(f"{own.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        shared.catalog.dropGlobalTempView(view)

@@ -1,6 +1,5 @@
 """Held-out experiments: one split of the rows that any number of fits and cross-validations share."""
 
-import threading
 from collections.abc import Sequence
 from functools import reduce
 
@@ -13,7 +12,8 @@ from paywarden.operators.evaluation import classification_metrics
 from paywarden.operators.features import trainable
 from paywarden.operators.scoring import score_labelled
 from paywarden.operators.training import Settings, TrainingSet
-from paywarden.session import in_parallel, materialize
+from paywarden.schema import FRAUD, LEGITIMATE
+from paywarden.session import in_parallel, materialize, once
 
 
 class Experiment:
@@ -28,13 +28,18 @@ class Experiment:
         split = sampling.stratified_split(usable, settings.test_share, settings.seed)
         self.train = split.where(F.col("split") == "train").drop("split")
         self.test = split.where(F.col("split") == "test").drop("split")
-        self._whole = self._training_set(self.train)
-        self._folds: list[tuple[TrainingSet, DataFrame]] = []
-        self._dealing = threading.Lock()
+        self._whole = TrainingSet(self.train, features, type_classes, settings)
+        self._folds = once(self._deal_folds)
 
     def fit(self, algorithm: str, version: str, features: Sequence[str] | None = None) -> Model:
         """Fit on all training rows, with all of the experiment's features or some of them."""
-        return (self._whole if features is None else self._training_set(self.train, features)).fit(algorithm, version)
+        return (self._whole if features is None else self._whole.subset(features=features)).fit(algorithm, version)
+
+    def class_counts(self, algorithm: str) -> dict[str, int]:
+        """The fraud and legitimate training rows before and after the algorithm's oversampling."""
+        stages = {"before": self._whole.sizes, "after": self._whole.fitted_sizes(algorithm)}
+        classes = {"fraud": FRAUD, "legit": LEGITIMATE}
+        return {f"{name}_{stage}": sizes[label] for stage, sizes in stages.items() for name, label in classes.items()}
 
     def held_out_scores(self, model: Model) -> DataFrame:
         """``tx_id``, label and ``score`` of the test rows."""
@@ -44,7 +49,7 @@ class Experiment:
         """The unrounded metrics of each fold, from a fit on the other folds. All algorithms get the same folds."""
 
         def validate(fold: int) -> DataFrame:
-            others, own = self._dealt_folds()[fold]
+            others, own = self._folds()[fold]
             model = others.fit(algorithm, f"{algorithm}_fold_{fold}")
             scores = score_labelled(own, model).withColumns({"algorithm": F.lit(algorithm), "fold": F.lit(fold)})
             return materialize(scores)
@@ -52,15 +57,8 @@ class Experiment:
         scores = in_parallel(self.train.sparkSession, validate, range(self.settings.folds))
         return classification_metrics(reduce(DataFrame.unionByName, scores), ["algorithm", "fold"])
 
-    def _dealt_folds(self) -> list[tuple[TrainingSet, DataFrame]]:
-        with self._dealing:
-            if not self._folds:
-                dealt = sampling.stratified_folds(self.train, self.settings.folds, self.settings.seed)
-                self._folds = [
-                    (self._training_set(dealt.where(F.col("fold") != fold)), dealt.where(F.col("fold") == fold))
-                    for fold in range(self.settings.folds)
-                ]
-        return self._folds
-
-    def _training_set(self, rows: DataFrame, features: Sequence[str] | None = None) -> TrainingSet:
-        return TrainingSet(rows, features or self.features, self.type_classes, self.settings)
+    def _deal_folds(self) -> list[tuple[TrainingSet, DataFrame]]:
+        dealt = sampling.fold_number(self.train, self.settings.folds, self.settings.seed)
+        return [
+            (self._whole.subset(dealt != fold), self.train.where(dealt == fold)) for fold in range(self.settings.folds)
+        ]

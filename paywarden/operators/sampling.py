@@ -7,20 +7,22 @@ row is sorted or shuffled, and the same seed gives the same result however the i
 
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
-from math import ceil
+from math import ceil, sqrt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paywarden.functions.features import is_fraud, is_legitimate
 from paywarden.functions.randomness import lottery_number
-from paywarden.operators.features import FEATURE_VIEW_COLUMNS, eligible, labelled, with_history
+from paywarden.operators.features import eligible, labelled, with_history
 from paywarden.operators.ordering import OrderStatistics
-from paywarden.schema import CLASSES, DEFAULT_SEED, FRAUD, LEGITIMATE
+from paywarden.schema import CLASSES, COLD_START, DEFAULT_SEED, FRAUD, FULL_FEATURES, LEGITIMATE
 
 MAX_LEGITIMATE_ROWS = 200_000
 TEST_SHARE = Fraction(1, 5)
 FOLDS = 5
+LEGITIMATE_PER_FRAUD = 5
+CLASS_CAP = 5_000
 
 
 class Lottery:
@@ -54,19 +56,28 @@ def is_sampled(rows: DataFrame, size: int, purpose: str, seed: int) -> Column:
     return Lottery(rows, purpose, seed, F.lit(0), [0]).drawn({0: size})
 
 
+def may_be_drawn(quota: int, size: int, purpose: str, seed: int) -> Column:
+    """True for a few more rows than the ``quota`` that a lottery draws from ``size``, without looking at the others.
+
+    A lottery among these rows alone draws the same ones, unless fewer than the quota are left, a chance below 1e-21.
+    """
+    share = (quota + 10 * sqrt(quota) + 100) / max(size, 1)
+    return lottery_number(purpose, seed, "tx_id") <= min(int(share * 2**64), 2**64 - 1) - 2**63
+
+
 def random_sample(rows: DataFrame, size: int = 100_000, seed: int = DEFAULT_SEED) -> DataFrame:
     """Exactly ``size`` rows, or all if there are fewer, drawn uniformly without replacement."""
     return rows.where(is_sampled(rows, size, "sample", seed))
 
 
-def ratio_sample(rows: DataFrame, ratio: int = 5, seed: int = DEFAULT_SEED) -> DataFrame:
+def ratio_sample(rows: DataFrame, ratio: int = LEGITIMATE_PER_FRAUD, seed: int = DEFAULT_SEED) -> DataFrame:
     """All fraud rows, and ``ratio`` legitimate rows for each as far as there are any."""
     lottery = Lottery(rows, "ratio", seed)
     fraud = lottery.sizes[FRAUD]
     return rows.where(lottery.drawn({FRAUD: fraud, LEGITIMATE: ratio * fraud}))
 
 
-def capped_class_sample(rows: DataFrame, cap: int = 5_000, seed: int = DEFAULT_SEED) -> DataFrame:
+def capped_class_sample(rows: DataFrame, cap: int = CLASS_CAP, seed: int = DEFAULT_SEED) -> DataFrame:
     """Up to ``cap`` rows of each class."""
     return rows.where(Lottery(rows, "cap", seed).drawn(dict.fromkeys(CLASSES, cap)))
 
@@ -77,10 +88,20 @@ def downsample_legitimate(rows: DataFrame, most: int = MAX_LEGITIMATE_ROWS, seed
     return rows.where(lottery.drawn({FRAUD: lottery.sizes[FRAUD], LEGITIMATE: most}))
 
 
-def training_sample(transactions: DataFrame, most: int = MAX_LEGITIMATE_ROWS, seed: int = DEFAULT_SEED) -> DataFrame:
-    """The down-sampled feature view. History comes from all transactions but is joined to the drawn ones only."""
+def training_sample(
+    transactions: DataFrame,
+    most: int = MAX_LEGITIMATE_ROWS,
+    seed: int = DEFAULT_SEED,
+    features: Sequence[str] = FULL_FEATURES,
+) -> DataFrame:
+    """The down-sampled feature view with the given features.
+
+    History comes from all transactions and takes a shuffle of their accounts, so it is joined only if it is asked for.
+    """
     drawn = downsample_legitimate(eligible(transactions), most, seed)
-    return with_history(drawn, transactions).select(*FEATURE_VIEW_COLUMNS)
+    if COLD_START.keys() & features:
+        drawn = with_history(drawn, transactions)
+    return drawn.select("tx_id", "step", *features, "is_fraud")
 
 
 def stratified_split(rows: DataFrame, test_share: Fraction = TEST_SHARE, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -95,9 +116,14 @@ def stratified_split(rows: DataFrame, test_share: Fraction = TEST_SHARE, seed: i
 
 def stratified_folds(rows: DataFrame, folds: int = FOLDS, seed: int = DEFAULT_SEED) -> DataFrame:
     """Add ``fold``, from 0, to the labelled rows. Within a class, fold sizes differ by at most 1."""
+    return labelled(rows).withColumn("fold", fold_number(rows, folds, seed))
+
+
+def fold_number(rows: DataFrame, folds: int = FOLDS, seed: int = DEFAULT_SEED) -> Column:
+    """The fold of each of these rows, as an expression of its ``tx_id`` and label that holds in any copy of them."""
     lottery = Lottery(rows, "folds", seed)
     starts = {label: [size * fold // folds for fold in range(1, folds)] for label, size in lottery.sizes.items()}
-    return labelled(rows).withColumn("fold", lottery.part(starts))
+    return lottery.part(starts)
 
 
 def class_sizes(rows: DataFrame) -> dict[int, int]:

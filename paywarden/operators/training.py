@@ -3,9 +3,12 @@
 import math
 import threading
 from collections.abc import Sequence
+from copy import copy
 from dataclasses import dataclass
 from fractions import Fraction
+from typing import Self
 
+from pyspark.ml import Estimator
 from pyspark.ml.classification import (
     GBTClassificationModel,
     GBTClassifier,
@@ -23,13 +26,14 @@ from paywarden.operators import sampling
 from paywarden.operators.neighbours import NEIGHBOURS
 from paywarden.operators.oversampling import oversample
 from paywarden.schema import BOOSTED, DEFAULT_SEED, ELIGIBLE_TYPES, FOREST, LOGISTIC, SERVING_FEATURES
-from paywarden.session import materialize
+from paywarden.session import materialize, once
 from paywarden.sources.files import temporary_folder
 
 # Boosting makes 1,200 light passes, where each task is overhead, and a forest ten heavy ones, which use every core.
 _MIN_WEIGHTED_PARTITION_ROWS = 32_000
 _MIN_OVERSAMPLED_PARTITION_ROWS = 8_000
-_MAX_PARTITION_ROWS = 1_000_000
+_MAX_PARTITION_ROWS = 250_000
+_PREFERRED_PARTITIONS = 8
 
 
 @dataclass(frozen=True)
@@ -37,7 +41,10 @@ class Settings:
     """How training data is drawn and how each kind of model is fitted.
 
     ``features`` and ``decision_threshold`` take the findings of the two studies. The first is what the
-    training job's candidates use, and the second is saved with every model for answering requests.
+    training job's candidates use. The second was tuned on a boosted model, so it is saved with boosted models only.
+
+    MLlib caches a copy of the rows for each running fit. At most ``parallel_fits`` run at once, and fewer
+    if together they would hold more than ``parallel_rows``. Neither changes a model.
     """
 
     features: Sequence[str] = SERVING_FEATURES
@@ -57,12 +64,15 @@ class Settings:
     # MLlib does not shrink leaf values, so without a smallest leaf it learns single weighted fraud rows by heart.
     boosting_leaf_rows: int = 20
     learning_rate: float = 0.1
+    parallel_fits: int = 9
+    parallel_rows: int = 20_000_000
 
 
 class TrainingSet:
     """Labelled rows with complete features, from which models are fitted.
 
-    Fits may run in parallel threads. The oversampled rows are made once, by the first fit that needs them.
+    Fits may run in parallel threads. The rows are laid out for MLlib once, by the first fit that needs them, and
+    all subsets read that layout. Only oversampled rows are made per subset, as they must derive from its rows alone.
     """
 
     def __init__(
@@ -75,8 +85,30 @@ class TrainingSet:
         self.features, self.type_classes, self.settings = list(features), list(type_classes), settings
         self.points = rows.select("tx_id", "is_fraud", F.array(*model_inputs(features, type_classes)).alias("point"))
         self.sizes = sampling.class_sizes(rows)
-        self._oversampled: DataFrame | None = None
-        self._oversampling = threading.Lock()
+        count = sum(self.sizes.values())
+        affordable = settings.parallel_rows // max(count, 1)
+        self._fitting = threading.Semaphore(max(min(settings.parallel_fits, affordable), 1))
+        self._laid_out = once(lambda: _lay_out(self.points, count, _MIN_WEIGHTED_PARTITION_ROWS))
+        self._balanced = once(self._oversample)
+
+    def subset(self, where: Column | None = None, features: Sequence[str] | None = None) -> Self:
+        """The rows whose ``tx_id`` and label meet a condition, with some of the features."""
+
+        def narrow(points: DataFrame) -> DataFrame:
+            point = F.array(*(F.col("point")[self.features.index(name)] for name in part.features))
+            return (points if where is None else points.where(where)).withColumn("point", point)
+
+        part = copy(self)
+        part.features = list(features or self.features)
+        part.points = narrow(self.points)
+        part.sizes = self.sizes if where is None else sampling.class_sizes(part.points)
+        part._laid_out = lambda: narrow(self._laid_out())
+        part._balanced = once(part._oversample)
+        return part
+
+    def fitted_sizes(self, algorithm: str) -> dict[int, int]:
+        """The rows per class that a fit of the algorithm sees, counted after any oversampling."""
+        return self.sizes if algorithm == BOOSTED else sampling.class_sizes(self._balanced())
 
     def fit(self, algorithm: str, version: str) -> Model:
         """Fit a candidate: boosted trees on class-weighted rows, and the other two on oversampled rows."""
@@ -97,41 +129,40 @@ class TrainingSet:
         )
 
     def _weighted(self, weight: Column) -> DataFrame:
-        return _for_mllib(self.points, weight, sum(self.sizes.values()), _MIN_WEIGHTED_PARTITION_ROWS)
+        return self._laid_out().withColumn("weight", weight)
 
-    def _balanced(self) -> DataFrame:
-        with self._oversampling:
-            if self._oversampled is None:
-                rows = oversample(self.points, self.settings.neighbours, self.settings.seed)
-                count = 2 * max(self.sizes.values())
-                self._oversampled = _for_mllib(rows, F.lit(1.0), count, _MIN_OVERSAMPLED_PARTITION_ROWS)
-        return self._oversampled
+    def _oversample(self) -> DataFrame:
+        rows = oversample(self.points, self.settings.neighbours, self.settings.seed)
+        laid_out = _lay_out(rows, 2 * max(self.sizes.values()), _MIN_OVERSAMPLED_PARTITION_ROWS)
+        return laid_out.withColumn("weight", F.lit(1.0))
 
-    def _fit_logistic(self, data: DataFrame, total_weight: float, version: str) -> Model:
+    def _fit_logistic(self, points: DataFrame, total_weight: float, version: str) -> Model:
         # MLlib minimises the mean loss, so this penalty is half the squared coefficients against the summed loss.
-        fitted = LogisticRegression(
+        estimator = LogisticRegression(
             maxIter=self.settings.logistic_iterations,
             regParam=1 / total_weight,
             standardization=False,
             weightCol="weight",
-        ).fit(data)
+        )
+        fitted = self._run(estimator, points)
         return self._model(
             version, LOGISTIC, intercept=fitted.intercept, weights=fitted.coefficients.toArray().tolist()
         )
 
-    def _fit_forest(self, data: DataFrame, version: str) -> Model:
-        fitted = RandomForestClassifier(
+    def _fit_forest(self, points: DataFrame, version: str) -> Model:
+        estimator = RandomForestClassifier(
             numTrees=self.settings.forest_trees,
             maxDepth=self.settings.forest_depth,
             maxBins=self.settings.forest_bins,
             featureSubsetStrategy=str(math.isqrt(len(self.features))),
             cacheNodeIds=True,
             seed=self.settings.seed,
-        ).fit(data)
-        return self._model(version, FOREST, nodes=tree_nodes(data.sparkSession, fitted, self.features))
+        )
+        nodes = tree_nodes(points.sparkSession, self._run(estimator, points), self.features)
+        return self._model(version, FOREST, nodes=nodes)
 
-    def _fit_boosted(self, data: DataFrame, version: str) -> Model:
-        fitted = GBTClassifier(
+    def _fit_boosted(self, points: DataFrame, version: str) -> Model:
+        estimator = GBTClassifier(
             maxIter=self.settings.boosting_rounds,
             maxDepth=self.settings.boosting_depth,
             maxBins=self.settings.boosting_bins,
@@ -139,24 +170,28 @@ class TrainingSet:
             stepSize=self.settings.learning_rate,
             weightCol="weight",
             seed=self.settings.seed,
-        ).fit(data)
-        return self._model(version, BOOSTED, nodes=tree_nodes(data.sparkSession, fitted, self.features))
+        )
+        nodes = tree_nodes(points.sparkSession, self._run(estimator, points), self.features)
+        return self._model(version, BOOSTED, threshold=self.settings.decision_threshold, nodes=nodes)
+
+    def _run(self, estimator: Estimator, points: DataFrame):
+        label, vector = F.col("is_fraud").cast("double"), array_to_vector("point")
+        with self._fitting:
+            return estimator.fit(points.select(label.alias("label"), "weight", vector.alias("features")))
 
     def _model(self, version: str, algorithm: str, **parameters) -> Model:
-        threshold = self.settings.decision_threshold
-        return Model(version, algorithm, self.features, self.type_classes, threshold, **parameters)
-
-
-def _for_mllib(points: DataFrame, weight: Column, count: int, min_partition_rows: int) -> DataFrame:
-    """Label, weight and vector in a layout that depends only on the rows, so that a seed repeats a fit."""
-    cores = points.sparkSession.sparkContext.defaultParallelism
-    partitions = max(min(math.ceil(count / min_partition_rows), cores), math.ceil(count / _MAX_PARTITION_ROWS))
-    rows = points.select(F.xxhash64("tx_id", "point").alias("place"), "is_fraud", weight.alias("weight"), "point")
-    return materialize(
-        rows.repartition(partitions, "place")
-        .sortWithinPartitions("place")
-        .select(F.col("is_fraud").cast("double").alias("label"), "weight", array_to_vector("point").alias("features"))
-    )
+        return Model(version, algorithm, self.features, self.type_classes, **parameters)
+
+
+def _lay_out(points: DataFrame, count: int, min_partition_rows: int) -> DataFrame:
+    """Store the points in partitions whose number, contents and order follow from the rows alone.
+
+    MLlib draws its random numbers per partition, so only then does a seed repeat a fit on a cluster of any size.
+    """
+    preferred = min(math.ceil(count / min_partition_rows), _PREFERRED_PARTITIONS)
+    partitions = max(preferred, math.ceil(count / _MAX_PARTITION_ROWS))
+    rows = points.select(F.xxhash64("tx_id", "point").alias("place"), "tx_id", "is_fraud", "point")
+    return materialize(rows.repartition(partitions, "place").sortWithinPartitions("place").drop("place"))
 
 
 def tree_nodes(

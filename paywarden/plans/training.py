@@ -12,18 +12,19 @@ from paywarden.functions.numbers import as_metric
 from paywarden.model import Model, version_name
 from paywarden.operators.evaluation import classification_metrics, round_metrics, summarize_folds
 from paywarden.operators.experiments import Experiment
-from paywarden.operators.features import fit_type_classes
 from paywarden.operators.monitoring import boosting_curve
 from paywarden.operators.sampling import training_sample
 from paywarden.operators.training import Settings
 from paywarden.plans.registry import promote, record_candidates
-from paywarden.schema import ALGORITHMS, BOOSTED, HELD_OUT_METRICS
-from paywarden.session import in_parallel
+from paywarden.schema import ALGORITHMS, BOOSTED, ELIGIBLE_TYPES, HELD_OUT_METRICS
+from paywarden.session import in_parallel, small_table
 from paywarden.sources.model_store import ModelStore, by_version
 from paywarden.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
+CLASS_COUNTS = "algorithm string, fraud_before bigint, legit_before bigint, fraud_after bigint, legit_after bigint"
+
 
 class Sample(NamedTuple):
     """A stored training sample, with its ``training_rows`` and ``fraud_rate``."""
@@ -41,14 +42,16 @@ class Candidate(NamedTuple):
 
 
 def freeze_sample(transactions: DataFrame, snapshot: Table, settings: Settings = Settings()) -> Sample:
-    """Draw the training sample and store it in place of any earlier one."""
-    return _describe(snapshot.replace(training_sample(transactions, settings.max_legitimate_rows, settings.seed)))
+    """Draw the training sample with the settings' features, and store it in place of any earlier one."""
+    rows = training_sample(transactions, settings.max_legitimate_rows, settings.seed, settings.features)
+    return _describe(snapshot.replace(rows))
 
 
 def train_candidate(experiment: Experiment, algorithm: str, store: ModelStore, run_id: str) -> Candidate:
     """Fit and save a model, unless the run has already saved it, and evaluate it as read back from the store.
 
-    The held-out metrics, and for boosting the ROC area every 50 trees, are stored with the run.
+    The held-out metrics, the class counts before and after oversampling, and for boosting the ROC area
+    every 50 trees are stored with the run.
     """
     version = version_name(algorithm, run_id)
     if store.bundles.has(version):
@@ -57,6 +60,9 @@ def train_candidate(experiment: Experiment, algorithm: str, store: ModelStore, r
         model = store.save(experiment.fit(algorithm, version))
     if algorithm == BOOSTED:
         store.run_table(run_id, "boosting_curve").replace(boosting_curve(experiment.test, [model]))
+    counts = {"algorithm": algorithm} | experiment.class_counts(algorithm)
+    store.run_table(run_id, f"{algorithm}_class_counts").replace(small_table(store.spark, [counts], CLASS_COUNTS))
+    log.info("%s: class counts %s", version, counts)
     scores = experiment.held_out_scores(model)
     report = store.run_table(run_id, f"{algorithm}_metrics").replace(round_metrics(classification_metrics(scores)))
     metrics = report.select(*HELD_OUT_METRICS).first()
@@ -74,7 +80,7 @@ class TrainingRun:
             self.sample = _describe(snapshot.read())
         else:
             self.sample = freeze_sample(transactions, snapshot, settings)
-        self.experiment = Experiment(self.sample.rows, settings.features, fit_type_classes(transactions), settings)
+        self.experiment = Experiment(self.sample.rows, settings.features, ELIGIBLE_TYPES, settings)
         self._recording = threading.Lock()
 
     def train(self, algorithm: str) -> Candidate:

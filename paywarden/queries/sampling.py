@@ -11,7 +11,7 @@ from paywarden.operators.oversampling import oversample
 from paywarden.operators.training import Settings
 from paywarden.plans.training import freeze_sample
 from paywarden.queries.sql_fragments import IS_ELIGIBLE
-from paywarden.schema import DEFAULT_SEED, SERVING_FEATURES
+from paywarden.schema import DEFAULT_SEED, FULL_FEATURES, SERVING_FEATURES
 from paywarden.session import materialize, scratch_folder
 from paywarden.sources.datasets import read_transactions
 from paywarden.sources.tables import Table
@@ -36,7 +36,7 @@ def capped_class_sample(spark: SparkSession, data_dir: str, seed: int = DEFAULT_
 def training_sample(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """The stored training sample: all fraud rows of the feature view and up to 200,000 legitimate ones."""
     snapshot = Table(spark, scratch_folder(spark, "training-sample"))
-    return freeze_sample(read_transactions(spark, data_dir), snapshot, Settings(seed=seed)).rows
+    return freeze_sample(read_transactions(spark, data_dir), snapshot, Settings(FULL_FEATURES, seed=seed)).rows
 
 
 def stratified_split(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:

@@ -1,10 +1,12 @@
 """Spark session set-up, the shared scratch folder, and running independent jobs side by side."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
+from functools import cache
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -13,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+MAX_THREADS = 9
 
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -84,11 +87,21 @@ def small_table(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame
 def in_parallel[Item, Result](
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
-    """Call ``work`` on all items at once, so that the Spark jobs they start share the cluster.
+    """Call ``work`` on up to ``MAX_THREADS`` items at once, so that the Spark jobs they start share the cluster.
 
     A model fit is a long chain of short jobs that leaves most cores idle when it runs alone.
     """
-    items = list(items)
-    with ThreadPoolExecutor(max(len(items), 1)) as pool:
+    with ThreadPoolExecutor(MAX_THREADS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in futures]
+
+
+def once[Result](compute: Callable[[], Result]) -> Callable[[], Result]:
+    """A getter that computes its result for the first thread that asks, while any others wait for it."""
+    lock, cached = threading.Lock(), cache(compute)
+
+    def get() -> Result:
+        with lock:
+            return cached()
+
+    return get

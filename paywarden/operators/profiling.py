@@ -94,14 +94,17 @@ def daily_activity(transactions: DataFrame) -> DataFrame:
     )
 
 
-def amount_histogram(transactions: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
+def amount_histogram(
+    transactions: DataFrame, bins: int = HISTOGRAM_BINS, extremes: DataFrame | None = None
+) -> DataFrame:
     """Counts in equal-width bins over each class's own range of amounts, empty bins included.
 
     Bins are judged in exact arithmetic and the last is closed. A range of one amount is widened by 0.5 each way.
+    Rows of ``is_fraud`` and ``amount`` that include each class's ``extremes`` save the scan that finds the ranges.
     """
     amounts = labelled(transactions).select("is_fraud", "amount")
     margin = F.when(F.min("amount") == F.max("amount"), 0.5).otherwise(0).cast("decimal(1,1)")
-    ranges = amounts.groupBy("is_fraud").agg(
+    ranges = (amounts if extremes is None else labelled(extremes)).groupBy("is_fraud").agg(
         (F.min("amount") - margin).alias("low"), (F.max("amount") - F.min("amount") + 2 * margin).alias("span")
     )
     low, span, bin_no = F.col("low"), F.col("span"), F.col("bin_no")
@@ -128,19 +131,26 @@ def amount_quantile(transactions: DataFrame, percentile: int = 99) -> DataFrame:
 
     The built-in ``percentile`` would gather every distinct amount in one task.
     """
-    cents = OrderStatistics(transactions, in_cents(F.col("amount")), F.lit(0), [0])
-    count, amount = cents.count(0), None
-    if count:
-        position = Fraction(percentile, 100) * (count - 1)
-        found = cents.values_at([(0, floor(position)), (0, ceil(position))])
-        below, above = found[0, floor(position)], found[0, ceil(position)]
-        amount = float((below + (above - below) * (position % 1)) / 100)
+    cents = ordered_amounts(transactions)
+    count = cents.count(0)
+    amount = amount_at(cents, Fraction(percentile, 100) * (count - 1)) if count else None
     name = f"amount_p{percentile}"
     return small_table(
         transactions.sparkSession, [{"row_count": count, name: amount}], f"row_count bigint, {name} double"
     )
 
 
+def ordered_amounts(transactions: DataFrame) -> OrderStatistics:
+    return OrderStatistics(transactions, in_cents(F.col("amount")), F.lit(0), [0])
+
+
+def amount_at(cents: OrderStatistics, position: Fraction) -> float:
+    """The amount at a position of :func:`ordered_amounts`, counted from 0, which may lie between two of them."""
+    found = cents.values_at([(0, floor(position)), (0, ceil(position))])
+    below, above = found[0, floor(position)], found[0, ceil(position)]
+    return float((below + (above - below) * (position % 1)) / 100)
+
+
 def approximate_amount_quantiles(transactions: DataFrame, percentiles: Sequence[int] = (50, 90, 99)) -> DataFrame:
     """Per label, an amount within 0.01% of each percentile's rank, from one scan with a mergeable sketch.
 

@@ -1,41 +1,121 @@
 """The exploratory profile of a transaction table, written as a report."""
 
+from bisect import bisect_right
+from fractions import Fraction
 from functools import reduce
+from itertools import accumulate
+from math import ceil, floor
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paywarden.operators import profiling
-from paywarden.session import in_parallel
+from paywarden.functions.features import is_drained, is_eligible, is_fraud, is_legitimate
+from paywarden.operators import profiling, sampling
+from paywarden.schema import DEFAULT_SEED
+from paywarden.session import in_parallel, materialize, once
 from paywarden.sources.tables import Table
 
+PERCENTILE = 99
 
-def write_profile(transactions: DataFrame, report_folder: str) -> DataFrame:
-    """Write the tables ``figures``, ``amount_histogram`` and ``correlations``, and return the figures."""
+_BANDS_PER_DOUBLING = 8
+_SAMPLED_COLUMNS = ("tx_id", "is_fraud", "old_balance_orig", "new_balance_orig")
+
+
+def write_profile(transactions: DataFrame, report_folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Write the report's tables, and return the first of them.
+
+    They are ``figures``, ``correlations``, the ``amount_histogram`` of all rows, the ``ratio_histogram`` of all fraud
+    and five legitimate rows for each, and a ``balance_sample`` of the transfers and cash-outs in each class.
+
+    The transactions are scanned four times and never shuffled: for a tally by type, label and size of amount, for the
+    correlations, for the histogram, and for an excerpt that the tally shows to hold the samples and the percentile.
+    """
     spark = transactions.sparkSession
 
     def write(name: str, rows: DataFrame) -> DataFrame:
         return Table(spark, f"{report_folder}/{name}").replace(rows)
 
+    tally = _tally(transactions)
+    extremes = tally.select("is_fraud", F.explode(F.array("lowest", "highest")).alias("amount"))
+    is_near, position = _around_percentile(tally)
+    is_needed = is_near | _may_be_sampled(tally, seed)
+    excerpt = once(lambda: materialize(transactions.where(is_needed).select(*_SAMPLED_COLUMNS, "type", "amount")))
+
+    def balance_sample() -> DataFrame:
+        return sampling.capped_class_sample(excerpt().where(is_eligible()), seed=seed).select(*_SAMPLED_COLUMNS)
+
+    def percentile() -> float | None:
+        near = profiling.ordered_amounts(excerpt().where(is_near))
+        return profiling.amount_at(near, position) if near.count(0) else None
+
     parts = (
-        lambda: write("amount_histogram", profiling.amount_histogram(transactions)),
+        percentile,
         lambda: write("correlations", profiling.correlation_matrix(transactions)),
-        lambda: profiling.amount_quantile(transactions),
+        lambda: write("amount_histogram", profiling.amount_histogram(transactions, extremes=extremes)),
+        lambda: write("ratio_histogram", profiling.amount_histogram(sampling.ratio_sample(excerpt(), seed=seed))),
+        lambda: write("balance_sample", balance_sample()),
     )
-    _, correlations, quantile = in_parallel(spark, lambda part: part(), parts)
+    high_amount, correlations, *_ = in_parallel(spark, lambda part: part(), parts)
+    return write("figures", _figures(tally, high_amount, correlations))
 
-    whole = F.lit("all")
+
+def _tally(transactions: DataFrame) -> DataFrame:
+    """Counts per type, label and ``band`` of amounts. Bands rise with the amount, and there are fewer than 1,000."""
+    band = F.signum("amount") * F.floor(F.log2(F.abs("amount") + 1) * _BANDS_PER_DOUBLING)
+    return materialize(
+        transactions.groupBy("type", "is_fraud", band.alias("band")).agg(
+            F.count("*").alias("rows"),
+            F.count_if(is_drained()).alias("drained"),
+            F.min("amount").alias("lowest"),
+            F.max("amount").alias("highest"),
+        )
+    )
+
+
+def _around_percentile(tally: DataFrame) -> tuple[Column, Fraction]:
+    """Whether a row is in a band that the percentile needs, and the percentile's position among those rows."""
+    by_band = tally.where(F.col("band").isNotNull()).groupBy("band")
+    bands = sorted(row[1:] for row in by_band.agg(F.min("lowest"), F.max("highest"), F.sum("rows")).collect())
+    if not bands:
+        return F.lit(False), Fraction(0)
+    lowest, highest, rows = zip(*bands)
+    starts = list(accumulate(rows, initial=0))
+    position = Fraction(PERCENTILE, 100) * (starts[-1] - 1)
+    first, last = (bisect_right(starts, rank) - 1 for rank in (floor(position), ceil(position)))
+    return F.col("amount").between(lowest[first], highest[last]), position - starts[first]
+
+
+def _may_be_sampled(tally: DataFrame, seed: int) -> Column:
+    classes = (is_fraud(), is_legitimate(), is_legitimate() & is_eligible())
+    sizes = tally.agg(*(F.sum(F.when(member, F.col("rows"))) for member in classes)).first()
+    fraud, legitimate, eligible = (size or 0 for size in sizes)
+    return (
+        is_fraud()
+        | sampling.may_be_drawn(sampling.LEGITIMATE_PER_FRAUD * fraud, legitimate, "ratio", seed)
+        | sampling.may_be_drawn(sampling.CLASS_CAP, eligible, "cap", seed)
+    )
+
+
+def _figures(tally: DataFrame, high_amount: float | None, correlations: DataFrame) -> DataFrame:
+    rows, label, whole = F.col("rows"), F.col("is_fraud"), F.lit("all")
+    totals = (
+        F.coalesce(F.sum(rows), F.lit(0)).alias("rows"),
+        (F.sum(label * rows) / F.sum(F.when(label.isNotNull(), rows))).alias("fraud_rate"),
+        (F.sum("drained") / F.sum(rows)).alias("drain_rate"),
+    )
+    overall = tally.agg(*totals).withColumn("high_amount", F.lit(high_amount))
+    by_type = tally.where(F.col("type").isNotNull()).groupBy("type").agg(*totals)
     with_label = correlations.where((F.col("column_a") != "is_fraud") & (F.col("column_b") == "is_fraud"))
     figures = [
-        _measure("rows", quantile, whole, "row_count"),
-        _measure("fraud_rate", transactions.agg(F.avg("is_fraud").alias("mean")), whole, "mean"),
-        _measure("amount_p99", quantile, whole, "amount_p99"),
-        _measure("class_count", profiling.class_distribution(transactions), F.col("is_fraud"), "row_count"),
-        _measure("type_fraud_rate", profiling.fraud_rate_by_type(transactions), F.col("type"), "fraud_rate"),
-        _measure("zero_drain_rate", profiling.zero_drain_rate(transactions), F.col("is_fraud"), "zero_drain_rate"),
+        _measure("rows", overall, whole, "rows"),
+        _measure("fraud_rate", overall, whole, "fraud_rate"),
+        _measure(f"amount_p{PERCENTILE}", overall, whole, "high_amount"),
+        _measure("class_count", tally.groupBy(label).agg(*totals), label, "rows"),
+        _measure("type_fraud_rate", by_type, F.col("type"), "fraud_rate"),
+        _measure("zero_drain_rate", tally.where(is_eligible()).groupBy(label).agg(*totals), label, "drain_rate"),
         _measure("label_correlation", with_label, F.col("column_a"), "correlation"),
     ]
-    return write("figures", reduce(DataFrame.unionByName, figures))
+    return reduce(DataFrame.unionByName, figures)
 
 
 def _measure(name: str, rows: DataFrame, item: Column, value: str) -> DataFrame:

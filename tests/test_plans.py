@@ -5,8 +5,10 @@ import re
 import pytest
 
 from paywarden.operators.records import delivery_verdicts, read_records, type_records
+from paywarden.operators.sampling import training_sample
 from paywarden.operators.scoring import score_transactions
-from paywarden.queries import evaluation, features, ingestion, sampling, scoring
+from paywarden.queries import evaluation, features, ingestion, profiling, sampling, scoring
+from paywarden.schema import SERVING_FEATURES
 from paywarden.sources import deliveries
 from paywarden.sources.datasets import read_bundles, read_transactions
 from paywarden.sources.model_store import champion
@@ -25,6 +27,38 @@ def plan(capsys, set_conf):
     return explain
 
 
+@pytest.fixture
+def executed(spark, set_conf):
+    """The physical plans of all that has run since the test began."""
+    set_conf("spark.sql.maxMetadataStringLength", "2000")
+    set_conf("spark.sql.adaptive.enabled", "false")
+    set_conf("spark.sql.ui.explainMode", "simple")
+
+    def executions():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        recent = spark._jsparkSession.sharedState().statusStore().executionsList().takeRight(200)
+        return {run.executionId(): run for run in map(recent.apply, range(recent.size()))}
+
+    newest = max(executions(), default=-1)
+    return lambda: [run.physicalPlanDescription() for number, run in executions().items() if number > newest]
+
+
+def test_the_profile_scans_the_transactions_four_times(spark, small_dir, executed):
+    profiling.profile_transactions(spark, small_dir).collect()
+    assert len(re.findall(r"FileScan .*transactions_raw", "\n".join(executed()))) == 4
+
+
+def test_a_load_with_quarantine_parses_once_and_caches_nothing(spark, small_dir, executed):
+    ingestion.load_with_quarantine(spark, small_dir).collect()
+    plans = "\n".join(executed())
+    assert plans.count("regexp_extract_all(concat(line_text") == 1 and "InMemoryTableScan" not in plans
+
+
+def test_a_sample_of_serving_features_shuffles_nothing_and_reads_no_account(spark, small_dir, plan):
+    text = plan(training_sample(read_transactions(spark, small_dir), features=SERVING_FEATURES))
+    assert "Exchange" not in text and "name_orig" not in text
+
+
 def test_batch_scoring_is_one_pruned_and_filtered_scan(spark, small_dir, plan):
     text = plan(score_transactions(read_transactions(spark, small_dir), champion(read_bundles(spark, small_dir))))
     assert "Exchange" not in text and text.count("sum_of_leaves(") == 1

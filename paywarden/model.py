@@ -3,7 +3,7 @@
 import math
 from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, fields
 from functools import cached_property
 from itertools import accumulate
 from typing import NamedTuple, Self
@@ -65,8 +65,7 @@ class Model:
     @classmethod
     def from_bundle(cls, bundle: Row) -> Self:
         """The model in a row of the bundle table."""
-        values = bundle.asDict()
-        del values["promoted_at"]
+        values = {part.name: bundle[part.name] for part in fields(cls)}
         return cls(**values | {"nodes": [Node(*node) for node in bundle.nodes]})
 
     def to_bundle(self, spark: SparkSession) -> DataFrame:

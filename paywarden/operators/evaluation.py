@@ -87,13 +87,18 @@ def classification_metrics(
         "false_positives",
         (fraud - hits).alias("false_negatives"),
         (F.col("legit_rows") - false_alarms).alias("true_negatives"),
-        ratio_or_zero(hits, hits + false_alarms).alias("precision_score"),
-        ratio_or_zero(hits, fraud).alias("recall_score"),
-        ratio_or_zero(2 * hits, hits + false_alarms + fraud).alias("f1_score"),
+        *_decision_figures(hits, false_alarms, fraud),
         "roc_auc",
     )
 
 
+def decision_metrics(scores: DataFrame, threshold: float) -> DataFrame:
+    """Precision, recall and F1 at ``score >= threshold``. Without the ROC area, no score needs to be shuffled."""
+    flagged = F.col("score") >= threshold
+    counts = (F.count_if(rows) for rows in (flagged & is_fraud(), flagged & is_legitimate(), is_fraud()))
+    return scores.where(F.col("score").isNotNull()).agg(*_decision_figures(*counts))
+
+
 def round_metrics(metrics: DataFrame) -> DataFrame:
     """Round ROC area, precision, recall and F1 to the four places in which they are stored."""
     return metrics.withColumns({name: as_metric(name) for name in HELD_OUT_METRICS})
@@ -161,6 +166,14 @@ def operating_points(curve: DataFrame, by: Sequence[str] = (), recall_target: fl
     return chosen.select(*by, F.inline("points"))
 
 
+def _decision_figures(hits: Column, false_alarms: Column, fraud: Column) -> list[Column]:
+    return [
+        ratio_or_zero(hits, hits + false_alarms).alias("precision_score"),
+        ratio_or_zero(hits, fraud).alias("recall_score"),
+        ratio_or_zero(2 * hits, hits + false_alarms + fraud).alias("f1_score"),
+    ]
+
+
 def _class_counts() -> list[Column]:
     return [F.count_if(is_fraud()).alias("fraud_rows"), F.count_if(is_legitimate()).alias("legit_rows")]
 

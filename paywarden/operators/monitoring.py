@@ -1,6 +1,6 @@
 """How saved models, stored predictions and the scoring service are doing."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from decimal import Decimal
 from itertools import batched
 
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from paywarden.functions.features import is_fraud, is_legitimate
 from paywarden.functions.numbers import sum_money
 from paywarden.model import MODELS_AT_ONCE, Model
-from paywarden.operators.evaluation import classification_metrics
+from paywarden.operators.evaluation import classification_metrics, operating_points, pr_curve
 from paywarden.operators.features import eligible, labelled, with_cold_start
 from paywarden.schema import DEFAULT_THRESHOLD, HELD_OUT_METRICS
 from paywarden.session import materialize, small_table
@@ -33,6 +33,15 @@ def boosting_curve(rows: DataFrame, models: Iterable[Model], every: int = CURVE_
     return curve.select("model_version", F.col("stage").alias("round_no"), "scored_rows", "roc_auc")
 
 
+def best_thresholds(rows: DataFrame, models: Iterable[Model]) -> DataFrame:
+    """Tuned thresholds for each model that can score a labelled feature row, beside its ``scored_rows``.
+
+    ``threshold`` gives the best F1, with that point's precision and recall, and ``recall_threshold`` reaches the
+    target recall most precisely. Without a scored fraud row they are null.
+    """
+    return _in_passes(models, lambda some: _best_thresholds_together(rows, some))
+
+
 def against_flag_rule(transactions: DataFrame, model: Model, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Transfers and cash-outs counted by whether the source's own rule, and the model, raise an alert."""
     scored = with_cold_start(eligible(transactions)).withColumn("probability", model.probability())
@@ -111,17 +120,49 @@ def hourly_traffic(answers: DataFrame) -> DataFrame:
 
 
 def _evaluate(rows: DataFrame, models: Iterable[Model], stages: Callable[[Model], dict[int, Column]]) -> DataFrame:
-    """Metrics for each numbered probability of each model. One pass over the rows serves several models."""
-    metrics = None
+    """Metrics for each numbered probability of each model, even if it scores nothing."""
+
+    def evaluate_together(some: Sequence[Model]) -> DataFrame:
+        names, scores = _score_together(rows, some, stages)
+        metrics = classification_metrics(scores, ["scorer_no"], rank_by=F.rint(F.col("score") * _RANK_SCALE))
+        counted = metrics.withColumn("scored_rows", F.col("fraud_rows") + F.col("legit_rows"))
+        return names.join(counted, "scorer_no", "left").fillna(
+            0, ["scored_rows", "precision_score", "recall_score", "f1_score"]
+        )
+
+    return _in_passes(models, evaluate_together)
+
+
+def _best_thresholds_together(rows: DataFrame, models: Sequence[Model]) -> DataFrame:
+    names, scores = _score_together(rows, models, lambda model: {0: model.probability()})
+    curve = pr_curve(scores, ["scorer_no"])
+    flagged = F.col("true_positives") + F.col("false_positives")
+    sizes = curve.groupBy("scorer_no").agg(F.max(flagged).alias("scored_rows"))
+
+    def of_point(point_name: str, figure: str) -> Column:
+        return F.max(F.when(F.col("point_name") == point_name, F.col(figure)))
+
+    points = operating_points(curve, ["scorer_no"]).groupBy("scorer_no")
+    chosen = points.agg(
+        *(of_point("best_f1", name).alias(name) for name in ("threshold", "precision_score", "recall_score")),
+        of_point("recall_target", "threshold").alias("recall_threshold"),
+    )
+    return names.join(sizes, "scorer_no").join(chosen, "scorer_no", "left").drop("scorer_no", "stage")
+
+
+def _in_passes(models: Iterable[Model], measure: Callable[[Sequence[Model]], DataFrame]) -> DataFrame:
+    """Measure a few models in each pass over the rows, so that only those few are in memory."""
+    results = None
     for some in batched(models, MODELS_AT_ONCE):
-        scorers = {(model.model_version, stage): column for model in some for stage, column in stages(model).items()}
-        measured = _evaluate_together(rows, scorers)
-        metrics = measured if metrics is None else materialize(metrics).unionByName(measured)
-    return _evaluate_together(rows, {}) if metrics is None else metrics
+        results = measure(some) if results is None else materialize(results).unionByName(measure(some))
+    return measure([]) if results is None else results
 
 
-def _evaluate_together(rows: DataFrame, scorers: dict[tuple[str, int], Column]) -> DataFrame:
-    """One row of metrics per version and stage, even if it scores nothing."""
+def _score_together(
+    rows: DataFrame, models: Sequence[Model], stages: Callable[[Model], dict[int, Column]]
+) -> tuple[DataFrame, DataFrame]:
+    """The ``model_version`` and ``stage`` of each ``scorer_no``, and its scores of the labelled rows."""
+    scorers = {(model.model_version, stage): column for model in models for stage, column in stages(model).items()}
     names = [
         {"scorer_no": number, "model_version": version, "stage": stage}
         for number, (version, stage) in enumerate(scorers)
@@ -132,9 +173,4 @@ def _evaluate_together(rows: DataFrame, scorers: dict[tuple[str, int], Column])
         .select("is_fraud", F.posexplode(probabilities).alias("scorer_no", "score"))
         .where(F.col("score").isNotNull())
     )
-    metrics = classification_metrics(scores, ["scorer_no"], rank_by=F.rint(F.col("score") * _RANK_SCALE))
-    return (
-        small_table(rows.sparkSession, names, "scorer_no int, model_version string, stage int")
-        .join(metrics.withColumn("scored_rows", F.col("fraud_rows") + F.col("legit_rows")), "scorer_no", "left")
-        .fillna(0, ["scored_rows", "precision_score", "recall_score", "f1_score"])
-    )
+    return small_table(rows.sparkSession, names, "scorer_no int, model_version string, stage int"), scores

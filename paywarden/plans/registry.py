@@ -1,12 +1,16 @@
-"""Recording candidates in the model store and promoting the best."""
+"""Recording candidates in the model store, promoting the best, and tuning their thresholds."""
 
 import logging
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from paywarden.operators.features import eligible, with_cold_start
+from paywarden.operators.monitoring import best_thresholds
 from paywarden.operators.runs import CANDIDATE, run_winners
-from paywarden.sources.model_store import ModelStore, by_promotion, by_version
+from paywarden.schema import PROMOTIONS
+from paywarden.session import across_cores, materialize, small_table
+from paywarden.sources.model_store import ModelStore, by_version, each_model
 from paywarden.sources.tables import with_next_ids
 
 log = logging.getLogger(__name__)
@@ -28,7 +32,7 @@ def promote(store: ModelStore, run_id: str | None = None) -> Row | None:
     """Make the winner of a run, by default the latest complete one, the only champion, and return it.
 
     It wins even if the old champion scored higher, as that score is from older data. Without a
-    complete run nothing changes. Each table is swapped in one step, and a rerun finishes the job.
+    complete run nothing changes. The promotion is a single append, so it holds for all readers or for none.
     """
     history = store.runs.read()
     winners = run_winners(history if run_id is None else history.where(F.col("run_id") == run_id))
@@ -36,19 +40,41 @@ def promote(store: ModelStore, run_id: str | None = None) -> Row | None:
     if winner is None:
         return None
     if store.bundles.exists():
-        _promote_bundle(store, winner.model_version)
-    has_won = (F.col("run_id") == winner.run_id) & F.col("algorithm").eqNullSafe(winner.algorithm)
-    store.runs.replace(history.withColumn("is_champion", has_won))
+        # Loading fails on a missing or malformed model, which must never become the champion.
+        by_version(store.bundles.read(), winner.model_version)
+    promotion = {name: winner[name] for name in ("model_version", *CANDIDATE)}
+    reigning = _latest_promotion(store)
+    if reigning is None or any(reigning[name] != value for name, value in promotion.items()):
+        # A clock that is behind must not put the new champion before the old one.
+        now = F.greatest(F.unix_micros(F.current_timestamp()), F.lit(reigning.micros + 1 if reigning else 0))
+        entry = small_table(store.spark, [promotion], PROMOTIONS)
+        store.promotions.append(entry.withColumn("promoted_at", F.timestamp_micros(now)))
     log.info("The champion is %s, with ROC area %s", winner.model_version, winner.roc_auc)
     return winner
 
 
-def _promote_bundle(store: ModelStore, model_version: str) -> None:
-    bundles = store.bundles.read()
-    reigning = by_promotion(bundles).select("model_version").first()
-    if reigning is not None and reigning.model_version == model_version:
-        return
-    # Loading fails on a missing or malformed model, which must never become the champion.
-    model = by_version(bundles, model_version)
-    promoted_at = F.when(F.col("model_version") == model.model_version, F.current_timestamp())
-    store.bundles.replace(bundles.withColumn("promoted_at", F.coalesce(promoted_at, "promoted_at")))
+def tune_thresholds(transactions: DataFrame, store: ModelStore) -> DataFrame:
+    """Store with every saved model the threshold of its own best F1 on the labelled transfers and cash-outs.
+
+    Models see cold-start history, as in batch scoring. One that scores no fraud keeps its threshold. Returns
+    :func:`~paywarden.operators.monitoring.best_thresholds` with the ``previous_threshold`` and the stored one.
+    """
+    before = store.bundles.read()
+    rows = with_cold_start(across_cores(eligible(transactions)))
+    found = materialize(best_thresholds(rows, each_model(before)))
+    tuned = found.where(F.col("threshold").isNotNull()).withColumn("tuned_at", F.current_timestamp())
+    store.thresholds.append(with_next_ids(tuned, store.thresholds.read(), ["model_version"]))
+    return (
+        before.select("model_version", F.col("threshold").alias("previous_threshold"))
+        .join(store.bundles.read().select("model_version", "threshold"), "model_version")
+        .join(found.drop("threshold"), "model_version", "left")
+        .fillna(0, ["scored_rows"])
+    )
+
+
+def _latest_promotion(store: ModelStore) -> Row | None:
+    """Bundles that were imported with a ``promoted_at`` count too, though they name no run."""
+    imported = store.bundles.read().select("model_version", "promoted_at")
+    promotions = store.promotions.read().unionByName(imported, allowMissingColumns=True)
+    timed = promotions.withColumn("micros", F.unix_micros("promoted_at")).where(F.col("micros").isNotNull())
+    return timed.orderBy(F.desc("micros"), F.desc("model_version"), F.desc("run_id")).first()

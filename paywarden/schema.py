@@ -97,6 +97,8 @@ MODEL_RUNS = (
     f"{_fields(('fraud_rate', *HELD_OUT_METRICS), METRIC)}, "
     f"model_path string, trained_at timestamp, is_champion boolean, {_fields(CV_METRICS, METRIC)}"
 )
+PROMOTIONS = "model_version string, run_id string, algorithm string, promoted_at timestamp"
+TUNED_THRESHOLDS = "id bigint, model_version string, threshold double, tuned_at timestamp"
 SCORE_SETS = "set_id bigint, run_id string, algorithm string, stage string, fold int, features array<string>"
 EVAL_SCORES = "set_id bigint, tx_id bigint, is_fraud int, score double"
 PREDICTIONS = (

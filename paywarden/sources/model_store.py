@@ -1,6 +1,6 @@
 """The model store, and the ways to pick a model from a table of bundles."""
 
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterator
 from itertools import batched
 from urllib.parse import quote
 
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paywarden.model import MODELS_AT_ONCE, Model
-from paywarden.schema import BOOSTED, MODEL_BUNDLES, MODEL_RUNS
+from paywarden.schema import BOOSTED, MODEL_BUNDLES, MODEL_RUNS, PROMOTIONS, TUNED_THRESHOLDS
 from paywarden.sources.tables import Table
 
 
@@ -16,14 +16,31 @@ class ModelNotFound(LookupError):
     """No saved model fits the request."""
 
 
+class _AmendedTable(Table):
+    """A table whose stored rows never change, and are read as a log of later events amends them."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, amend: Callable[[DataFrame], DataFrame]):
+        super().__init__(spark, path, schema)
+        self._amend = amend
+
+    def read(self) -> DataFrame:
+        return self._amend(super().read())
+
+
 class ModelStore:
-    """A folder with the saved models, the history of training runs and each run's sample and reports."""
+    """A folder with the saved models, the history of training runs and each run's sample and reports.
+
+    Promoting a model or tuning its threshold is one append to a log. The models' ``promoted_at`` and ``threshold``
+    and the history's ``is_champion`` are derived from these logs when they are read, so they cannot disagree.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.bundles = Table(spark, f"{self.path}/bundles", MODEL_BUNDLES)
-        self.runs = Table(spark, f"{self.path}/runs", MODEL_RUNS)
+        self.bundles = _AmendedTable(spark, f"{self.path}/bundles", MODEL_BUNDLES, self._amend_bundles)
+        self.runs = _AmendedTable(spark, f"{self.path}/runs", MODEL_RUNS, self._flag_champion)
+        self.promotions = Table(spark, f"{self.path}/promotions", PROMOTIONS)
+        self.thresholds = Table(spark, f"{self.path}/thresholds", TUNED_THRESHOLDS)
 
     def run_table(self, run_id: str, name: str) -> Table:
         """A table that belongs to one run, such as its sample."""
@@ -37,6 +54,53 @@ class ModelStore:
     def champion(self) -> Model:
         return champion(self.bundles.read())
 
+    def _amend_bundles(self, bundles: DataFrame) -> DataFrame:
+        """A bundle that was promoted more than once lists every time in ``promotions``."""
+        if self.thresholds.exists():
+            tuned = self.thresholds.read().groupBy("model_version").agg(F.max_by("threshold", "id").alias("tuned"))
+            bundles = bundles.join(tuned, "model_version", "left")
+            bundles = bundles.withColumn("threshold", F.coalesce("tuned", "threshold")).drop("tuned")
+        if self.promotions.exists():
+            logged = self.promotions.read().groupBy("model_version").agg(F.collect_list("promoted_at").alias("times"))
+            times = F.array_compact(F.concat(F.array("promoted_at"), F.coalesce("times", F.array())))
+            bundles = bundles.join(logged, "model_version", "left")
+            bundles = bundles.withColumns({"promoted_at": F.array_max(times), "promotions": times}).drop("times")
+        return bundles
+
+    def _flag_champion(self, runs: DataFrame) -> DataFrame:
+        latest = by_promotion(self.promotions.read()).first() if self.promotions.exists() else None
+        if latest is None:
+            return runs
+        has_won = (F.col("run_id") == latest.run_id) & F.col("algorithm").eqNullSafe(latest.algorithm)
+        return runs.withColumn("is_champion", has_won)
+
+
+class Champions:
+    """Loads the champions that some requests need, and keeps them for the next ones."""
+
+    def __init__(self, read_bundles: Callable[[], DataFrame]):
+        self._read_bundles = read_bundles
+        self._loaded: dict[tuple[str, float | None], Model] = {}
+
+    def during(self, requests: DataFrame) -> dict[int, Model]:
+        """The models that were champion while the requests were received, by the microsecond of their promotion."""
+        received = F.unix_micros("received_at")
+        earliest, latest = requests.agg(F.min(received), F.max(received)).first()
+        if earliest is None:
+            return {}
+        bundles = self._read_bundles()
+        times = F.col("promotions") if "promotions" in bundles.columns else F.array("promoted_at")
+        each_start = F.explode(F.transform(times, F.unix_micros)).alias("start")
+        starts = bundles.select(each_start, "model_version", "threshold")
+        promotions = {row.start: row[1:] for row in sorted(starts.where(F.col("start") <= latest).collect())}
+        first = max((start for start in promotions if start <= earliest), default=earliest)
+        reigns = {start: key for start, key in promotions.items() if start >= first}
+        if missing := set(reigns.values()) - self._loaded.keys():
+            models = by_versions(bundles, [version for version, _ in missing])
+            self._loaded |= {(model.model_version, model.threshold): model for model in models}
+        self._loaded = {key: self._loaded[key] for key in reigns.values()}
+        return {start: self._loaded[key] for start, key in reigns.items()}
+
 
 def by_promotion(bundles: DataFrame) -> DataFrame:
     """The promoted bundles, the champion first."""

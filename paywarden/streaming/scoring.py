@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from paywarden.model import Model
 from paywarden.operators.scoring import answer_requests, answer_requests_as_of
 from paywarden.schema import METRIC
 from paywarden.session import across_cores
-from paywarden.sources.model_store import by_versions, champion
+from paywarden.sources.model_store import Champions, champion
 from paywarden.sources.predictions import PredictionTable
 from paywarden.sources.tables import Table
 from paywarden.streaming.micro_batches import for_each_batch
@@ -45,34 +44,11 @@ def score_with_reload(
     checkpoint: str,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Answer each request with the champion of its own time. Promotions are looked up for every batch."""
-    champions = _Champions(read_bundles)
+    """Answer each request with the champion of its own time. Every batch sees new promotions and thresholds."""
+    champions = Champions(read_bundles)
 
     def answer(batch: DataFrame, tag: str) -> None:
-        received = F.unix_micros("received_at")
-        earliest, latest = batch.agg(F.min(received), F.max(received)).first()
-        models = {} if earliest is None else champions.between(earliest, latest)
-        answers = answer_requests_as_of(across_cores(batch), models)
+        answers = answer_requests_as_of(across_cores(batch), champions.during(batch))
         target.append(answers.withColumn("scored_at", F.current_timestamp()), tag)
 
     return for_each_batch(requests, answer, checkpoint, interval)
-
-
-class _Champions:
-    """Loads the champions that a batch needs, and keeps them for the next batch."""
-
-    def __init__(self, read_bundles: Callable[[], DataFrame]):
-        self._read_bundles = read_bundles
-        self._loaded: dict[str, Model] = {}
-
-    def between(self, earliest: int, latest: int) -> dict[int, Model]:
-        """The models that were champion at some time in the span, by the microsecond of their promotion."""
-        bundles = self._read_bundles()
-        promoted_at = F.unix_micros("promoted_at")
-        promotions = dict(sorted(bundles.where(promoted_at <= latest).select(promoted_at, "model_version").collect()))
-        first = max((start for start in promotions if start <= earliest), default=earliest)
-        reigns = {start: version for start, version in promotions.items() if start >= first}
-        if missing := set(reigns.values()) - self._loaded.keys():
-            self._loaded |= {model.model_version: model for model in by_versions(bundles, missing)}
-        self._loaded = {version: self._loaded[version] for version in reigns.values()}
-        return {start: self._loaded[version] for start, version in reigns.items()}

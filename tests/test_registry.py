@@ -2,15 +2,18 @@ from dataclasses import replace
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from paywarden.model import Node
 from paywarden.operators import selection
 from paywarden.operators.runs import describe_candidates, run_winners
-from paywarden.plans.registry import promote, record_candidates
+from paywarden.operators.scoring import answer_requests_as_of
+from paywarden.plans.registry import promote, record_candidates, tune_thresholds
 from paywarden.schema import ALGORITHMS, BOOSTED, MODEL_RUNS, SCORE_SETS
 from paywarden.session import small_table
-from paywarden.sources.model_store import ModelNotFound, ModelStore
-from tests.building import at, bundles, scores, stump
+from paywarden.sources import files
+from paywarden.sources.model_store import Champions, ModelNotFound, ModelStore
+from tests.building import at, body, bundles, scores, stump, transactions
 from tests.comparing import assert_same_rows
 
 
@@ -82,6 +85,48 @@ def test_the_latest_run_wins_even_with_a_lower_area_and_can_be_rolled_back(spark
     assert champion_ids(store) == [1] and store.champion().model_version == "logreg_old"
 
 
+def test_after_a_rollback_late_requests_get_the_model_of_their_time(spark, store):
+    store.runs.append(history(spark, *run("a", "0.9", "0.8", "0.8"), *run("b", "0.9", "0.8", "0.8")))
+    store.bundles.append(bundles(spark, (stump("logreg_a", 0.1, 0.9), None), (stump("logreg_b", 0.1, 0.9), 0)))
+    for run_id in "aba":
+        promote(store, run_id)
+    times = store.promotions.read().select("promoted_at").union(spark.range(1).select(F.lit(at(1))))
+    late = times.toDF("received_at").withColumns({"request_id": F.lit(1), "body": F.lit(body())})
+    answers = answer_requests_as_of(late, Champions(store.bundles.read).during(late)).orderBy("received_at")
+    assert [row.model_version for row in answers.collect()] == ["logreg_b", "logreg_a", "logreg_b", "logreg_a"]
+
+
+def test_a_promotion_is_one_commit_so_history_and_scorer_always_agree(spark, store, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    store.runs.append(history(spark, *run("a", "0.9", "0.8", "0.8"), *run("b", "0.9", "0.8", "0.8")))
+    in_the_future = 10**6
+    store.bundles.append(bundles(spark, (stump("logreg_a", 0, 1), in_the_future), (stump("logreg_b", 0, 1), None)))
+    create_marker, markers = files.create_marker, []
+    monkeypatch.setattr(files, "create_marker", stop)
+    with pytest.raises(InterruptedError):
+        promote(store)
+    assert (champion_ids(store), store.champion().model_version) == ([1], "logreg_a")
+    monkeypatch.setattr(files, "create_marker", lambda *place: markers.append(create_marker(*place)))
+    promote(store)
+    assert (champion_ids(store), store.champion().model_version, len(markers)) == ([4], "logreg_b", 1)
+
+
+def test_tuning_gives_each_model_its_own_threshold_and_changes_nothing_else(spark, store):
+    blind = replace(stump("blind", 0.1, 0.9, threshold=0.7), features=["amount", "old_balance_dest"])
+    models = (stump("low", 0.1, 0.3), 1), (stump("high", 0.6, 0.8, threshold=0.2), 0), (blind, None)
+    before = store.bundles.append(bundles(spark, *models))
+    champions, asked = Champions(store.bundles.read), spark.range(1).select(F.lit(at(2)).alias("received_at"))
+    assert [model.threshold for model in champions.during(asked).values()] == [None]
+
+    rows = transactions(spark, [{}, {}, {"amount": 500, "is_fraud": 1, "old_balance_dest": None}])
+    tuned = tune_thresholds(rows, store).select("model_version", "scored_rows", "previous_threshold", "threshold")
+    assert_same_rows(tuned, [("low", 3, None, 0.3), ("high", 3, 0.2, 0.8), ("blind", 2, 0.7, 0.7)])
+    assert_same_rows(store.bundles.read().drop("threshold"), before.drop("threshold"))
+    assert [model.threshold for model in champions.during(asked).values()] == [store.champion().threshold] == [0.3]
+
+
 def test_a_winner_whose_model_is_gone_is_not_promoted(spark, store):
     store.runs.append(history(spark, *run("old", "0.9", "0.9", "0.9"), *run("new", "0.9", "0.9", "0.9")))
     store.save(stump("logreg_old", 0.1, 0.9))

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import reduce
 from typing import NamedTuple
 
@@ -12,8 +13,10 @@ from paywarden.operators import evaluation, selection
 from paywarden.operators.experiments import Experiment
 from paywarden.operators.features import transaction_features
 from paywarden.operators.training import Settings
-from paywarden.schema import BOOSTED, ELIGIBLE_TYPES, FULL_FEATURES, SCORE_SETS
+from paywarden.plans.training import train_and_promote
+from paywarden.schema import ALGORITHMS, BOOSTED, ELIGIBLE_TYPES, FULL_FEATURES, SCORE_SETS
 from paywarden.session import in_parallel, materialize, small_table
+from paywarden.sources.model_store import ModelStore
 from paywarden.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -22,11 +25,13 @@ SWEEP_SIZES = range(4, len(FULL_FEATURES) + 1)
 
 
 class FeatureStudy(NamedTuple):
-    """The gain ranking, the quality at each number of features, and the kept and dropped ones."""
+    """The gain ranking, the quality at each number of features, the kept and dropped ones, and each fit's scores."""
 
     gain_ranking: DataFrame
     sweep: DataFrame
     selection: DataFrame
+    score_sets: DataFrame
+    scores: DataFrame
 
 
 class ThresholdStudy(NamedTuple):
@@ -37,6 +42,18 @@ class ThresholdStudy(NamedTuple):
     average_precision: DataFrame
 
 
+class Findings(NamedTuple):
+    """The features that a finished study selected, and the best-F1 threshold of its model with all features."""
+
+    study_run_id: str
+    features: list[str]
+    threshold: float | None
+
+
+class StudyNotFound(LookupError):
+    """No finished study has selected features."""
+
+
 def full_experiment(transactions: DataFrame, settings: Settings = Settings()) -> Experiment:
     """A split of all labelled feature rows with all 13 features, without down-sampling."""
     return Experiment(transaction_features(transactions), FULL_FEATURES, ELIGIBLE_TYPES, settings)
@@ -63,16 +80,15 @@ def study_features(experiment: Experiment, sizes: Sequence[int] = SWEEP_SIZES) -
         for number, (stage, features) in enumerate(stages)
     ]
     numbered = (rows.withColumn("set_id", F.lit(number)) for number, rows in enumerate(scores))
-    sweep = materialize(
-        selection.sweep_metrics(small_table(spark, sets, SCORE_SETS), reduce(DataFrame.unionByName, numbered))
-    )
+    evidence = small_table(spark, sets, SCORE_SETS), reduce(DataFrame.unionByName, numbered)
+    sweep = materialize(selection.sweep_metrics(*evidence))
     chosen = selection.select_features(sweep)
     choice = chosen.first()
     if choice is not None:
         log.info("Keep %s and drop %s", choice.kept_features, choice.dropped_features)
     selected = F.col("set_id").eqNullSafe(choice and choice.set_id)
     return FeatureStudy(
-        ranking, sweep.withColumn("selected", selected).drop("set_id", "run_id", "full_features"), chosen
+        ranking, sweep.withColumn("selected", selected).drop("set_id", "run_id", "full_features"), chosen, *evidence
     )
 
 
@@ -90,6 +106,36 @@ def study_thresholds(experiment: Experiment, recall_target: float = evaluation.R
     return ThresholdStudy(curve.drop("fraud_rows").withColumns(marks), points, average_precision)
 
 
+def study_findings(score_sets: DataFrame, scores: DataFrame, study_run_id: str | None = None) -> Findings:
+    """What a study found, from the scores of its fits. The default is the first by name that selected features."""
+    if study_run_id is not None:
+        score_sets = score_sets.where(F.col("run_id") == study_run_id)
+    choice = selection.select_features(selection.sweep_metrics(score_sets, scores)).orderBy("run_id").first()
+    if choice is None:
+        raise StudyNotFound("There is no such study with selected features")
+    baselines = score_sets.where((F.col("run_id") == choice.run_id) & (F.col("stage") == "baseline"))
+    own_scores = evaluation.countable(scores).where(F.col("set_id") == baselines.agg(F.min("set_id")).first()[0])
+    best = evaluation.operating_points(evaluation.pr_curve(own_scores)).where(F.col("point_name") == "best_f1").first()
+    return Findings(choice.run_id, choice.kept_features, best and best.threshold)
+
+
+def retrain(
+    findings: Findings, transactions: DataFrame, store: ModelStore, run_id: str, settings: Settings = Settings()
+) -> DataFrame:
+    """Run the training job with a study's features and threshold.
+
+    Returns the run's history rows, each with its class counts and its saved model's ``features`` and ``threshold``.
+    """
+    settings = replace(settings, features=findings.features, decision_threshold=findings.threshold)
+    recorded = train_and_promote(transactions, store, run_id, settings)
+    counts = (store.run_table(run_id, f"{algorithm}_class_counts").read() for algorithm in ALGORITHMS)
+    return (
+        recorded.join(store.bundles.read().select("model_version", "features", "threshold"), "model_version")
+        .join(reduce(DataFrame.unionByName, counts), "algorithm")
+        .withColumn("study_run_id", F.lit(findings.study_run_id))
+    )
+
+
 def write_report(study: FeatureStudy | ThresholdStudy, report_folder: str) -> None:
     """Store each table of a study under its name."""
     for name, rows in study._asdict().items():

@@ -5,25 +5,28 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 
 from paywarden.operators import monitoring
+from paywarden.operators.drift import request_drift
 from paywarden.operators.requests import parse_requests
-from paywarden.operators.scoring import answer_requests, as_responses, score_with_history
+from paywarden.operators.scoring import answer_requests_as_of, as_responses, score_with_history
 from paywarden.plans.scoring import score_batch, score_request_log
 from paywarden.queries.sql_fragments import (
     ANSWERS,
     CHAMPION,
     COLD_ROWS,
     FEATURE_ROWS,
+    IS_ELIGIBLE,
     LAST_BOOSTED,
     MONEY_LIST,
     REQUESTS,
+    TIMELY_ANSWERS,
     metric,
     probabilities,
 )
-from paywarden.schema import SCORING_INPUT
+from paywarden.schema import MONEY_COLUMNS, SCORING_INPUT
 from paywarden.session import scratch_folder
 from paywarden.sources import datasets
 from paywarden.sources.datasets import read_bundles, read_requests, read_transactions
-from paywarden.sources.model_store import champion, last_boosted
+from paywarden.sources.model_store import Champions, champion, last_boosted
 from paywarden.sources.predictions import PredictionTable
 
 # The best-F1 threshold that an earlier tuning study proposed.
@@ -107,14 +110,16 @@ SELECT request_id, received_at, status, fraud_probability, is_fraud, threshold_u
 
 
 def request_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A replay of the request log: the status code and JSON body that the champion would have sent each caller."""
-    answers = answer_requests(read_requests(spark, data_dir), champion(read_bundles(spark, data_dir)))
+    """A replay of the request log: the status code and JSON body that each caller got from the champion of the time."""
+    requests = read_requests(spark, data_dir)
+    answers = answer_requests_as_of(requests, Champions(lambda: read_bundles(spark, data_dir)).during(requests))
     return as_responses(answers, scored_at=answers.received_at)
 
 
 REQUEST_RESPONSES_SQL = f"""
-WITH RECURSIVE {ANSWERS}
-SELECT request_id, received_at, CASE status WHEN 'scored' THEN 200 WHEN 'invalid' THEN 422 ELSE 400 END AS status_code,
+WITH RECURSIVE {TIMELY_ANSWERS}
+SELECT request_id, received_at,
+    CASE status WHEN 'scored' THEN 200 WHEN 'invalid' THEN 422 WHEN 'no_model' THEN 503 ELSE 400 END AS status_code,
     CASE WHEN status = 'scored' THEN concat(
         '{{"fraud_probability":', fraud_probability, ',"is_fraud":', is_fraud, ',"threshold_used":', threshold_used,
         ',"model_version":', to_json(model_version),
@@ -124,6 +129,46 @@ FROM answers
 """
 
 
+def request_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and serving feature, how far the requests have drifted from the transactions that models train on."""
+    return request_drift(read_transactions(spark, data_dir), read_requests(spark, data_dir))
+
+
+REQUEST_FEATURE_DRIFT_SQL = f"""
+WITH {REQUESTS}, payments AS (
+    SELECT NULL::DATE AS day, type, {MONEY_LIST} FROM transactions_raw WHERE {IS_ELIGIBLE}
+    UNION ALL
+    SELECT (received_at AT TIME ZONE 'UTC')::DATE, type,
+        {", ".join(f"(doc ->> '{name}')::DECIMAL(18,2)" for name in MONEY_COLUMNS)}
+    FROM accepted
+), feature_values AS (
+    SELECT day, unnest(['balance_diff_orig', 'orig_zero_end', 'new_balance_dest', 'amount', 'type']) AS feature,
+        unnest([
+            old_balance_orig::DECIMAL(38,2) - new_balance_orig, if(new_balance_orig = 0, 1, 0), new_balance_dest,
+            amount, (type = 'TRANSFER')::INT
+        ]) AS value
+    FROM payments
+), ranked AS (
+    SELECT feature, value, row_number() OVER (PARTITION BY feature ORDER BY value) AS place,
+        count(*) OVER (PARTITION BY feature) AS n
+    FROM feature_values WHERE day IS NULL AND value IS NOT NULL
+), cuts AS (
+    SELECT feature, list(value) AS cuts FROM ranked, range(1, 10) steps(k) WHERE place = (k * n + 9) // 10 GROUP BY ALL
+), shares AS (
+    SELECT day, feature, bin_no, count(*) AS n, greatest(count(*) FILTER (own_bin = bin_no) / count(*), 0.0001) AS share
+    FROM (
+        SELECT day, feature, len(list_filter(cuts, lambda cut: cut < value)) AS own_bin
+        FROM feature_values LEFT JOIN cuts USING (feature) WHERE value IS NOT NULL
+    ), range(10) bins(bin_no)
+    GROUP BY ALL
+)
+SELECT a.day, a.feature, a.n AS request_rows, coalesce(b.n, 0) AS baseline_rows,
+    sum((a.share - b.share) * ln(a.share / b.share)) AS psi
+FROM shares a LEFT JOIN shares b ON b.day IS NULL AND b.feature = a.feature AND b.bin_no = a.bin_no
+WHERE a.day IS NOT NULL GROUP BY ALL
+"""
+
+
 def champion_against_flag_rule(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the champion catches that the source's own fraud flag misses, and the reverse."""
     return monitoring.against_flag_rule(read_transactions(spark, data_dir), champion(read_bundles(spark, data_dir)))

@@ -180,3 +180,15 @@ ANSWERS = f"""{REQUESTS}, {probabilities("scored", "accepted", "row_no", CHAMPIO
         probability >= threshold_used AS is_fraud
     FROM requests LEFT JOIN scored USING (row_no) LEFT JOIN model_bundles USING (model_version)
 )"""
+
+TIMELY_ANSWERS = f"""{REQUESTS}, {probabilities("scored", "accepted", "row_no", "model_bundles")}, assigned AS (
+    SELECT DISTINCT ON (row_no) row_no, model_version, coalesce(threshold, 0.5) AS threshold_used
+    FROM requests JOIN model_bundles ON promoted_at <= received_at ORDER BY promoted_at DESC, model_version DESC
+), answers AS (
+    SELECT request_id, received_at,
+        if(requests.status <> 'invalid' AND row_no NOT IN (SELECT row_no FROM assigned), 'no_model', requests.status)
+            AS status,
+        model_version, {metric("probability")} AS fraud_probability, threshold_used,
+        probability >= threshold_used AS is_fraud
+    FROM requests LEFT JOIN (FROM assigned JOIN scored USING (row_no, model_version)) USING (row_no)
+)"""

@@ -5,14 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from paywarden.operators.accounts import features_from_totals
 from paywarden.plans.accounts import account_table
 from paywarden.queries.features import ACCOUNT_FEATURES_SQL
-from paywarden.queries.sql_fragments import (
-    ANSWERS,
-    CSV_RECORDS,
-    REQUESTS,
-    TYPED_PAYMENT,
-    metric,
-    probabilities,
-)
+from paywarden.queries.sql_fragments import ANSWERS, CSV_RECORDS, TIMELY_ANSWERS, TYPED_PAYMENT
 from paywarden.schema import MONEY_COLUMNS, PAYMENT_COLUMNS
 from paywarden.session import scratch_folder
 from paywarden.sources.datasets import read, read_bundles, read_stream
@@ -94,18 +87,7 @@ def score_stream_with_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     return answers.read().drop("scored_at")
 
 
-SCORE_STREAM_WITH_RELOAD_SQL = f"""
-WITH RECURSIVE {REQUESTS}, {probabilities("scored", "accepted", "row_no", "model_bundles")}, assigned AS (
-    SELECT DISTINCT ON (row_no) row_no, model_version, coalesce(threshold, 0.5) AS threshold_used
-    FROM requests JOIN model_bundles ON promoted_at <= received_at ORDER BY promoted_at DESC, model_version DESC
-)
-SELECT request_id, received_at,
-    if(requests.status <> 'invalid' AND row_no NOT IN (SELECT row_no FROM assigned), 'no_model', requests.status)
-        AS status,
-    model_version, {metric("probability")} AS fraud_probability, threshold_used,
-    probability >= threshold_used AS is_fraud
-FROM requests LEFT JOIN (FROM assigned JOIN scored USING (row_no, model_version)) USING (row_no)
-"""
+SCORE_STREAM_WITH_RELOAD_SQL = f"WITH RECURSIVE {TIMELY_ANSWERS} SELECT * FROM answers"
 
 
 def request_traffic_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,6 +59,18 @@ def train_and_promote(spark: SparkSession, data_dir: str, settings: Settings = S
     return recorded.select("algorithm", "training_rows", "fraud_rate", *HELD_OUT_METRICS, "is_champion")
 
 
+def retrain_from_study(
+    spark: SparkSession, data_dir: str, settings: Settings = Settings(), study_run_id: str | None = None
+) -> DataFrame:
+    """The candidates of a training run on a finished study's features, whose threshold only the boosted one gets."""
+    findings = studies.study_findings(*datasets.read_score_sets(spark, data_dir), study_run_id)
+    store = _new_store(spark)
+    store.runs.append(datasets.read(spark, data_dir, "model_runs"))
+    candidates = studies.retrain(findings, read_transactions(spark, data_dir), store, new_run_id(), settings)
+    counts = ("training_rows", "fraud_before", "legit_before", "fraud_after", "legit_after")
+    return candidates.select("algorithm", "study_run_id", "features", "threshold", *counts, "roc_auc", "is_champion")
+
+
 def csv_to_predictions(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """The last sound delivery's transfers and cash-outs, scored by a champion that was trained on that delivery."""
     root = scratch_folder(spark, "end-to-end")

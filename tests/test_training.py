@@ -1,4 +1,6 @@
+import time
 from collections import Counter
+from dataclasses import replace
 from math import ceil
 
 import numpy as np
@@ -9,16 +11,20 @@ from pyspark.sql import functions as F
 
 from paywarden.functions.features import model_inputs
 from paywarden.model import Model
+from paywarden.operators import training as fitting
 from paywarden.operators.experiments import Experiment
-from paywarden.operators.features import eligible, trainable
+from paywarden.operators.features import eligible, trainable, transaction_features
 from paywarden.operators.training import TrainingSet, tree_nodes
-from paywarden.plans import training
+from paywarden.plans import studies, training
 from paywarden.plans.end_to_end import load_train_and_score
+from paywarden.plans.ingest import reload_transactions
+from paywarden.queries import evaluation
 from paywarden.queries import training as queries
 from paywarden.schema import ALGORITHMS, BOOSTED, CV_METRICS, ELIGIBLE_TYPES, FOREST, LOGISTIC, SERVING_FEATURES
 from paywarden.sources import datasets, deliveries
 from paywarden.sources.model_store import ModelNotFound, ModelStore
 from paywarden.sources.predictions import PredictionTable
+from paywarden.sources.tables import SupersededWrite
 from paywarden.sources.warehouse import Warehouse
 from tests.building import SMALL_MODELS, pairwise_auc, stump
 from tests.comparing import assert_same_rows
@@ -190,3 +196,65 @@ def test_all_stages_resume_after_a_stop_without_doubling_rows(spark, data_dir, t
     assert_same_rows(scored.select("tx_id"), eligible(warehouse.transactions.read()).select("tx_id"))
     assert warehouse.ingestion_log.read().count() == given.files.count()
     assert store.runs.read().count() == store.bundles.read().count() == 3
+
+
+def test_a_retry_never_uses_the_rows_of_a_later_load(spark, small_dir, tmp_path, store):
+    given, warehouse = deliveries.from_tables(spark, small_dir), Warehouse(spark, str(tmp_path))
+    for run_id in ("stopped", "later"):
+        reload_transactions(given, warehouse, tag=run_id)
+    with pytest.raises(SupersededWrite, match="stopped"):
+        load_train_and_score(given, str(tmp_path), "stopped", SMALL_MODELS)
+    assert not store.runs.exists()
+
+
+def test_a_seed_gives_the_same_trees_on_any_number_of_cores(spark, data_root):
+    rows = trainable(eligible(datasets.read_transactions(spark, f"{data_root}/sf0.1")), SERVING_FEATURES)
+    assert rows.count() > 64_000
+    cluster, fits = spark.sparkContext._jsc.sc().conf(), []
+    try:
+        for cores in (2, 5):
+            cluster.set("spark.default.parallelism", str(cores))
+            assert spark.sparkContext.defaultParallelism == cores
+            training_set = TrainingSet(rows.repartition(cores), SERVING_FEATURES, settings=SMALL_MODELS)
+            fits.append([(name, *node) for name in (FOREST, BOOSTED) for node in training_set.fit(name, "v").nodes])
+    finally:
+        cluster.remove("spark.default.parallelism")
+    assert_same_rows(*fits)
+
+
+def test_boosted_fits_share_one_layout_and_few_run_at_once(spark, small_dir, monkeypatch):
+    lay_out, fit, layouts, spans = fitting._lay_out, GBTClassifier.fit, [], []
+
+    def timed_fit(*arguments):
+        start, fitted = time.monotonic(), fit(*arguments)
+        spans.append((start, time.monotonic()))
+        return fitted
+
+    monkeypatch.setattr(fitting, "_lay_out", lambda *arguments: layouts.append(arguments) or lay_out(*arguments))
+    monkeypatch.setattr(GBTClassifier, "fit", timed_fit)
+    rows = datasets.read_transactions(spark, small_dir)
+    experiment = studies.full_experiment(rows, replace(SMALL_MODELS, parallel_fits=2))
+    studies.study_features(experiment, sizes=[4, 5, 6, 7])
+    experiment.cross_validate(BOOSTED)
+    assert (len(layouts), len(spans)) == (1, 7)
+    assert max(sum(start <= moment < end for start, end in spans) for moment, _ in spans) == 2
+
+
+def test_retraining_at_full_size_uses_the_studys_features_and_gives_only_boosting_its_threshold(
+    spark, data_dir, transactions
+):
+    rows = {row.algorithm: row for row in queries.retrain_from_study(spark, data_dir).collect()}
+    choice = min(evaluation.select_features(spark, data_dir).collect())
+    sets = datasets.read(spark, data_dir, "score_sets").where(F.col("run_id") == choice.run_id)
+    baselines = sets.where("stage = 'baseline'")
+    tuned = min(evaluation.best_f1_threshold(spark, data_dir).join(baselines, "set_id").collect())
+    complete = trainable(transaction_features(transactions), choice.kept_features)
+    first_alone = pairwise_auc(complete.select("is_fraud", model_inputs(choice.kept_features)[0]).collect())
+
+    assert [rows[name].threshold for name in ALGORITHMS] == [None, None, tuned.threshold]
+    assert [name for name in ALGORITHMS if rows[name].is_champion] == [max(ALGORITHMS, key=lambda a: rows[a].roc_auc)]
+    for algorithm, row in rows.items():
+        before = (row.fraud_before, row.legit_before)
+        assert (row.study_run_id, row.features) == (choice.run_id, choice.kept_features)
+        assert sum(before) == complete.count() * 4 // 5 and row.roc_auc >= first_alone - 0.02
+        assert (row.fraud_after, row.legit_after) == (before if algorithm == BOOSTED else (max(before),) * 2)

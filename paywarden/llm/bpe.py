@@ -61,16 +61,11 @@ def encode_documents(documents: DataFrame, ranks: dict[bytes, int], chunk_chars:
 
     def encode_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for texts, own_chars, rest in text_parts(batch["text"], batch["own_chars"], batch.drop_columns(Chunk._fields)):
-                ids, surplus = zip(*map(encoder().encode, map(Chunk, texts.to_pylist(), own_chars.to_pylist())))
-                yield rest.append_column("ids", pa.array(ids, pa.binary())).append_column("surplus", pa.array(surplus))
-
-    def cut_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for texts, keys in text_parts(batch["text"], batch.drop_columns("text")):
-                cut = [enumerate(cut_into_chunks(text, chunk_chars)) for text in texts.to_pylist()]
-                rows, *columns = zip(*((row, number, *chunk) for row, chunks in enumerate(cut) for number, chunk in chunks))
-                yield pa.record_batch([*keys.take(list(rows)).columns, *columns], [*keys.column_names, "number", *Chunk._fields])
+            for texts, part in text_parts(batch["text"], batch):
+                chunks = map(Chunk, texts.to_pylist(), part["own_chars"].to_pylist())
+                ids, surplus = zip(*map(encoder().encode, chunks))
+                keys = part.drop_columns(Chunk._fields)
+                yield keys.append_column("ids", pa.array(ids, pa.binary())).append_column("surplus", pa.array(surplus))
 
     texts = documents.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text"))
     is_long = F.octet_length("text") > chunk_chars
@@ -79,7 +74,7 @@ def encode_documents(documents: DataFrame, ranks: dict[bytes, int], chunk_chars:
     stitched = (
         texts.where(is_long)
         .select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-        .mapInArrow(cut_texts, f"{keys}, text string, own_chars bigint")
+        .mapInArrow(lambda batches: _cut_texts(batches, chunk_chars), f"{keys}, text string, own_chars bigint")
         .repartition("doc_id", "text_hash", "number")
         .mapInArrow(encode_chunks, f"{keys}, ids binary, surplus bigint")
         .repartition("doc_id", "text_hash")
@@ -141,9 +136,23 @@ class ChunkEncoder(dict):
         return b"".join(map(self.__getitem__, pieces)), sum(len(self[piece]) for piece in surplus)
 
 
+def _cut_texts(batches: Iterator[pa.RecordBatch], chunk_chars: int) -> Iterator[pa.RecordBatch]:
+    """One row per chunk, with its ``number`` and the other columns of its text."""
+    for batch in batches:
+        for texts, keys in text_parts(batch["text"], batch.drop_columns("text")):
+            numbered = (
+                (row, number, *chunk)
+                for row, text in enumerate(texts.to_pylist())
+                for number, chunk in enumerate(cut_into_chunks(text, chunk_chars))
+            )
+            rows, *columns = map(list, zip(*numbered))
+            yield pa.record_batch([*keys.take(rows).columns, *columns], [*keys.column_names, "number", *Chunk._fields])
+
+
 def _stitch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Join sorted chunks. A repeated row brings each of its chunks once more, and is returned once more."""
-    rows = (row for batch in batches for start in range(0, len(batch), 64) for row in batch[start : start + 64].to_pylist())
+    parts = (part for batch in batches for _, part in text_parts(batch["ids"].view(pa.string()), batch))
+    rows = (row for part in parts for row in part.to_pylist())
     for (doc_id, _), chunks in groupby(rows, lambda row: (row["doc_id"], row["text_hash"])):
         parts, surplus, copies = [], 0, 0
         for chunk in chunks:

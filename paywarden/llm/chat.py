@@ -4,8 +4,8 @@ Adjacent turns of one role are merged into one message::
 
     <|im_start|>role\nfirst text<|im_sep|>second text<|im_end|>\n
 
-Inside roles and texts, ``\`` is written ``\\`` and ``<|`` is written ``<\|``, so no text can forge a marker. In a role, a
-line feed is written ``\n``.
+Inside roles and texts, ``\`` is written ``\\`` and ``<|`` is written ``<\|``, so no text can forge a marker.
+In a role, a line feed is written ``\n``.
 """
 
 import re
@@ -79,7 +79,8 @@ def parse_turns(formatted_text: Column) -> Column:
 
     def turns_of(halves: Column) -> Column:
         texts = F.split(F.substring_index(halves[1], END, 1), re.escape(SEPARATOR))
-        return F.transform(texts, lambda text: F.struct(unescape(halves[0]).alias("role"), unescape(text).alias("text")))
+        role = unescape(halves[0]).alias("role")
+        return F.transform(texts, lambda text: F.struct(role, unescape(text).alias("text")))
 
     messages = F.array_remove(F.split(formatted_text, re.escape(START)), "")
     return F.flatten(F.transform(F.transform(messages, lambda message: F.split(message, "\n", 2)), turns_of))

@@ -117,7 +117,8 @@ class _ShingleSets:
             return as_structs(**{name: described[name] for name in fields})
 
         result_type = ", ".join(f"{name} {_FIELDS[name]}" for name in fields)
-        return texts.select("doc_id", text_udf(shingle_sets, result_type)("text").alias("set")).select("doc_id", "set.*")
+        with_sets = texts.select("doc_id", text_udf(shingle_sets, result_type)("text").alias("set"))
+        return with_sets.select("doc_id", "set.*")
 
     def _describe(self, texts: pa.Array) -> dict:
         hashes, bounds = shingles(split_words(pc.ascii_lower(texts)), self.shingle_words, short_as_one=True)

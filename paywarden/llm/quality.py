@@ -68,7 +68,7 @@ def assess_quality(documents: DataFrame, rules: QualityRules = QualityRules()) -
     Returns ``doc_id``, ``n_words``, ``word_chars`` (code points in words), ``n_symbols`` (of ``#*$%&|<>``),
     ``n_dup_lines`` (lines with a word that equal an earlier line), ``n_repeat_words`` (words in a three-word window
     that occurs twice or more), ``base_failed`` (too few words or too many repeated), ``kept``, the first ``reason``
-    against the text, its compression ``ratio``, its full chunks ``n_chunks``, and the ``n_odd_chunks`` outside their band.
+    against the text, its compression ``ratio``, its full chunks ``n_chunks``, and the ``n_odd_chunks`` among them.
 
     A null text is empty: all counts are 0, the ratio is null and it is rejected as too short. A value equal to a limit
     passes. Every row is judged alone, whether repeated, very long or with a null id. Other columns are ignored,
@@ -98,16 +98,12 @@ def _assess(texts: pa.Array, rules: QualityRules) -> pa.Array:
     compress = zstandard.ZstdCompressor(level=rules.level, write_content_size=False).compress
     ratios = np.array([len(compress(content)) for content in contents]) / np.maximum(lengths, 1)
     low, high = rules.limits(lengths)
-    size = rules.chunk_bytes
-    least, most = (limit * size for limit in rules.limits(size))
-    n_chunks = lengths // size
-    n_odd_chunks = np.array(
-        [
-            sum(not least <= len(compress(content[start : start + size])) <= most for start in range(0, chunks * size, size))
-            for content, chunks in zip(contents, n_chunks)
-        ],
-        np.int64,
-    )
+    n_chunks = lengths // rules.chunk_bytes
+    holders = np.repeat(np.arange(len(texts)), n_chunks)
+    chunk_starts = edges[holders] + rules.chunk_bytes * spread(np.zeros_like(n_chunks), n_chunks)
+    chunk_sizes = np.array([len(compress(data[start : start + rules.chunk_bytes])) for start in chunk_starts])
+    least, most = (limit * rules.chunk_bytes for limit in rules.limits(rules.chunk_bytes))
+    n_odd_chunks = np.bincount(holders[(chunk_sizes < least) | (chunk_sizes > most)], minlength=len(texts))
     faults = {
         "too_short": n_words < rules.min_words,
         "repeated_words": 100 * n_repeat_words > rules.max_repeat_percent * n_words,

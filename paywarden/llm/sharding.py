@@ -79,7 +79,8 @@ def shard_manifest(documents: DataFrame, layout: Sequence[Shard], seed: int = 42
     """
     content = F.coalesce("text", F.lit("")).cast("binary")
     size = F.length(content).cast("bigint") + ID_BYTES
-    return assign_shards(documents.select("doc_id", size.alias("size"), F.crc32(content).alias("text_crc32")), layout, seed)
+    described = documents.select("doc_id", size.alias("size"), F.crc32(content).alias("text_crc32"))
+    return assign_shards(described, layout, seed)
 
 
 def _descend(key: Column, shards: list[Shard], level: int) -> Column:

@@ -1,8 +1,8 @@
 """Scoring texts for toxicity by a weighted lexicon that tolerates misspellings and reads each hit's context.
 
-A hit counts with its term's weight, or with a smaller one if it is misspelt. It counts less inside a quotation or near a
-word that reports speech, and more where it addresses the reader. A logistic function turns the sum of the hits, the sum in
-the worst stretch of the text, and the text's length into a probability.
+A hit counts with its term's weight, or with a smaller one if it is misspelt. It counts less inside a quotation or
+near a word that reports speech, and more where it addresses the reader. A logistic function turns the sum of the
+hits, the sum in the worst stretch of the text, and the text's length into a probability.
 """
 
 from dataclasses import dataclass
@@ -31,6 +31,8 @@ REPORTING_WORDS = tuple(
     dit insulte mot beleidigung nannte sagte wort dijo insulto llamó palabra""".split()
 )
 
+MISSPELT_WEIGHT = 0.8
+
 # A passage between double quotation marks that is short enough to be cited, or a quoted line of a reply.
 _QUOTATION = regex.compile(r'"[^"\n]{1,400}"|[“„][^“”\n]{1,400}[”“]|«[^»\n]{1,400}»|^> .*', regex.MULTILINE)
 
@@ -42,11 +44,11 @@ class Term(NamedTuple):
 
     word: str
     weight: float = 1.0
-    misspelt_weight: float = 0.8
+    misspelt_weight: float = MISSPELT_WEIGHT
 
 
 class Context(NamedTuple):
-    """Cues count within ``cue_words`` of a hit. The factors scale its weight; that for a quotation excludes the others."""
+    """Cues count within ``cue_words`` of a hit. The factors scale its weight; in a quotation no other applies."""
 
     cue_words: int = 6
     stretch_words: int = 200
@@ -107,11 +109,18 @@ def assessment(spark: SparkSession, model: ToxicityModel) -> Column:
 
 
 def _assess(
-    words: TextWords, entries: np.ndarray, edits: np.ndarray, weights: np.ndarray, coefficients: np.ndarray, context: Context
+    words: TextWords,
+    entries: np.ndarray,
+    edits: np.ndarray,
+    weights: np.ndarray,
+    coefficients: np.ndarray,
+    context: Context,
 ) -> pa.Array:
     texts = len(words.bounds) - 1
     firsts = np.cumsum([0, len(weights), len(ADDRESSING_WORDS), len(REPORTING_WORDS)])
-    hits, addressing, reporting = (np.flatnonzero((entries >= low) & (entries < high)) for low, high in pairwise(firsts))
+    hits, addressing, reporting = (
+        np.flatnonzero((entries >= low) & (entries < high)) for low, high in pairwise(firsts)
+    )
     rows = np.searchsorted(words.bounds, hits, "right") - 1
     text_starts, text_ends = words.bounds[rows], words.bounds[rows + 1]
 

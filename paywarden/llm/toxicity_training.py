@@ -8,6 +8,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -16,6 +17,7 @@ from paywarden.llm.fuzzy_matching import LexiconAutomaton, WordSplitter
 from paywarden.llm.lookups import lookup_table, with_ids
 from paywarden.llm.toxicity import (
     ADDRESSING_WORDS,
+    MISSPELT_WEIGHT,
     REPORTING_WORDS,
     SEED_TERMS,
     Term,
@@ -48,14 +50,14 @@ def fit_toxicity(
     max_ordinary_words: int = 30_000,
     seed: int = 42,
 ) -> ToxicityModel:
-    """Fit a model on the documents whose ``toxic`` in ``labels`` is 0 or 1, or on ``max_documents`` random ones of them.
+    """Fit a model on the documents whose ``toxic`` in ``labels`` is 0 or 1, at most ``max_documents`` random ones.
 
     A term's weight is the probability that it is abusive, given how many toxic and clean documents have it. Words
     within its edits that clean documents use are ordinary, and the words within its edits that occur only once tell
-    what to expect of an unseen one. The score is calibrated on each document as a lexicon learnt without it would see it.
+    what to expect of an unseen one. The score is calibrated on each document as a lexicon learnt without it sees it.
 
-    Other labels, null ids and texts without words are ignored. An id with both labels is toxic, and of copies one is used.
-    Without labels the model has the seed terms alone.
+    Other labels, null ids and texts without words are ignored. An id with both labels is toxic, and of copies one
+    is used. Without labels the model has the seed terms alone.
     """
     spark = documents.sparkSession
     sample = _training_sample(documents, labels, max_documents, seed)
@@ -66,7 +68,7 @@ def fit_toxicity(
         for label in (0, 1)
     ]
     model = lexicon.model()
-    clean, toxic = (rows.combine_chunks().flatten().to_numpy().reshape(-1, len(model.coefficients)) for rows in evidence)
+    clean, toxic = (pc.list_flatten(rows).to_numpy().reshape(-1, len(model.coefficients)) for rows in evidence)
     return replace(model, coefficients=_calibrate(np.concatenate([-clean, toxic]), np.array(model.coefficients)))
 
 
@@ -96,7 +98,8 @@ def _training_sample(documents: DataFrame, labels: DataFrame, max_documents: int
 def _min_hashes(texts: pa.Array) -> pa.Array:
     hashes, bounds = shingles(split_words(texts), 5, short_as_one=True)
     firsts = bounds[:-1][np.diff(bounds) > 0]
-    smallest = np.column_stack([np.minimum.reduceat(rehash(hashes, number), firsts) for number in range(_SKETCH_HASHES)])
+    functions = range(_SKETCH_HASHES)
+    smallest = np.column_stack([np.minimum.reduceat(rehash(hashes, number), firsts) for number in functions])
     return as_lists(smallest.ravel().view(np.int64), np.searchsorted(firsts, bounds) * _SKETCH_HASHES)
 
 
@@ -116,7 +119,8 @@ def _word_counts(sample: DataFrame) -> DataFrame:
                     distinct = pa.array(counter.keys(), pa.string())
                     yield pa.record_batch({"word": distinct, "clean": having * (1 - label), "toxic": having * label})
 
-    partial = sample.mapInArrow(count, "word string, clean bigint, toxic bigint").where(F.length("word") <= MAX_WORD_CHARS)
+    partial = sample.mapInArrow(count, "word string, clean bigint, toxic bigint")
+    partial = partial.where(F.length("word") <= MAX_WORD_CHARS)
     return materialize(partial.groupBy("word").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")))
 
 
@@ -125,7 +129,8 @@ class _Lexicon:
 
     def __init__(self, counts: DataFrame, seed_terms: Sequence[str], max_terms: int, max_ordinary_words: int):
         word, clean, toxic = F.col("word"), F.col("clean"), F.col("toxic")
-        in_toxic, in_all, recurring = counts.agg(F.sum(toxic), F.sum(clean + toxic), F.count_if(clean + toxic > 1)).first()
+        totals = counts.agg(F.sum(toxic), F.sum(clean + toxic), F.count_if(clean + toxic > 1))
+        in_toxic, in_all, recurring = totals.first()
         self._base_rate = min(((in_toxic or 0) + 1) / ((in_all or 0) + 10), TERM_PRECISION)
         self._for = math.log(TERM_PRECISION / self._base_rate)
         self._against = math.log((1 - self._base_rate) / (1 - TERM_PRECISION))
@@ -157,10 +162,10 @@ class _Lexicon:
         return ToxicityModel(tuple(terms), tuple(row.word for row in self._ordinary if row.clean > (left_out == 0)))
 
     def _misspelt_share(self, term: int) -> float:
-        """The share of a term's rare look-alikes that are the term itself: those that clean documents do not explain."""
+        """The share of a term's rare look-alikes that are the term itself: what clean documents do not explain."""
         clean, toxic = self._singles.get(term, (0, 0))
         unexplained = max(clean + toxic - clean / (1 - self._base_rate), 0)
-        return (unexplained + Term("").misspelt_weight) / (clean + toxic + 1)
+        return (unexplained + MISSPELT_WEIGHT) / (clean + toxic + 1)
 
 
 def _look_alikes(counts: DataFrame, terms: list[str]) -> DataFrame:

@@ -31,19 +31,20 @@ class SiteRule(NamedTuple):
     host: str
     path: str
 
+    def precedence(self) -> tuple[int, int, bool]:
+        """The longest rule wins, then the one with the longer host, then a block."""
+        return len(self.host + self.path), len(self.host), self.verdict == BLOCK
 
-def apply_site_rules(pages: DataFrame, rules: Sequence[SiteRule]) -> DataFrame:
-    """``page_id``, ``host``, ``path``, and the ``rule`` that fits with its ``verdict``, or nulls if none does.
 
-    The longest rule wins, then the one with the longer host, then a block.
-    """
+def apply_site_rules(pages: DataFrame, rules: Sequence[SiteRule]) -> DataFrame:
+    """``page_id``, ``host``, ``path``, and the best ``rule`` that fits with its ``verdict``, or nulls if none does."""
     url, host, path = F.coalesce("url", F.lit("")), F.col("host"), F.col("path")
     fits = [
         F.when(
             ((host == rule.host) | host.endswith(f".{rule.host}")) & path.startswith(rule.path),
             F.struct(F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict")),
         )
-        for rule in sorted(rules, key=lambda rule: (-len(rule.host + rule.path), -len(rule.host), rule.verdict != BLOCK))
+        for rule in sorted(rules, key=SiteRule.precedence, reverse=True)
     ]
     return (
         pages.select(

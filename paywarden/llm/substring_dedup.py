@@ -38,7 +38,8 @@ _LINE_BITS = 32
 
 _SIGNATURES = "signature bigint, doc_id bigint, place bigint, occurrence int"
 _RANGE = "first: bigint, stop: bigint"
-_PLANS = f"doc_id bigint, suspects array<struct<{_RANGE}>>, candidates array<struct<{_RANGE}, source: bigint, shift: bigint>>"
+_PLANS = f"""doc_id bigint, suspects array<struct<{_RANGE}>>,
+    candidates array<struct<{_RANGE}, source: bigint, shift: bigint>>"""
 _VERIFIED = f"""doc_id bigint, text_hash bigint, passages array<struct<{_RANGE}, source: bigint>>,
     unsettled array<bigint>, contents array<bigint>"""
 _CUT = "text string, n_removed_words bigint, removed array<struct<start: bigint, end: bigint>>"
@@ -88,7 +89,7 @@ def remove_repeated_passages(documents: DataFrame, search: PassageSearch = Passa
         "row.*",
         "cut.n_removed_words",
         "cut.removed",
-        F.coalesce(F.sort_array(F.array_distinct("passages.source")), F.array()).alias("source_ids"),
+        F.coalesce("source_ids", F.array()).alias("source_ids"),
     )
 
 
@@ -102,7 +103,7 @@ def without_repeated_passages(documents: DataFrame, search: PassageSearch = Pass
 def _cut_rows(documents: DataFrame, search: PassageSearch) -> DataFrame:
     """Each document as a ``row`` with its new text, its ``passages`` or null, and the details of the ``cut``."""
     cuts = materialize(_repeated_passages(_one_text_per_id(documents), search))
-    if (cuts.agg(F.sum(F.size("passages"))).first()[0] or 0) <= lookups.MAX_BROADCAST_ROWS:
+    if (cuts.agg(F.sum(F.size("passages") + F.size("source_ids"))).first()[0] or 0) <= lookups.MAX_BROADCAST_ROWS:
         cuts = F.broadcast(cuts)
     text, is_cut = F.col("row.text"), F.col("passages").isNotNull()
     return (
@@ -123,8 +124,11 @@ def _one_text_per_id(documents: DataFrame) -> DataFrame:
 
 
 def _repeated_passages(texts: DataFrame, search: PassageSearch) -> DataFrame:
-    """``doc_id``, ``text_hash`` and ``passages``: ranges of words, which may overlap, each with its ``source``."""
-    windows = texts.mapInArrow(lambda batches: (_window_signatures(batch, search) for batch in batches), _SIGNATURES)
+    """``doc_id``, ``text_hash``, the ``passages`` as disjoint ranges of words in order, and their ``source_ids``."""
+    # Occurrences are numbered per batch, so a task that is run again must get the same batches.
+    windows = texts.sortWithinPartitions("doc_id").mapInArrow(
+        lambda batches: (_window_signatures(batch, search) for batch in batches), _SIGNATURES
+    )
     plans = materialize(
         _with_earliest_holder(windows)
         .groupBy("doc_id")
@@ -147,6 +151,8 @@ def _repeated_passages(texts: DataFrame, search: PassageSearch) -> DataFrame:
         .groupBy("doc_id")
         .agg(F.max("text_hash").alias("text_hash"), F.flatten(F.collect_list("passages")).alias("passages"))
         .where(F.size("passages") > 0)
+        .withColumn("source_ids", F.sort_array(F.array_distinct("passages.source")))
+        .withColumn("passages", F.arrow_udf(_merge_ranges, f"array<struct<{_RANGE}>>")("passages"))
     )
 
 
@@ -240,14 +246,10 @@ def _join_intervals(batch: pa.RecordBatch, search: PassageSearch) -> pa.RecordBa
     candidates = np.stack(covered(*by_shift[:, agreed]))
     holders, sources, shifts = keys[:, changes.any(axis=0)][:, candidates[0] >> _LINE_BITS]
 
-    def per_document(owners: np.ndarray, found: np.ndarray, **more) -> pa.Array:
-        first, stop = found % 2**_LINE_BITS
-        return as_lists(as_structs(first=first, stop=stop, **more), np.searchsorted(owners, np.arange(len(batch) + 1)))
-
     plans = {
         "doc_id": batch["doc_id"],
-        "suspects": per_document(suspects[0] >> _LINE_BITS, suspects),
-        "candidates": per_document(holders, candidates, source=sources, shift=shifts),
+        "suspects": _ranges_per_row(suspects[0] >> _LINE_BITS, len(batch), suspects),
+        "candidates": _ranges_per_row(holders, len(batch), candidates, source=sources, shift=shifts),
     }
     return pa.record_batch(plans).take(np.union1d(suspects[0] >> _LINE_BITS, holders))
 
@@ -291,16 +293,29 @@ def _verify_document(tokens: np.ndarray, suspects: list[dict], candidates: list[
     return passages, starts, rehash(tokens[np.add.outer(starts, spanning)], spanning).sum(axis=1).view(np.int64)
 
 
+def _merge_ranges(passages: pa.Array) -> pa.Array:
+    ranges, bounds = unnest(passages)
+    line = owners_of(bounds) << _LINE_BITS
+    merged = np.stack(covered(*(ranges.field(name).to_numpy() + line for name in ("first", "stop"))))
+    return _ranges_per_row(merged[0] >> _LINE_BITS, len(passages), merged)
+
+
+def _ranges_per_row(owners: np.ndarray, rows: int, ranges: np.ndarray, **more) -> pa.Array:
+    """Take ranges off the common line, and list them under the rows that own them."""
+    first, stop = ranges % 2**_LINE_BITS
+    return as_lists(as_structs(first=first, stop=stop, **more), np.searchsorted(owners, np.arange(rows + 1)))
+
+
 def _cut_passages(texts: pa.Array, passages: pa.Array) -> pa.Array:
     """A span runs from its first word to the start of the next word that stays, or to the end of the text."""
     data, edges = raw_bytes(texts)
     words = split_words(texts)
     ranges, bounds = unnest(passages)
-    firsts, stops, _ = (field.to_numpy() for field in ranges.flatten())
+    firsts, stops = (field.to_numpy() for field in ranges.flatten())
     kept_texts, removed_words, spans = [None] * len(texts), np.zeros(len(texts), np.int64), [[]] * len(texts)
     for row in np.flatnonzero(np.diff(bounds)):
         own = slice(bounds[row], bounds[row + 1])
-        first, stop = covered(firsts[own], stops[own])
+        first, stop = firsts[own], stops[own]
         word_starts = np.append(words.starts[words.bounds[row] : words.bounds[row + 1]], edges[row + 1])
         cuts = [edges[row], *word_starts[np.column_stack([first, stop]).ravel()], edges[row + 1]]
         pieces = [data[start:end].tobytes().decode(errors="replace") for start, end in pairwise(cuts)]

@@ -94,10 +94,17 @@ def remove_repeated_passages(documents: DataFrame, search: PassageSearch = Passa
 
 
 def without_repeated_passages(documents: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
-    """The documents as :func:`remove_repeated_passages` leaves them, with just their own columns, and without
-    those whose every word was removed."""
-    rows = _cut_rows(documents, search)
-    return rows.where(F.col("passages").isNull() | F.col("cut.text").rlike(r"\S")).select("row.*")
+    """The documents as :func:`remove_repeated_passages` leaves them, with just their own columns.
+
+    Those whose every word was removed are dropped. If there is a column ``n_chars``, it follows a text that was cut.
+    """
+    is_cut = F.col("passages").isNotNull()
+    rows = _cut_rows(documents, search).where(~is_cut | F.col("cut.text").rlike(r"\S"))
+    if "n_chars" in documents.columns:
+        length = F.length("cut.text").cast(documents.schema["n_chars"].dataType)
+        n_chars = F.when(is_cut, length).otherwise(F.col("row.n_chars"))
+        rows = rows.withColumn("row", F.col("row").withField("n_chars", n_chars))
+    return rows.select("row.*")
 
 
 def _cut_rows(documents: DataFrame, search: PassageSearch) -> DataFrame:

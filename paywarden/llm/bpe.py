@@ -8,8 +8,9 @@ Ids are stored as little-endian unsigned 32-bit integers in a binary column, whi
 """
 
 import base64
+import re
 from collections.abc import Iterator
-from itertools import accumulate, groupby, islice
+from itertools import accumulate, groupby, islice, pairwise
 from pathlib import Path
 from typing import NamedTuple
 
@@ -21,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paywarden.llm.batches import as_binaries, per_worker, raw_bytes, text_parts
+from paywarden.llm.words import every_character
 
 # How the 50,000-token byte-level vocabularies split a text into pre-tokens.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -74,7 +76,7 @@ def encode_documents(documents: DataFrame, ranks: dict[bytes, int], chunk_chars:
     stitched = (
         texts.where(is_long)
         .select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-        .mapInArrow(lambda batches: _cut_texts(batches, chunk_chars), f"{keys}, text string, own_chars bigint")
+        .mapInArrow(lambda batches: _cut_texts(batches, encoder().splitter, chunk_chars), f"{keys}, text string, own_chars bigint")
         .repartition("doc_id", "text_hash", "number")
         .mapInArrow(encode_chunks, f"{keys}, ids binary, surplus bigint")
         .repartition("doc_id", "text_hash")
@@ -100,22 +102,48 @@ def decode_documents(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     return encoded.withColumn("decoded", decode("ids"))
 
 
-def cut_into_chunks(text: str, chunk_chars: int) -> Iterator[Chunk]:
-    """Each overlap holds a fixed number of the next chunk's pre-tokens, however long, so it always has a seam."""
-    start = end = 0
-    while (following := max(start + chunk_chars, end)) < len(text):
-        end = max(match.end() for match in islice(_SPLIT.finditer(text, following), _OVERLAP_PIECES))
-        if end == len(text):
-            break
-        yield Chunk(text[start:end], following - start)
-        start = following
-    yield Chunk(text[start:], len(text) - start)
+class PreTokenizer:
+    """Applies the split pattern as tiktoken does, whose Unicode tables may be older than those of ``regex``.
+
+    Letters and digits that tiktoken does not know yet are read as a symbol.
+    """
+
+    def __init__(self):
+        pattern, characters = r"[\p{L}\p{N}]", every_character()
+        single_bytes = {bytes([value]): value for value in range(256)}
+        matcher = tiktoken.Encoding("letters", pat_str=pattern, mergeable_ranks=single_bytes, special_tokens={})
+        known = np.frombuffer(bytes(matcher.encode_ordinary(characters)).decode().encode("utf-32-le"), "<u4")
+        current = np.fromiter((match.start() for match in regex.finditer(pattern, characters)), np.uint32)
+        self._too_new = dict.fromkeys(np.setdiff1d(current, known).tolist(), "#")
+        self._maybe_too_new = re.compile(f"[{characters[min(self._too_new, default=-1)]}-{characters[-1]}]")
+
+    def pieces(self, text: str) -> list[str]:
+        readable = self._readable(text)
+        pieces = _SPLIT.findall(readable)
+        if readable == text:
+            return pieces
+        return [text[start:end] for start, end in pairwise(accumulate(map(len, pieces), initial=0))]
+
+    def chunks(self, text: str, chunk_chars: int) -> Iterator[Chunk]:
+        """Each overlap holds a fixed number of the next chunk's pre-tokens, however long, so it always has a seam."""
+        readable, start, end = self._readable(text), 0, 0
+        while (following := max(start + chunk_chars, end)) < len(text):
+            end = max(match.end() for match in islice(_SPLIT.finditer(readable, following), _OVERLAP_PIECES))
+            if end == len(text):
+                break
+            yield Chunk(text[start:end], following - start)
+            start = following
+        yield Chunk(text[start:], len(text) - start)
+
+    def _readable(self, text: str) -> str:
+        return text if text.isascii() or not self._maybe_too_new.search(text) else text.translate(self._too_new)
 
 
 class ChunkEncoder(dict):
     """Maps pre-tokens to their ids, and remembers the first ones that it meets, which include the frequent."""
 
     def __init__(self, ranks: dict[bytes, int]):
+        self.splitter = PreTokenizer()
         self._merge = tiktoken.Encoding("pieces", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={})
 
     def __missing__(self, piece: str) -> bytes:
@@ -126,9 +154,9 @@ class ChunkEncoder(dict):
 
     def encode(self, chunk: Chunk) -> tuple[bytes, int]:
         """The ids up to the seam with the next chunk, and how many bytes of that chunk's ids lie before the seam."""
-        pieces, surplus = _SPLIT.findall(chunk.text), []
+        pieces, surplus = self.splitter.pieces(chunk.text), []
         if chunk.own_chars < len(chunk.text):
-            theirs = _SPLIT.findall(chunk.text, chunk.own_chars)
+            theirs = self.splitter.pieces(chunk.text[chunk.own_chars :])
             own_ends = list(accumulate(map(len, pieces), initial=0))
             their_ends = list(accumulate(map(len, theirs), initial=chunk.own_chars))
             seam = min(set(their_ends).intersection(own_ends))
@@ -136,14 +164,14 @@ class ChunkEncoder(dict):
         return b"".join(map(self.__getitem__, pieces)), sum(len(self[piece]) for piece in surplus)
 
 
-def _cut_texts(batches: Iterator[pa.RecordBatch], chunk_chars: int) -> Iterator[pa.RecordBatch]:
+def _cut_texts(batches: Iterator[pa.RecordBatch], splitter: PreTokenizer, chunk_chars: int) -> Iterator[pa.RecordBatch]:
     """One row per chunk, with its ``number`` and the other columns of its text."""
     for batch in batches:
         for texts, keys in text_parts(batch["text"], batch.drop_columns("text")):
             numbered = (
                 (row, number, *chunk)
                 for row, text in enumerate(texts.to_pylist())
-                for number, chunk in enumerate(cut_into_chunks(text, chunk_chars))
+                for number, chunk in enumerate(splitter.chunks(text, chunk_chars))
             )
             rows, *columns = map(list, zip(*numbered))
             yield pa.record_batch([*keys.take(rows).columns, *columns], [*keys.column_names, "number", *Chunk._fields])

@@ -9,6 +9,7 @@ import pyarrow.compute as pc
 import regex
 
 from paywarden.llm.batches import bounds_of
+from paywarden.llm.words import every_character
 
 # Signs that stand in for a letter inside a word, as in "st*pid".
 MASKING_SIGNS = "!$*@"
@@ -35,8 +36,7 @@ class WordSplitter:
 
     def __init__(self):
         self._classes = np.zeros(sys.maxunicode + 1, np.uint8)
-        every_character = np.arange(len(self._classes), dtype="<u4").tobytes().decode("utf-32-le", "surrogatepass")
-        for letters in regex.finditer(r"[\p{L}\p{M}\p{N}]+", every_character):
+        for letters in regex.finditer(r"[\p{L}\p{M}\p{N}]+", every_character()):
             self._classes[letters.start() : letters.end()] = _LETTER
         self._classes[list(map(ord, MASKING_SIGNS))] = _MASK
 

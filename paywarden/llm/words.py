@@ -3,6 +3,7 @@
 A word is a longest run of characters other than space, tab, line feed, vertical tab, form feed and carriage return.
 """
 
+import sys
 from typing import NamedTuple
 
 import numpy as np
@@ -29,6 +30,13 @@ class Words(NamedTuple):
     bounds: np.ndarray
 
 
+def every_character() -> str:
+    """A text that has each character at the place of its code point, with spaces in place of the surrogates."""
+    points = np.arange(sys.maxunicode + 1, dtype="<u4")
+    points[0xD800:0xE000] = ord(" ")
+    return points.tobytes().decode("utf-32-le")
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """A permutation of the 64-bit numbers in which every bit of the result depends on every bit given."""
     values = (values ^ (values >> 30)) * _MIX_FIRST

@@ -16,6 +16,7 @@ NEIGHBOURS = 5
 
 _MIN_CELL_POINTS = 1_024
 _MAX_CELL_POINTS = 262_144
+_MAX_PARTY_POINTS = 262_144
 _PREFERRED_CELLS = 32
 _MAX_CELLS = 32_768
 _SAMPLE_PER_CELL = 32
@@ -58,9 +59,10 @@ def nearest_neighbours(
     visitors = searched.select("tx_id", "point", "radius", F.explode("other_cells").alias("visited"))
     # Aliasing gives the columns new identities, which a cogroup of a table with itself needs.
     residents = searched.select(*(F.col(name).alias(name) for name in ("tx_id", "point", "lot", "cell")))
+    visitors, residents = _in_parties(visitors, residents)
     abroad = (
-        visitors.groupBy("visited")
-        .cogroup(residents.groupBy("cell"))
+        visitors.groupBy("visited", "party")
+        .cogroup(residents.groupBy("cell", "party"))
         .applyInArrow(lambda guests, hosts: search_for_visitors(k, guests, hosts), f"tx_id bigint, {_FOUND}")
     )
     nearest_first = Window.partitionBy("tx_id").orderBy("distance", "neighbour_tx_id")
@@ -73,6 +75,19 @@ def nearest_neighbours(
     )
 
 
+def _in_parties(visitors: DataFrame, residents: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Deal a crowded cell's visitors into parties of a bounded size, each of which meets all its residents."""
+    parties = visitors.groupBy("visited").agg(F.ceil(F.count("*") / _MAX_PARTY_POINTS).alias("parties"))
+    # The broadcast has at most one row per cell, and the cells come from a sample of bounded size.
+    crowded, count = F.broadcast(parties.where(F.col("parties") > 1)), F.coalesce("parties", F.lit(1))
+    return (
+        visitors.join(crowded, "visited", "left").withColumn("party", F.pmod(F.xxhash64("tx_id"), count)),
+        residents.join(crowded.toDF("cell", "parties"), "cell", "left").withColumn(
+            "party", F.explode(F.sequence(F.lit(0), count - 1))
+        ),
+    )
+
+
 def _cell_size(count: int) -> int:
     preferred = min(max(count // _PREFERRED_CELLS, _MIN_CELL_POINTS), _MAX_CELL_POINTS)
     return max(preferred, count // _MAX_CELLS)

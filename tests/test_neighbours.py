@@ -5,6 +5,7 @@ import pytest
 
 from paywarden.functions.features import model_inputs
 from paywarden.functions.spatial import Cells
+from paywarden.operators import neighbours
 from paywarden.operators.features import eligible, trainable
 from paywarden.operators.neighbours import nearest_neighbours
 from paywarden.operators.oversampling import oversample
@@ -58,6 +59,13 @@ def test_exact_neighbours_equal_a_search_of_all_pairs(spark, as_if_large, name):
     np.testing.assert_allclose(*check(found, range(len(points)), points))
 
 
+def test_a_crowded_cell_meets_its_visitors_in_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "_MAX_PARTY_POINTS", 100)
+    points = CLOUDS["even in five dimensions"]
+    found = nearest_neighbours(as_rows(spark, points), cell_points=100)
+    np.testing.assert_allclose(*check(found, range(len(points)), points))
+
+
 def test_cells_smaller_than_k_are_completed_from_others(spark):
     points = CLOUDS["heavy tails"][:60]
     found = nearest_neighbours(as_rows(spark, points), min_recall=0, cell_points=4)

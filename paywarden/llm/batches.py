@@ -1,5 +1,6 @@
 """Running array kernels on Arrow batches within a fixed amount of memory."""
 
+import gc
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 
 PART_BYTES = 2**20
 
+_LARGE_BATCH_BYTES = 2**23
+
 
 def text_udf(kernel: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:
     """A column function that calls ``kernel(texts, *other_columns)`` on about a megabyte of text at a time."""
@@ -26,11 +29,20 @@ def text_parts(texts: pa.Array, *others: pa.Array, part_bytes: int = PART_BYTES)
     """Cut aligned columns into parts of whole rows, by the size of the first. Null texts become empty."""
     texts = texts.fill_null("").cast(pa.large_string())
     _, edges = raw_bytes(texts)
+    if edges[-1] > _LARGE_BATCH_BYTES:
+        gc.collect()
+        release_memory()
     cuts = np.flatnonzero(np.diff(edges[:-1] // part_bytes)) + 1
     for start, stop in pairwise([0, *cuts.tolist(), len(texts)]):
         yield [column[start:stop] for column in (texts, *others)]
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker serves many stages, and would otherwise keep the peak of each."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def per_worker(spark: SparkSession, build: Callable, *arguments) -> Callable:
     """A getter for ``build(*arguments)``, which is built once in each Python worker and then kept between tasks.
 

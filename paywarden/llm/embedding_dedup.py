@@ -1,13 +1,15 @@
 """Near copies among embeddings, by sorted projection passes (Charikar, 2002).
 
-Each pass gives every vector a key of 63 random-hyperplane bits, sorts all vectors by it, and computes the
-exact cosine of each with the next ``window`` in that order. The links are the union over the passes.
+Each pass gives every vector a key of 63 random-hyperplane bits, sorts all vectors by it, and compares each with
+the next ``window`` in that order. The links are the union, over the passes, of the pairs whose exact cosine is enough.
 
-Only keys are sorted. The vectors then go to blocks of consecutive ranks, which overlap by one window, so every
+Only keys are sorted. Windows are compared in blocks of consecutive ranks, which overlap by one window, so every
 task has the same amount of work however many vectors are alike, and the result does not depend on partitioning.
+A block first gets a 32-byte sketch of each vector, and then only those vectors whose sketch is close to another.
 """
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +25,13 @@ KEY_BITS = 63
 MIN_PASSES = 8
 WINDOWS_PER_BLOCK = 8
 
+# A sketch is this many more keys. Two sketches count as close unless they differ by so many standard deviations
+# more than those of a pair at the threshold, which loses fewer than one such pair in 10,000.
+SKETCH_KEYS = 4
+SKETCH_DEVIATIONS = 4
+
+_BLOCK = ("dimensions", "pass", "block")
+
 
 def passes_for(vectors: int, threshold: float, window: int, recall: float) -> int:
     """How many passes find a pair at the threshold with probability ``recall``, among evenly spread vectors.
@@ -67,10 +76,16 @@ class NearCopies:
         self._classes = copy_classes(usable, ["fingerprint", "embedding"], "vec_id")
         self.passes = passes or passes_for(self._classes.count(), threshold, window, recall)
         self._found = materialize(
-            _in_blocks(self._classes, self.passes, window, seed)
-            .groupBy("dimensions", "pass", "block")
+            _sketches_in_blocks(self._classes, self.passes, window, seed)
+            .groupBy(*_BLOCK)
+            .applyInArrow(
+                lambda block: _screen_windows(block, threshold, window),
+                "class_id bigint, dimensions int, pass int, rank bigint, block bigint",
+            )
+            .join(self._classes.select("class_id", "copies", "embedding"), "class_id")
+            .groupBy(*_BLOCK)
             .applyInArrow(
-                lambda block: _compare_windows(block, threshold, window),
+                lambda block: _verify_windows(block, threshold, window),
                 "class_id bigint, root bigint, partners array<bigint>, partner_copies array<bigint>",
             )
         )
@@ -105,26 +120,22 @@ def _has_direction(vector: Column) -> Column:
     return (largest > 0) & (largest < math.inf) & (F.size(F.array_compact(vector)) == F.size(vector))
 
 
-def _in_blocks(classes: DataFrame, passes: int, window: int, seed: int) -> DataFrame:
-    """Each vector with its ``rank`` in each ``pass``. The first window of a ``block`` is also in the block before."""
-
-    @F.arrow_udf("array<bigint>")
-    def projection_keys(vectors: pa.Array) -> pa.Array:
-        return _projection_keys(vectors, passes, seed)
-
+def _sketches_in_blocks(classes: DataFrame, passes: int, window: int, seed: int) -> DataFrame:
+    """Each sketch with its ``rank`` in each ``pass``. The first window of a ``block`` is also in the block before."""
     keyed = classes.select(
         "class_id",
         "fingerprint",
         F.size("embedding").alias("dimensions"),
-        F.posexplode_outer(projection_keys("embedding")).alias("pass", "key"),
+        F.posexplode_outer(_projection_keys(range(passes), seed)).alias("pass", "key"),
     )
     keyed = keyed.withColumns({"tie": F.xxhash64("pass", "fingerprint"), "vectors": F.lit(1)}).drop("fingerprint")
     ranked = running_totals(keyed, ["dimensions", "pass"], F.struct("key", "tie"), ["vectors"])
+    sketch = _projection_keys(range(passes, passes + SKETCH_KEYS), seed)
     rank, block_rows = F.col("rank"), WINDOWS_PER_BLOCK * window
     blocks = F.sequence(F.floor(F.greatest(rank - window, F.lit(0)) / block_rows), F.floor(rank / block_rows))
     return (
         ranked.select("class_id", "dimensions", "pass", (F.col("running_vectors") - 1).alias("rank"))
-        .join(classes.select("class_id", "copies", "embedding"), "class_id")
+        .join(classes.select("class_id", sketch.alias("sketch")), "class_id")
         .withColumn("block", F.explode(blocks))
     )
 
@@ -135,29 +146,55 @@ def _matrix(vectors: pa.ListArray) -> np.ndarray:
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 
 
-def _projection_keys(vectors: pa.ListArray, passes: int, seed: int) -> pa.Array:
-    lengths = vectors.value_lengths().to_numpy()
-    keys = np.empty((len(vectors), passes), np.int64)
-    bit_values = 1 << np.arange(KEY_BITS)[::-1]
-    for dimensions in np.unique(lengths):
-        rows = np.flatnonzero(lengths == dimensions)
-        matrix = _matrix(vectors.take(rows))
-        for number in range(passes):
-            planes = np.random.default_rng([seed, number]).standard_normal((dimensions, KEY_BITS))
-            keys[rows, number] = (matrix @ planes > 0) @ bit_values
-    return as_lists(keys.ravel(), np.arange(len(vectors) + 1) * passes)
+def _projection_keys(numbers: range, seed: int) -> Column:
+    """For each number, the key that says on which side of that number's hyperplanes the ``embedding`` lies."""
 
+    @F.arrow_udf("array<bigint>")
+    def projection_keys(vectors: pa.Array) -> pa.Array:
+        lengths = vectors.value_lengths().to_numpy()
+        keys = np.empty((len(vectors), len(numbers)), np.int64)
+        bit_values = 1 << np.arange(KEY_BITS)[::-1]
+        for dimensions in np.unique(lengths):
+            rows = np.flatnonzero(lengths == dimensions)
+            matrix = _matrix(vectors.take(rows))
+            for place, number in enumerate(numbers):
+                planes = np.random.default_rng([seed, number]).standard_normal((dimensions, KEY_BITS))
+                keys[rows, place] = (matrix @ planes > 0) @ bit_values
+        return as_lists(keys.ravel(), np.arange(len(vectors) + 1) * len(numbers))
+
+    return projection_keys("embedding")
+
+
+def _window_pairs(rows: int, window: int, are_close: Callable[[slice, slice], np.ndarray]) -> np.ndarray:
+    """The close pairs of rows that are at most ``window`` apart. ``are_close`` compares two runs of rows."""
+    runs = ((slice(start, start + window), slice(start, start + 2 * window)) for start in range(0, rows, window))
+    pairs = np.concatenate([own.start + np.argwhere(are_close(own, ahead)) for own, ahead in runs])
+    gaps = pairs[:, 1] - pairs[:, 0]
+    return pairs[(gaps > 0) & (gaps <= window)]
+
+
+def _screen_windows(block: pa.Table, threshold: float, window: int) -> pa.Table:
+    """The rows of a block whose sketch is close to another within their window."""
+    block = block.sort_by("rank")
+    sketches = block["sketch"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(-1, SKETCH_KEYS).T.copy()
+    bits, chance = SKETCH_KEYS * KEY_BITS, math.acos(threshold) / math.pi
+    most = math.ceil(bits * chance + SKETCH_DEVIATIONS * math.sqrt(bits * chance * (1 - chance)))
+
+    def are_close(own: slice, ahead: slice) -> np.ndarray:
+        return sum((np.bitwise_count(keys[own, None] ^ keys[ahead]) for keys in sketches), np.uint16(0)) <= most
 
-def _compare_windows(block: pa.Table, threshold: float, window: int) -> pa.Table:
+    return block.drop_columns("sketch").take(np.unique(_window_pairs(len(block), window, are_close)))
+
+
+def _verify_windows(block: pa.Table, threshold: float, window: int) -> pa.Table:
     block = block.sort_by("rank")
     matrix = _matrix(block["embedding"].combine_chunks())
     squares = np.einsum("ij,ij->i", matrix, matrix)
-    pairs = []
-    for start in range(0, min(len(matrix), WINDOWS_PER_BLOCK * window), window):
-        own, ahead = slice(start, start + window), slice(start, start + 2 * window)
-        cosines = matrix[own] @ matrix[ahead].T / np.sqrt(np.outer(squares[own], squares[ahead]))
-        pairs.append(start + np.argwhere(np.tril(np.triu(cosines >= threshold, 1), window)))
-    left, right = np.concatenate(pairs).T
+
+    def are_close(own: slice, ahead: slice) -> np.ndarray:
+        return matrix[own] @ matrix[ahead].T / np.sqrt(np.outer(squares[own], squares[ahead])) >= threshold
+
+    left, right = _window_pairs(len(block), window, are_close).T
     holders, partners = np.concatenate([left, right]), np.concatenate([right, left])
     partners = partners[np.argsort(holders, kind="stable")]
     linked, counts = np.unique(holders, return_counts=True)

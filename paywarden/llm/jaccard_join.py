@@ -40,7 +40,7 @@ TILE_SHINGLES = 2**20
 _HEAD_MARGIN = 0.2
 
 # A block is dealt into up to this many small stripes, to occupy the cluster, before stripes grow towards their bound.
-_EARLY_STRIPES, _EARLY_STRIPE_SETS = 24, 96
+_EARLY_STRIPES, _EARLY_STRIPE_SETS = 32, 64
 
 _FIELDS = {
     "fingerprint": "binary",

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paywarden.llm.batches import as_binaries, bounds_of, per_worker, spread
+from paywarden.llm.batches import as_binaries, bounds_of, per_worker, release_memory, spread
 from paywarden.llm.tokenizing import Tokens, WordTokenizer, check_tokenizer
 from paywarden.operators.ordering import running_totals
 from paywarden.session import materialize
@@ -74,6 +74,7 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, packing: Packing =
             rows = pa.concat_batches([batch for _, batch in parts])
             tokens = tokenizer().tokenize(rows["text"].cast(pa.large_string()))
             yield _pack_run(run, rows["doc_id"], tokens, packing)
+            release_memory()
 
     ranged = texts.withColumn("range", range_of("doc_id")).repartition("range")
     return ranged.sortWithinPartitions("range", "doc_id", "text").mapInArrow(pack, _PIECES)

@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>\n"
 
+# Each step of a fold copies what it has gathered, so a long run of one role is folded this many turns at a time.
+_FOLD_TURNS = 32
+
 
 def format_conversations(
     turns: DataFrame, trained_role: str = "assistant", turns_per_part: int | None = None
@@ -126,9 +129,12 @@ def _segments(message: Column, trained_role: str) -> Column:
         return F.array(F.struct(text.alias("text"), trained.alias("trained")))
 
     def add(so_far: Column, turn: Column) -> Column:
-        opened = F.when(F.size(so_far) > 1, F.concat(so_far, segment(F.lit(SEPARATOR)))).otherwise(so_far)
-        return F.concat(opened, segment(escape(turn["text"]), turn["role"] == trained_role))
+        return F.concat(so_far, segment(F.lit(SEPARATOR)), segment(escape(turn["text"]), turn["role"] == trained_role))
+
+    def fold(first: Column) -> Column:
+        nothing = F.array().cast("array<struct<text: string, trained: boolean>>")
+        return F.aggregate(F.slice(message, first, _FOLD_TURNS), nothing, add)
 
     header = segment(F.concat(F.lit(START), _replace(escape(message[0]["role"]), "\n", "\\n"), F.lit("\n")))
-    opening = header.cast("array<struct<text: string, trained: boolean>>")
-    return F.aggregate(message, opening, add, lambda so_far: F.concat(so_far, segment(F.lit(END))))
+    separated = F.flatten(F.transform(F.sequence(F.lit(1), F.size(message), F.lit(_FOLD_TURNS)), fold))
+    return F.concat(header, F.slice(separated, 2, 2 * F.size(message) - 1), segment(F.lit(END)))

@@ -64,9 +64,13 @@ def weak_labels(
 
     The verdict is that of a site rule, or else a block if the host has an unwanted word. Mining then finds the
     tokens that go with these, which also catch sites that the lists do not name.
+
+    An unwanted host that a site rule allows gets a null verdict. The rule already exempts that page, and counting
+    it as allowed would lower the confidence of the host's words for all the pages that no rule exempts.
     """
     unwanted = F.arrays_overlap(_words("host"), F.lit(list(unwanted_words)).cast("array<string>"))
-    verdict = F.coalesce("verdict", F.when(unwanted, BLOCK).otherwise(ALLOW))
+    exempt = unwanted & F.col("verdict").eqNullSafe(ALLOW)
+    verdict = F.when(~exempt, F.coalesce("verdict", F.when(unwanted, BLOCK).otherwise(ALLOW)))
     return apply_site_rules(pages, rules).select("host", "path", verdict.alias("verdict"))
 
 

@@ -92,6 +92,15 @@ def test_odd_rows_are_all_judged_and_long_urls_match_by_every_token(spark):
     assert_same_rows(judged.select("page_id", "verdict"), expected)
 
 
+def test_exempt_pages_do_not_clear_the_rest_of_their_site(spark):
+    sections = {"casino.com/fr": "allow", "casino.com/it": "block", "news.com/it": "allow"}
+    rows = [(f"http://{section}/{number}", verdict) for section, verdict in sections.items() for number in range(6)]
+    rows.append(("http://casino.com/pt/9", "block"))
+    pages = table(spark, enumerate(url for url, _ in rows), PAGES)
+    judged = judge_urls(pages, SITE_RULES, mine_rules(weak_labels(pages, SITE_RULES)))
+    assert_same_rows(judged.select("page_id", "verdict"), list(enumerate(verdict for _, verdict in rows)))
+
+
 def test_an_empty_table_has_no_rules_and_no_verdicts(spark):
     pages = table(spark, [], PAGES)
     assert judge_urls(pages, SITE_RULES, mine_rules(weak_labels(pages, SITE_RULES))).collect() == []
@@ -101,5 +110,5 @@ def test_the_query_blocks_unwanted_sites_without_python(spark, data_root):
     result = url_verdicts(spark, f"{data_root}/sf0.1")
     assert not runs_python(result)
     unruled = [row for row in result.collect() if row.rule is None]
-    unwanted = [bool(re.search("casino|pills|bets|adult|ads-", row.host)) for row in unruled]
+    unwanted = [bool(re.search("casino|pills|bets|adult|ads-|spam", row.host)) for row in unruled]
     assert any(unwanted) and [row.verdict == "block" for row in unruled] == unwanted

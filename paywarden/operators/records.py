@@ -105,6 +105,33 @@ def delivery_verdicts(files: DataFrame, typed_records: DataFrame) -> DataFrame:
     ).withColumn("passed", (F.size("missing_columns") == 0) & (F.col("faulty_records") == 0))
 
 
+def folder_verdicts(folders: DataFrame, file_verdicts: DataFrame) -> DataFrame:
+    """Sum up :func:`delivery_verdicts` per folder. A folder passes if it has data files, and all are intact and pass.
+
+    What could be read of a ``damaged`` file counts neither as records nor as missing columns.
+    """
+    intact = ~F.col("damaged")
+    lacking = (
+        F.when(F.bool_or(intact & F.array_contains("missing_columns", name)), name) for name in _REQUIRED_HEADERS
+    )
+    counts = {
+        "data_files": F.count("*"),
+        "damaged_files": F.count_if("damaged"),
+        "records": F.sum(F.when(intact, F.col("records"))),
+        "faulty_records": F.sum(F.when(intact, F.col("faulty_records"))),
+    }
+    summed = file_verdicts.groupBy("folder_id").agg(
+        *(count.alias(name) for name, count in counts.items()),
+        F.array(*lacking).alias("missing_columns"),
+        F.bool_and(intact & F.col("passed")).alias("passed"),
+    )
+    return (
+        folders.join(summed, "folder_id", "left")
+        .fillna(dict.fromkeys(counts, 0) | {"passed": False})
+        .withColumn("missing_columns", F.coalesce(F.array_compact("missing_columns"), F.array()))
+    )
+
+
 def _count_per_delivery(files: DataFrame, records: DataFrame, conditions: dict[str, Column]) -> DataFrame:
     counts = records.groupBy("file_id").agg(
         F.count("*").alias("records"), *(F.count_if(condition).alias(name) for name, condition in conditions.items())

@@ -1,15 +1,16 @@
 """Loading CSV deliveries: all or nothing, or record by record with a quarantine."""
 
 import logging
+from collections.abc import Callable
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paywarden.operators.records import delivery_verdicts, read_records, type_records
+from paywarden.operators.records import delivery_verdicts, folder_verdicts, read_records, type_records
 from paywarden.schema import CSV_FILES, MONEY_TOTAL
 from paywarden.session import materialize, small_table
-from paywarden.sources import files
+from paywarden.sources import files, inbox
 from paywarden.sources.deliveries import Deliveries, from_csv
 from paywarden.sources.tables import with_next_ids, write_divided
 from paywarden.sources.warehouse import Warehouse
@@ -24,13 +25,17 @@ class DeliveryRejected(ValueError):
 def load_csv(spark: SparkSession, source: str, target: str, run_id: str) -> int:
     """Replace the transactions in the warehouse at ``target`` with a CSV delivery, and return their number."""
     warehouse = Warehouse(spark, target)
-    if not files.exists(spark, source):
-        expected = small_table(spark, [{"run_id": run_id, "source_file": source}], CSV_FILES)
-        _audit(warehouse, _as_failed(expected), datetime.now(UTC))
-        raise DeliveryRejected(f"{source} does not exist")
+    _require_source(spark, source, run_id, warehouse)
     return require_loaded(reload_transactions(from_csv(spark, source, run_id), warehouse))
 
 
+def load_folder(spark: SparkSession, source: str, target: str, run_id: str) -> int:
+    """:func:`load_csv` for a folder whose files differ in column order, packing or line ends."""
+    warehouse = Warehouse(spark, target)
+    _require_source(spark, source, run_id, warehouse)
+    return require_loaded(reload_from_folders(inbox.from_folder(spark, source, run_id), warehouse), "folder_id")
+
+
 def reload_transactions(deliveries: Deliveries, warehouse: Warehouse, tag: str | None = None) -> DataFrame:
     """Apply deliveries as full reloads in order of arrival, audit each, and return their verdicts.
 
@@ -38,30 +43,36 @@ def reload_transactions(deliveries: Deliveries, warehouse: Warehouse, tag: str |
     the one before it, so only the last is written. A rerun is loaded and audited again, unless it
     has the ``tag`` of one that succeeded. It then fails if another load has taken over since.
     """
-    started_at = datetime.now(UTC)
     records = type_records(read_records(deliveries))
-    try:
-        verdicts = materialize(delivery_verdicts(deliveries.files, records))
-        last = verdicts.where("passed").orderBy(F.desc("received_at"), F.desc("file_id")).first()
-        if last is not None:
-            warehouse.transactions.replace(_as_transactions(records.where(F.col("file_id") == last.file_id)), tag)
-            log.info("Loaded %d transactions from %s", last.records, last.source_file)
-    except Exception:
-        _audit(warehouse, _as_failed(deliveries.files), started_at)
-        raise
-    _audit(warehouse, verdicts, started_at, None if last is None else tag)
-    return verdicts
+    verdicts = delivery_verdicts(deliveries.files, records)
+    return _reload(deliveries.files, "file_id", verdicts, records.where, warehouse, tag)
+
+
+def reload_from_folders(waiting: inbox.Inbox, warehouse: Warehouse, tag: str | None = None) -> DataFrame:
+    """:func:`reload_transactions` for deliveries that are folders, with one verdict and one audit entry for each.
+
+    A folder is loaded whole or not at all. One without data files fails, so that it cannot empty the table.
+    """
+    unpacked = inbox.unpack(waiting)
 
+    def records_where(chosen: Column) -> DataFrame:
+        return type_records(read_records(Deliveries(unpacked.files.where(chosen), unpacked.lines.where(chosen))))
 
-def require_loaded(verdicts: DataFrame) -> int:
+    verdicts = folder_verdicts(waiting.folders, delivery_verdicts(unpacked.files, records_where(F.lit(True))))
+    return _reload(waiting.folders, "folder_id", verdicts, records_where, warehouse, tag)
+
+
+def require_loaded(verdicts: DataFrame, key: str = "file_id") -> int:
     """The number of rows that a reload stored. If no delivery passed, fail with what was wrong with the last."""
-    last = verdicts.orderBy(F.desc("passed"), F.desc("received_at"), F.desc("file_id")).first()
+    last = verdicts.orderBy(F.desc("passed"), F.desc("received_at"), F.desc(key)).first()
     if last is None:
         raise DeliveryRejected("There is no delivery to load")
     if last.missing_columns:
         raise DeliveryRejected(f"{last.source_file} lacks the columns {', '.join(last.missing_columns)}")
     if last.faulty_records:
         raise DeliveryRejected(f"{last.faulty_records} of the {last.records} records in {last.source_file} are faulty")
+    if not last.passed:
+        raise DeliveryRejected(f"{last.source_file} has a damaged data file, or none at all")
     return last.records
 
 
@@ -94,6 +105,36 @@ def write_records(deliveries: Deliveries, warehouse: Warehouse, mode: str, tag:
     write_divided(records, F.when(is_faulty, "quarantine").otherwise("transactions"), tables, mode, tag)
 
 
+def _require_source(spark: SparkSession, source: str, run_id: str, warehouse: Warehouse) -> None:
+    if not files.exists(spark, source):
+        expected = small_table(spark, [{"run_id": run_id, "source_file": source}], CSV_FILES)
+        _audit(warehouse, _as_failed(expected), "file_id", datetime.now(UTC))
+        raise DeliveryRejected(f"{source} does not exist")
+
+
+def _reload(
+    delivered: DataFrame,
+    key: str,
+    verdicts: DataFrame,
+    records_where: Callable[[Column], DataFrame],
+    warehouse: Warehouse,
+    tag: str | None,
+) -> DataFrame:
+    """Compute the verdicts, store the last delivery that passed, and audit all. The column ``key`` names a delivery."""
+    started_at = datetime.now(UTC)
+    try:
+        verdicts = materialize(verdicts)
+        last = verdicts.where("passed").orderBy(F.desc("received_at"), F.desc(key)).first()
+        if last is not None:
+            warehouse.transactions.replace(_as_transactions(records_where(F.col(key) == last[key])), tag)
+            log.info("Loaded %d transactions from %s", last.records, last.source_file)
+    except Exception:
+        _audit(warehouse, _as_failed(delivered), key, started_at)
+        raise
+    _audit(warehouse, verdicts, key, started_at, None if last is None else tag)
+    return verdicts
+
+
 def _as_transactions(records: DataFrame) -> DataFrame:
     return records.withColumns({"tx_id": F.col("line_id"), "ingested_at": F.current_timestamp()})
 
@@ -102,7 +143,7 @@ def _as_failed(delivered: DataFrame) -> DataFrame:
     return delivered.withColumns({"passed": F.lit(False), "records": F.lit(0)})
 
 
-def _audit(warehouse: Warehouse, verdicts: DataFrame, started_at: datetime, tag: str | None = None) -> None:
+def _audit(warehouse: Warehouse, verdicts: DataFrame, key: str, started_at: datetime, tag: str | None = None) -> None:
     entries = verdicts.withColumns(
         {
             "status": F.when(F.col("passed"), "success").otherwise("failed"),
@@ -112,4 +153,4 @@ def _audit(warehouse: Warehouse, verdicts: DataFrame, started_at: datetime, tag:
         }
     )
     table = warehouse.ingestion_log
-    table.append(with_next_ids(entries, table.read(), ["received_at", "file_id"]), tag)
+    table.append(with_next_ids(entries, table.read(), ["received_at", key]), tag)

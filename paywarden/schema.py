@@ -82,6 +82,10 @@ LOADED_TRANSACTIONS = f"{TRANSACTIONS}, file_id bigint"
 CSV_FILES = "file_id bigint, run_id string, source_file string, received_at timestamp, header_line string"
 CSV_LINES = "line_id bigint, file_id bigint, line_text string"
 QUARANTINE = f"{CSV_LINES}, reason string, quarantined_at timestamp"
+INBOX_FOLDERS = "folder_id bigint, run_id string, source_file string, received_at timestamp"
+
+INBOX_FILES = "entry_id bigint, folder_id bigint, file_name string, content binary"
+
 INGESTION_LOG = (
     "id bigint, run_id string, rows_loaded bigint, source_file string, status string, "
     "started_at timestamp, finished_at timestamp"

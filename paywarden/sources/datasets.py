@@ -9,6 +9,8 @@ SCHEMAS = {
     "transactions_raw": schema.TRANSACTIONS,
     "csv_files": schema.CSV_FILES,
     "csv_lines": schema.CSV_LINES,
+    "inbox_folders": schema.INBOX_FOLDERS,
+    "inbox_files": schema.INBOX_FILES,
     "ingestion_log": schema.INGESTION_LOG,
     "api_requests": schema.REQUESTS,
     "model_bundles": schema.MODEL_BUNDLES,

@@ -33,7 +33,7 @@ class _Tables:
         self.chance = random.Random(seed)
 
     def all(self) -> dict[str, list[dict]]:
-        return {name: getattr(self, name)() for name in SCHEMAS}
+        return {name: getattr(self, name)() for name in SCHEMAS if not name.startswith("inbox_")}
 
     def draw(self, count: int, key: str, **choices) -> list[dict]:
         """Rows with a unique ``key``, and each other column drawn from its choices."""

@@ -10,7 +10,7 @@ from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paywarden.llm.lookups import lookup_table
@@ -88,48 +88,33 @@ def mine_rules(
     ``min_support`` of all), its ``confidence``, and its rarest token as ``index_token``. A rule is pruned if one
     with a token less is at least as confident. Rows that are neither allowed nor blocked are ignored.
 
-    FP-growth lists every subset of a frequent basket, so the tokens of a long URL are dealt, in order, into several
-    baskets of ``basket_tokens``. Every token is counted, but only together with the others of its basket.
+    FP-growth lists every subset of a frequent basket, so a URL of more than ``basket_tokens`` enters it as smaller,
+    overlapping baskets, and is then counted exactly. The rules are the same for every ``basket_tokens``.
     """
-    known = labelled.where(F.col("verdict").isin(ALLOW, BLOCK))
-    firsts = F.sequence(F.lit(1), F.greatest(F.size("tokens"), F.lit(1)), F.lit(basket_tokens))
-    basket = F.array_append(F.slice("tokens", F.col("first"), basket_tokens), F.col("verdict"))
-    baskets = materialize(
-        known.withColumn("tokens", _tokens())
-        .withColumn("first", F.explode(firsts))
-        .select("first", F.array_remove(basket, ALLOW).alias("items"))
-    )
-    n_urls, n_baskets = baskets.agg(F.count_if(F.col("first") == 1), F.count("*")).first()
-    least = max(min_urls, math.ceil(min_support * n_urls))
-    itemsets = materialize(
-        FPGrowth(minSupport=min((least - 0.5) / max(n_baskets, 1), 1.0))
-        .fit(baskets)
-        .freqItemsets.select(
-            F.sort_array(F.array_remove("items", BLOCK)).alias("tokens"),
-            F.array_contains("items", BLOCK).alias("blocked"),
-            F.col("freq").alias("urls"),
+    if not 1 <= max_tokens <= basket_tokens:
+        raise ValueError("A rule needs a token, and a basket must hold the longest rule")
+    urls = materialize(
+        labelled.where(F.col("verdict").isin(ALLOW, BLOCK)).select(
+            F.monotonically_increasing_id().alias("url"),
+            _tokens().alias("tokens"),
+            (F.col("verdict") == BLOCK).alias("blocked"),
         )
-        .where(F.size("tokens").between(1, max_tokens) & (F.col("urls") >= least))
-    )
-    totals = itemsets.where(~F.col("blocked")).select("tokens", F.col("urls").alias("total"))
-    confident = (
-        itemsets.where("blocked")
-        .join(totals, "tokens")
-        .select("tokens", "urls", (F.col("urls") / F.col("total")).alias("confidence"))
-        .where(F.col("confidence") >= min_confidence)
     )
-    simpler = confident.select(F.col("tokens").alias("rest"), F.col("confidence").alias("simpler"))
-    singles = totals.where(F.size("tokens") == 1).select(F.get("tokens", 0).alias("token"), "total")
-    return (
-        confident.withColumn("token", F.explode("tokens"))
-        .withColumn("rest", F.array_remove("tokens", F.col("token")))
-        .join(simpler, "rest", "left")
-        .join(singles, "token")
-        .groupBy(*confident.columns)
-        .agg(F.min(F.struct("total", "token"))["token"].alias("index_token"), F.max("simpler").alias("simpler"))
-        .where(F.coalesce("simpler", F.lit(0.0)) < F.col("confidence"))
-        .drop("simpler")
+    is_long = F.size("tokens") > basket_tokens
+    n_urls, long_blocked = urls.agg(F.count("*"), F.count_if(is_long & F.col("blocked"))).first()
+    least = max(min_urls, math.ceil(min_support * n_urls), 1)
+    # A combination with the least support has ``in_short`` of it in short URLs, or more than the rest in long ones.
+    in_short = max(least - long_blocked, math.ceil(least / 2))
+    frequent = _frequent_tokens(urls, least, is_long)
+    long_urls = _reduce_to_frequent(urls.where(is_long), frequent, least - in_short + 1)
+    covers = materialize(_covering_baskets(long_urls, max_tokens, basket_tokens // max_tokens))
+    combinations = _grow_combinations(urls.where(~is_long).drop("url").union(covers), in_short, max_tokens)
+    confident = materialize(
+        _recount(combinations, long_urls, covers)
+        .select("tokens", "urls", F.try_divide("urls", "total").alias("confidence"))
+        .where((F.col("urls") >= least) & (F.col("confidence") >= min_confidence))
     )
+    return _spell_out_twins(_without_redundant(confident), frequent, max_tokens)
 
 
 def judge_urls(pages: DataFrame, site_rules: Sequence[SiteRule], mined_rules: DataFrame) -> DataFrame:
@@ -166,6 +151,116 @@ def judge_urls(pages: DataFrame, site_rules: Sequence[SiteRule], mined_rules: Da
     )
 
 
+def _frequent_tokens(urls: DataFrame, least: int, is_long: Column) -> DataFrame:
+    """Each ``token`` of ``least`` blocked URLs, with its ``total``, whether it is ``always_blocked``, and how many
+    ``long_blocked`` URLs have it. *Twins* occur in exactly the same URLs, so their ``first_twin`` stands for all."""
+    counted = (
+        urls.select("url", "blocked", is_long.alias("long"), F.explode("tokens").alias("token"))
+        .groupBy("token")
+        .agg(
+            F.count("*").alias("total"),
+            F.count_if("blocked").alias("urls"),
+            F.count_if(F.col("blocked") & F.col("long")).alias("long_blocked"),
+            F.bit_xor(F.xxhash64("url")).alias("holders"),
+        )
+        .where(F.col("urls") >= least)
+    )
+    first_twin = F.min("token").over(Window.partitionBy("holders", "total")).alias("first_twin")
+    always_blocked = (F.col("urls") == F.col("total")).alias("always_blocked")
+    return materialize(counted.select("token", "total", "long_blocked", always_blocked, first_twin))
+
+
+def _reduce_to_frequent(long_urls: DataFrame, frequent: DataFrame, in_long: int) -> DataFrame:
+    """Each URL's frequent ``tokens`` without later twins. Those that ``in_long`` of the blocked ones have are listed
+    again: as ``decisive`` if always blocked, which no further token can improve on, and else as ``combinable``."""
+    common, decisive = F.col("long_blocked") >= in_long, F.col("always_blocked")
+    kinds = {"tokens": F.lit(True), "decisive": common & decisive, "combinable": common & ~decisive}
+    return materialize(
+        long_urls.select("url", "blocked", F.explode("tokens").alias("token"))
+        .join(frequent.where(F.col("token") == F.col("first_twin")), "token")
+        .groupBy("url", "blocked")
+        .agg(*(F.sort_array(F.collect_list(F.when(fits, F.col("token")))).alias(name) for name, fits in kinds.items()))
+    )
+
+
+def _covering_baskets(long_urls: DataFrame, max_tokens: int, run_tokens: int) -> DataFrame:
+    """Baskets in which any ``max_tokens`` combinable tokens of a URL meet: each choice of that many runs of them."""
+    runs = F.greatest(F.ceil(F.size("combinable") / run_tokens).cast("int"), F.lit(max_tokens))
+    chosen = long_urls.withColumns({"run": F.lit(-1), "tokens": F.array().cast("array<string>")})
+    for remaining in range(max_tokens, 0, -1):
+        chosen = chosen.withColumn("run", F.explode(F.sequence(F.col("run") + 1, runs - remaining)))
+        run = F.slice("combinable", F.col("run") * run_tokens + 1, run_tokens)
+        chosen = chosen.withColumn("tokens", F.concat("tokens", run))
+    alone = long_urls.withColumn("token", F.explode("decisive")).select(F.array("token"), "blocked")
+    return chosen.select("tokens", "blocked").union(alone)
+
+
+def _grow_combinations(baskets: DataFrame, least: int, max_tokens: int) -> DataFrame:
+    """The ``tokens`` that ``least`` blocked baskets share, their count as ``urls``, and the ``total`` of all."""
+    items = F.when(F.col("blocked"), F.array_append("tokens", BLOCK)).otherwise(F.col("tokens"))
+    itemsets = materialize(
+        FPGrowth(minSupport=min((least - 0.5) / max(baskets.count(), 1), 1.0))
+        .fit(baskets.select(items.alias("items")))
+        .freqItemsets.select(
+            F.sort_array(F.array_remove("items", BLOCK)).alias("tokens"),
+            F.get(F.array_remove("items", BLOCK), 0).alias("index_token"),
+            F.array_contains("items", BLOCK).alias("blocked"),
+            "freq",
+        )
+        .where(F.size("tokens").between(1, max_tokens) & (F.col("freq") >= least))
+    )
+    totals = itemsets.where(~F.col("blocked")).select("tokens", F.col("freq").alias("total"))
+    return itemsets.where("blocked").select("tokens", "index_token", F.col("freq").alias("urls")).join(totals, "tokens")
+
+
+def _recount(combinations: DataFrame, long_urls: DataFrame, covers: DataFrame) -> DataFrame:
+    """Take the covering baskets out of ``urls`` and ``total``, and count the long URLs that they stood for."""
+    changes = (
+        long_urls.select(F.col("tokens").alias("held"), "blocked", F.lit(1).alias("change"))
+        .union(covers.withColumn("change", F.lit(-1)))
+        .groupBy("held", "blocked")
+        .agg(F.sum("change").alias("change"))
+        .where(F.col("change") != 0)
+        .withColumn("index_token", F.explode("held"))
+        .join(combinations.select("tokens", "index_token"), "index_token")
+        .where(F.forall("tokens", lambda token: F.array_contains("held", token)))
+        .select("tokens", F.when(F.col("blocked"), F.col("change")), "change")
+    )
+    counts = combinations.select("tokens", "urls", "total").union(changes)
+    return counts.groupBy("tokens").agg(F.sum("urls").alias("urls"), F.sum("total").alias("total"))
+
+
+def _without_redundant(rules: DataFrame) -> DataFrame:
+    """The rules that are more confident than each of those with a token less."""
+    simpler = rules.select(F.col("tokens").alias("rest"), F.col("confidence").alias("simpler"))
+    return (
+        rules.withColumn("token", F.explode("tokens"))
+        .withColumn("rest", F.array_remove("tokens", F.col("token")))
+        .join(simpler, "rest", "left")
+        .groupBy(*rules.columns)
+        .agg(F.max("simpler").alias("simpler"))
+        .where(F.coalesce("simpler", F.lit(0.0)) < F.col("confidence"))
+        .drop("simpler")
+    )
+
+
+def _spell_out_twins(rules: DataFrame, frequent: DataFrame, max_tokens: int) -> DataFrame:
+    """Each rule on first twins with every choice among their twins, and the rarest of those as ``index_token``."""
+    for place in range(max_tokens):
+        twins = frequent.select("first_twin", F.struct("total", "token").alias(f"twin_{place}"))
+        rules = rules.withColumn("first_twin", F.get("tokens", place)).join(twins, "first_twin", "left")
+    return (
+        rules.withColumn("twins", F.array_compact(F.array(*(f"twin_{place}" for place in range(max_tokens)))))
+        .where(F.size("twins") == F.size("tokens"))
+        .select(
+            F.sort_array("twins.token").alias("tokens"),
+            "urls",
+            "confidence",
+            F.array_min("twins")["token"].alias("index_token"),
+        )
+    )
+
+
 def _words(part: str) -> Column:
     return F.regexp_extract_all(F.lower(part), F.lit(r"[\p{L}\p{N}]+"), 0)
 

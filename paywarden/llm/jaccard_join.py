@@ -10,9 +10,11 @@ The join uses that bound to decide which sets meet in a trie at all:
    travels about once and not once per shingle.
 4. Large blocks are cut into tiles of a bounded size. A tile stores its sets in a :class:`PrefixTree`, in
    hash order, and reports link counts and a spanning forest, never the pairs.
+5. The Jaccard distance is a metric, so the sets within half the allowed distance of a large block's centre all link
+   with each other. Such a *core* is counted like a class of copies, and meets only the other sets in the tries.
 
-Shingles are compared by 64-bit hashes. Counting every link of ``n`` different near copies takes time in
-proportion to ``n ** 2``, spread over that many more tasks; exact copies cost nothing.
+Shingles are compared by 64-bit hashes. Exact copies and cores cost time in proportion to their size. Each of the
+remaining sets of a block is compared with the whole block, in as many more tasks as that takes.
 """
 
 from fractions import Fraction
@@ -80,10 +82,12 @@ def jaccard_groups(
     counts = _count_shingles(sets.describe(texts, "head"), short_token)
     candidates = _candidate_sets(texts, sets, ids, classes, counts)
     placed = _place_in_blocks(candidates, counts, short_token)
+    cores = _find_cores(candidates, placed, sets.threshold, tile_sets)
     found = materialize(
-        _cut_into_tiles(candidates, placed, tile_sets)
+        _cut_into_tiles(candidates, placed.join(cores.drop("copies"), "class_id", "left"), tile_sets)
         .groupBy("block", "low", "high")
         .applyInArrow(lambda tile: _join_tile(tile, sets.threshold), "class_id bigint, links bigint, root bigint")
+        .unionByName(_links_within(cores))
     )
     degrees = found.groupBy("class_id").agg(F.sum("links").alias("links"))
     rows = members.select("doc_id", "n_shingles", "fingerprint")
@@ -183,44 +187,112 @@ def _place_in_blocks(candidates: DataFrame, counts: DataFrame, short_token: Colu
     return materialize(shared.groupBy(*keys).agg(F.array_distinct(prefix["doc_id"]).alias("blocks")))
 
 
-def _cut_into_tiles(candidates: DataFrame, placed: DataFrame, tile_sets: int) -> DataFrame:
-    """Deal each block's sets into stripes. The tile ``(low, high)`` compares two stripes, or one with itself."""
-    sets, tokens = F.count("*"), F.sum("n_shingles")
+def _stripes(sets: Column, tokens: Column, tile_sets: int) -> Column:
+    """How many stripes it takes to hold so many sets with so many tokens."""
     early = F.least(F.ceil(sets / _EARLY_STRIPE_SETS), F.lit(_EARLY_STRIPES))
-    stripes = F.greatest(early, F.ceil(sets / tile_sets), F.least(F.ceil(tokens / TILE_SHINGLES), sets))
+    return F.greatest(early, F.ceil(sets / tile_sets), F.least(F.ceil(tokens / TILE_SHINGLES), sets))
+
+
+def _stripe_among(stripes: str) -> Column:
+    return F.pmod(F.xxhash64("class_id"), F.col(stripes))
+
+
+def _find_cores(candidates: DataFrame, placed: DataFrame, threshold: Fraction, tile_sets: int) -> DataFrame:
+    """The ``class_id`` and ``copies`` of the sets that lie in the ``core`` of their largest block.
+
+    Any set would do as a centre without changing a link, so it is taken from a single stripe.
+    """
+    in_blocks = placed.select("class_id", "n_shingles", F.explode("blocks").alias("core"))
+    sets = F.count("*")
+    large = lookup_table(
+        in_blocks.groupBy("core")
+        .agg(sets.alias("sets"), _stripes(sets, F.sum("n_shingles"), tile_sets).alias("stripes"))
+        .where(F.col("stripes") > 1)
+    )
+    largest = F.max(F.struct("sets", "core", "stripes")).alias("largest")
+    homes = lookup_table(in_blocks.join(large, "core").groupBy("class_id").agg(largest).select("class_id", "largest.*"))
+    residents = candidates.join(homes, "class_id")
+    one_stripe = residents.where(_stripe_among("stripes") == 0).select("core", "tokens")
+    centres = materialize(one_stripe.groupBy("core").applyInArrow(_centre_of, "core bigint, centre array<bigint>"))
+    union = F.size("tokens") + F.size("centre") - F.col("shared")
+    least = (1 + threshold) / 2
+    return materialize(
+        residents.join(centres, "core")
+        .withColumn("shared", F.size(F.array_intersect("tokens", "centre")).cast("bigint"))
+        .where(F.col("shared") * least.denominator >= union * least.numerator)
+        .select("class_id", "copies", "core")
+    )
+
+
+def _centre_of(stripe: pa.Table) -> pa.Table:
+    """The tokens that most of the sets have."""
+    tokens, counts = np.unique(pc.list_flatten(stripe["tokens"]).to_numpy(), return_counts=True)
+    centre = tokens[2 * counts > len(stripe)]
+    return pa.table({"core": stripe["core"][:1], "centre": as_lists(centre, bounds_of([len(centre)]))})
+
+
+def _links_within(cores: DataFrame) -> DataFrame:
+    """Each member's ``links`` to the rest of its core, and one member as the ``root`` of all."""
+    totals = lookup_table(cores.groupBy("core").agg(F.sum("copies").alias("rows"), F.min("class_id").alias("root")))
+    links = (F.col("rows") - F.col("copies")).alias("links")
+    return cores.join(totals, "core").select("class_id", links, "root").where(F.col("links") > 0)
+
+
+def _cut_into_tiles(candidates: DataFrame, placed: DataFrame, tile_sets: int) -> DataFrame:
+    """Deal each block's sets into stripes. The tile ``(low, high)`` compares two stripes, or one with itself.
+
+    A block's largest core fills its ``inner`` stripes, which meet only the ``outer`` ones that hold the rest.
+    """
+    sets, tokens = F.col("sets"), F.col("tokens")
+    core_sets, core_tokens = (F.coalesce(f"main.{name}", F.lit(0)) for name in ("sets", "tokens"))
+    main = F.max(F.when(F.col("core").isNotNull(), F.struct("sets", "tokens", "core")))
     blocks = lookup_table(
-        placed.select("n_shingles", F.explode("blocks").alias("block"))
+        placed.select("n_shingles", "core", F.explode("blocks").alias("block"))
+        .groupBy("block", "core")
+        .agg(F.count("*").alias("sets"), F.sum("n_shingles").alias("tokens"))
         .groupBy("block")
-        .agg(F.when(sets > 1, stripes).alias("stripes"))
-        .dropna()
+        .agg(F.sum(sets).alias("sets"), F.sum(tokens).alias("tokens"), main.alias("main"))
+        .where(sets > F.greatest(core_sets, F.lit(1)))
+        .select(
+            "block",
+            F.col("main.core").alias("main_core"),
+            _stripes(core_sets, core_tokens, tile_sets).alias("inner"),
+            _stripes(sets - core_sets, tokens - core_tokens, tile_sets).alias("outer"),
+        )
     )
+    is_inner, outer = F.col("core") == F.col("main_core"), F.col("outer")
+    stripe = F.when(is_inner, outer + _stripe_among("inner")).otherwise(_stripe_among("outer"))
+    partners = F.when(is_inner, outer).otherwise(outer + F.col("inner"))
     return (
         candidates.join(placed, "class_id")
-        .select("class_id", "copies", "tokens", "blocks", F.explode("blocks").alias("block"))
+        .select("class_id", "copies", "tokens", "core", "blocks", F.explode("blocks").alias("block"))
         .join(blocks, "block")
-        .withColumn("stripe", F.pmod(F.xxhash64("class_id"), F.col("stripes")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("stripes") - 1)))
+        .withColumn("stripe", stripe)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
         .withColumns({"low": F.least("stripe", "other"), "high": F.greatest("stripe", "other")})
-        .drop("stripes", "other")
+        .drop("main_core", "inner", "outer", "other")
     )
 
 
 def _join_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
-    """A pair that meets in several blocks counts only in the lowest."""
+    """A pair that meets in several blocks counts only in the lowest, and a pair of one core is counted there."""
     block, low, high = (tile[name][0].as_py() for name in ("block", "low", "high"))
     class_ids, copies, stripes = (tile[name].to_numpy() for name in ("class_id", "copies", "stripe"))
     tokens, bounds = unnest(tile["tokens"].combine_chunks())
     sets = np.split(tokens.to_numpy(), bounds[1:-1])
-    lower_blocks = [{other for other in blocks if other < block} for blocks in tile["blocks"].to_pylist()]
+    elsewhere = [
+        {other for other in blocks if other < block} | (set() if core is None else {("core", core)})
+        for blocks, core in zip(tile["blocks"].to_pylist(), tile["core"].to_pylist())
+    ]
     stored, probes = np.flatnonzero(stripes == low), np.flatnonzero(stripes == high)
 
     linked = np.zeros((len(stored), len(sets)), bool)
-    if len(stored) and not set.intersection(*lower_blocks):
+    if len(stored) and not set.intersection(*elsewhere):
         tree = PrefixTree([sets[row] for row in stored])
         for number, similar in tree.join([sets[row] for row in probes], threshold, earlier_only=low == high):
             partners = probes[similar]
-            if met := lower_blocks[stored[number]]:
-                partners = [row for row in partners if met.isdisjoint(lower_blocks[row])]
+            if met := elsewhere[stored[number]]:
+                partners = [row for row in partners if met.isdisjoint(elsewhere[row])]
             linked[number, partners] = True
     left, right = np.nonzero(linked)
     left = stored[left]

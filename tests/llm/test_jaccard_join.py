@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from paywarden.llm import lookups, prefix_tree
+from paywarden.llm import jaccard_join, lookups, prefix_tree
 from paywarden.llm.jaccard_join import drop_near_copies, jaccard_groups
 from paywarden.llm.prefix_tree import PrefixTree
 from paywarden.llm.queries import NEAR_COPY_GROUPS_SQL, near_copy_groups
@@ -50,6 +50,13 @@ def families(seed):
     return texts
 
 
+def edited_copies(rng, length, edits):
+    """Copies of one text, each with its number of words replaced."""
+    original = random_words(rng, length)
+    changes = [dict(zip(rng.sample(range(length), count), random_words(rng, count))) for count in edits]
+    return [" ".join(changed.get(at, word) for at, word in enumerate(original)) for changed in changes]
+
+
 def trie_pairs(stored, probes, threshold, earlier_only=False):
     tree = PrefixTree([np.array(sorted(tokens)) for tokens in stored])
     found = tree.join([np.array(sorted(tokens)) for tokens in probes], threshold, earlier_only)
@@ -86,6 +93,30 @@ def test_tiled_blocks_and_shuffle_joins_lose_no_link(spark, as_if_large, monkeyp
     assert_same_rows(jaccard_groups(table(spark, enumerate(texts)), tile_sets=4), brute_force(texts, 5, 0.8))
 
 
+@pytest.fixture
+def tiled(monkeypatch):
+    """The rows that each join sent to its tries."""
+    cut, sent = jaccard_join._cut_into_tiles, []
+    monkeypatch.setattr(jaccard_join, "_cut_into_tiles", lambda *arguments: sent.append(cut(*arguments)) or sent[-1])
+    return sent
+
+
+def test_cores_and_their_fringes_match_brute_force(spark, tiled):
+    rng = random.Random(6)
+    texts = [text for length in (120, 200) for text in edited_copies(rng, length, [0, 1, 1, 1, 2, 2, 3, 4, 6] * 15)]
+    texts += texts[::7]
+    assert_same_rows(jaccard_groups(table(spark, enumerate(texts)), tile_sets=16), brute_force(texts, 5, 0.8))
+    assert 0 < tiled[0].where("core IS NOT NULL").count() < tiled[0].count()
+
+
+def test_a_large_close_family_is_not_compared_with_itself(spark, tiled):
+    size = 5000
+    texts = edited_copies(random.Random(7), 200, [1] * size)
+    groups = jaccard_groups(table(spark, enumerate(texts)))
+    assert_same_rows(groups, [(doc_id, 196, size - 1, 0, doc_id == 0) for doc_id in range(size)])
+    assert tiled[0].count() <= 3 * size
+
+
 def test_odd_rows_have_the_documented_results(spark):
     words = random_words(random.Random(4), 200_000)
     rows = [(1, None), (2, ""), (3, " \n"), (4, "one"), (5, "ONE"), (5, "ONE"), (None, "one"), (None, "alone here")]

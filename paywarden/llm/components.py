@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paywarden.llm.lookups import lookup_table
+from paywarden.llm.lookups import lookup_table, written_table
 from paywarden.session import materialize
 
 
@@ -84,7 +84,7 @@ def local_roots(nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 def _simple_graph(edges: DataFrame) -> DataFrame:
     ordered = edges.select(F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right"))
-    return materialize(ordered.where(F.col("left") != F.col("right")).distinct())
+    return written_table(ordered.where(F.col("left") != F.col("right")).distinct())
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:

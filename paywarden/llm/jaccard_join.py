@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from paywarden.llm.batches import as_lists, as_structs, bounds_of, spread, text_udf, unnest
 from paywarden.llm.components import copy_classes, local_roots, with_groups
-from paywarden.llm.lookups import lookup_table, with_ids, without_ids
+from paywarden.llm.lookups import lookup_table, with_ids, without_ids, written_table
 from paywarden.llm.prefix_tree import PrefixTree
 from paywarden.llm.words import shingles, split_words
 from paywarden.session import materialize
@@ -184,7 +184,7 @@ def _place_in_blocks(candidates: DataFrame, counts: DataFrame, short_token: Colu
     rarest_first = F.sort_array(F.collect_list(F.struct("frequency", "token", "doc_id")))
     prefix = F.slice(rarest_first, 1, F.col("open_places").cast("int"))
     shared = heads.select(*keys, short_token).join(counts, "token")
-    return materialize(shared.groupBy(*keys).agg(F.array_distinct(prefix["doc_id"]).alias("blocks")))
+    return written_table(shared.groupBy(*keys).agg(F.array_distinct(prefix["doc_id"]).alias("blocks")))
 
 
 def _stripes(sets: Column, tokens: Column, tile_sets: int) -> Column:
@@ -213,10 +213,10 @@ def _find_cores(candidates: DataFrame, placed: DataFrame, threshold: Fraction, t
     homes = lookup_table(in_blocks.join(large, "core").groupBy("class_id").agg(largest).select("class_id", "largest.*"))
     residents = candidates.join(homes, "class_id")
     one_stripe = residents.where(_stripe_among("stripes") == 0).select("core", "tokens")
-    centres = materialize(one_stripe.groupBy("core").applyInArrow(_centre_of, "core bigint, centre array<bigint>"))
+    centres = written_table(one_stripe.groupBy("core").applyInArrow(_centre_of, "core bigint, centre array<bigint>"))
     union = F.size("tokens") + F.size("centre") - F.col("shared")
     least = (1 + threshold) / 2
-    return materialize(
+    return written_table(
         residents.join(centres, "core")
         .withColumn("shared", F.size(F.array_intersect("tokens", "centre")).cast("bigint"))
         .where(F.col("shared") * least.denominator >= union * least.numerator)

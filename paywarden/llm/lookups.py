@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paywarden.session import materialize
+from paywarden.session import materialize, scratch_folder
 
 MAX_BROADCAST_ROWS = 1_000_000
 
@@ -18,6 +18,17 @@ def lookup_table(rows: DataFrame) -> DataFrame:
     return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
 
 
+def written_table(rows: DataFrame) -> DataFrame:
+    """Store ``rows`` as Parquet in the shared folder, so that later plans start from their true size.
+
+    A checkpoint keeps the planner's estimate, which every join multiplies. In a loop, the very digits of that
+    number grow exponentially, until planning takes more time and memory than the work.
+    """
+    folder = scratch_folder(rows.sparkSession, "table")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def with_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` is among ``ids``."""
     return _join_ids(documents, ids, "left_semi")

@@ -25,3 +25,9 @@ def test_labels_follow_a_long_chain_a_hub_and_a_sparse_graph(spark, as_if_large)
     assert labels.keys() == {node for link in links if link[0] != link[1] for node in link}
     pairs = {(label, expected[node]) for node, label in labels.items()}
     assert len(pairs) == len(set(labels.values())) == len({expected[node] for node in labels})
+
+
+def test_size_estimates_do_not_compound_over_the_steps(spark):
+    labels = component_labels(spark.range(2000).selectExpr("id", "id + 1"))
+    assert labels.select("label").distinct().count() == 1
+    assert int(labels._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()).bit_length() < 400

@@ -6,6 +6,9 @@ the next ``window`` in that order. The links are the union, over the passes, of
 Only keys are sorted. Windows are compared in blocks of consecutive ranks, which overlap by one window, so every
 task has the same amount of work however many vectors are alike, and the result does not depend on partitioning.
 A block first gets a 32-byte sketch of each vector, and then only those vectors whose sketch is close to another.
+
+A window cannot span a *crowd*, a longer run of keys with one prefix. All pairs of a crowd are therefore compared, in
+tiles of bounded size that report link counts and a spanning forest. A pair counts in the first crowd that holds it.
 """
 
 import math
@@ -18,12 +21,14 @@ from pyspark.sql import functions as F
 
 from paywarden.llm.batches import as_lists, bounds_of
 from paywarden.llm.components import copy_classes, local_roots, with_groups
+from paywarden.llm.lookups import lookup_table
 from paywarden.operators.ordering import running_totals
 from paywarden.session import materialize
 
 KEY_BITS = 63
 MIN_PASSES = 8
 WINDOWS_PER_BLOCK = 8
+TILE_ROWS = 1024
 
 # A sketch is this many more keys. Two sketches count as close unless they differ by so many standard deviations
 # more than those of a pair at the threshold, which loses fewer than one such pair in 10,000.
@@ -31,15 +36,21 @@ SKETCH_KEYS = 4
 SKETCH_DEVIATIONS = 4
 
 _BLOCK = ("dimensions", "pass", "block")
+_RUN = ("dimensions", "pass", "prefix")
+
+
+def prefix_bits(vectors: int, window: int) -> int:
+    """The leading bits of a key that cut evenly spread vectors into runs of at most half a window."""
+    return math.ceil(math.log2(max(vectors / window, 1))) + 1
 
 
 def passes_for(vectors: int, threshold: float, window: int, recall: float) -> int:
-    """How many passes find a pair at the threshold with probability ``recall``, among evenly spread vectors.
+    """How many passes find a pair at the threshold with probability ``recall``, however the vectors are spread.
 
-    A pair lies within one window when its keys agree on about the first ``log2(vectors / window)`` bits.
+    A pair is compared, in a window or in a crowd, whenever its keys agree on the first :func:`prefix_bits` bits.
     """
     agreement = 1 - math.acos(threshold) / math.pi
-    per_pass = min(agreement ** math.log2(max(vectors / window, 1)), recall)
+    per_pass = min(agreement ** prefix_bits(vectors, window), recall)
     return max(math.ceil(math.log1p(-recall) / math.log1p(-per_pass)), MIN_PASSES)
 
 
@@ -48,8 +59,8 @@ class NearCopies:
 
     Every link is verified in double precision, and a cosine equal to the threshold links. The search is
     approximate: ``passes`` defaults to what :func:`passes_for` needs for ``recall``. Identical vectors are
-    always linked. A vector in a cluster of many windows' size is connected to it, but linked directly to at
-    most ``2 * window * passes`` of its different members.
+    always linked. A vector may have any number of partners, and the time for a dense cluster grows with the
+    square of its size.
 
     Vectors that are null, empty or zero, or hold a null or non-finite component, link with nothing, and vectors
     of different lengths do not link. Every row is a vector, so repeated rows are copies of each other. A row with
@@ -74,15 +85,26 @@ class NearCopies:
         self._rows = self._rows.withColumn("fingerprint", F.when(_has_direction(vector), F.col("fingerprint")))
         usable = self._rows.where(F.col("fingerprint").isNotNull())
         self._classes = copy_classes(usable, ["fingerprint", "embedding"], "vec_id")
-        self.passes = passes or passes_for(self._classes.count(), threshold, window, recall)
+        distinct = self._classes.count()
+        self.passes = passes or passes_for(distinct, threshold, window, recall)
+        ranked = _ranked_keys(self._classes, self.passes, seed)
+        members = materialize(_crowd_members(ranked, prefix_bits(distinct, window), window))
+        vectors = _with_crowds(self._classes.select("class_id", "copies", "embedding"), members, self.passes)
+        self._threshold = threshold
+        self._tiles = _in_tiles(members.join(vectors, "class_id")).groupBy(*_RUN, "low", "high")
+        self._counted = materialize(
+            self._tiles.applyInArrow(
+                lambda tile: _count_tile(tile, threshold), "class_id bigint, root bigint, links bigint"
+            )
+        )
         self._found = materialize(
-            _sketches_in_blocks(self._classes, self.passes, window, seed)
+            _sketches_in_blocks(self._classes, ranked, self.passes, window, seed)
             .groupBy(*_BLOCK)
             .applyInArrow(
                 lambda block: _screen_windows(block, threshold, window),
                 "class_id bigint, dimensions int, pass int, rank bigint, block bigint",
             )
-            .join(self._classes.select("class_id", "copies", "embedding"), "class_id")
+            .join(vectors, "class_id")
             .groupBy(*_BLOCK)
             .applyInArrow(
                 lambda block: _verify_windows(block, threshold, window),
@@ -96,17 +118,20 @@ class NearCopies:
         gathered = [F.flatten(F.collect_list(name)).alias(name) for name in ("partners", "partner_copies")]
         links = F.arrow_udf(_copies_of_distinct, "bigint")("partners", "partner_copies")
         degrees = self._found.groupBy("class_id").agg(*gathered).select("class_id", links.alias("links"))
-        edges = self._found.select("class_id", "root")
+        degrees = degrees.union(self._counted.drop("root")).groupBy("class_id").agg(F.sum("links").alias("links"))
+        edges = self._found.select("class_id", "root").union(self._counted.drop("links"))
         return with_groups(self._rows.drop("embedding"), "vec_id", self._classes, degrees, edges)
 
     def pairs(self) -> DataFrame:
         """Each link between different vectors once, as ``vec_id`` below ``other_id``. The smallest id of
         identical vectors stands for them all."""
-        ids = self._classes.select("class_id", "first_id")
+        ids, threshold = self._classes.select("class_id", "first_id"), self._threshold
+        crowded = self._tiles.applyInArrow(lambda tile: _list_tile(tile, threshold), "class_id bigint, partner bigint")
         return (
             self._found.select("class_id", F.explode("partners").alias("partner"))
             .where(F.col("class_id") < F.col("partner"))
             .distinct()
+            .union(crowded)
             .join(ids, "class_id")
             .join(ids.toDF("partner", "partner_id"), "partner")
             .select(F.array_sort(F.array("first_id", "partner_id")).alias("ids"))
@@ -120,8 +145,8 @@ def _has_direction(vector: Column) -> Column:
     return (largest > 0) & (largest < math.inf) & (F.size(F.array_compact(vector)) == F.size(vector))
 
 
-def _sketches_in_blocks(classes: DataFrame, passes: int, window: int, seed: int) -> DataFrame:
-    """Each sketch with its ``rank`` in each ``pass``. The first window of a ``block`` is also in the block before."""
+def _ranked_keys(classes: DataFrame, passes: int, seed: int) -> DataFrame:
+    """Each vector's ``key`` in each ``pass``, a hash to break a ``tie``, and its ``rank`` by the two."""
     keyed = classes.select(
         "class_id",
         "fingerprint",
@@ -130,11 +155,39 @@ def _sketches_in_blocks(classes: DataFrame, passes: int, window: int, seed: int)
     )
     keyed = keyed.withColumns({"tie": F.xxhash64("pass", "fingerprint"), "vectors": F.lit(1)}).drop("fingerprint")
     ranked = running_totals(keyed, ["dimensions", "pass"], F.struct("key", "tie"), ["vectors"])
+    return ranked.select("class_id", "dimensions", "pass", "key", "tie", (F.col("running_vectors") - 1).alias("rank"))
+
+
+def _crowd_members(ranked: DataFrame, bits: int, window: int) -> DataFrame:
+    """The vectors of each run that no window spans, dealt into ``parts`` of about ``TILE_ROWS`` at most."""
+    keys = ranked.withColumn("prefix", F.shiftright("key", KEY_BITS - bits))
+    crowds = keys.groupBy(*_RUN).count().where(F.col("count") > window + 1)
+    crowds = lookup_table(crowds.select(*_RUN, F.ceil(F.col("count") / TILE_ROWS).alias("parts")))
+    return keys.join(crowds, list(_RUN)).select("class_id", *_RUN, "parts", F.pmod("tie", "parts").alias("part"))
+
+
+def _with_crowds(vectors: DataFrame, members: DataFrame, passes: int) -> DataFrame:
+    """Add ``crowds``: for each pass, the prefix of the vector's crowd, or -1 if it is in none."""
+    prefixes = F.map_from_entries(F.collect_list(F.struct("pass", "prefix"))).alias("prefixes")
+    crowds = F.array(*(F.coalesce(F.try_element_at("prefixes", F.lit(number)), F.lit(-1)) for number in range(passes)))
+    listed = vectors.join(members.groupBy("class_id").agg(prefixes), "class_id", "left")
+    return listed.select(*vectors.columns, crowds.alias("crowds"))
+
+
+def _in_tiles(members: DataFrame) -> DataFrame:
+    """Each member once for every tile of its part. A tile compares the parts ``low`` and ``high`` of a crowd."""
+    paired = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    tile = {"low": F.least("part", "other"), "high": F.greatest("part", "other")}
+    return paired.withColumns(tile).drop("parts", "other")
+
+
+def _sketches_in_blocks(classes: DataFrame, ranked: DataFrame, passes: int, window: int, seed: int) -> DataFrame:
+    """Each sketch with its ``rank`` in each ``pass``. The first window of a ``block`` is also in the block before."""
     sketch = _projection_keys(range(passes, passes + SKETCH_KEYS), seed)
     rank, block_rows = F.col("rank"), WINDOWS_PER_BLOCK * window
     blocks = F.sequence(F.floor(F.greatest(rank - window, F.lit(0)) / block_rows), F.floor(rank / block_rows))
     return (
-        ranked.select("class_id", "dimensions", "pass", (F.col("running_vectors") - 1).alias("rank"))
+        ranked.select("class_id", "dimensions", "pass", "rank")
         .join(classes.select("class_id", sketch.alias("sketch")), "class_id")
         .withColumn("block", F.explode(blocks))
     )
@@ -186,13 +239,50 @@ def _screen_windows(block: pa.Table, threshold: float, window: int) -> pa.Table:
     return block.drop_columns("sketch").take(np.unique(_window_pairs(len(block), window, are_close)))
 
 
+def _crowds_by_pass(rows: pa.Table) -> np.ndarray:
+    return rows["crowds"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1).T.copy()
+
+
+def _new_links(matrix: np.ndarray, crowds: np.ndarray, own: slice, other: slice, threshold: float) -> np.ndarray:
+    """Which pairs of two runs of rows have a cosine that is enough, and share none of the ``crowds``."""
+    squares = (np.einsum("ij,ij->i", matrix[rows], matrix[rows]) for rows in (own, other))
+    linked = matrix[own] @ matrix[other].T / np.sqrt(np.outer(*squares)) >= threshold
+    for prefixes in crowds[(crowds[:, own] >= 0).any(axis=1)]:
+        linked &= prefixes[own, None] != np.where(prefixes[other] < 0, -2, prefixes[other])
+    return linked
+
+
+def _tile_links(tile: pa.Table, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """The linked pairs of a tile's rows, each once, without those that a crowd of an earlier pass holds."""
+    number, low, high = (tile[name][0].as_py() for name in ("pass", "low", "high"))
+    parts = tile["part"].to_numpy()
+    order, cut = np.argsort(parts), np.count_nonzero(parts == low)
+    matrix, earlier = _matrix(tile["embedding"].combine_chunks())[order], _crowds_by_pass(tile)[:number].take(order, 1)
+    start = 0 if low == high else cut
+    linked = _new_links(matrix, earlier, slice(cut), slice(start, None), threshold)
+    left, right = np.nonzero(np.triu(linked, 1) if low == high else linked)
+    return order[left], order[start + right]
+
+
+def _count_tile(tile: pa.Table, threshold: float) -> pa.Table:
+    left, right = _tile_links(tile, threshold)
+    class_ids, copies = tile["class_id"].to_numpy(), tile["copies"].to_numpy()
+    links = np.bincount(left, copies[right], len(tile)) + np.bincount(right, copies[left], len(tile))
+    roots = class_ids[local_roots(len(tile), left, right)]
+    return pa.table({"class_id": class_ids, "root": roots, "links": links.astype(np.int64)}).filter(links > 0)
+
+
+def _list_tile(tile: pa.Table, threshold: float) -> pa.Table:
+    return pa.table([tile["class_id"].take(rows) for rows in _tile_links(tile, threshold)], ["class_id", "partner"])
+
+
 def _verify_windows(block: pa.Table, threshold: float, window: int) -> pa.Table:
     block = block.sort_by("rank")
     matrix = _matrix(block["embedding"].combine_chunks())
-    squares = np.einsum("ij,ij->i", matrix, matrix)
+    crowds = _crowds_by_pass(block)
 
     def are_close(own: slice, ahead: slice) -> np.ndarray:
-        return matrix[own] @ matrix[ahead].T / np.sqrt(np.outer(squares[own], squares[ahead])) >= threshold
+        return _new_links(matrix, crowds, own, ahead, threshold)
 
     left, right = _window_pairs(len(block), window, are_close).T
     holders, partners = np.concatenate([left, right]), np.concatenate([right, left])

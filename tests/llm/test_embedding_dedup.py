@@ -40,6 +40,19 @@ def test_narrow_windows_find_nearly_all_pairs_at_the_threshold_and_none_below(sp
     assert_same_rows(search.groups(), described)
 
 
+def test_pairs_inside_a_crowded_topic_are_found(spark):
+    rng = np.random.default_rng(2)
+    topic = unit(2 * unit(rng.standard_normal((1, 64))) + unit(rng.standard_normal((2500, 64))))
+    noise = rng.standard_normal((400, 64))
+    across = unit(noise - (noise * topic[:400]).sum(axis=1, keepdims=True) * topic[:400])
+    partners = 0.91 * topic[:400] + math.sqrt(1 - 0.91**2) * across
+    vectors = np.concatenate([topic, partners, rng.standard_normal((1000, 64))])
+    search = NearCopies(table(spark, enumerate(vectors.tolist()), VECTORS), window=16)
+    found, expected = [tuple(pair) for pair in search.pairs().collect()], true_pairs(vectors)
+    assert len(found) == len(set(found)) and set(found) <= expected
+    assert len(found) >= 0.99 * len(expected)
+
+
 def test_a_cluster_of_many_windows_is_one_group_however_rows_are_partitioned(spark):
     vectors = planted(400, 1, 600)
     rows = table(spark, enumerate(vectors.tolist()), VECTORS)

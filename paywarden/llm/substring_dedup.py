@@ -9,6 +9,8 @@ A text's tokens are its word shingles, and a *window* is the tokens of ``min_wor
 4. These are verified against the source's tokens.
 5. The earliest holder of a min-hash may share only a phrase, and so hide a later true source. Windows whose min-hashes
    are all shared but that were not found to be exact copies are therefore grouped again, by a hash of their content.
+6. That holder may also hide the source of a near copy. A window that still stays, although earlier documents have
+   nearly all its tokens, is verified against ever more holders of its rarest tokens, until it goes or none is left.
 
 Every exact repeat is found. A near copy is found if enough min-hashes agree: with the defaults, for 97% of lone
 windows at the threshold, and for more of longer or closer passages.
@@ -22,13 +24,25 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paywarden.llm import lookups
-from paywarden.llm.batches import as_lists, as_structs, bounds_of, owners_of, raw_bytes, text_parts, text_udf, unnest
+from paywarden.llm.batches import (
+    as_lists,
+    as_structs,
+    bounds_of,
+    owners_of,
+    raw_bytes,
+    spread,
+    text_parts,
+    text_udf,
+    unnest,
+)
 from paywarden.llm.compact_windows import compact_windows, compare_windows, covered, overlapping
 from paywarden.llm.words import rehash, shingles, split_words
+from paywarden.operators.ordering import running_totals
 from paywarden.session import materialize
 
 # The place of a compact window is one number, to keep the largest shuffle small: its centre, and in 16 bits
@@ -36,12 +50,18 @@ from paywarden.session import materialize
 _FIELD_BITS = 16
 _LINE_BITS = 32
 
+# Each step of the search among later holders reaches this many times as far as the one before.
+_HOLDER_GROWTH = 16
+_WINDOWS_AT_ONCE = 4096
+
 _SIGNATURES = "signature bigint, doc_id bigint, place bigint, occurrence int"
 _RANGE = "first: bigint, stop: bigint"
-_PLANS = f"""doc_id bigint, suspects array<struct<{_RANGE}>>,
+_PLANS = f"""doc_id bigint, suspects array<struct<{_RANGE}>>, similar array<struct<{_RANGE}>>,
     candidates array<struct<{_RANGE}, source: bigint, shift: bigint>>"""
 _VERIFIED = f"""doc_id bigint, text_hash bigint, passages array<struct<{_RANGE}, source: bigint>>,
-    unsettled array<bigint>, contents array<bigint>"""
+    unsettled array<bigint>, contents array<bigint>, places array<int>, tokens array<bigint>"""
+_PROBES = "doc_id bigint, signature bigint, first bigint, offset bigint, own array<int>"
+_PASSAGES = f"doc_id bigint, passages array<struct<{_RANGE}, source: bigint>>"
 _CUT = "text string, n_removed_words bigint, removed array<struct<start: bigint, end: bigint>>"
 
 
@@ -144,7 +164,7 @@ def _repeated_passages(texts: DataFrame, search: PassageSearch) -> DataFrame:
     )
     verified = materialize(
         lookups.with_ids(texts, lookups.lookup_table(plans.select("doc_id")))
-        .join(plans.select("doc_id", "suspects"), "doc_id")
+        .join(plans.select("doc_id", "suspects", "similar"), "doc_id")
         .join(_with_excerpts(plans, texts, search), "doc_id", "left")
         .withColumn("text_hash", F.xxhash64("text"))
         .mapInArrow(lambda batches: _verify(batches, search), _VERIFIED)
@@ -152,10 +172,13 @@ def _repeated_passages(texts: DataFrame, search: PassageSearch) -> DataFrame:
     contents = verified.select("doc_id", "unsettled", "contents").mapInArrow(_content_signatures, _SIGNATURES)
     window = F.struct(F.col("place").alias("first"), (F.col("place") + search.min_words).alias("stop"), "source")
     hidden = _with_earliest_holder(contents).where(F.col("source") < F.col("doc_id"))
+    found = verified.select("doc_id", "text_hash", "passages").unionByName(
+        materialize(hidden.select("doc_id", F.array(window).alias("passages"))), allowMissingColumns=True
+    )
+    if search.drift:
+        found = _with_hidden_near_copies(found, verified, texts, search)
     return (
-        verified.select("doc_id", "text_hash", "passages")
-        .unionByName(hidden.select("doc_id", F.array(window).alias("passages")), allowMissingColumns=True)
-        .groupBy("doc_id")
+        found.groupBy("doc_id")
         .agg(F.max("text_hash").alias("text_hash"), F.flatten(F.collect_list("passages")).alias("passages"))
         .where(F.size("passages") > 0)
         .withColumn("source_ids", F.sort_array(F.array_distinct("passages.source")))
@@ -163,8 +186,68 @@ def _repeated_passages(texts: DataFrame, search: PassageSearch) -> DataFrame:
     )
 
 
+def _with_hidden_near_copies(
+    found: DataFrame, verified: DataFrame, texts: DataFrame, search: PassageSearch
+) -> DataFrame:
+    """Add to ``found`` the near copies whose source is not the earliest holder of their min-hashes.
+
+    A *probe* is a token with the windows that look for their source among its holders. Exact copies are no holders,
+    since their original is one. The earliest are tried first, so a large family is not compared pair by pair.
+    """
+    stretches = verified.where(F.size("places") > 0).select("doc_id", "places", "tokens")
+    shared = _with_earliest_holder(stretches.mapInArrow(_content_signatures, _SIGNATURES))
+    probes = lookups.written_table(
+        shared.where(F.col("source") < F.col("doc_id"))
+        .groupBy("doc_id")
+        .agg(F.collect_list(F.struct("place", "holders")).alias("seen"))
+        .where(F.size("seen") >= search.width - search.drift)
+        .join(stretches, "doc_id")
+        .join(_removed_ranges(found), "doc_id", "left")
+        .mapInArrow(lambda batches: _probes(batches, search), _PROBES)
+    )
+    if probes.isEmpty():
+        return found
+    holders = shared.join(lookups.lookup_table(probes.select("signature").distinct()), "signature").select(
+        "signature", F.col("doc_id").alias("source"), "place", F.lit(1).alias("holders")
+    )
+    holders = lookups.written_table(running_totals(holders, ["signature"], F.struct("source", "place"), ["holders"]))
+    sources = lookups.written_table(_source_tokens(holders, texts, search))
+    aligned = F.col("place") - F.col("offset")
+    start = F.greatest(aligned - search.drift, F.lit(0))
+    excerpt = F.slice("tokens", (start + 1).cast("int"), (aligned + F.size("own") + search.drift - start).cast("int"))
+    stop = F.col("first") + F.size("own") + search.shingle_words - 1
+    is_gone = F.exists("removed", lambda words: (words["first"] <= F.col("first")) & (stop <= words["stop"]))
+    rank, tried = F.col("running_holders"), 0
+    while not probes.isEmpty():
+        reach = max(tried, 1) * _HOLDER_GROWTH
+        passages = lookups.written_table(
+            probes.join(holders.where(rank.between(tried + 1, reach)), "signature")
+            .where(F.col("source") < F.col("doc_id"))
+            .join(sources, "source")
+            .select("doc_id", "source", "first", (aligned - start).alias("lead"), "own", excerpt.alias("excerpt"))
+            .mapInArrow(lambda batches: (_verify_probes(batch, search) for batch in batches), _PASSAGES)
+        )
+        found, tried = found.unionByName(passages, allowMissingColumns=True), reach
+        probes = lookups.written_table(
+            probes.join(holders.where(rank == tried + 1), "signature")
+            .where(F.col("source") < F.col("doc_id"))
+            .join(_removed_ranges(found), "doc_id", "left")
+            .where(~F.coalesce(is_gone, F.lit(False)))
+            .select(probes.columns)
+        )
+    return found
+
+
+def _removed_ranges(found: DataFrame) -> DataFrame:
+    """Per document, the words ``removed`` so far as disjoint ranges."""
+    passages = F.flatten(F.collect_list("passages")).alias("passages")
+    merged = F.arrow_udf(_merge_ranges, f"array<struct<{_RANGE}>>")("passages")
+    return found.where(F.size("passages") > 0).groupBy("doc_id").agg(passages).select("doc_id", merged.alias("removed"))
+
+
 def _with_earliest_holder(signatures: DataFrame) -> DataFrame:
-    """The rows whose signature several documents have, with the first of these as ``source`` and ``source_place``.
+    """The rows whose signature several documents have, with the first of these as ``source`` and ``source_place``,
+    and the number of such rows as ``holders``.
 
     Most signatures are unique, and one shuffle sheds them. Only a batch's first ``occurrence`` of a signature needs
     to meet those of other batches for that, so a hot signature sends a task one row per batch.
@@ -172,27 +255,34 @@ def _with_earliest_holder(signatures: DataFrame) -> DataFrame:
     peers = F.count("*").over(Window.partitionBy("signature", F.greatest("occurrence", F.lit(1))))
     is_shared = (F.col("occurrence") > 0) | (F.col("peers") > 1)
     shared = materialize(signatures.withColumn("peers", peers).where(is_shared).drop("peers", "occurrence"))
+    holders = F.count("*").alias("holders")
+    source = F.col("first.doc_id").alias("source"), F.col("first.place").alias("source_place")
     earliest = materialize(
         shared.groupBy("signature")
-        .agg(F.min(F.struct("doc_id", "place")).alias("first"), F.max("doc_id").alias("last_id"))
+        .agg(F.min(F.struct("doc_id", "place")).alias("first"), F.max("doc_id").alias("last_id"), holders)
         .where(F.col("first.doc_id") < F.col("last_id"))
-        .select("signature", F.col("first.doc_id").alias("source"), F.col("first.place").alias("source_place"))
+        .select("signature", *source, "holders")
     )
     return shared.join(earliest, "signature")
 
 
-def _with_excerpts(plans: DataFrame, texts: DataFrame, search: PassageSearch) -> DataFrame:
-    """Each document's ``candidates``, with the ``excerpt`` of the source's tokens in which they start at ``lead``."""
+def _source_tokens(rows: DataFrame, texts: DataFrame, search: PassageSearch) -> DataFrame:
+    """The ``tokens``, cut to 32 bits, of each ``source`` that the rows name."""
 
     def short_tokens(part: pa.Array) -> pa.Array:
         tokens, bounds = search.tokens(part)
         return as_lists(tokens.astype(np.int32), bounds)
 
-    candidates = plans.select("doc_id", F.inline("candidates"))
-    source_ids = lookups.lookup_table(candidates.select(F.col("source").alias("doc_id")).distinct())
-    sources = lookups.with_ids(texts, source_ids).select(
+    source_ids = lookups.lookup_table(rows.select(F.col("source").alias("doc_id")).distinct())
+    return lookups.with_ids(texts, source_ids).select(
         F.col("doc_id").alias("source"), text_udf(short_tokens, "array<int>")("text").alias("tokens")
     )
+
+
+def _with_excerpts(plans: DataFrame, texts: DataFrame, search: PassageSearch) -> DataFrame:
+    """Each document's ``candidates``, with the ``excerpt`` of the source's tokens in which they start at ``lead``."""
+    candidates = plans.select("doc_id", F.inline("candidates"))
+    sources = _source_tokens(candidates, texts, search)
     aligned = F.col("first") + F.col("shift")
     start = F.greatest(aligned - search.drift, F.lit(0))
     stop = F.col("stop") + F.col("shift") + search.width - 1 + search.drift
@@ -219,9 +309,11 @@ def _window_signatures(batch: pa.RecordBatch, search: PassageSearch) -> pa.Recor
 
 
 def _content_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per signature, from rows of an id, a list of places and the list of their signatures."""
     for batch in batches:
-        places, bounds = unnest(batch["unsettled"])
-        yield _signature_rows(batch["contents"].flatten().to_numpy(), batch["doc_id"].take(owners_of(bounds)), places)
+        doc_ids, places, signatures = batch.columns
+        places, bounds = unnest(places)
+        yield _signature_rows(signatures.flatten().to_numpy(), doc_ids.take(owners_of(bounds)), places.cast(pa.int64()))
 
 
 def _signature_rows(signatures: np.ndarray, doc_ids, places) -> pa.RecordBatch:
@@ -234,13 +326,14 @@ def _signature_rows(signatures: np.ndarray, doc_ids, places) -> pa.RecordBatch:
 
 
 def _join_intervals(batch: pa.RecordBatch, search: PassageSearch) -> pa.RecordBatch:
-    """Per document, ranges of window starts: ``suspects``, whose min-hashes are all shared, and ``candidates``,
-    on whose earlier ``source`` enough of them agree. A candidate lies ``shift`` tokens later in its source."""
+    """Per document, ranges of window starts: ``suspects``, whose min-hashes are all shared, ``similar`` ones, of which
+    enough are, and ``candidates``, on whose earlier ``source`` enough agree. These lie ``shift`` tokens later there."""
     windows, bounds = unnest(batch["windows"])
     places, sources, source_places = (field.to_numpy() for field in windows.flatten())
     rows, centres, mask = owners_of(bounds), places >> 2 * _FIELD_BITS, 2**_FIELD_BITS - 1
     ranges = np.stack([centres - (places >> _FIELD_BITS & mask), centres - (places & mask) + 1])
     suspects = np.stack(covered(*(ranges + (rows << _LINE_BITS)), search.hashes))
+    similar = np.stack(covered(*(ranges + (rows << _LINE_BITS)), search.agreeing))
 
     earlier = sources < batch["doc_id"].to_numpy()[rows]
     keys = np.stack([rows, sources, (source_places >> 2 * _FIELD_BITS) - centres])[:, earlier]
@@ -256,13 +349,15 @@ def _join_intervals(batch: pa.RecordBatch, search: PassageSearch) -> pa.RecordBa
     plans = {
         "doc_id": batch["doc_id"],
         "suspects": _ranges_per_row(suspects[0] >> _LINE_BITS, len(batch), suspects),
+        "similar": _ranges_per_row(similar[0] >> _LINE_BITS, len(batch), similar),
         "candidates": _ranges_per_row(holders, len(batch), candidates, source=sources, shift=shifts),
     }
-    return pa.record_batch(plans).take(np.union1d(suspects[0] >> _LINE_BITS, holders))
+    return pa.record_batch(plans).take(np.union1d(similar[0] >> _LINE_BITS, holders))
 
 
 def _verify(batches: Iterator[pa.RecordBatch], search: PassageSearch) -> Iterator[pa.RecordBatch]:
-    """Per document, its verified ``passages``, and the suspect windows still ``unsettled`` with their ``contents``."""
+    """Per document, its verified ``passages``, the suspect windows still ``unsettled`` with their ``contents``, and
+    the ``places`` and ``tokens`` of the similar windows that are no exact copies."""
     for batch in batches:
         for texts, plans in text_parts(batch["text"], batch):
             tokens, bounds = search.tokens(texts)
@@ -272,32 +367,105 @@ def _verify(batches: Iterator[pa.RecordBatch], search: PassageSearch) -> Iterato
             excerpts = np.split(excerpt_tokens.to_numpy(), excerpt_bounds[1:-1])
             candidates = list(zip(*(field.to_pylist() for field in fields), excerpts))
             results = [
-                _verify_document(own, suspects, candidates[start:stop], search)
-                for own, suspects, (start, stop) in zip(
-                    np.split(tokens, bounds[1:-1]), plans["suspects"].to_pylist(), pairwise(ends)
+                _verify_document(own, suspects, similar, candidates[start:stop], search)
+                for own, suspects, similar, (start, stop) in zip(
+                    np.split(tokens, bounds[1:-1]),
+                    plans["suspects"].to_pylist(),
+                    plans["similar"].to_pylist(),
+                    pairwise(ends),
                 )
             ]
             passage = pa.struct([(name, pa.int64()) for name in ("first", "stop", "source")])
-            columns = map(pa.array, zip(*results), [pa.list_(passage), pa.list_(pa.int64()), pa.list_(pa.int64())])
-            names = ["doc_id", "text_hash", "passages", "unsettled", "contents"]
+            types = map(pa.list_, [passage, pa.int64(), pa.int64(), pa.int32(), pa.int64()])
+            columns = map(pa.array, zip(*results), types)
+            names = ["doc_id", "text_hash", "passages", "unsettled", "contents", "places", "tokens"]
             yield pa.record_batch([plans["doc_id"], plans["text_hash"], *columns], names)
 
 
-def _verify_document(tokens: np.ndarray, suspects: list[dict], candidates: list[tuple], search: PassageSearch) -> tuple:
+def _verify_document(
+    tokens: np.ndarray, suspects: list[dict], similar: list[dict], candidates: list[tuple], search: PassageSearch
+) -> tuple:
     width, drift = search.width, search.drift
-    unsettled = np.zeros(len(tokens), bool)
-    for suspect in suspects:
-        unsettled[suspect["first"] : suspect["stop"]] = True
-    passages = []
+    passages, copied = [], np.zeros(len(tokens), bool)
     for first, stop, source, lead, excerpt in candidates:
         near, exact = compare_windows(tokens[first : stop + width - 1].astype(np.int32), excerpt, lead, width, drift)
         if near.any():
-            unsettled[first:stop] &= ~exact
+            copied[first:stop] |= exact
             starts = first + np.flatnonzero(near)
             passages += [(*words, source) for words in zip(*covered(starts, starts + search.min_words))]
-    starts = np.flatnonzero(unsettled)
+    starts = np.flatnonzero(_marked(suspects, len(tokens)) & ~copied)
     spanning = np.append(np.arange(0, width - 1, search.shingle_words), width - 1)
-    return passages, starts, rehash(tokens[np.add.outer(starts, spanning)], spanning).sum(axis=1).view(np.int64)
+    contents = rehash(tokens[np.add.outer(starts, spanning)], spanning).sum(axis=1).view(np.int64)
+    distinct = np.flatnonzero(_marked(similar, len(tokens)) & ~copied)
+    lows, highs = covered(distinct, distinct + width)
+    places = spread(lows, highs - lows)
+    return passages, starts, contents, places.astype(np.int32), tokens[places].view(np.int64)
+
+
+def _marked(ranges: list[dict], length: int) -> np.ndarray:
+    marks = np.zeros(length, bool)
+    for span in ranges:
+        marks[span["first"] : span["stop"]] = True
+    return marks
+
+
+def _probes(batches: Iterator[pa.RecordBatch], search: PassageSearch) -> Iterator[pa.RecordBatch]:
+    """Each probe with the tokens of its ``own`` windows, which start at ``first``, and its ``offset`` among them."""
+    names, types = ["doc_id", "signature", "first", "offset", "own"], [*[pa.int64()] * 4, pa.list_(pa.int32())]
+    for batch in batches:
+        columns = (batch[name] for name in ("doc_id", "places", "tokens", "seen", "removed"))
+        for doc_id, places, tokens, seen, removed in zip(*columns):
+            places, tokens = places.values.to_numpy(), tokens.values.to_numpy()
+            seen_places, counts = (field.to_numpy() for field in seen.values.flatten())
+            holders = np.zeros(len(places), np.int64)
+            holders[np.searchsorted(places, seen_places)] = counts
+            rows = [
+                (doc_id.as_py(), tokens[at], int(places[first]), at - first, tokens[first:stop].astype(np.int32))
+                for at, first, stop in _rarest_tokens(places, tokens, holders, removed.as_py() or [], search)
+            ]
+            if rows:
+                yield pa.record_batch(list(map(pa.array, zip(*rows), types)), names)
+
+
+def _rarest_tokens(
+    places: np.ndarray, tokens: np.ndarray, holders: np.ndarray, removed: list[dict], search: PassageSearch
+) -> Iterator[tuple[int, int, int]]:
+    """A document's probes and the ranges of their windows. Tokens that no earlier document has have no ``holders``.
+
+    A source lacks at most ``drift`` tokens of a window, so it has one of the ``drift + 1`` rarest.
+    """
+    width, drift = search.width, search.drift
+    starts, seen = np.arange(len(places) - width + 1), bounds_of(holders > 0)
+    staying, lasts = bounds_of(~_marked(removed, places[-1] + search.shingle_words)), starts + width - 1
+    is_whole = (places[lasts] - places[starts] == width - 1) & (holders[starts] > 0) & (holders[lasts] > 0)
+    starts = starts[is_whole & (seen[lasts + 1] - seen[starts] >= width - drift)]
+    starts = starts[staying[places[starts] + search.min_words] > staying[places[starts]]]
+    if not len(starts):
+        return
+    by_rarity = np.lexsort([tokens, holders])
+    ranks = sliding_window_view(np.argsort(by_rarity), width)
+    for part in np.split(starts, range(_WINDOWS_AT_ONCE, len(starts), _WINDOWS_AT_ONCE)):
+        rarest = by_rarity[np.sort(ranks[part])[:, : drift + 1]]
+        for at in np.unique(rarest[holders[rarest] > 0]):
+            served = part[(rarest == at).any(axis=1)]
+            yield at, served[0], served[-1] + width
+
+
+def _verify_probes(batch: pa.RecordBatch, search: PassageSearch) -> pa.RecordBatch:
+    """The passages of the probes' windows that are near copies of the ``excerpt`` of a holder."""
+    found = set()
+    numbers = (batch[name].to_pylist() for name in ("doc_id", "source", "first", "lead"))
+    for doc_id, source, first, lead, own, excerpt in zip(*numbers, batch["own"], batch["excerpt"]):
+        before_source = max(-lead - search.drift, 0)
+        own, excerpt = own.values.to_numpy()[before_source:], excerpt.values.to_numpy()
+        if len(own) >= search.width:
+            near, _ = compare_windows(own, excerpt, lead + before_source, search.width, search.drift)
+            if near.any():
+                starts = first + before_source + np.flatnonzero(near)
+                found.update((doc_id, *words, source) for words in zip(*covered(starts, starts + search.min_words)))
+    doc_ids, first, stop, source = np.array(list(found), np.int64).reshape(-1, 4).T
+    passages = as_lists(as_structs(first=first, stop=stop, source=source), np.arange(len(found) + 1))
+    return pa.record_batch({"doc_id": doc_ids, "passages": passages})
 
 
 def _merge_ranges(passages: pa.Array) -> pa.Array:

@@ -91,6 +91,31 @@ def test_near_copies_go_and_short_or_distant_ones_stay(spark):
     assert (rows[0].source_ids, rows[1].source_ids, rows[8].source_ids) == ([], [0], [7])
 
 
+def test_near_copies_go_although_variants_precede_their_original(spark):
+    rng = random.Random(4)
+
+    def edited(words, *places):
+        return [random_words(rng, 1)[0] if place in places else word for place, word in enumerate(words)]
+
+    def near_words(edit):
+        """A window of a copy is near the original unless the edit lies in its first or last shingle."""
+        starts = [start for start in range(11) if edit - start not in (*range(5), *range(45, 50))]
+        return {30 + start + step for start in starts for step in range(50)}
+
+    middles, copies = [], []
+    for variants in (1, 1, 1, 40):
+        original = random_words(rng, 60)
+        middles += [edited(original, 28, 33) for _ in range(variants)] + [original]
+        copies += enumerate(range(10, 50, 2), len(middles))
+        middles += [edited(original, place) for place in range(10, 50, 2)]
+    texts = [" ".join(random_words(rng, 30) + middle + random_words(rng, 30)) for middle in middles]
+    rows = sorted(remove_repeated_passages(table(spark, enumerate(texts))).collect())
+    removed = [removed_places(*pair) for pair in zip(texts, rows)]
+    assert sum(removed[number] == near_words(edit) for number, edit in copies) == len(copies)
+    assert not removed[0] and all(places <= set(range(30, 90)) for places in removed)
+    assert all(source < row.doc_id for row in rows for source in row.source_ids)
+
+
 def test_odd_rows_have_the_documented_results(spark):
     rng = random.Random(3)
     shared, long = " ".join(random_words(rng, 60)), " ".join(random_words(rng, 200_000))

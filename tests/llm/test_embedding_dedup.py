@@ -61,6 +61,15 @@ def test_a_cluster_of_many_windows_is_one_group_however_rows_are_partitioned(spa
     assert_same_rows(NearCopies(rows.repartition(7), window=4, passes=6).groups(), groups)
 
 
+def test_every_link_of_a_family_of_several_tiles_is_counted(spark):
+    vectors = planted(200, 1, 2500)
+    vectors = np.concatenate([vectors, vectors[:50]])
+    rows = sorted(NearCopies(table(spark, enumerate(vectors.tolist()), VECTORS)).groups().collect())
+    expected = (unit(vectors) @ unit(vectors).T >= 0.9).sum(axis=1) - 1
+    assert sum(row.n_links for row in rows) == expected.sum()
+    assert [row.n_links for row in rows] == expected.tolist()
+
+
 def test_odd_vectors_have_the_documented_results(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [1.0, -math.inf]]
     rows = list(enumerate(unusable * 2))

@@ -32,16 +32,17 @@ class Band(NamedTuple):
     high: float
 
 
-# For prose in alphabetic scripts at zstandard level 3.
+# For prose in alphabetic scripts at zstandard level 3. The lower limits lie a margin below the ratios of clean prose,
+# which is wider for very short and very long texts. From about 2 KB up, they lie above those of most keyword lists.
 PROSE_BANDS = (
     Band(128, 0.48, 1.10),
-    Band(256, 0.46, 0.90),
-    Band(512, 0.45, 0.80),
-    Band(1024, 0.43, 0.73),
-    Band(4096, 0.39, 0.66),
-    Band(16_384, 0.35, 0.62),
-    Band(131_072, 0.28, 0.60),
-    Band(1_048_576, 0.22, 0.60),
+    Band(256, 0.48, 0.90),
+    Band(512, 0.48, 0.80),
+    Band(1024, 0.47, 0.73),
+    Band(4096, 0.43, 0.66),
+    Band(16_384, 0.395, 0.62),
+    Band(131_072, 0.36, 0.60),
+    Band(1_048_576, 0.31, 0.60),
 )
 
 

@@ -72,3 +72,14 @@ def test_the_query_counts_exactly_and_keeps_good_documents(spark, data_dir):
     assert_same_rows(result.select(BASE), [brute_force(*row) for row in documents])
     good = result.join(spark.read.parquet(f"{data_dir}/labels.parquet").where("quality = 1"), "doc_id").collect()
     assert good and all(row.kept != row.base_failed for row in good)
+
+
+def test_the_bands_reject_most_junk_that_the_base_rules_pass_and_no_clean_prose(spark, data_root):
+    folder = f"{data_root}/sf0.1"
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    rows = quality_verdicts(spark, folder).where("NOT base_failed").join(labels, "doc_id").collect()
+    junk = [row for row in rows if row.quality == 0]
+    long_junk = [row for row in junk if row.n_chunks >= 2]
+    assert all(row.kept for row in rows if row.quality == 1)
+    assert sum(not row.kept for row in junk) > 0.5 * len(junk)
+    assert sum(not row.kept for row in long_junk) > 0.85 * len(long_junk)

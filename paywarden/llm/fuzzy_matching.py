@@ -1,5 +1,6 @@
 """Finding the words of many texts that are within a few edits of a lexicon's terms."""
 
+import string
 import sys
 from typing import NamedTuple
 
@@ -52,15 +53,29 @@ class WordSplitter:
         return TextWords(joined, points, edges, starts, ends, np.searchsorted(starts, edges))
 
 
+def _masked_forms(term: str) -> list[str]:
+    """The spellings with a masking sign or digit in place of one letter, as long as another letter stays."""
+    letters = [at for at, character in enumerate(term) if character.isalpha()]
+    signs = MASKING_SIGNS + string.digits
+    return [term[:at] + sign + term[at + 1 :] for at in letters for sign in signs] if len(letters) > 1 else []
+
+
 class LexiconAutomaton:
     """The intersection of Levenshtein automata with the trie of a lexicon (Schulz and Mihov, 2002).
 
     A state is the set of trie nodes that the characters read so far can reach, each with its fewest edits. A node
     is dropped once it takes more edits than any term below it allows. Transitions are worked out when a text first
     needs them and kept in a table, so all words of a batch advance together by one array lookup per character.
+
+    In the first ``maskable`` terms, a masking sign or digit may stand for one letter even if no edit is allowed.
+    That counts as one edit.
     """
 
-    def __init__(self, terms: list[str], max_edits: list[int]):
+    def __init__(self, terms: list[str], max_edits: list[int], maskable: int = 0):
+        strict = [number for number in range(maskable) if not max_edits[number]]
+        masked = [(form, number) for number in strict for form in _masked_forms(terms[number])]
+        self._meanings = [(0, number) for number in range(len(terms))] + [(1, number) for _, number in masked]
+        terms, max_edits = terms + [form for form, _ in masked], max_edits + [0] * len(masked)
         self._max_edits = max_edits
         alphabet = sorted({ord(character) for term in terms for character in term})
         self._symbols = np.zeros(sys.maxunicode + 1, np.int32)
@@ -136,5 +151,6 @@ class LexiconAutomaton:
                 self._table = np.concatenate([self._table, np.full_like(self._table, _UNKNOWN)])
                 self._outcomes = np.concatenate([self._outcomes, self._outcomes])
             ended = [(edits, self._ending[node]) for node, edits in state if node in self._ending]
-            self._outcomes[number] = min((end for end in ended if end[0] <= self._max_edits[end[1]]), default=(0, -1))
+            allowed = [(edits, *self._meanings[entry]) for edits, entry in ended if edits <= self._max_edits[entry]]
+            self._outcomes[number] = min(((edits + masks, term) for edits, masks, term in allowed), default=(0, -1))
         return number

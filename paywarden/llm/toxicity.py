@@ -69,7 +69,7 @@ class ToxicityModel:
 
 
 def allowed_edits(word: str) -> int:
-    """Short words have too many innocent neighbours to allow a misspelling."""
+    """Short words have too many innocent neighbours to allow a misspelling other than a masked letter."""
     return 0 if len(word) < 5 else 1 if len(word) < 10 else 2
 
 
@@ -96,7 +96,8 @@ def assessment(spark: SparkSession, model: ToxicityModel) -> Column:
     """The score of the column ``text``, the ``evidence`` that the coefficients weigh, and the counts of hits."""
     exact = [*ADDRESSING_WORDS, *REPORTING_WORDS, *model.ordinary_words]
     terms = [term.word for term in model.terms]
-    automaton = per_worker(spark, LexiconAutomaton, terms + exact, [*map(allowed_edits, terms), *[0] * len(exact)])
+    max_edits = [*map(allowed_edits, terms), *[0] * len(exact)]
+    automaton = per_worker(spark, LexiconAutomaton, terms + exact, max_edits, len(terms))
     splitter = per_worker(spark, WordSplitter)
     weights = np.array([term[1:] for term in model.terms]).reshape(-1, 2)
     coefficients, context = np.array(model.coefficients), model.context

@@ -171,7 +171,7 @@ class _Lexicon:
 def _look_alikes(counts: DataFrame, terms: list[str]) -> DataFrame:
     """The counted words that would match as a misspelling, with the number of their ``term``."""
     splitter = per_worker(counts.sparkSession, WordSplitter)
-    automaton = per_worker(counts.sparkSession, LexiconAutomaton, terms, list(map(allowed_edits, terms)))
+    automaton = per_worker(counts.sparkSession, LexiconAutomaton, terms, list(map(allowed_edits, terms)), len(terms))
 
     def misspelt_term(words: pa.Array) -> pa.Array:
         found = splitter().split(words)

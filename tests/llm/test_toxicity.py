@@ -56,6 +56,13 @@ def test_misspelt_terms_are_hits_but_short_or_distant_words_are_not(spark):
     assert [(row.n_hits, row.n_misspelt, row.predicted) for row in rows] == [(6, 5, 1), (0, 0, 0)]
 
 
+def test_a_sign_or_digit_may_mask_one_letter_of_a_short_term(spark):
+    texts = ["sc*m d*mb j3rk f*ck 5cum", "scam dump perk duck sc*um j33k jerk1 sc*n d0mb", "y0u jerk", "the jerk"]
+    rows = scored(spark, texts, ToxicityModel(ordinary_words=("d0mb",)))
+    assert [(row.n_hits, row.n_misspelt) for row in rows] == [(5, 5), (0, 0), (1, 0), (1, 0)]
+    assert rows[2].score == rows[3].score
+
+
 def test_context_separates_quotation_from_abuse(spark):
     texts = [
         "you stupid idiot",

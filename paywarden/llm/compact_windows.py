@@ -8,8 +8,6 @@ from typing import NamedTuple
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from paywarden.llm.batches import bounds_of
-
 _LOW_HALF = np.uint64(2**32 - 1)
 _SCRAMBLE = 0x9E3779B1
 _UNSCRAMBLE = pow(_SCRAMBLE, -1, 2**32)
@@ -68,14 +66,35 @@ def compare_windows(
     padded = np.full(len(passage) + 2 * drift, 2**32)
     padded[drift - lead : drift - lead + len(source)] = source
     equal = sliding_window_view(padded, len(passage)) == passage
-    shared = equal.any(axis=0)
+    return _is_near(equal.any(axis=0), width, drift), _count_in_windows(equal[drift], width) == width
+
+
+def near_windows(passage: np.ndarray, source: np.ndarray, token: int, width: int, drift: int) -> np.ndarray:
+    """Which windows of a passage are near copies of the source, at any lead that lets the two share ``token``.
+
+    A lead counts for a window if it puts at least one of its tokens exactly in place.
+    """
+    margin = np.full(len(passage) + 2 * drift, 2**32)
+    padded = np.concatenate([margin, source, margin])
+    here, there = np.flatnonzero(passage == token), np.flatnonzero(padded == token)
+    lowest, highest = there[0] - here[-1] - drift, there[-1] - here[0] + drift
+    equal = sliding_window_view(padded[lowest - drift : highest + drift + len(passage)], len(passage)) == passage
+    leads = highest - lowest + 1
+    shared = np.logical_or.reduce([equal[step : step + leads] for step in range(2 * drift + 1)])
+    likely = np.flatnonzero(shared.sum(axis=1) >= width - drift)
+    in_place = _count_in_windows(equal[likely + drift], width) > 0
+    return (_is_near(shared[likely], width, drift) & in_place).any(axis=0)
+
+
+def _is_near(shared: np.ndarray, width: int, drift: int) -> np.ndarray:
     enough = _count_in_windows(shared, width) >= width - drift
-    return enough & shared[: len(enough)] & shared[width - 1 :], _count_in_windows(equal[drift], width) == width
+    return enough & shared[..., : enough.shape[-1]] & shared[..., width - 1 :]
 
 
 def _count_in_windows(marks: np.ndarray, width: int) -> np.ndarray:
-    totals = bounds_of(marks)
-    return totals[width:] - totals[:-width]
+    totals = np.zeros((*marks.shape[:-1], marks.shape[-1] + 1), np.int32)
+    np.cumsum(marks, axis=-1, out=totals[..., 1:])
+    return totals[..., width:] - totals[..., :-width]
 
 
 def _interleave(even: np.ndarray, odd: np.ndarray) -> np.ndarray:

@@ -11,13 +11,14 @@ A text's tokens are its word shingles, and a *window* is the tokens of ``min_wor
    are all shared but that were not found to be exact copies are therefore grouped again, by a hash of their content.
 6. That holder may also hide the source of a near copy. A window that still stays, although earlier documents have
    nearly all its tokens, is verified against ever more holders of its rarest tokens, until it goes or none is left.
+   If even those are common, it meets only the texts that have its first and its last token a window apart.
 
 Every exact repeat is found. A near copy is found if enough min-hashes agree: with the defaults, for 97% of lone
 windows at the threshold, and for more of longer or closer passages.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -40,7 +41,7 @@ from paywarden.llm.batches import (
     text_udf,
     unnest,
 )
-from paywarden.llm.compact_windows import compact_windows, compare_windows, covered, overlapping
+from paywarden.llm.compact_windows import compact_windows, compare_windows, covered, near_windows, overlapping
 from paywarden.llm.words import rehash, shingles, split_words
 from paywarden.operators.ordering import running_totals
 from paywarden.session import materialize
@@ -50,17 +51,30 @@ from paywarden.session import materialize
 _FIELD_BITS = 16
 _LINE_BITS = 32
 
-# Each step of the search among later holders reaches this many times as far as the one before.
-_HOLDER_GROWTH = 16
+# The search among later holders starts with a few, and each step reaches this many times as far as the one before.
+_FIRST_HOLDERS = 2
+_HOLDER_GROWTH = 8
+_COMMON_HOLDERS = 16
+# The places of one signature within 256 tokens of a text are one probe or one holder.
+_BLOCK_BITS = 8
 _WINDOWS_AT_ONCE = 4096
+_PAIRS_PER_TASK = 20_000
+
+# The roles of a wanted token are bits: it is looked for by itself, as the last of a window, or as the first.
+# A first token gets the bit of its last token's remainder, so that texts report few pairs that no window wants.
+_ALONE, _TAIL = 1, 2
+_HEAD_SHIFT, _HEAD_BITS = 2, 61
 
 _SIGNATURES = "signature bigint, doc_id bigint, place bigint, occurrence int"
 _RANGE = "first: bigint, stop: bigint"
 _PLANS = f"""doc_id bigint, suspects array<struct<{_RANGE}>>, similar array<struct<{_RANGE}>>,
     candidates array<struct<{_RANGE}, source: bigint, shift: bigint>>"""
 _VERIFIED = f"""doc_id bigint, text_hash bigint, passages array<struct<{_RANGE}, source: bigint>>,
-    unsettled array<bigint>, contents array<bigint>, places array<int>, tokens array<bigint>"""
-_PROBES = "doc_id bigint, signature bigint, first bigint, offset bigint, own array<int>"
+    unsettled array<struct<{_RANGE}>>, stretches array<struct<{_RANGE}>>, tokens array<bigint>"""
+_TOKENS = "signature bigint, doc_id bigint, place bigint"
+_TALLIES = "signature bigint, first_id bigint, holders bigint, askers array<bigint>"
+_PROBES = "doc_id bigint, signature bigint, head bigint, tail bigint, first bigint, own array<int>"
+_HOLDERS = "signature bigint, source bigint, place bigint, last_place bigint"
 _PASSAGES = f"doc_id bigint, passages array<struct<{_RANGE}, source: bigint>>"
 _CUT = "text string, n_removed_words bigint, removed array<struct<start: bigint, end: bigint>>"
 
@@ -169,7 +183,8 @@ def _repeated_passages(texts: DataFrame, search: PassageSearch) -> DataFrame:
         .withColumn("text_hash", F.xxhash64("text"))
         .mapInArrow(lambda batches: _verify(batches, search), _VERIFIED)
     )
-    contents = verified.select("doc_id", "unsettled", "contents").mapInArrow(_content_signatures, _SIGNATURES)
+    unsettled = verified.where(F.size("unsettled") > 0).select("doc_id", "unsettled", "stretches", "tokens")
+    contents = _per_batch(unsettled, _content_signatures, search, _SIGNATURES)
     window = F.struct(F.col("place").alias("first"), (F.col("place") + search.min_words).alias("stop"), "source")
     hidden = _with_earliest_holder(contents).where(F.col("source") < F.col("doc_id"))
     found = verified.select("doc_id", "text_hash", "passages").unionByName(
@@ -186,58 +201,104 @@ def _repeated_passages(texts: DataFrame, search: PassageSearch) -> DataFrame:
     )
 
 
+def _per_batch(rows: DataFrame, kernel: Callable, search: PassageSearch, schema: str) -> DataFrame:
+    return rows.mapInArrow(lambda batches: (kernel(batch, search) for batch in batches), schema)
+
+
 def _with_hidden_near_copies(
     found: DataFrame, verified: DataFrame, texts: DataFrame, search: PassageSearch
 ) -> DataFrame:
     """Add to ``found`` the near copies whose source is not the earliest holder of their min-hashes.
 
-    A *probe* is a token with the windows that look for their source among its holders. Exact copies are no holders,
-    since their original is one. The earliest are tried first, so a large family is not compared pair by pair.
+    A *probe* is a signature with the windows that look for their source among its holders. Exact copies are no
+    holders, since their original is one. The earliest are tried first, so a large family is not compared pair by pair.
     """
-    stretches = verified.where(F.size("places") > 0).select("doc_id", "places", "tokens")
-    shared = _with_earliest_holder(stretches.mapInArrow(_content_signatures, _SIGNATURES))
-    probes = lookups.written_table(
-        shared.where(F.col("source") < F.col("doc_id"))
-        .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("place", "holders")).alias("seen"))
-        .where(F.size("seen") >= search.width - search.drift)
-        .join(stretches, "doc_id")
-        .join(_removed_ranges(found), "doc_id", "left")
-        .mapInArrow(lambda batches: _probes(batches, search), _PROBES)
-    )
+    stretches = verified.where(F.size("tokens") > 0).select("doc_id", "stretches", "tokens", "passages")
+    removed = materialize(_removed_ranges(found))
+    asking = stretches.drop("passages").join(_seen_tokens(stretches, search), "doc_id").join(removed, "doc_id", "left")
+    probes = lookups.written_table(_per_batch(asking, _probes, search, _PROBES))
     if probes.isEmpty():
         return found
-    holders = shared.join(lookups.lookup_table(probes.select("signature").distinct()), "signature").select(
-        "signature", F.col("doc_id").alias("source"), "place", F.lit(1).alias("holders")
-    )
-    holders = lookups.written_table(running_totals(holders, ["signature"], F.struct("source", "place"), ["holders"]))
+    holders = lookups.written_table(_ranked_holders(probes, stretches.drop("passages"), search))
     sources = lookups.written_table(_source_tokens(holders, texts, search))
-    aligned = F.col("place") - F.col("offset")
-    start = F.greatest(aligned - search.drift, F.lit(0))
-    excerpt = F.slice("tokens", (start + 1).cast("int"), (aligned + F.size("own") + search.drift - start).cast("int"))
+    settled = lookups.written_table(lookups.with_ids(removed, lookups.lookup_table(probes.select("doc_id"))))
+    margin = search.width + 2 * search.drift
+    start = F.greatest(F.col("place") - margin, F.lit(0))
+    excerpt = F.slice("tokens", (start + 1).cast("int"), (F.col("last_place") + margin - start).cast("int"))
     stop = F.col("first") + F.size("own") + search.shingle_words - 1
-    is_gone = F.exists("removed", lambda words: (words["first"] <= F.col("first")) & (stop <= words["stop"]))
-    rank, tried = F.col("running_holders"), 0
-    while not probes.isEmpty():
-        reach = max(tried, 1) * _HOLDER_GROWTH
-        passages = lookups.written_table(
+    first_staying = F.aggregate(
+        "removed",
+        F.col("first"),
+        lambda word, gone: F.when(word.between(gone["first"], gone["stop"]), gone["stop"]).otherwise(word),
+    )
+    new_ranges = F.transform("passages", lambda passage: passage.dropFields("source"))
+    in_order = F.sort_array(F.flatten(F.collect_set("removed"))).alias("removed")
+    rank, tried, reach = F.col("running_holders"), 0, _FIRST_HOLDERS
+    while count := probes.count():
+        tasks = max(count * (reach - tried) // _PAIRS_PER_TASK, probes.sparkSession.sparkContext.defaultParallelism)
+        pairs = (
             probes.join(holders.where(rank.between(tried + 1, reach)), "signature")
             .where(F.col("source") < F.col("doc_id"))
             .join(sources, "source")
-            .select("doc_id", "source", "first", (aligned - start).alias("lead"), "own", excerpt.alias("excerpt"))
-            .mapInArrow(lambda batches: (_verify_probes(batch, search) for batch in batches), _PASSAGES)
+            .select("doc_id", "source", "first", "head", "own", excerpt.alias("excerpt"))
+            .coalesce(tasks)
         )
-        found, tried = found.unionByName(passages, allowMissingColumns=True), reach
+        passages = lookups.written_table(_per_batch(pairs, _verify_probes, search, _PASSAGES))
+        found = found.unionByName(passages, allowMissingColumns=True)
+        settled = settled.union(passages.select("doc_id", new_ranges))
+        tried, reach = reach, reach * _HOLDER_GROWTH
         probes = lookups.written_table(
             probes.join(holders.where(rank == tried + 1), "signature")
             .where(F.col("source") < F.col("doc_id"))
-            .join(_removed_ranges(found), "doc_id", "left")
-            .where(~F.coalesce(is_gone, F.lit(False)))
+            .join(settled.groupBy("doc_id").agg(in_order), "doc_id", "left")
+            .where(F.coalesce(first_staying, "first") < stop)
             .select(probes.columns)
+            .coalesce(tasks)
         )
     return found
 
 
+def _seen_tokens(stretches: DataFrame, search: PassageSearch) -> DataFrame:
+    """Per document, the tokens of its staying windows that were ``seen`` in an earlier one, and their ``holders``.
+
+    Each batch tallies its tokens first, so a hot token sends a task one row per batch.
+    """
+    everywhere = Window.partitionBy("signature")
+    totals = {"first_id": F.min("first_id").over(everywhere), "holders": F.sum("holders").over(everywhere)}
+    return (
+        _per_batch(stretches, _tally_tokens, search, _TALLIES)
+        .withColumns(totals)
+        .where(F.col("first_id") < F.array_max("askers"))
+        .withColumn("doc_id", F.explode("askers"))
+        .where(F.col("first_id") < F.col("doc_id"))
+        .groupBy("doc_id")
+        .agg(F.collect_list(F.struct("signature", "holders")).alias("seen"))
+    )
+
+
+def _ranked_holders(probes: DataFrame, stretches: DataFrame, search: PassageSearch) -> DataFrame:
+    """Where each signature occurs before its last probe, numbered from the earliest in ``running_holders``."""
+    is_pair, last_id = F.col("signature") != F.col("head"), F.max("doc_id").alias("last_id")
+    head_role = F.expr(f"shiftleft(1L, {_HEAD_SHIFT} + pmod(tail, {_HEAD_BITS}))")
+    heads = probes.select("head", "doc_id", F.when(is_pair, head_role).otherwise(_ALONE))
+    tails = probes.where(is_pair).select("tail", "doc_id", F.lit(_TAIL))
+    wanted = heads.union(tails).toDF("signature", "doc_id", "role").groupBy("signature")
+    marked = (
+        _per_batch(stretches, _token_rows, search, _TOKENS)
+        .join(lookups.lookup_table(wanted.agg(F.bit_or("role").alias("roles"), last_id)), "signature")
+        .where(F.col("doc_id") < F.col("last_id"))
+        .groupBy("doc_id")
+        .agg(F.sort_array(F.collect_list(F.struct("place", "signature", "roles"))).alias("marks"))
+    )
+    holders = (
+        _per_batch(marked, _holders, search, _HOLDERS)
+        .join(lookups.lookup_table(probes.groupBy("signature").agg(last_id)), "signature")
+        .where(F.col("source") < F.col("last_id"))
+        .select("signature", "source", "place", "last_place", F.lit(1).alias("holders"))
+    )
+    return running_totals(lookups.written_table(holders), ["signature"], F.struct("source", "place"), ["holders"])
+
+
 def _removed_ranges(found: DataFrame) -> DataFrame:
     """Per document, the words ``removed`` so far as disjoint ranges."""
     passages = F.flatten(F.collect_list("passages")).alias("passages")
@@ -246,8 +307,7 @@ def _removed_ranges(found: DataFrame) -> DataFrame:
 
 
 def _with_earliest_holder(signatures: DataFrame) -> DataFrame:
-    """The rows whose signature several documents have, with the first of these as ``source`` and ``source_place``,
-    and the number of such rows as ``holders``.
+    """The rows whose signature several documents have, with the first of these as ``source`` and ``source_place``.
 
     Most signatures are unique, and one shuffle sheds them. Only a batch's first ``occurrence`` of a signature needs
     to meet those of other batches for that, so a hot signature sends a task one row per batch.
@@ -255,13 +315,12 @@ def _with_earliest_holder(signatures: DataFrame) -> DataFrame:
     peers = F.count("*").over(Window.partitionBy("signature", F.greatest("occurrence", F.lit(1))))
     is_shared = (F.col("occurrence") > 0) | (F.col("peers") > 1)
     shared = materialize(signatures.withColumn("peers", peers).where(is_shared).drop("peers", "occurrence"))
-    holders = F.count("*").alias("holders")
     source = F.col("first.doc_id").alias("source"), F.col("first.place").alias("source_place")
     earliest = materialize(
         shared.groupBy("signature")
-        .agg(F.min(F.struct("doc_id", "place")).alias("first"), F.max("doc_id").alias("last_id"), holders)
+        .agg(F.min(F.struct("doc_id", "place")).alias("first"), F.max("doc_id").alias("last_id"))
         .where(F.col("first.doc_id") < F.col("last_id"))
-        .select("signature", *source, "holders")
+        .select("signature", *source)
     )
     return shared.join(earliest, "signature")
 
@@ -308,12 +367,14 @@ def _window_signatures(batch: pa.RecordBatch, search: PassageSearch) -> pa.Recor
     return _signature_rows(signatures[by_document], doc_ids[by_document], places[by_document])
 
 
-def _content_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per signature, from rows of an id, a list of places and the list of their signatures."""
-    for batch in batches:
-        doc_ids, places, signatures = batch.columns
-        places, bounds = unnest(places)
-        yield _signature_rows(signatures.flatten().to_numpy(), doc_ids.take(owners_of(bounds)), places.cast(pa.int64()))
+def _content_signatures(batch: pa.RecordBatch, search: PassageSearch) -> pa.RecordBatch:
+    """A hash of the words of each ``unsettled`` window."""
+    places, tokens = _stretch_tokens(batch)
+    starts = _places_in(*_on_line(batch["unsettled"]))
+    at = np.searchsorted(places, starts)
+    spanning = [*range(0, search.width - 1, search.shingle_words), search.width - 1]
+    contents = sum(rehash(tokens[at + ahead].view(np.uint64), ahead) for ahead in spanning)
+    return _signature_rows(contents.view(np.int64), *_off_line(starts, batch))
 
 
 def _signature_rows(signatures: np.ndarray, doc_ids, places) -> pa.RecordBatch:
@@ -356,8 +417,8 @@ def _join_intervals(batch: pa.RecordBatch, search: PassageSearch) -> pa.RecordBa
 
 
 def _verify(batches: Iterator[pa.RecordBatch], search: PassageSearch) -> Iterator[pa.RecordBatch]:
-    """Per document, its verified ``passages``, the suspect windows still ``unsettled`` with their ``contents``, and
-    the ``places`` and ``tokens`` of the similar windows that are no exact copies."""
+    """Per document, its verified ``passages``, the suspect windows still ``unsettled``, and the ``stretches`` and
+    ``tokens`` of the similar windows that are no exact copies."""
     for batch in batches:
         for texts, plans in text_parts(batch["text"], batch):
             tokens, bounds = search.tokens(texts)
@@ -376,9 +437,10 @@ def _verify(batches: Iterator[pa.RecordBatch], search: PassageSearch) -> Iterato
                 )
             ]
             passage = pa.struct([(name, pa.int64()) for name in ("first", "stop", "source")])
-            types = map(pa.list_, [passage, pa.int64(), pa.int64(), pa.int32(), pa.int64()])
+            span = pa.struct(passage.fields[:2])
+            types = map(pa.list_, [passage, span, span, pa.int64()])
             columns = map(pa.array, zip(*results), types)
-            names = ["doc_id", "text_hash", "passages", "unsettled", "contents", "places", "tokens"]
+            names = ["doc_id", "text_hash", "passages", "unsettled", "stretches", "tokens"]
             yield pa.record_batch([plans["doc_id"], plans["text_hash"], *columns], names)
 
 
@@ -394,12 +456,10 @@ def _verify_document(
             starts = first + np.flatnonzero(near)
             passages += [(*words, source) for words in zip(*covered(starts, starts + search.min_words))]
     starts = np.flatnonzero(_marked(suspects, len(tokens)) & ~copied)
-    spanning = np.append(np.arange(0, width - 1, search.shingle_words), width - 1)
-    contents = rehash(tokens[np.add.outer(starts, spanning)], spanning).sum(axis=1).view(np.int64)
     distinct = np.flatnonzero(_marked(similar, len(tokens)) & ~copied)
     lows, highs = covered(distinct, distinct + width)
-    places = spread(lows, highs - lows)
-    return passages, starts, contents, places.astype(np.int32), tokens[places].view(np.int64)
+    unsettled = list(zip(*covered(starts, starts + 1)))
+    return passages, unsettled, list(zip(lows, highs)), tokens[_places_in(lows, highs)].view(np.int64)
 
 
 def _marked(ranges: list[dict], length: int) -> np.ndarray:
@@ -409,72 +469,148 @@ def _marked(ranges: list[dict], length: int) -> np.ndarray:
     return marks
 
 
-def _probes(batches: Iterator[pa.RecordBatch], search: PassageSearch) -> Iterator[pa.RecordBatch]:
-    """Each probe with the tokens of its ``own`` windows, which start at ``first``, and its ``offset`` among them."""
-    names, types = ["doc_id", "signature", "first", "offset", "own"], [*[pa.int64()] * 4, pa.list_(pa.int32())]
-    for batch in batches:
-        columns = (batch[name] for name in ("doc_id", "places", "tokens", "seen", "removed"))
-        for doc_id, places, tokens, seen, removed in zip(*columns):
-            places, tokens = places.values.to_numpy(), tokens.values.to_numpy()
-            seen_places, counts = (field.to_numpy() for field in seen.values.flatten())
-            holders = np.zeros(len(places), np.int64)
-            holders[np.searchsorted(places, seen_places)] = counts
-            rows = [
-                (doc_id.as_py(), tokens[at], int(places[first]), at - first, tokens[first:stop].astype(np.int32))
-                for at, first, stop in _rarest_tokens(places, tokens, holders, removed.as_py() or [], search)
-            ]
-            if rows:
-                yield pa.record_batch(list(map(pa.array, zip(*rows), types)), names)
+def _stretch_tokens(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The places on the common line, and the tokens, of all stretches of a batch."""
+    return _places_in(*_on_line(batch["stretches"])), batch["tokens"].flatten().to_numpy()
 
 
-def _rarest_tokens(
-    places: np.ndarray, tokens: np.ndarray, holders: np.ndarray, removed: list[dict], search: PassageSearch
-) -> Iterator[tuple[int, int, int]]:
-    """A document's probes and the ranges of their windows. Tokens that no earlier document has have no ``holders``.
+def _token_rows(batch: pa.RecordBatch, search: PassageSearch) -> pa.RecordBatch:
+    places, tokens = _stretch_tokens(batch)
+    return pa.record_batch([tokens, *_off_line(places, batch)], ["signature", "doc_id", "place"])
 
-    A source lacks at most ``drift`` tokens of a window, so it has one of the ``drift + 1`` rarest.
+
+def _staying_windows(places: np.ndarray, removed: pa.Array, search: PassageSearch) -> np.ndarray:
+    """Where among ``places`` the whole windows start of which a word is not ``removed``."""
+    lasts = places[search.width - 1 :]
+    starts = np.flatnonzero(lasts - places[: len(lasts)] == search.width - 1)
+    lows, highs = covered(*_on_line(removed))
+    return starts[~overlapping(places[starts], places[starts] + 1, lows, highs - search.min_words + 1)]
+
+
+def _tally_tokens(batch: pa.RecordBatch, search: PassageSearch) -> pa.RecordBatch:
+    """Per token of a batch, its first document, its count, and the ``askers`` that have it in a staying window."""
+    places, tokens = _stretch_tokens(batch)
+    doc_ids, _ = _off_line(places, batch)
+    signatures, firsts, numbers, counts = np.unique(tokens, return_index=True, return_inverse=True, return_counts=True)
+    first_ids = doc_ids[firsts]
+    np.minimum.at(first_ids, numbers, doc_ids)
+    starts = _staying_windows(places, batch["passages"], search)
+    asked = _places_in(*covered(starts, starts + search.width))
+    asked = asked[np.unique(numbers[asked] << _LINE_BITS | places[asked] >> _LINE_BITS, return_index=True)[1]]
+    askers = as_lists(doc_ids[asked], bounds_of(np.bincount(numbers[asked], minlength=len(signatures))))
+    tallies = pa.record_batch({"signature": signatures, "first_id": first_ids, "holders": counts, "askers": askers})
+    # In text order, neighbouring rows have the same ids, which the shuffle compresses.
+    return tallies.take(np.argsort(firsts))
+
+
+def _probes(batch: pa.RecordBatch, search: PassageSearch) -> pa.RecordBatch:
+    """Each probe with the tokens of its ``own`` windows, which start at ``first``.
+
+    Its signature is one token, which is both ``head`` and ``tail``, or a hash of these two ends of its windows.
+    """
+    places, tokens = _stretch_tokens(batch)
+    seen, bounds = unnest(batch["seen"])
+    signatures, counts = (field.to_numpy() for field in seen.flatten())
+    matches = pc.index_in(_pair_hash(places >> _LINE_BITS, tokens), pa.array(_pair_hash(owners_of(bounds), signatures)))
+    holders = pa.array(counts).take(matches).fill_null(0).to_numpy()
+
+    starts, totals = _staying_windows(places, batch["removed"], search), bounds_of(holders > 0)
+    has_enough = totals[starts + search.width] - totals[starts] >= search.width - search.drift
+    starts = starts[has_enough & (holders[starts] > 0) & (holders[starts + search.width - 1] > 0)]
+    starts, heads, tails = np.concatenate(list(_telling_tokens(starts, tokens, holders, search)), axis=1)
+    signatures = np.where(heads == tails, tokens[heads], _pair_hash(tokens[heads], tokens[tails]))
+    firsts, lasts = _block_ends(signatures, places[starts])
+    lengths = starts[lasts] - starts[firsts] + search.width
+    own = as_lists(tokens[spread(starts[firsts], lengths)].astype(np.int32), bounds_of(lengths))
+    doc_ids, first = _off_line(places[starts[firsts]], batch)
+    columns = [doc_ids, signatures[firsts], tokens[heads[firsts]], tokens[tails[firsts]], first, own]
+    return pa.record_batch(columns, ["doc_id", "signature", "head", "tail", "first", "own"])
+
+
+def _telling_tokens(
+    starts: np.ndarray, tokens: np.ndarray, holders: np.ndarray, search: PassageSearch
+) -> Iterator[np.ndarray]:
+    """Window starts, each with a head and a tail to look for. Tokens that no earlier document has have no ``holders``.
+
+    A source lacks at most ``drift`` tokens of a window, so it has one of the ``drift + 1`` rarest. It also has both
+    ends, which together tell more where the rarest are common, as in boilerplate or a run of one word.
     """
-    width, drift = search.width, search.drift
-    starts, seen = np.arange(len(places) - width + 1), bounds_of(holders > 0)
-    staying, lasts = bounds_of(~_marked(removed, places[-1] + search.shingle_words)), starts + width - 1
-    is_whole = (places[lasts] - places[starts] == width - 1) & (holders[starts] > 0) & (holders[lasts] > 0)
-    starts = starts[is_whole & (seen[lasts + 1] - seen[starts] >= width - drift)]
-    starts = starts[staying[places[starts] + search.min_words] > staying[places[starts]]]
-    if not len(starts):
-        return
     by_rarity = np.lexsort([tokens, holders])
-    ranks = sliding_window_view(np.argsort(by_rarity), width)
+    ranks = sliding_window_view(np.argsort(by_rarity), search.width)
     for part in np.split(starts, range(_WINDOWS_AT_ONCE, len(starts), _WINDOWS_AT_ONCE)):
-        rarest = by_rarity[np.sort(ranks[part])[:, : drift + 1]]
-        for at in np.unique(rarest[holders[rarest] > 0]):
-            served = part[(rarest == at).any(axis=1)]
-            yield at, served[0], served[-1] + width
+        rarest, lasts = by_rarity[np.sort(ranks[part])[:, : search.drift + 1]], part + search.width - 1
+        counts, rarer_end = holders[rarest], np.minimum(holders[part], holders[lasts])
+        by_ends = (counts[:, -1] >= np.maximum(rarer_end, _COMMON_HOLDERS)) & (counts.sum(axis=1) > rarer_end)
+        yield np.stack([part, part, lasts])[:, by_ends]
+        alone = (counts > 0) & ~by_ends[:, None]
+        yield np.stack([np.repeat(part, alone.sum(axis=1)), rarest[alone], rarest[alone]])
+
+
+def _holders(batch: pa.RecordBatch, search: PassageSearch) -> pa.RecordBatch:
+    """The wanted tokens of each document, and each wanted head with its tails that lie about a window after it."""
+    marks, bounds = unnest(batch["marks"])
+    columns = (np.split(field.to_numpy(), bounds[1:-1]) for field in marks.flatten())
+    found = []
+    for doc_id, places, tokens, roles in zip(batch["doc_id"].to_numpy(), *columns):
+        alone, heads, tails = map(np.flatnonzero, (roles & _ALONE, roles >> _HEAD_SHIFT, roles & _TAIL))
+        nearest = np.searchsorted(places[tails], places[heads] + search.width - 1 - 2 * search.drift)
+        counts = np.searchsorted(places[tails], places[heads] + search.width + 2 * search.drift) - nearest
+        heads, tails = np.repeat(heads, counts), tails[spread(nearest, counts)]
+        wanted = np.flatnonzero(roles[heads] >> (_HEAD_SHIFT + tokens[tails] % _HEAD_BITS) & 1)
+        heads, tails = heads[wanted], tails[wanted]
+        signatures = np.append(tokens[alone], _pair_hash(tokens[heads], tokens[tails]))
+        places = places[np.append(alone, heads)]
+        firsts, lasts = _block_ends(signatures, places)
+        found.append(np.stack([signatures[firsts], np.full(len(firsts), doc_id), places[firsts], places[lasts]]))
+    return pa.record_batch(list(np.concatenate(found, axis=1)), ["signature", "source", "place", "last_place"])
+
+
+def _pair_hash(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return rehash(first.view(np.uint64), 0).view(np.int64) + second
+
+
+def _block_ends(signatures: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first and the last entry of each signature in each block of places."""
+    order = np.lexsort([places, signatures])
+    changes = np.flatnonzero(np.diff(signatures[order]) | np.diff(places[order] >> _BLOCK_BITS))
+    return np.append(order[:1], order[changes + 1]), np.append(order[changes], order[-1:])
 
 
 def _verify_probes(batch: pa.RecordBatch, search: PassageSearch) -> pa.RecordBatch:
     """The passages of the probes' windows that are near copies of the ``excerpt`` of a holder."""
     found = set()
-    numbers = (batch[name].to_pylist() for name in ("doc_id", "source", "first", "lead"))
-    for doc_id, source, first, lead, own, excerpt in zip(*numbers, batch["own"], batch["excerpt"]):
-        before_source = max(-lead - search.drift, 0)
-        own, excerpt = own.values.to_numpy()[before_source:], excerpt.values.to_numpy()
-        if len(own) >= search.width:
-            near, _ = compare_windows(own, excerpt, lead + before_source, search.width, search.drift)
-            if near.any():
-                starts = first + before_source + np.flatnonzero(near)
-                found.update((doc_id, *words, source) for words in zip(*covered(starts, starts + search.min_words)))
+    numbers = (batch[name].to_pylist() for name in ("doc_id", "source", "first"))
+    heads = batch["head"].to_numpy().astype(np.int32)
+    for doc_id, source, first, head, own, excerpt in zip(*numbers, heads, batch["own"], batch["excerpt"]):
+        near = near_windows(own.values.to_numpy(), excerpt.values.to_numpy(), head, search.width, search.drift)
+        if near.any():
+            starts = first + np.flatnonzero(near)
+            found.update((doc_id, *words, source) for words in zip(*covered(starts, starts + search.min_words)))
     doc_ids, first, stop, source = np.array(list(found), np.int64).reshape(-1, 4).T
     passages = as_lists(as_structs(first=first, stop=stop, source=source), np.arange(len(found) + 1))
     return pa.record_batch({"doc_id": doc_ids, "passages": passages})
 
 
 def _merge_ranges(passages: pa.Array) -> pa.Array:
-    ranges, bounds = unnest(passages)
-    line = owners_of(bounds) << _LINE_BITS
-    merged = np.stack(covered(*(ranges.field(name).to_numpy() + line for name in ("first", "stop"))))
+    merged = np.stack(covered(*_on_line(passages)))
     return _ranges_per_row(merged[0] >> _LINE_BITS, len(passages), merged)
 
 
+def _on_line(lists: pa.Array) -> list[np.ndarray]:
+    """The firsts and the stops of all rows' ranges on the common line."""
+    ranges, bounds = unnest(lists)
+    return [ranges.field(name).to_numpy() + (owners_of(bounds) << _LINE_BITS) for name in ("first", "stop")]
+
+
+def _off_line(places: np.ndarray, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The document of each place on the common line, and the place within it."""
+    return batch["doc_id"].to_numpy()[places >> _LINE_BITS], places % 2**_LINE_BITS
+
+
+def _places_in(firsts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    return spread(firsts, stops - firsts)
+
+
 def _ranges_per_row(owners: np.ndarray, rows: int, ranges: np.ndarray, **more) -> pa.Array:
     """Take ranges off the common line, and list them under the rows that own them."""
     first, stop = ranges % 2**_LINE_BITS

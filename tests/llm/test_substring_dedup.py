@@ -4,9 +4,9 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from paywarden.llm import lookups
+from paywarden.llm import lookups, substring_dedup
 from paywarden.llm.batches import bounds_of
-from paywarden.llm.compact_windows import compact_windows, covered
+from paywarden.llm.compact_windows import compact_windows, covered, near_windows
 from paywarden.llm.queries import deduplicated_passages
 from paywarden.llm.substring_dedup import PassageSearch, remove_repeated_passages, without_repeated_passages
 from tests.comparing import assert_same_rows
@@ -60,6 +60,25 @@ def test_covered_intervals_match_counting_point_by_point(intervals, times):
     assert (lows[1:] > highs[:-1]).all()
 
 
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.integers(0, 4), min_size=6, max_size=12), st.lists(st.integers(0, 4), max_size=20))
+def test_one_shared_token_finds_what_trying_every_lead_does(passage, source):
+    width, drift = 6, 1
+
+    def is_near(start, lead):
+        def has(at, slack):
+            return any(token == passage[at] and abs(place - at - lead) <= slack for place, token in enumerate(source))
+
+        window = range(start, start + width)
+        shared = [has(at, drift) for at in window]
+        return shared[0] and shared[-1] and sum(shared) >= width - drift and any(has(at, 0) for at in window)
+
+    for start in range(len(passage) - width + 1):
+        if passage[start] in source:
+            found = near_windows(np.array(passage), np.array(source), passage[start], width, drift)
+            assert found[start] == any(is_near(start, lead) for lead in range(-15, 25))
+
+
 def test_exact_search_removes_just_what_brute_force_does(spark, as_if_large, monkeypatch):
     # With so few different words, the earliest holder of a min-hash is hardly ever the true source.
     rng = random.Random(1)
@@ -116,6 +135,32 @@ def test_near_copies_go_although_variants_precede_their_original(spark):
     assert all(source < row.doc_id for row in rows for source in row.source_ids)
 
 
+def test_the_search_stores_far_fewer_rows_than_near_copies_have_words(spark, monkeypatch):
+    rng, materialize, stored = random.Random(5), substring_dedup.materialize, []
+    originals = [random_words(rng, 1_000) for _ in range(20)]
+    copies = [["changed" if place % 50 == 25 else word for place, word in enumerate(words)] for words in originals]
+    monkeypatch.setattr(substring_dedup, "materialize", lambda rows: stored.append(materialize(rows)) or stored[-1])
+    rows = sorted(remove_repeated_passages(table(spark, enumerate(map(" ".join, originals + copies)))).collect())
+    assert [row.n_removed_words for row in rows] == [0] * 20 + [1_000] * 20
+    assert sum(rows.count() for rows in stored) < 10_000
+
+
+def test_texts_of_common_runs_are_not_compared_pair_by_pair(spark, monkeypatch):
+    # Made-up spam: each text has its own two runs, but every run occurs in many texts.
+    texts = [f"first{one} " * 30 + f"second{other} " * 30 for one in range(12) for other in range(12)]
+    texts.append("first11 " * 30 + "between " + "second11 " * 30)
+    verify, compared = substring_dedup._verify_probes, spark.sparkContext.accumulator(0)
+
+    def counting(batch, search):
+        compared.add(len(batch))
+        return verify(batch, search)
+
+    monkeypatch.setattr(substring_dedup, "_verify_probes", counting)
+    rows = sorted(remove_repeated_passages(table(spark, enumerate(texts))).collect())
+    assert [row.n_removed_words for row in rows] == [0] * 144 + [61]
+    assert rows[-1].source_ids == [143] and 0 < compared.value < len(texts)
+
+
 def test_odd_rows_have_the_documented_results(spark):
     rng = random.Random(3)
     shared, long = " ".join(random_words(rng, 60)), " ".join(random_words(rng, 200_000))

@@ -76,7 +76,8 @@ def probabilities(name: str, rows: str, key: str, bundles: str) -> str:
         ELSE 1 / (1 + exp(-(intercept + list_sum(list_transform(x, lambda value, i: value * weights[i])))))
     END AS probability
     FROM {name}_inputs LEFT JOIN (
-        SELECT {key}, model_version, avg(leaf_value) AS mean_leaf, sum(leaf_value) AS sum_leaf
+        SELECT {key}, model_version, avg(leaf_value ORDER BY tree_no) AS mean_leaf,
+            sum(leaf_value ORDER BY tree_no) AS sum_leaf
         FROM {name}_walk WHERE axis IS NULL GROUP BY ALL
     ) USING ({key}, model_version)
 )"""

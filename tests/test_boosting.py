@@ -1,3 +1,4 @@
+import gc
 from dataclasses import replace
 
 import numpy as np
@@ -5,6 +6,7 @@ import pytest
 from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
+from paywarden.functions import histograms
 from paywarden.operators import boosting, training
 from paywarden.operators.training import Settings, TrainingSet
 from paywarden.schema import BOOSTED
@@ -50,3 +52,39 @@ def test_checkpoints_and_summing_on_executors_change_no_tree(spark, monkeypatch)
     monkeypatch.setattr(boosting, "_CHECKPOINT_ROUNDS", 2)
     monkeypatch.setattr(boosting, "_HISTOGRAMS_TO_DRIVER", 1)
     assert_blocks_match_mllib(payments(spark, 5_000), replace(SETTINGS, boosting_leaf_rows=400), monkeypatch)
+
+
+@pytest.mark.parametrize("copies", [1, 70_000])
+def test_more_rows_in_the_same_bins_make_no_more_cells(spark, copies):
+    point = F.array(F.col("id") % 3 + F.col("id") / 10**7, F.lit(0.0))
+    points = spark.range(6 * copies).select((F.col("id") % 2).alias("is_fraud"), point.alias("point"))
+    blocks, cells = boosting._blocks([boosting._cells(points, [np.array([0.5, 1.5]), np.array([])])])
+    found = [(label, *cell) for label, bins, counts, _ in blocks.values().collect() for cell in zip(*bins, counts)]
+    assert cells == 6 and sorted(found) == [(label, first, 0, copies) for label in (0, 1) for first in range(3)]
+
+
+def test_a_tally_leaves_the_worker_few_objects_to_walk_between_tasks(spark):
+    def objects_after_a_tally(blocks):
+        list(histograms.tally(blocks, splits={}, nodes=[1], widths=[2], room=0, is_first=True))
+        yield len(gc.get_objects())
+
+    assert spark.sparkContext.parallelize([], 2).mapPartitions(objects_after_a_tally).max() <= 11_000
+
+
+def test_fits_share_their_jobs_and_get_the_trees_that_each_gets_alone(spark, monkeypatch):
+    whole = TrainingSet(payments(spark, 5_000), FEATURES, settings=replace(SETTINGS, boosting_leaf_rows=400))
+    subsets = {
+        "narrow": whole.subset(features=FEATURES[:2]),
+        "fold": whole.subset(F.col("tx_id") % 10 > 0),
+        "too_small_to_split": whole.subset(F.col("tx_id") < 700),
+    }
+    alone = training.fit_each(spark, BOOSTED, subsets)
+    totals, jobs = boosting._totals, []
+    monkeypatch.setattr(training, "_MAX_MLLIB_BOOSTING_ROWS", 0)
+    monkeypatch.setattr(boosting, "_totals", lambda *arguments: jobs.append(arguments) or totals(*arguments))
+    together = training.fit_each(spark, BOOSTED, subsets)
+    assert list(together) == list(subsets) and len(jobs) == SETTINGS.boosting_rounds * SETTINGS.boosting_depth
+    for found, expected in zip(together.values(), alone.values()):
+        assert [node[:4] for node in found.nodes] == [node[:4] for node in expected.nodes]
+        figures = (np.array([node[4:] for node in model.nodes], float) for model in (found, expected))
+        np.testing.assert_allclose(*figures, rtol=1e-7, atol=1e-9)

@@ -10,8 +10,10 @@ from paywarden.functions import bagging
 from paywarden.operators import training
 from paywarden.operators.forest import Forest
 from paywarden.operators.training import Settings, TrainingSet, tree_nodes
+from paywarden.plans.end_to_end import load_train_and_score
 from paywarden.schema import FOREST
 from paywarden.session import materialize
+from tests.building import HEADER, deliveries
 from tests.test_boosting import FEATURES, payments
 
 SMALL = Forest(FEATURES, trees=3, tried=2, depth=4, bins=32, seed=42)
@@ -70,3 +72,14 @@ def test_each_node_tries_its_own_distinct_features():
     tried = bagging.candidates(9, 3, 42, 0, route)
     assert tried.shape == (9_000, 3) and (np.diff(tried) > 0).all()
     assert np.bincount(tried.ravel()) == pytest.approx([3_000] * 9, rel=0.05)
+
+
+def test_a_forest_from_blocks_is_promoted_and_scores_its_delivery(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(training, "_MAX_MLLIB_FOREST_ROWS", 0)
+    monkeypatch.setattr(RandomForestClassifier, "fit", lambda *_: pytest.fail("The forest did not grow from blocks"))
+    # Payments made up for the test. Fraud lies in a band of amounts, which neither a line nor one split can cut out.
+    lines = [f"1,TRANSFER,{n},C{n},{n},0,M1,0,{n},{int(100 <= n < 160)},0" for n in range(1, 301)]
+    settings = Settings(folds=2, forest_trees=10, forest_depth=4, boosting_rounds=1, boosting_depth=1)
+    scored = load_train_and_score(deliveries(spark, [HEADER, *lines]), str(tmp_path), "run", settings).collect()
+    assert len(scored) == 300 and {row.algorithm for row in scored} == {FOREST}
+    assert sum(row.is_fraud == bool(row.label) for row in scored) >= 285

@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 
 from paywarden.functions import histograms
 from paywarden.operators import boosting, training
+from paywarden.operators.evaluation import summarize_folds
 from paywarden.operators.training import Settings, TrainingSet
+from paywarden.plans.training import TrainingRun
 from paywarden.schema import BOOSTED
+from paywarden.sources.model_store import ModelStore, by_version
 
 FEATURES = ["amount", "balance_diff_orig", "account_tx_count", "old_balance_dest"]
 SETTINGS = Settings(boosting_rounds=4, boosting_depth=3)
@@ -88,3 +91,19 @@ def test_fits_share_their_jobs_and_get_the_trees_that_each_gets_alone(spark, mon
         assert [node[:4] for node in found.nodes] == [node[:4] for node in expected.nodes]
         figures = (np.array([node[4:] for node in model.nodes], float) for model in (found, expected))
         np.testing.assert_allclose(*figures, rtol=1e-7, atol=1e-9)
+
+
+def test_a_training_run_boosts_its_candidate_and_all_folds_in_the_same_jobs(spark, tmp_path, monkeypatch):
+    store, totals, jobs = ModelStore(spark, str(tmp_path)), boosting._totals, []
+    store.run_table("run", "sample").replace(payments(spark, 2_000))
+    monkeypatch.setattr(training, "_MAX_MLLIB_BOOSTING_ROWS", 0)
+    monkeypatch.setattr(boosting, "_totals", lambda *arguments: jobs.append(arguments) or totals(*arguments))
+    run = TrainingRun(None, store, "run", replace(SETTINGS, features=FEATURES, boosting_rounds=2, folds=3))
+    run._complete(BOOSTED)
+    assert len(jobs) == 2 * SETTINGS.boosting_depth
+
+    recorded = store.runs.read().first()
+    saved, alone = by_version(store.bundles.read(), recorded.model_version), run.experiment.fit(BOOSTED, "alone")
+    assert [node[:4] for node in saved.nodes] == [node[:4] for node in alone.nodes]
+    figures = summarize_folds(run.experiment.cross_validate(BOOSTED), []).first().asDict()
+    assert all(recorded[name] == value for name, value in figures.items() if name.startswith("cv_"))

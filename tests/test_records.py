@@ -5,8 +5,12 @@ import io
 import random
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from paywarden.operators import records
+from paywarden.plans.ingest import reload_transactions
 from paywarden.schema import CSV_COLUMNS, PAYMENT_COLUMNS
+from paywarden.sources.warehouse import Warehouse
 from tests.building import HEADER, deliveries, line
 from tests.comparing import assert_same_rows
 
@@ -103,6 +107,48 @@ def test_amounts_round_to_cents_and_faults_have_an_order(spark):
     assert in_order(typed, "amount", "fault") == [(value and Decimal(value), fault) for value, fault in cases.values()]
 
 
+def awkward_files(count):
+    """Files in different column orders, whose lines each have a field or two that is barely sound or barely faulty."""
+    chance = random.Random(2)
+    texts = ["", "NA", "-", "-1", "-0", "+1", " 1 ", "1.", ".5", "1.005", "1e2", "0E50", "1e-999999999", "١٢", "1\n"]
+    texts += ["9" * 9, "2147483648", "9" * 15 + ".995", "9" * 16 + ".995", "9" * 15 + "." + "9" * 20, "0." + "1" * 50]
+    texts += ["x" * 20, "x" * 21, "😀" * 20, "😀" * 21, "y" * 50, "y" * 51, "a,b", '"', 'a"b', 'a""b', '"a"b']
+    for _ in range(count):
+        columns = chance.sample([*zip(HEADER.split(","), line().split(",")), ("memo", "rent")], len(CSV_COLUMNS) + 1)
+        names, ordinary = zip(*columns)
+        lines = []
+        for _ in range(300):
+            fields = list(ordinary)
+            for place in chance.sample(range(len(fields)), chance.randint(1, 2)):
+                fields[place] = chance.choice(["{}", '"{}"']).format(chance.choice(texts))
+            lines.append(",".join(fields))
+        yield [",".join(names), *lines, " ", ",".join(ordinary[:-1]), ",".join(ordinary) + ","]
+
+
+def test_validating_and_then_typing_agrees_with_checking_every_field(spark):
+    given = deliveries(spark, *awkward_files(records._MAX_PATTERNS + 2), [HEADER.replace("step", "hour"), line()])
+    checked = records.type_records(records.read_records(given))
+    faults = records.record_faults(given)
+    assert_same_rows(faults, checked.select("line_id", "file_id", "fault"))
+    assert len({row.fault for row in faults.collect()}) == 6
+    sound = given._replace(lines=given.lines.join(faults.where("fault IS NULL"), "line_id", "semi"))
+    typed = records.type_sound_records(records.read_records(sound))
+    assert_same_rows(typed, checked.where("fault IS NULL").select(*typed.columns))
+
+
+def test_a_reload_does_not_check_ordinary_lines_field_by_field(spark, tmp_path, monkeypatch):
+    def refuse(column):
+        return F.when(F.col(column.name).isNotNull(), F.raise_error("A field was checked")).cast(column.data_type)
+
+    monkeypatch.setattr(records, "_typed", refuse)
+    quoted = [",".join(f'"{field}"' for field in text.split(",")[::-1]) for text in (HEADER, line())]
+    given = deliveries(spark, quoted, [HEADER, line(amount="1.005"), line(step="", old_balance_orig=-3)])
+    warehouse = Warehouse(spark, str(tmp_path))
+    assert_same_rows(reload_transactions(given, warehouse).select("records", "passed"), [(1, True), (2, True)])
+    stored = warehouse.transactions.read().select("step", "amount", "old_balance_orig")
+    assert_same_rows(stored, [(1, Decimal("1.01"), 30), (None, 10, -3)])
+
+
 def test_violations_name_the_column_the_text_and_the_reason(spark):
     lines = [
         line(step="2147483648", is_fraud="1.0"),

account_history_at_transaction: shuffle ordinary accounts once

Symptom: On 58 MB of transactions the query wrote 125 MB of shuffle and read 159 MB.
Evidence: The totals per account and hour had 1.31 million rows for 1.5 million transactions, yet were shuffled three times and windowed twice before being joined back.
Fix: A count of bounded size finds the busy accounts. They and rows with a null key keep the hourly totals and the skew-safe join; all other rows get their history from one shuffle and a window.
Effect: at 1 GB of input CPU 396 -> 227 s, shuffle 1.35 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.64 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 218 -> 134 MB; at 6 GB of input CPU 1057 -> 611 s, shuffle 8.20 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 2.19 -> 3.86 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 403 -> 235 MB; with hot keys, at 1 GB of input CPU 326 -> 216 s, shuffle 1.14 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.61 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 218 -> 101 MB.

@@ -14,11 +14,14 @@ from paywarden.functions.features import (
     type_code,
 )
 from paywarden.operators.accounts import account_features
-from paywarden.operators.joins import look_up
+from paywarden.operators.joins import find_hot_keys, look_up
 from paywarden.schema import COLD_START, FULL_FEATURES, SERVING_FEATURES
 
 FEATURE_VIEW_COLUMNS = ("tx_id", "step", *FULL_FEATURES, "is_fraud")
 
+# By default, Spark moves a window's group to a slower buffer once it outgrows this many rows.
+BUSY_ACCOUNT_ROWS = 4_096
+
 
 def eligible(transactions: DataFrame) -> DataFrame:
     """The transfers and cash-outs, each with the features that need no other row."""
@@ -74,22 +77,17 @@ def register_feature_view(transactions: DataFrame) -> DataFrame:
 def history_before(transactions: DataFrame) -> DataFrame:
     """Each transfer's or cash-out's account history from strictly earlier steps, so nothing leaks in from later.
 
-    The window runs over one row per account and hour, so a busy account costs no more than a steady one.
+    An ordinary account's rows are shuffled once and summed in order. Busy accounts and rows with a null key would
+    crowd one task that way, so they are joined to hourly totals instead. The call itself runs the count that finds
+    the busy accounts. Both ways give the same result.
     """
-    earlier = Window.partitionBy("name_orig").orderBy("step").rowsBetween(Window.unboundedPreceding, -1)
-    keys = ["name_orig", "step"]
-    hours = _activity(transactions.dropna(subset=keys), *keys).select(
-        *keys,
-        "tx_count",
-        *(
-            F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(f"prior_{name}")
-            for name in ("tx_count", "cashout_count", "total_amount")
-        ),
-    )
+    busy = find_hot_keys(transactions, "name_orig", BUSY_ACCOUNT_ROWS)
+    crowded = F.col("name_orig").isNull() | F.col("step").isNull() | busy
     high = high_amount_flag(F.col("prior_total_amount"), F.col("prior_tx_count"))
-    return look_up(transactions.where(is_eligible()), hours, keys, "tx_count").select(
-        "tx_id", "prior_tx_count", "prior_cashout_count", high.alias("is_high_amount")
-    )
+    columns = ("tx_id", "prior_tx_count", "prior_cashout_count", high.alias("is_high_amount"))
+    from_rows = _history_from_rows(transactions.where(~crowded))
+    from_hours = _history_from_hours(transactions.where(crowded), transactions.where(busy))
+    return from_rows.select(*columns).unionByName(from_hours.select(*columns))
 
 
 def fit_type_classes(transactions: DataFrame) -> list[str]:
@@ -121,6 +119,41 @@ def feature_values(rows: DataFrame, features: Sequence[str], convert: Callable[[
     return labelled(rows).select("is_fraud", *values).unpivot("is_fraud", list(features), "feature", "value")
 
 
+def _history_from_rows(transactions: DataFrame) -> DataFrame:
+    # As a bigint, even the lowest step has one before it.
+    step = F.col("step").cast("bigint")
+    earlier = Window.partitionBy("name_orig").orderBy(step).rangeBetween(Window.unboundedPreceding, -1)
+    # Other types only count as history, so they pass the shuffle with neither an id nor a cash-out flag.
+    rows = transactions.select(
+        "name_orig",
+        "step",
+        "amount",
+        F.when(is_eligible(), F.col("tx_id")).alias("tx_id"),
+        F.when(is_eligible(), F.col("type") == "CASH_OUT").alias("is_cashout"),
+    )
+    return rows.withColumns(
+        {
+            "prior_tx_count": F.count("*").over(earlier),
+            "prior_cashout_count": F.count_if("is_cashout").over(earlier),
+            "prior_total_amount": F.coalesce(F.sum("amount").over(earlier), F.lit(0)),
+        }
+    ).where(F.col("is_cashout").isNotNull())
+
+
+def _history_from_hours(rows: DataFrame, transactions: DataFrame) -> DataFrame:
+    earlier = Window.partitionBy("name_orig").orderBy("step").rowsBetween(Window.unboundedPreceding, -1)
+    keys = ["name_orig", "step"]
+    hours = _activity(transactions.dropna(subset=keys), *keys).select(
+        *keys,
+        "tx_count",
+        *(
+            F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(f"prior_{name}")
+            for name in ("tx_count", "cashout_count", "total_amount")
+        ),
+    )
+    return look_up(rows.where(is_eligible()), hours, keys, "tx_count")
+
+
 def _activity(transactions: DataFrame, *keys: str) -> DataFrame:
     return transactions.groupBy(*keys).agg(
         F.count("*").alias("tx_count"),

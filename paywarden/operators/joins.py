@@ -4,14 +4,30 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HOT_KEY_ROWS = 10_000
 MAX_BROADCAST_ROWS = 100_000
+KEY_BUCKETS = 100_000
+MAX_HOT_BUCKETS = 10_000
 SALTS = 256
 
 
+def find_hot_keys(rows: DataFrame, key: str, hot_key_rows: int) -> Column:
+    """Count the rows now, and return a condition that holds where ``key`` may have ``hot_key_rows`` or more.
+
+    Keys are counted in ``KEY_BUCKETS`` hash buckets, so the count's memory does not grow with their number. The
+    condition covers the fullest buckets, at most ``MAX_HOT_BUCKETS``, including the quiet keys in them.
+    """
+    bucket = f"pmod(hash(`{key}`), {KEY_BUCKETS})"
+    counts = rows.where(F.col(key).isNotNull()).groupBy(F.expr(bucket).alias("bucket")).count()
+    hot = counts.where(F.col("count") >= hot_key_rows).orderBy(F.desc("count"), "bucket").limit(MAX_HOT_BUCKETS)
+    # As SQL the list reaches the JVM in one call, where ``isin`` makes several for each value.
+    listed = ", ".join(str(row.bucket) for row in hot.collect())
+    return F.expr(f"{bucket} IN ({listed})") if listed else F.lit(False)
+
+
 def look_up(
     transactions: DataFrame, table: DataFrame, keys: Sequence[str], row_count: str, hot_key_rows: int = HOT_KEY_ROWS
 ) -> DataFrame:

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from paywarden.functions.numbers import exact_mean
-from paywarden.operators import features
+from paywarden.operators import features, joins
 from paywarden.operators.accounts import account_features, features_from_totals
 from paywarden.plans.accounts import account_table, merge_batch
 from paywarden.session import small_table
@@ -50,7 +50,15 @@ def test_the_views_can_be_queried_from_sql(spark):
     assert_same_rows(spark.sql("SELECT tx_id, account_tx_count FROM v_features"), [(1, 2)])
 
 
-def test_history_before_equals_a_search_of_all_earlier_rows(spark, as_if_large):
+@pytest.fixture(params=["none busy", "some busy", "all busy", "more busy than listed"])
+def busy_accounts(request, monkeypatch):
+    if request.param != "none busy":
+        monkeypatch.setattr(features, "BUSY_ACCOUNT_ROWS", 100 if request.param == "some busy" else 1)
+    if request.param == "more busy than listed":
+        monkeypatch.setattr(joins, "MAX_HOT_BUCKETS", 2)
+
+
+def test_history_before_equals_a_search_of_all_earlier_rows(spark, as_if_large, busy_accounts):
     chance = random.Random(2)
     given = [
         {
@@ -75,6 +83,42 @@ def test_history_before_equals_a_search_of_all_earlier_rows(spark, as_if_large):
     assert_same_rows(features.history_before(transactions(spark, given)), expected)
 
 
+def test_history_before_with_nulls_repeats_extreme_steps_and_no_rows(spark, as_if_large, busy_accounts):
+    # Made up for the test: the table itself has neither null amounts nor null or repeated ids.
+    rows = transactions(
+        spark,
+        [
+            {"step": -(2**31), "type": "CASH_OUT"},
+            {"step": -(2**31), "type": "CASH_OUT", "tx_id": 1},
+            {"step": 0, "amount": 30, "tx_id": None},
+            {"step": 2**31 - 1, "amount": 50.01},
+            {"step": None},
+            {"name_orig": None},
+            {"name_orig": None, "step": 2},
+            {"name_orig": "", "type": None, "amount": None},
+            {"name_orig": "", "step": 2},
+            {"name_orig": "", "step": 3, "amount": None},
+        ],
+    )
+    placed = [(1, 0, 0, 0), (1, 0, 0, 0), (None, 2, 2, 0), (4, 3, 2, 1), (9, 1, 0, 1), (10, 2, 0, 0)]
+    assert_same_rows(features.history_before(rows), placed + [(tx_id, None, None, 0) for tx_id in (5, 6, 7)])
+    assert_same_rows(features.history_before(transactions(spark, [])), [])
+
+
+@pytest.mark.parametrize(("name", "step"), [("'hot'", "id % 701"), ("'hot'", "1"), ("NULL", "1"), ("'hot'", "NULL")])
+def test_history_before_spreads_a_busy_account_and_null_keys_over_tasks(spark, as_if_large, name, step):
+    rows = spark.range(24_000, numPartitions=8).selectExpr(
+        "id AS tx_id",
+        f"if(id % 2 = 0, {name}, string(id % 1000)) AS name_orig",
+        f"int(if(id % 2 = 0, {step}, id % 7)) AS step",
+        "'TRANSFER' AS type",
+        "10.00 AS amount",
+    )
+    history = features.history_before(rows)
+    per_task = history.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("prior_tx_count")).collect()
+    assert sum(row[1] for row in per_task) == 24_000 and max(row[1] for row in per_task) < 4_000
+
+
 def test_type_codes_are_sorted_kept_and_refuse_unseen_types(spark):
     both = transactions(spark, [{}, {}, {"type": "CASH_OUT"}, {"type": "AAA"}])
     assert features.fit_type_classes(both) == ["CASH_OUT", "TRANSFER"]

@@ -94,6 +94,11 @@ def test_the_feature_view_aggregates_accounts_once(spark, small_dir, as_if_large
     assert text.count("FileScan") == 2 and "ReusedExchange" in text
 
 
+def test_the_history_of_ordinary_accounts_takes_one_shuffle_and_no_join(spark, small_dir, as_if_large, plan):
+    text = plan(features.account_history_at_transaction(spark, small_dir))
+    assert text.count("Exchange") == 1 and "Join" not in text
+
+
 def test_a_filter_does_not_repeat_the_parse(spark, small_dir, plan):
     sound = type_records(read_records(deliveries.from_tables(spark, small_dir))).where("fault IS NULL")
     accepted = scoring.validate_requests(spark, small_dir).where("reject_reason IS NULL")
